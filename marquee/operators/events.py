@@ -53,17 +53,17 @@ def event_time_seconds(timestamp_ms: str) -> Column:
     return F.when(seconds.between(_MIN_SECONDS, _MAX_SECONDS), F.timestamp_seconds(seconds))
 
 
-def normalize_events(decoded: DataFrame) -> DataFrame:
+def normalize_events(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded events in fact-table form: whole-second UTC timestamp plus its calendar date.
 
     Nothing is trimmed, filtered or deduplicated: blanks, unknown enum texts and events of any age
-    are kept, and producer retries stay separate rows.
+    are kept, and producer retries stay separate rows.  ``keep`` names extra columns to carry.
     """
     ts = event_time_seconds("timestamp_ms")
     return decoded.select(
         "event_id", "user_id", "movie_id", "event_type", ts.alias("timestamp"), "device_type",
         "session_id", "progress_seconds",
-        F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")).alias("date"))
+        F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")).alias("date"), *keep)
 
 
 def stored_events(records: DataFrame) -> DataFrame:

@@ -172,12 +172,16 @@ def metric_rows(stats: DataFrame, retention: DataFrame, payload: DataFrame, comp
                     ts.alias("computed_at")))
 
 
-def daily_metrics(events: DataFrame, start, end, computed_at) -> DataFrame:
-    """The six metric rows per date that the dashboard, the metric store and the export read."""
+def daily_metrics(events: DataFrame, start, end, computed_at, first_views: DataFrame | None = None) -> DataFrame:
+    """The six metric rows per date that the dashboard, the metric store and the export read.
+
+    ``first_views`` may supply a maintained first-view table; by default it is derived from
+    ``events``, which must then cover all history.
+    """
     from marquee.operators.retention import retention_d1_d7
 
     spark = events.sparkSession
     stats = daily_event_stats(events, start, end)
-    retention = retention_d1_d7(events, start, end)
+    retention = retention_d1_d7(events, start, end, first_views)
     payload = top_movies_payload(top_movies_daily(events, start=start, end=end), spark, start, end)
     return metric_rows(stats, retention, payload, computed_at)

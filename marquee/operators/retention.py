@@ -59,9 +59,9 @@ def retention_matrix(activity: DataFrame, sizes: DataFrame) -> DataFrame:
                     (F.col("retained_users") / F.col("cohort_size")).cast("double").alias("retention_pct")))
 
 
-def retention_cohorts(events: DataFrame, start, end) -> DataFrame:
+def retention_cohorts(events: DataFrame, start, end, first_views: DataFrame | None = None) -> DataFrame:
     """The cohort retention matrix for cohort dates ``start`` to ``end``."""
-    first_views = first_view_dates(events)
+    first_views = first_view_dates(events) if first_views is None else first_views
     return retention_matrix(cohort_activity(events, first_views, start, end),
                             cohort_sizes(first_views, start, end))
 

@@ -142,15 +142,17 @@ def read_cohort_store(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(RETENTION_COHORT).parquet(f"{root}/v={versions[-1]}")
 
 
-def store_cohorts(spark: SparkSession, root: str, cohorts: DataFrame, start, end, computed_at) -> bool:
+def store_cohorts(spark: SparkSession, root: str, cohorts: DataFrame, start, end, computed_at,
+                  skip_empty: bool = True) -> bool:
     """Replace the cohort dates ``start`` to ``end`` whole with ``cohorts``; others stay.
 
     Each run writes a complete new version folder, so a cell that no longer exists disappears
-    and readers never see a half-written table.  An empty result writes nothing (returns False).
+    and readers never see a half-written table.  An empty result writes nothing (returns False)
+    unless ``skip_empty`` is false, as when a stream must clear cohorts that lost every user.
     """
     ts = F.lit(str(computed_at)).cast("timestamp")
     fresh = cohorts.withColumn("computed_at", ts).select(*COHORT_COLUMNS).checkpoint()
-    if fresh.isEmpty():
+    if skip_empty and fresh.isEmpty():
         return False
     in_range = F.col("cohort_date").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
     kept = read_cohort_store(spark, root).where(~in_range)

@@ -27,6 +27,15 @@ def read_event_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.schema(TOPIC_RECORD).format(fmt).load(source)
 
 
+def read_record_files_stream(spark: SparkSession, folder: str, file_pattern: str = "*",
+                             fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuous read of record files in ``folder`` whose names match ``file_pattern``."""
+    options = {"pathGlobFilter": file_pattern}
+    if max_files_per_trigger:
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    return read_event_stream(spark, folder, fmt, options)
+
+
 def publish_records(records: DataFrame, sink: str, fmt: str = "parquet",
                     options: dict[str, str] | None = None) -> None:
     """Write ``(key, value)`` records to a topic (``fmt="kafka"``, ``sink`` = topic) or a folder."""
