@@ -85,3 +85,101 @@ def apply_bookings(flights, reservations, bookings, requests):
                     rel = "OK"
                 out[r.request_id] = ("cancel", None, rel)
     return out, avail
+
+
+PROMO = re.compile(r"[A-Z0-9_]{4,20}")
+
+
+def order_invalid(r):
+    items = r.items
+    if _none(r.user_id) is None or (r.kind == "amend" and _none(r.order_id) is None):
+        return True
+    if items is None or not 1 <= len(items) <= 50:
+        return True
+    for it in items:
+        if it is None or _none(it["product_id"]) is None or _none(it["quantity"]) is None \
+                or not 1 <= it["quantity"] <= 999:
+            return True
+    code = _none(r.promo_code)
+    return code is not None and PROMO.fullmatch(code) is None
+
+
+def place(requests, products, promos, orders, ops):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    stock = dict(zip(products["id"], products["stock"]))
+    status = dict(zip(products["id"], products["status"]))
+    price = dict(zip(products["id"], products["price"]))
+    promo = {p.code: p for p in promos.itertuples()}
+    uses = {p.id: (0 if pd.isna(p.current_uses) else int(p.current_uses)) for p in promos.itertuples()}
+    open_users = set(orders[orders["status"].isin(["CREATED", "PAYMENT_PENDING"])]["user_id"])
+    op_times = {}
+    for o in ops.itertuples():
+        if o.operation_type == "CREATE_ORDER" and not pd.isna(o.created_at):
+            op_times.setdefault(o.user_id, []).append(o.created_at)
+    out = {}
+    for r in distinct(requests, ["create"]).itertuples():
+        if order_invalid(r):
+            out[r.request_id] = ("VALIDATION_ERROR", None, None, None)
+            continue
+        before = [t for t in op_times.get(r.user_id, []) if t <= r.requested_at]
+        if before and (r.requested_at - max(before)).total_seconds() < 60:
+            out[r.request_id] = ("ORDER_LIMIT_EXCEEDED", None, None, None)
+            continue
+        if r.user_id in open_users:
+            out[r.request_id] = ("ORDER_HAS_ACTIVE", None, None, None)
+            continue
+        merged = {}
+        for it in r.items:
+            merged[it["product_id"]] = merged.get(it["product_id"], 0) + int(it["quantity"])
+        bad = sorted(p for p in merged if p not in status or status[p] != "ACTIVE")
+        if bad:
+            out[r.request_id] = ("PRODUCT_NOT_FOUND" if bad[0] not in status else "PRODUCT_INACTIVE", None, None, None)
+            continue
+        if any(q > stock[p] for p, q in merged.items()):
+            out[r.request_id] = ("INSUFFICIENT_STOCK", None, None, None)
+            continue
+        subtotal = sum(price[p] * q for p, q in merged.items())
+        d = Decimal(0)
+        code = _none(r.promo_code)
+        if code is not None:
+            p = promo.get(code)
+            if (p is None or p.active is False or uses[p.id] >= p.max_uses or r.requested_at < p.valid_from
+                    or r.requested_at > p.valid_until):
+                out[r.request_id] = ("PROMO_CODE_INVALID", None, None, None)
+                continue
+            if subtotal < (p.min_order_amount if p.min_order_amount is not None else 0):
+                out[r.request_id] = ("PROMO_CODE_MIN_AMOUNT", None, None, None)
+                continue
+            if p.discount_type == "PERCENTAGE":
+                d = min(subtotal * p.discount_value / 100, subtotal * Decimal("0.7"))
+            else:
+                d = min(p.discount_value, subtotal)
+            uses[p.id] += 1
+        for p_id, q in merged.items():
+            stock[p_id] -= q
+        open_users.add(r.user_id)
+        op_times.setdefault(r.user_id, []).append(r.requested_at)
+        cents = Decimal("0.01")
+        out[r.request_id] = (None, subtotal.quantize(cents), d.quantize(cents, ROUND_HALF_UP),
+                             (subtotal - d).quantize(cents, ROUND_HALF_UP))
+    return out
+
+
+def cancel(requests, orders):
+    state = {o.id: [o.user_id, o.status] for o in orders.itertuples()}
+    out = {}
+    for r in distinct(requests, ["cancel"]).itertuples():
+        oid, uid = _none(r.order_id), _none(r.user_id)
+        if oid is None or uid is None:
+            out[r.request_id] = "VALIDATION_ERROR"
+        elif oid not in state:
+            out[r.request_id] = "ORDER_NOT_FOUND"
+        elif state[oid][0] != uid:
+            out[r.request_id] = "ORDER_OWNERSHIP_VIOLATION"
+        elif state[oid][1] not in ("CREATED", "PAYMENT_PENDING"):
+            out[r.request_id] = "INVALID_STATE_TRANSITION"
+        else:
+            state[oid][1] = "CANCELED"
+            out[r.request_id] = None
+    return out
