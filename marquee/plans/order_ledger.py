@@ -12,7 +12,7 @@ round's accepted set is checkpointed to cut the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.checks import first_failure, half_up_cents
@@ -24,7 +24,7 @@ from marquee.sources.tables import read_table
 MICROS = 1_000_000
 
 
-def _same_set(a: DataFrame, b: DataFrame, key: str) -> bool:
+def _same_set(a: DataFrame, b: DataFrame, key) -> bool:
     return a.join(b, key, "left_anti").isEmpty() and b.join(a, key, "left_anti").isEmpty()
 
 
@@ -211,3 +211,151 @@ def cancel_orders_job(spark, root):
     _write(cancellation_state(verdicts, t["market_orders"], t["order_items"], t["products"], t["promo_codes"]),
            new_work_dir(spark, "order-state"))
     return verdicts.drop("requested_at")
+
+
+class AmendInputs:
+    """Static facts of a batch of amendments: validation, ownership, lines and catalog data."""
+
+    def __init__(self, requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
+                 items: DataFrame, operations: DataFrame):
+        reqs = od.distinct_requests(requests, ["amend"])
+        bad = od.order_request_problems(requests).select("request_id").distinct().withColumn("_invalid", F.lit(True))
+        last = od.last_operation_before(reqs.where(F.col("user_id").isNotNull()), operations).withColumnRenamed(
+            "last_operation_at", "_static_last")
+        target = orders.select(F.col("id").alias("order_id"), F.col("user_id").alias("_owner"),
+                               F.col("status").alias("_status"), F.col("promo_code_id").alias("_order_promo"))
+        lines = (reqs.select("request_id", "seq", "order_id", F.posexplode("items").alias("line", "it"))
+                 .select("request_id", "seq", "order_id", F.col("line").cast("int").alias("line"),
+                         F.col("it.product_id").alias("product_id"), F.col("it.quantity").cast("long").alias("quantity")))
+        catalog = products.select(F.col("id").alias("product_id"), F.col("status").alias("_pstatus"),
+                                  F.col("stock").alias("_stock"), F.col("price").alias("price_at_order"))
+        judged = lines.join(catalog, "product_id", "left").withColumn(
+            "_reason", F.when(F.col("_pstatus").isNull(), F.lit(od.PRODUCT_NOT_FOUND))
+            .when(F.col("_pstatus") != "ACTIVE", F.lit(od.PRODUCT_INACTIVE)))
+        product_error = judged.groupBy("request_id").agg(
+            F.min(F.when(F.col("_reason").isNotNull(), F.struct("product_id", "_reason"))).alias("_bad"),
+            F.sum(F.col("price_at_order") * F.col("quantity")).cast("decimal(12,2)").alias("subtotal"))
+        promo = promos.select(F.col("id").alias("_order_promo"), "discount_type", "discount_value",
+                              "min_order_amount", "max_uses", "current_uses", "valid_from", "valid_until", "active")
+        self.requests = (reqs.join(bad, "request_id", "left").join(last, "request_id", "left")
+                         .join(target, "order_id", "left").join(product_error, "request_id", "left")
+                         .join(promo, "_order_promo", "left")
+                         .select("request_id", "seq", "requested_at", "user_id", "order_id", "_invalid",
+                                 "_static_last", "_owner", "_status", "_order_promo",
+                                 F.col("_bad._reason").alias("_product_error"), "subtotal", "discount_type",
+                                 "discount_value", "min_order_amount", "max_uses", "current_uses", "valid_from",
+                                 "valid_until", "active")
+                         .checkpoint())
+        self.lines = judged.select("request_id", "seq", "order_id", "line", "product_id", "quantity", "_stock",
+                                   "price_at_order").checkpoint()
+        self.held = (items.groupBy("order_id", "product_id").agg(F.sum("quantity").cast("long").alias("quantity"))
+                     .checkpoint())
+
+
+def judge_amendments(inputs: AmendInputs, accepted: DataFrame) -> DataFrame:
+    """Verdict and promo drop of every amendment given the previous round's accepted set."""
+    acc = accepted.select("request_id", "_dropped").withColumn("_acc", F.lit(True))
+    reqs = (inputs.requests.join(acc, "request_id", "left")
+            .withColumn("_acc", F.coalesce("_acc", F.lit(False)))
+            .withColumn("_dropped", F.coalesce("_dropped", F.lit(False))))
+    # The user's last accepted amendment in the batch (rate limit).
+    users = reqs.where(F.col("user_id").isNotNull()).select(
+        "request_id", "user_id", "seq", F.when(F.col("_acc"), F.unix_micros("requested_at")).alias("_t"))
+    users = prefix_before(users, ["user_id"], "seq", "_t", "_batch_last", how="max", tie="request_id")
+    # The previous accepted amendment of the same order and whether any earlier one dropped its promo.
+    chain = reqs.where(F.col("order_id").isNotNull()).select(
+        "request_id", "order_id", "seq",
+        F.when(F.col("_acc"), F.struct("seq", "request_id")).alias("_me"),
+        F.when(F.col("_acc") & F.col("_dropped"), 1).otherwise(0).alias("_d"))
+    chain = prefix_before(chain, ["order_id"], "seq", "_me", "_prev", how="max", tie="request_id")
+    chain = prefix_before(chain, ["order_id"], "seq", "_d", "_drops_before", tie="request_id")
+    chain = chain.select("request_id", F.col("_prev.request_id").alias("_prev_request"), "_drops_before")
+    # Lines held by the order before each amendment: the previous accepted amendment's, else the snapshot's.
+    new_lines = inputs.lines.groupBy("request_id", "product_id").agg(F.sum("quantity").alias("quantity"))
+    with_prev = reqs.select("request_id", "seq", "order_id", "_acc").join(chain, "request_id", "left")
+    from_prev = (with_prev.where(F.col("_prev_request").isNotNull())
+                 .join(new_lines.withColumnRenamed("request_id", "_prev_request"), "_prev_request"))
+    from_snapshot = with_prev.where(F.col("_prev_request").isNull()).join(inputs.held, "order_id")
+    old_lines = (from_prev.select("request_id", "seq", "_acc", "product_id", "quantity")
+                 .unionByName(from_snapshot.select("request_id", "seq", "_acc", "product_id", "quantity")))
+    # Net stock moved by accepted amendments: old lines come back, new lines go out.
+    moves = (old_lines.select("request_id", "seq", "_acc", "product_id", F.col("quantity").alias("_delta"))
+             .unionByName(new_lines.join(reqs.select("request_id", "seq", "_acc"), "request_id")
+                          .select("request_id", "seq", "_acc", "product_id", (-F.col("quantity")).alias("_delta")))
+             .groupBy("product_id", "seq", "request_id").agg(F.max("_acc").alias("_acc"), F.sum("_delta").alias("_delta")))
+    moves = prefix_before(moves.withColumn("_v", F.when(F.col("_acc"), F.col("_delta")).otherwise(0)),
+                          ["product_id"], "seq", "_v", "_moved_before", tie="request_id")
+    own = old_lines.groupBy("request_id", "product_id").agg(F.sum("quantity").alias("_own"))
+    walk = (inputs.lines.join(moves.select("request_id", "product_id", "_moved_before"), ["request_id", "product_id"], "left")
+            .join(own, ["request_id", "product_id"], "left"))
+    earlier_lines = F.sum("quantity").over(
+        Window.partitionBy("request_id", "product_id").orderBy("line").rowsBetween(Window.unboundedPreceding, -1))
+    available = (F.col("_stock") + F.coalesce("_moved_before", F.lit(0)) + F.coalesce("_own", F.lit(0))
+                 - F.coalesce(earlier_lines, F.lit(0)))
+    short = (walk.withColumn("available", available).where(F.col("quantity") > F.col("available"))
+             .select("request_id").distinct().withColumn("_short", F.lit(True)))
+    # Promo uses returned by accepted amendments that dropped the promo.
+    promo_moves = reqs.where(F.col("_order_promo").isNotNull()).select(
+        "request_id", "_order_promo", "seq", F.when(F.col("_acc") & F.col("_dropped"), 1).otherwise(0).alias("_r"))
+    promo_moves = prefix_before(promo_moves, ["_order_promo"], "seq", "_r", "_returned_before", tie="request_id")
+
+    j = (reqs.drop("_acc", "_dropped")
+         .join(users.select("request_id", "_batch_last"), "request_id", "left")
+         .join(chain, "request_id", "left").join(short, "request_id", "left")
+         .join(promo_moves.select("request_id", "_returned_before"), "request_id", "left"))
+    now = F.unix_micros("requested_at")
+    last = F.greatest(F.unix_micros("_static_last"), F.when(F.col("_batch_last") <= now, F.col("_batch_last")))
+    error = first_failure(
+        (F.col("_invalid"), od.VALIDATION_ERROR),
+        (now - last < od.RATE_LIMIT_SECONDS * MICROS, od.ORDER_LIMIT_EXCEEDED),
+        (F.col("_owner").isNull(), od.ORDER_NOT_FOUND),
+        (F.col("_owner") != F.col("user_id"), od.ORDER_OWNERSHIP_VIOLATION),
+        (F.col("_status") != "CREATED", od.INVALID_STATE_TRANSITION),
+        (F.col("_product_error") == od.PRODUCT_NOT_FOUND, od.PRODUCT_NOT_FOUND),
+        (F.col("_product_error") == od.PRODUCT_INACTIVE, od.PRODUCT_INACTIVE),
+        (F.col("_short"), od.INSUFFICIENT_STOCK))
+    has_promo = F.col("_order_promo").isNotNull() & (F.coalesce("_drops_before", F.lit(0)) == 0)
+    uses = F.greatest(F.coalesce("current_uses", F.lit(0)) - F.coalesce("_returned_before", F.lit(0)), F.lit(0))
+    promo_bad = (~F.coalesce("active", F.lit(True)) | (uses >= F.col("max_uses"))
+                 | (F.col("requested_at") < F.col("valid_from")) | (F.col("requested_at") > F.col("valid_until"))
+                 | (F.col("subtotal") < F.coalesce("min_order_amount", F.lit(0).cast("decimal(12,2)"))))
+    return j.select("request_id", "seq", "order_id", "user_id", "requested_at", error.alias("error_code"),
+                    (has_promo & F.coalesce(promo_bad, F.lit(True))).alias("_dropped"),
+                    (has_promo & ~F.coalesce(promo_bad, F.lit(True))).alias("_keeps_promo"),
+                    "subtotal", "discount_type", "discount_value", "_order_promo")
+
+
+def amend_orders(requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
+                 items: DataFrame, operations: DataFrame) -> tuple[DataFrame, AmendInputs]:
+    """Verdicts and new amounts of a batch of amendments applied one at a time in ``seq`` order.
+
+    An accepted amendment returns the order's current lines to stock, takes its new lines
+    (unmerged, at current prices), keeps the order's promo only while it is still usable (its
+    own use counts toward the cap; a NULL minimum is 0) and otherwise drops it and returns the use.
+    """
+    spark = requests.sparkSession
+    inputs = AmendInputs(requests, products, promos, orders, items, operations)
+    accepted = spark.createDataFrame([], "request_id string, _dropped boolean")
+    while True:
+        verdicts = judge_amendments(inputs, accepted).checkpoint()
+        now_accepted = verdicts.where(F.col("error_code").isNull()).select("request_id", "_dropped").checkpoint()
+        if _same_set(now_accepted, accepted, ["request_id", "_dropped"]):
+            break
+        accepted = now_accepted
+    d = F.when(F.col("_keeps_promo"), od.discount_amount(F.col("subtotal"), F.col("discount_type"),
+                                                         F.col("discount_value"))).otherwise(F.lit(0).cast("decimal(24,6)"))
+    ok = F.col("error_code").isNull()
+    result = verdicts.select(
+        "request_id", "seq", "order_id", "error_code",
+        F.when(ok, F.col("_dropped")).alias("promo_dropped"),
+        F.when(ok, F.col("subtotal")).alias("subtotal"),
+        F.when(ok, half_up_cents(d)).alias("discount_amount"),
+        F.when(ok, half_up_cents(F.col("subtotal") - d)).alias("total_amount"))
+    return result, inputs
+
+
+def amend_orders_job(spark, root):
+    t = _tables(spark, root)
+    result, _ = amend_orders(t["order_requests"], t["products"], t["promo_codes"], t["market_orders"],
+                             t["order_items"], t["user_operations"])
+    return result

@@ -183,3 +183,77 @@ def cancel(requests, orders):
             state[oid][1] = "CANCELED"
             out[r.request_id] = None
     return out
+
+
+def amend(requests, products, promos, orders, items, ops):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    stock = dict(zip(products["id"], products["stock"]))
+    status = dict(zip(products["id"], products["status"]))
+    price = dict(zip(products["id"], products["price"]))
+    order = {o.id: [o.user_id, o.status, _none(o.promo_code_id)] for o in orders.itertuples()}
+    held = {}
+    for it in items.itertuples():
+        held.setdefault(it.order_id, []).append((it.product_id, int(it.quantity)))
+    promo = {p.id: p for p in promos.itertuples()}
+    uses = {p.id: (0 if pd.isna(p.current_uses) else int(p.current_uses)) for p in promos.itertuples()}
+    op_times = {}
+    for o in ops.itertuples():
+        if o.operation_type == "UPDATE_ORDER" and not pd.isna(o.created_at):
+            op_times.setdefault(o.user_id, []).append(o.created_at)
+    out = {}
+    cents = Decimal("0.01")
+    for r in distinct(requests, ["amend"]).itertuples():
+        if order_invalid(r):
+            out[r.request_id] = ("VALIDATION_ERROR",)
+            continue
+        before = [t for t in op_times.get(r.user_id, []) if t <= r.requested_at]
+        if before and (r.requested_at - max(before)).total_seconds() < 60:
+            out[r.request_id] = ("ORDER_LIMIT_EXCEEDED",)
+            continue
+        if r.order_id not in order:
+            out[r.request_id] = ("ORDER_NOT_FOUND",)
+            continue
+        owner, st, pid = order[r.order_id]
+        if owner != r.user_id:
+            out[r.request_id] = ("ORDER_OWNERSHIP_VIOLATION",)
+            continue
+        if st != "CREATED":
+            out[r.request_id] = ("INVALID_STATE_TRANSITION",)
+            continue
+        new = [(it["product_id"], int(it["quantity"])) for it in r.items]
+        bad = sorted({p for p, _ in new if p not in status or status[p] != "ACTIVE"})
+        if bad:
+            out[r.request_id] = ("PRODUCT_NOT_FOUND" if bad[0] not in status else "PRODUCT_INACTIVE",)
+            continue
+        avail = dict(stock)
+        for p, q in held.get(r.order_id, []):
+            avail[p] = avail.get(p, 0) + q
+        short = False
+        for p, q in new:
+            if q > avail[p]:
+                short = True
+            avail[p] -= q
+        if short:
+            out[r.request_id] = ("INSUFFICIENT_STOCK",)
+            continue
+        stock = avail
+        held[r.order_id] = new
+        subtotal = sum(price[p] * q for p, q in new)
+        d, dropped = Decimal(0), False
+        if pid is not None:
+            p = promo[pid]
+            if (p.active is False or uses[pid] >= p.max_uses or r.requested_at < p.valid_from
+                    or r.requested_at > p.valid_until
+                    or subtotal < (p.min_order_amount if p.min_order_amount is not None else 0)):
+                dropped = True
+                order[r.order_id][2] = None
+                uses[pid] = max(0, uses[pid] - 1)
+            elif p.discount_type == "PERCENTAGE":
+                d = min(subtotal * p.discount_value / 100, subtotal * Decimal("0.7"))
+            else:
+                d = min(p.discount_value, subtotal)
+        op_times.setdefault(r.user_id, []).append(r.requested_at)
+        out[r.request_id] = (None, dropped, subtotal.quantize(cents), d.quantize(cents, ROUND_HALF_UP),
+                             (subtotal - d).quantize(cents, ROUND_HALF_UP))
+    return out
