@@ -33,3 +33,8 @@ def explode_failures(df, id_columns: list[str], checks: list[tuple[str, Column]]
 def half_up_cents(col: Column) -> Column:
     """Round a decimal amount once to cents, halves away from zero, as decimal(12,2)."""
     return F.round(col, 2).cast("decimal(12,2)")
+
+
+def touch_updated_at(df, changed: Column, as_of: Column):
+    """Stamp ``updated_at`` with ``as_of`` on the rows a change touched, as an update trigger would."""
+    return df.withColumn("updated_at", F.when(changed, as_of).otherwise(F.col("updated_at")))

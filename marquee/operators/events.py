@@ -164,3 +164,12 @@ def stamp_event_requests(requests: DataFrame, key_columns: list[str], received_a
                             F.substring(digest, 13, 4), F.substring(digest, 17, 4),
                             F.substring(digest, 21, 12))
     return requests.withColumns({"event_id": uuid_text, "timestamp_ms": F.unix_millis(received_at)})
+
+
+def lookup_events(events: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each requested event id: how many stored rows carry it and the earliest of them."""
+    wanted = ids.select("event_id").distinct()
+    first = F.min_by(F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"]), F.col("timestamp"))
+    stored = events.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"), first.alias("first"))
+    return (wanted.join(stored, "event_id", "left")
+            .select("event_id", F.coalesce("copies", F.lit(0)).alias("copies"), "first.*"))

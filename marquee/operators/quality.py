@@ -48,21 +48,23 @@ def _rows(df: DataFrame, table: str, rule: str, key) -> DataFrame:
     return df.select(F.lit(table).alias("table"), F.lit(rule).alias("rule"), key.cast("string").alias("key"))
 
 
+def _row_rules(table: str, df: DataFrame) -> DataFrame:
+    """NOT NULL and CHECK rules of one table in a single scan: one row per (row, failed rule)."""
+    rules = [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED[table]]
+    rules += [(f"check:{name}", F.coalesce(F.expr(f"NOT ({cond})"), F.lit(False)))
+              for t, name, cond in CHECKS if t == table]
+    failed = F.filter(F.array(*[F.when(bad, F.lit(name)) for name, bad in rules]), lambda x: x.isNotNull())
+    return df.select(F.col(df.columns[0]).cast("string").alias("key"), F.explode(failed).alias("rule")).select(
+        F.lit(table).alias("table"), "rule", "key")
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per violated NOT NULL, CHECK, UNIQUE or foreign-key rule.
 
     ``key`` is the offending row's first column, or the duplicated value for unique rules
     (columns joined by ``|``).  NULL never breaks a check and a NULL foreign key passes.
     """
-    parts = []
-    for table, columns in REQUIRED.items():
-        df = tables[table]
-        first = F.col(df.columns[0])
-        for column in columns:
-            parts.append(_rows(df.where(F.col(column).isNull()), table, f"not_null:{column}", first))
-    for table, rule, cond in CHECKS:
-        df = tables[table]
-        parts.append(_rows(df.where(F.expr(f"NOT ({cond})")), table, f"check:{rule}", F.col(df.columns[0])))
+    parts = [_row_rules(table, tables[table]) for table in REQUIRED]
     uniques = [(t, [tables[t].columns[0]]) for t in REQUIRED] + UNIQUE
     for table, columns in uniques:
         df = tables[table].where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))

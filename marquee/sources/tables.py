@@ -37,3 +37,19 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite",
+                partition_by: list[str] | None = None) -> None:
+    """Save one named table under ``root`` as Parquet, optionally partitioned."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(table_path(root, name))
+
+
+def write_events(events: DataFrame, path: str) -> None:
+    """Append events to the fact table: one folder per date, rows sorted by (user, time) inside,
+    so date filters prune folders and user/time filters skip row groups."""
+    (events.repartition("date").sortWithinPartitions("date", "user_id", "timestamp")
+     .write.mode("append").partitionBy("date").parquet(path))
