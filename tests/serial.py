@@ -257,3 +257,46 @@ def amend(requests, products, promos, orders, items, ops):
         out[r.request_id] = (None, dropped, subtotal.quantize(cents), d.quantize(cents, ROUND_HALF_UP),
                              (subtotal - d).quantize(cents, ROUND_HALF_UP))
     return out
+
+
+FIELDS = ["name", "description", "price", "stock", "category", "status"]
+
+
+def product_invalid(r):
+    from decimal import Decimal
+
+    v = {f: _none(getattr(r, f)) for f in FIELDS}
+    if r.kind == "create" and any(v[f] is None for f in ("name", "price", "stock", "category", "status")):
+        return True
+    return ((v["name"] is not None and not 1 <= len(v["name"]) <= 255)
+            or (v["description"] is not None and len(v["description"]) > 4000)
+            or (v["price"] is not None and v["price"] < Decimal("0.01"))
+            or (v["stock"] is not None and v["stock"] < 0)
+            or (v["category"] is not None and not 1 <= len(v["category"]) <= 100)
+            or (v["status"] is not None and v["status"] not in ("ACTIVE", "INACTIVE", "ARCHIVED")))
+
+
+def apply_products(products, requests):
+    catalog = {p.id: {**{f: _none(getattr(p, f)) for f in FIELDS}, "updated_at": p.updated_at}
+               for p in products.itertuples()}
+    verdicts = {}
+    for r in distinct(requests, ["create", "patch", "archive"]).itertuples():
+        pid = _none(r.product_id)
+        if r.kind in ("create", "patch") and product_invalid(r):
+            verdicts[r.request_id] = "VALIDATION_ERROR"
+        elif r.kind in ("patch", "archive") and (pid is None or pid not in catalog):
+            verdicts[r.request_id] = "PRODUCT_NOT_FOUND"
+        elif r.kind == "create":
+            catalog[r.request_id] = {**{f: _none(getattr(r, f)) for f in FIELDS}, "updated_at": r.requested_at}
+            verdicts[r.request_id] = None
+        else:
+            row = catalog[pid]
+            if r.kind == "patch":
+                for f in FIELDS:
+                    if _none(getattr(r, f)) is not None:
+                        row[f] = getattr(r, f)
+            else:
+                row["status"] = "ARCHIVED"
+            row["updated_at"] = r.requested_at
+            verdicts[r.request_id] = None
+    return catalog, verdicts
