@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.checks import first_failure, half_up_cents
 from marquee.operators import orders as od
-from marquee.operators.prefix import prefix_before
+from marquee.operators.prefix import prefix_before, prefix_totals
 from marquee.session import new_work_dir
 from marquee.sources.tables import read_table
 
@@ -62,12 +62,13 @@ class PlacementInputs:
 def judge(inputs: PlacementInputs, accepted: DataFrame) -> DataFrame:
     """Verdict of every create request given the set accepted by the previous round."""
     acc = accepted.select("request_id").withColumn("_acc", F.lit(True))
-    reqs = inputs.requests.join(acc, "request_id", "left").withColumn("_acc", F.coalesce("_acc", F.lit(False)))
+    reqs = (inputs.requests.join(acc, "request_id", "left").withColumn("_acc", F.coalesce("_acc", F.lit(False)))
+            .checkpoint())
     users = reqs.where(F.col("user_id").isNotNull()).select(
         "request_id", "user_id", "seq", F.when(F.col("_acc"), 1).otherwise(0).alias("_n"),
         F.when(F.col("_acc"), F.unix_micros("requested_at")).alias("_t"))
-    users = prefix_before(users, ["user_id"], "seq", "_n", "_earlier_accepted", tie="request_id")
-    users = prefix_before(users, ["user_id"], "seq", "_t", "_batch_last", how="max", tie="request_id")
+    users = prefix_totals(users, ["user_id"], "seq", [("_n", "_earlier_accepted", "sum"), ("_t", "_batch_last", "max")],
+                          tie="request_id")
     promos = reqs.where(F.col("_promo_id").isNotNull()).select(
         "request_id", "_promo_id", "seq", F.when(F.col("_acc"), 1).otherwise(0).alias("_u"))
     promos = prefix_before(promos, ["_promo_id"], "seq", "_u", "_uses_before", tie="request_id")
@@ -257,7 +258,7 @@ def judge_amendments(inputs: AmendInputs, accepted: DataFrame) -> DataFrame:
     acc = accepted.select("request_id", "_dropped").withColumn("_acc", F.lit(True))
     reqs = (inputs.requests.join(acc, "request_id", "left")
             .withColumn("_acc", F.coalesce("_acc", F.lit(False)))
-            .withColumn("_dropped", F.coalesce("_dropped", F.lit(False))))
+            .withColumn("_dropped", F.coalesce("_dropped", F.lit(False))).checkpoint())
     # The user's last accepted amendment in the batch (rate limit).
     users = reqs.where(F.col("user_id").isNotNull()).select(
         "request_id", "user_id", "seq", F.when(F.col("_acc"), F.unix_micros("requested_at")).alias("_t"))
@@ -267,8 +268,8 @@ def judge_amendments(inputs: AmendInputs, accepted: DataFrame) -> DataFrame:
         "request_id", "order_id", "seq",
         F.when(F.col("_acc"), F.struct("seq", "request_id")).alias("_me"),
         F.when(F.col("_acc") & F.col("_dropped"), 1).otherwise(0).alias("_d"))
-    chain = prefix_before(chain, ["order_id"], "seq", "_me", "_prev", how="max", tie="request_id")
-    chain = prefix_before(chain, ["order_id"], "seq", "_d", "_drops_before", tie="request_id")
+    chain = prefix_totals(chain, ["order_id"], "seq", [("_me", "_prev", "max"), ("_d", "_drops_before", "sum")],
+                          tie="request_id")
     chain = chain.select("request_id", F.col("_prev.request_id").alias("_prev_request"), "_drops_before")
     # Lines held by the order before each amendment: the previous accepted amendment's, else the snapshot's.
     new_lines = inputs.lines.groupBy("request_id", "product_id").agg(F.sum("quantity").alias("quantity"))

@@ -300,3 +300,128 @@ def apply_products(products, requests):
             row["updated_at"] = r.requested_at
             verdicts[r.request_id] = None
     return catalog, verdicts
+
+
+def apply_orders(requests, products, promos, orders, items, ops):
+    """Creates, cancels and amendments over one shared state, one at a time in seq order."""
+    from decimal import Decimal
+
+    stock = dict(zip(products["id"], products["stock"]))
+    status = dict(zip(products["id"], products["status"]))
+    price = dict(zip(products["id"], products["price"]))
+    order = {o.id: [o.user_id, o.status, _none(o.promo_code_id)] for o in orders.itertuples()}
+    held = {}
+    for it in items.itertuples():
+        held.setdefault(it.order_id, []).append((it.product_id, int(it.quantity)))
+    promo_by_code = {p.code: p for p in promos.itertuples()}
+    promo = {p.id: p for p in promos.itertuples()}
+    uses = {p.id: (0 if pd.isna(p.current_uses) else int(p.current_uses)) for p in promos.itertuples()}
+    times = {}
+    for o in ops.itertuples():
+        if not pd.isna(o.created_at):
+            times.setdefault((o.user_id, o.operation_type), []).append(o.created_at)
+
+    def limited(user, kind, at):
+        before = [t for t in times.get((user, kind), []) if t <= at]
+        return bool(before) and (at - max(before)).total_seconds() < 60
+
+    def bad_product(products_named):
+        bad = sorted({p for p in products_named if p not in status or status[p] != "ACTIVE"})
+        return None if not bad else ("PRODUCT_NOT_FOUND" if bad[0] not in status else "PRODUCT_INACTIVE")
+
+    def promo_ok(p, at, subtotal, n_uses):
+        return not (p.active is False or n_uses >= p.max_uses or at < p.valid_from or at > p.valid_until), \
+            subtotal >= (p.min_order_amount if p.min_order_amount is not None else 0)
+
+    out = {}
+    for r in distinct(requests, ["create", "cancel", "amend"]).itertuples():
+        if r.kind == "cancel":
+            oid, uid = _none(r.order_id), _none(r.user_id)
+            if oid is None or uid is None:
+                v = "VALIDATION_ERROR"
+            elif oid not in order:
+                v = "ORDER_NOT_FOUND"
+            elif order[oid][0] != uid:
+                v = "ORDER_OWNERSHIP_VIOLATION"
+            elif order[oid][1] not in ("CREATED", "PAYMENT_PENDING"):
+                v = "INVALID_STATE_TRANSITION"
+            else:
+                v = None
+                order[oid][1] = "CANCELED"
+                for p, q in held.get(oid, []):
+                    stock[p] += q
+                if order[oid][2] is not None:
+                    uses[order[oid][2]] = max(0, uses[order[oid][2]] - 1)
+            out[r.request_id] = (r.kind, v, None)
+            continue
+        if order_invalid(r):
+            out[r.request_id] = (r.kind, "VALIDATION_ERROR", None)
+            continue
+        op = "CREATE_ORDER" if r.kind == "create" else "UPDATE_ORDER"
+        if limited(r.user_id, op, r.requested_at):
+            out[r.request_id] = (r.kind, "ORDER_LIMIT_EXCEEDED", None)
+            continue
+        lines = [(it["product_id"], int(it["quantity"])) for it in r.items]
+        if r.kind == "create":
+            if any(o[0] == r.user_id and o[1] in ("CREATED", "PAYMENT_PENDING") for o in order.values()):
+                out[r.request_id] = (r.kind, "ORDER_HAS_ACTIVE", None)
+                continue
+            merged = {}
+            for p, q in lines:
+                merged[p] = merged.get(p, 0) + q
+            v = bad_product(merged)
+            if v is None and any(q > stock[p] for p, q in merged.items()):
+                v = "INSUFFICIENT_STOCK"
+            subtotal = sum(price[p] * q for p, q in merged.items()) if v is None else None
+            pid = None
+            if v is None and _none(r.promo_code) is not None:
+                p = promo_by_code.get(r.promo_code)
+                usable, enough = (False, False) if p is None else promo_ok(p, r.requested_at, subtotal, uses[p.id])
+                v = "PROMO_CODE_INVALID" if not usable else (None if enough else "PROMO_CODE_MIN_AMOUNT")
+                pid = None if p is None else p.id
+            if v is None:
+                for p, q in merged.items():
+                    stock[p] -= q
+                if pid is not None:
+                    uses[pid] += 1
+                order[r.request_id] = [r.user_id, "CREATED", pid]
+                held[r.request_id] = list(merged.items())
+                times.setdefault((r.user_id, op), []).append(r.requested_at)
+            out[r.request_id] = (r.kind, v, None)
+            continue
+        if r.order_id not in order:
+            v = "ORDER_NOT_FOUND"
+        elif order[r.order_id][0] != r.user_id:
+            v = "ORDER_OWNERSHIP_VIOLATION"
+        elif order[r.order_id][1] != "CREATED":
+            v = "INVALID_STATE_TRANSITION"
+        else:
+            v = bad_product([p for p, _ in lines])
+        if v is not None:
+            out[r.request_id] = (r.kind, v, None)
+            continue
+        avail = dict(stock)
+        for p, q in held.get(r.order_id, []):
+            avail[p] = avail.get(p, 0) + q
+        short = False
+        for p, q in lines:
+            if q > avail[p]:
+                short = True
+            avail[p] -= q
+        if short:
+            out[r.request_id] = (r.kind, "INSUFFICIENT_STOCK", None)
+            continue
+        stock = avail
+        held[r.order_id] = lines
+        subtotal = sum(price[p] * q for p, q in lines)
+        dropped = False
+        pid = order[r.order_id][2]
+        if pid is not None:
+            usable, enough = promo_ok(promo[pid], r.requested_at, subtotal, uses[pid])
+            if not (usable and enough):
+                dropped = True
+                order[r.order_id][2] = None
+                uses[pid] = max(0, uses[pid] - 1)
+        times.setdefault((r.user_id, op), []).append(r.requested_at)
+        out[r.request_id] = (r.kind, None, dropped)
+    return out
