@@ -142,9 +142,14 @@ def _encode_udf(fields: pd.DataFrame) -> pd.Series:
     return encode_frame(fields)
 
 
+# Declared non-deterministic only so that the optimizer never duplicates the UDF into a pushed
+# filter: every record is decoded exactly once.
+_decode_once = _decode_udf.asNondeterministic()
+
+
 def decode_movie_event(value: Column) -> Column:
     """Struct column ``ok`` plus the eight MovieEvent fields decoded from a binary column."""
-    return _decode_udf(value)
+    return _decode_once(value)
 
 
 def encode_movie_event(*columns) -> Column:

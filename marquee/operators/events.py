@@ -18,10 +18,11 @@ _MIN_SECONDS, _MAX_SECONDS = -62135596800, 253402300799
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per topic record; a consumer restart can deliver a record twice.
 
-    Copies are identical rows, so the aggregate keeps any of them; Spark pre-aggregates copies
-    map-side before the shuffle on the record key.
+    Copies are identical rows, so a plain ``distinct`` over the record's columns removes them.
+    It runs as a hash aggregate with map-side pre-aggregation (keeping "any" copy of a binary
+    value would force a sort-based aggregate instead).
     """
-    return records.dropDuplicates(RECORD_KEY)
+    return records.select("topic", "partition", "offset", "timestamp", "key", "value").distinct()
 
 
 def decode_all(records: DataFrame) -> DataFrame:
