@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.checks import first_failure, half_up_cents
+from marquee.operators.prefix import prefix_totals
 from marquee.schemas import OPEN_ORDER_STATUSES
 
 VALIDATION_ERROR = "VALIDATION_ERROR"
@@ -64,25 +65,31 @@ def merge_order_lines(requests: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("it.quantity").cast("long")).alias("quantity")))
 
 
+HOUR_MICROS = 3_600_000_000
+
+
 def last_operation_before(requests: DataFrame, operations: DataFrame) -> DataFrame:
     """For each request, the user's latest operation of the matching kind at or before it.
 
-    This is an as-of join written as one sorted pass: requests and operations are unioned per
-    (user, operation kind) and ``last(..., ignorenulls)`` carries the latest operation time
-    forward, so no request is paired with every operation of a busy user.
+    This is an as-of join written as a running maximum: requests and operations are unioned per
+    (user, operation kind), ordered by time with operations first on ties, and the latest
+    operation time is carried forward.  The running maximum is computed per hour chunk and then
+    across chunks (``prefix_totals``), so no request is paired with every operation of a busy
+    user and a busy user's history is never one window partition.
     """
-    reqs = requests.select("request_id", "user_id", "requested_at",
+    reqs = requests.select("request_id", "user_id", F.unix_micros("requested_at").alias("_at"),
                            F.when(F.col("kind") == "create", F.lit(OPERATION_OF_KIND["create"]))
-                           .otherwise(F.lit(OPERATION_OF_KIND["amend"])).alias("op"))
+                           .otherwise(F.lit(OPERATION_OF_KIND["amend"])).alias("op"),
+                           F.lit(None).cast("long").alias("_op_at"), F.lit(1).alias("_is_request"))
     ops = (operations.where(F.col("created_at").isNotNull())
            .select(F.lit(None).cast("string").alias("request_id"), "user_id",
-                   F.col("created_at").alias("requested_at"), F.col("operation_type").alias("op"),
-                   F.col("created_at").alias("_op_at")))
-    stream = reqs.withColumn("_op_at", F.lit(None).cast("timestamp")).unionByName(ops)
-    order = Window.partitionBy("user_id", "op").orderBy(
-        "requested_at", F.col("request_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    carried = stream.withColumn("last_operation_at", F.last("_op_at", ignorenulls=True).over(order))
-    return carried.where(F.col("request_id").isNotNull()).select("request_id", "last_operation_at")
+                   F.unix_micros("created_at").alias("_at"), F.col("operation_type").alias("op"),
+                   F.unix_micros("created_at").alias("_op_at"), F.lit(0).alias("_is_request")))
+    stream = reqs.unionByName(ops).withColumn("_order", F.col("_at") * 2 + F.col("_is_request"))
+    carried = prefix_totals(stream, ["user_id", "op"], "_order", [("_op_at", "_last", "max")],
+                            chunk_size=2 * HOUR_MICROS, tie="request_id")
+    return carried.where(F.col("_is_request") == 1).select(
+        "request_id", F.timestamp_micros(F.col("_last")).alias("last_operation_at"))
 
 
 def order_rate_limit_check(requests: DataFrame, operations: DataFrame) -> DataFrame:

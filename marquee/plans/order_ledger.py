@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+import logging
+
 from marquee.functions.checks import first_failure, half_up_cents
 from marquee.operators import orders as od
 from marquee.operators.prefix import prefix_before, prefix_totals
@@ -22,6 +24,7 @@ from marquee.session import new_work_dir
 from marquee.sources.tables import read_table
 
 MICROS = 1_000_000
+log = logging.getLogger(__name__)
 
 
 def _same_set(a: DataFrame, b: DataFrame, key) -> bool:
@@ -103,12 +106,15 @@ def place_orders(requests: DataFrame, products: DataFrame, promos: DataFrame, or
     spark = requests.sparkSession
     inputs = PlacementInputs(requests, products, promos, orders, operations)
     accepted = spark.createDataFrame([], "request_id string")
+    rounds = 0
     while True:
+        rounds += 1
         verdicts = judge(inputs, accepted).checkpoint()
         now_accepted = verdicts.where(F.col("error_code").isNull()).select("request_id").checkpoint()
         if _same_set(now_accepted, accepted, "request_id"):
             break
         accepted = now_accepted
+    log.info("order placement settled after %d rounds", rounds)
     d = od.discount_amount(F.col("subtotal"), F.col("discount_type"), F.col("discount_value"))
     d = F.when(F.col("promo_code").isNull(), F.lit(0).cast("decimal(24,6)")).otherwise(d)
     ok = F.col("error_code").isNull()

@@ -34,14 +34,17 @@ def build_session(master: str | None = None, app_name: str = "marquee", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system; it is read from the session.  Only when it is
-    unset (a local test session) is a fresh local folder taken and registered.
+    On a cluster this must be a shared file system; it is read from the session.  Only a local
+    session with nothing set (a test) gets a fresh local folder; a cluster session without the
+    setting is an error, because a machine-local folder would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         root = current if current else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
         root = tempfile.mkdtemp(prefix="marquee-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
