@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import events as ev
 from marquee.plans import viewing
-from tests import reference, wire
+from tests import brute_force, wire
 from tests.conftest import data_dir
 
 
@@ -24,7 +24,7 @@ def test_wire_record_decodes_with_absent_fields_as_defaults(spark):
 
 def test_decode_and_rejects_match_an_independent_parser(spark):
     folder = data_dir("odd")
-    expected, expected_rejects = reference.decoded(reference.load_records(folder))
+    expected, expected_rejects = brute_force.decoded(brute_force.load_records(folder))
     got = viewing.decode_event_records_job(spark, folder).toPandas()
     cols = ["partition", "offset", "event_id", "user_id", "movie_id", "event_type", "timestamp_ms",
             "device_type", "session_id", "progress_seconds"]
@@ -98,8 +98,8 @@ def test_scan_events_filters_dates_and_types(spark):
     got = viewing.scan_events_job(spark, folder)
     assert got.where(~F.col("event_type").isin("VIEW_STARTED", "VIEW_FINISHED")).count() == 0
     assert got.where(~F.col("date").between("2026-04-01", "2026-04-07")).count() == 0
-    dec, _ = reference.decoded(reference.load_records(folder))
-    evs = reference.events(dec)
+    dec, _ = brute_force.decoded(brute_force.load_records(folder))
+    evs = brute_force.events(dec)
     mask = evs["event_type"].isin(["VIEW_STARTED", "VIEW_FINISHED"]) & evs["date"].between(
         dt.date(2026, 4, 1), dt.date(2026, 4, 7))
     assert got.count() == int(mask.sum())

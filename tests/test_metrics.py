@@ -6,7 +6,7 @@ import pytest
 from marquee.operators import metrics as mt
 from marquee.operators import retention as rt
 from marquee.plans import viewing
-from tests import reference
+from tests import brute_force
 from tests.conftest import data_dir
 
 # Ten events over January 2024 covering a search, repeats, a return on day 1 and day 7,
@@ -67,14 +67,14 @@ def test_trending_counts_eight_days_without_upper_bound(golden):
 
 
 @pytest.fixture(scope="module")
-def odd_reference():
-    dec, _ = reference.decoded(reference.load_records(data_dir("odd")))
-    return reference.events(dec)
+def odd_events():
+    dec, _ = brute_force.decoded(brute_force.load_records(data_dir("odd")))
+    return brute_force.events(dec)
 
 
-def test_daily_metrics_match_brute_force(spark, odd_reference):
+def test_daily_metrics_match_brute_force(spark, odd_events):
     folder = data_dir("odd")
-    exp = reference.daily(odd_reference, "2026-03-01", "2026-06-01")
+    exp = brute_force.daily(odd_events, "2026-03-01", "2026-06-01")
     dau = {r.date: r.dau for r in viewing.daily_active_users_job(spark, folder).collect()}
     avg = {r.date: r.avg_view_time_seconds for r in viewing.avg_view_time_job(spark, folder).collect()}
     conv = {r.date: r.view_conversion for r in viewing.view_conversion_job(spark, folder).collect()}
@@ -88,9 +88,9 @@ def test_daily_metrics_match_brute_force(spark, odd_reference):
         assert (approx[d] == 0) == (e["dau"] == 0)
 
 
-def test_retention_matches_brute_force(spark, odd_reference):
+def test_retention_matches_brute_force(spark, odd_events):
     folder = data_dir("odd")
-    sizes, cells = reference.cohorts(odd_reference, "2026-03-01", "2026-06-01")
+    sizes, cells = brute_force.cohorts(odd_events, "2026-03-01", "2026-06-01")
     rows = viewing.retention_cohorts_job(spark, folder).collect()
     assert {(r.cohort_date, r.day_number): r.retained_users for r in rows} == cells
     assert all(r.cohort_size == sizes[r.cohort_date] for r in rows)
@@ -101,12 +101,12 @@ def test_retention_matches_brute_force(spark, odd_reference):
         assert r.d1_users == cells.get((d, 1), 0) and r.d7_users == cells.get((d, 7), 0)
         assert r.retention_d1 == pytest.approx(cells.get((d, 1), 0) / max(size, 1))
     fv = {r.user_id: r.first_date for r in viewing.first_view_dates_job(spark, folder).collect()}
-    assert fv == reference.first_views(odd_reference)
+    assert fv == brute_force.first_views(odd_events)
 
 
-def test_top_movies_match_brute_force(spark, odd_reference):
+def test_top_movies_match_brute_force(spark, odd_events):
     folder = data_dir("odd")
-    exp = reference.top_movies(odd_reference)
+    exp = brute_force.top_movies(odd_events)
     got = {}
     for r in viewing.top_movies_daily_job(spark, folder).collect():
         got.setdefault(r.date, []).append((r.rank, r.movie_id, r.viewers, r.views))
