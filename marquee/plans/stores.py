@@ -21,7 +21,7 @@ def _events(spark, root, before=None):
     recs = records(spark, root)
     if before is not None:
         recs = recs.where(F.col("timestamp") < F.lit(before).cast("timestamp"))
-    return ev.stored_events(recs)
+    return ev.stored_events(recs).checkpoint()
 
 
 def daily_metrics_refresh_job(spark, root, start=P.REPORT_START, end=P.REPORT_END, computed_at=P.COMPUTED_AT):

@@ -17,9 +17,14 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return read_event_records(spark, table_path(root, "event_records"))
 
 
-def events(spark: SparkSession, root: str) -> DataFrame:
-    """Fact-table rows derived from the topic table, as the ingest job stores them."""
-    return ev.stored_events(records(spark, root))
+def events(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
+    """Fact-table rows derived from the topic table, as the ingest job stores them.
+
+    With ``reuse`` the rows are checkpointed to the shared checkpoint folder once, so a job that
+    reads them in several branches decodes the topic once (as reading a stored fact table would).
+    """
+    rows = ev.stored_events(records(spark, root))
+    return rows.checkpoint() if reuse else rows
 
 
 def decode_event_records_job(spark, root):
@@ -83,7 +88,7 @@ def top_movies_payload_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
 
 
 def daily_metrics_job(spark, root, start=P.REPORT_START, end=P.REPORT_END, computed_at=P.COMPUTED_AT):
-    return mt.daily_metrics(events(spark, root), start, end, computed_at)
+    return mt.daily_metrics(events(spark, root, reuse=True), start, end, computed_at)
 
 
 def trending_movies_job(spark, root, today=P.TRENDING_TODAY):
@@ -107,13 +112,13 @@ def cohort_sizes_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
 
 
 def cohort_activity_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    ev_df = events(spark, root)
+    ev_df = events(spark, root, reuse=True)
     return rt.cohort_activity(ev_df, rt.first_view_dates(ev_df), start, end)
 
 
 def retention_cohorts_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    return rt.retention_cohorts(events(spark, root), start, end)
+    return rt.retention_cohorts(events(spark, root, reuse=True), start, end)
 
 
 def retention_d1_d7_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    return rt.retention_d1_d7(events(spark, root), start, end)
+    return rt.retention_d1_d7(events(spark, root, reuse=True), start, end)
