@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marquee.functions.checks import is_blank
 from marquee.operators.flights import booking_request_problems, distinct_requests
 from marquee.operators.seats import ADD, OBSERVE, TAKE, seat_fold
-from marquee.session import new_work_dir
+from marquee.session import checkpoint_root, new_work_dir
 from marquee.sources.tables import read_table
 
 INVALID_ARGUMENT, REPLAY, NOT_FOUND, RESOURCE_EXHAUSTED, OK = (
@@ -129,6 +129,7 @@ def apply_booking_requests(flights: DataFrame, reservations: DataFrame, bookings
     one-at-a-time result.  Each round's accepted set is checkpointed.
     """
     spark = requests.sparkSession
+    checkpoint_root(spark)
     creates = create_bookings(flights, requests).checkpoint()
     snapshot_cancels = cancel_bookings(bookings, reservations, requests)
     cancels = distinct_requests(requests, ["cancel"]).select("request_id", "seq", "booking_id", "requested_at")
@@ -192,6 +193,7 @@ def write_state(state: dict[str, DataFrame], folder: str) -> None:
 def _run(spark, root, verdicts, columns, make_bookings=True):
     """Write the new state tables into a fresh folder, then return the verdicts."""
     flights, reservations, bookings, requests = _tables(spark, root)
+    checkpoint_root(spark)
     verdicts = verdicts.checkpoint()
     state = booking_state(flights, reservations, bookings, requests,
                           verdicts.select("request_id", F.col(columns[-1]).alias("error_code")), make_bookings)

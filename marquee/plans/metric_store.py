@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.schemas import COHORT_COLUMNS, METRIC_COLUMNS, NUMERIC_METRICS, RETENTION_COHORT, DAILY_METRIC
+from marquee.session import checkpoint_root
 from marquee.sources.storage import child_names, delete_own, path_exists, rename
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,7 @@ def upsert_metrics(spark: SparkSession, path: str, new: DataFrame) -> None:
     """Insert by (date, metric_name); a key present in ``new`` takes its value, payload and
     ``computed_at`` even when they are NULL.  Only the dates present in ``new`` are rewritten
     (dynamic partition overwrite); other dates stay untouched."""
+    checkpoint_root(spark)
     new = new.select(*METRIC_COLUMNS)
     current = read_metric_table(spark, path)
     affected = new.select("date").distinct()
@@ -99,6 +101,7 @@ def export_metrics(spark: SparkSession, metrics: DataFrame, root: str) -> DataFr
     Spark writes one part file per date folder (the documents are repartitioned by date), then
     each part file is moved to its object key.
     """
+    checkpoint_root(spark)
     docs = export_documents(metrics).checkpoint()
     staging = f"{root}/_staging-{time.time_ns()}"
     docs.select("date", "json").repartition("date").write.partitionBy("date").text(staging)
@@ -118,6 +121,7 @@ def run_daily(spark: SparkSession, metrics: DataFrame, store_root: str, run_seq:
     ``metrics`` is checkpointed once so the three sinks share it.  A failed export is logged and
     does not undo the stored metrics; rerunning with the same input leaves the same latest rows.
     """
+    checkpoint_root(spark)
     metrics = metrics.select(*METRIC_COLUMNS).checkpoint()
     table = f"{store_root}/daily_metrics"
     upsert_metrics(spark, table, metrics)
@@ -150,6 +154,7 @@ def store_cohorts(spark: SparkSession, root: str, cohorts: DataFrame, start, end
     and readers never see a half-written table.  An empty result writes nothing (returns False)
     unless ``skip_empty`` is false, as when a stream must clear cohorts that lost every user.
     """
+    checkpoint_root(spark)
     ts = F.lit(str(computed_at)).cast("timestamp")
     fresh = cohorts.withColumn("computed_at", ts).select(*COHORT_COLUMNS).checkpoint()
     if skip_empty and fresh.isEmpty():

@@ -27,6 +27,7 @@ from marquee.functions.checks import first_failure
 from marquee.operators import orders as od
 from marquee.operators.prefix import prefix_totals
 from marquee.plans.order_ledger import MICROS, _same_set
+from marquee.session import checkpoint_root
 from marquee.sources.tables import read_table
 
 KINDS = ["create", "cancel", "amend"]
@@ -36,6 +37,7 @@ class BatchInputs:
     """Facts about every request that do not depend on other requests' verdicts."""
 
     def __init__(self, requests, products, promos, orders, items, operations):
+        checkpoint_root(requests.sparkSession)
         reqs = od.distinct_requests(requests, KINDS).checkpoint()
         problems = od.order_request_problems(requests).select("request_id").distinct().withColumn("_bad", F.lit(True))
         reqs = reqs.join(problems, "request_id", "left").withColumn(

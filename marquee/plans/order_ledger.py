@@ -20,7 +20,7 @@ import logging
 from marquee.functions.checks import first_failure, half_up_cents
 from marquee.operators import orders as od
 from marquee.operators.prefix import prefix_before, prefix_totals
-from marquee.session import new_work_dir
+from marquee.session import checkpoint_root, new_work_dir
 from marquee.sources.tables import read_table
 
 MICROS = 1_000_000
@@ -36,6 +36,7 @@ class PlacementInputs:
 
     def __init__(self, requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
                  operations: DataFrame):
+        checkpoint_root(requests.sparkSession)
         reqs = od.distinct_requests(requests, ["create"])
         bad = od.order_request_problems(requests).select("request_id").distinct().withColumn("_invalid", F.lit(True))
         last = od.last_operation_before(reqs.where(F.col("user_id").isNotNull()), operations).withColumnRenamed(
@@ -214,6 +215,7 @@ def place_orders_job(spark, root):
 
 def cancel_orders_job(spark, root):
     t = _tables(spark, root)
+    checkpoint_root(spark)
     verdicts = cancel_orders(t["order_requests"], t["market_orders"]).checkpoint()
     _write(cancellation_state(verdicts, t["market_orders"], t["order_items"], t["products"], t["promo_codes"]),
            new_work_dir(spark, "order-state"))
@@ -225,6 +227,7 @@ class AmendInputs:
 
     def __init__(self, requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
                  items: DataFrame, operations: DataFrame):
+        checkpoint_root(requests.sparkSession)
         reqs = od.distinct_requests(requests, ["amend"])
         bad = od.order_request_problems(requests).select("request_id").distinct().withColumn("_invalid", F.lit(True))
         last = od.last_operation_before(reqs.where(F.col("user_id").isNotNull()), operations).withColumnRenamed(

@@ -9,6 +9,7 @@ from marquee.operators import events as ev
 from marquee.operators import metrics as mt
 from marquee.operators import retention as rt
 from marquee.plans import params as P
+from marquee.session import checkpoint_root
 from marquee.sources.tables import table_path
 from marquee.sources.topic import read_event_records
 
@@ -24,7 +25,10 @@ def events(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
     reads them in several branches decodes the topic once (as reading a stored fact table would).
     """
     rows = ev.stored_events(records(spark, root))
-    return rows.checkpoint() if reuse else rows
+    if reuse:
+        checkpoint_root(spark)
+        return rows.checkpoint()
+    return rows
 
 
 def decode_event_records_job(spark, root):
