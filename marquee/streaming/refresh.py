@@ -20,36 +20,54 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.operators.metrics import STARTED, daily_metrics
 from marquee.operators.retention import HORIZON, retention_cohorts
 from marquee.plans import metric_store as ms
-from marquee.sources.storage import child_names, path_exists
+from marquee.session import checkpoint_root
+from marquee.sources.storage import path_exists
 from marquee.streaming.ingest import batch_rows, ingest_batch, read_fact_table
 
 FIRST_VIEW_SCHEMA = "user_id string, first_date date"
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n[2:]) for n in child_names(spark, root) if n.startswith("v="))
+USER_BUCKETS = 256
 
 
-def read_first_views(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    versions = [v for v in _versions(spark, root) if before is None or v < before]
-    if not versions:
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+
+
+def read_first_views(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{root}/table"
+    if not path_exists(spark, path):
         return spark.createDataFrame([], FIRST_VIEW_SCHEMA)
-    return spark.read.schema(FIRST_VIEW_SCHEMA).parquet(f"{root}/v={versions[-1]}")
+    return spark.read.parquet(path).select("user_id", "first_date")
 
 
 def update_first_views(spark: SparkSession, root: str, new_rows: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
-    """Merge a batch's first views into the table; returns (new table, old dates of moved users)."""
-    previous = read_first_views(spark, root, before=batch_id)
+    """Merge a batch's first views into the table; returns (table, old dates of moved users).
+
+    The table is partitioned by a hash bucket of the user; only the buckets of this batch's
+    viewers are rewritten (min-merge, so a replay writes the same rows).  The old first dates of
+    users whose first view moved earlier are recorded once per batch id, so a replay after the
+    table was already updated still refreshes those cohorts.
+    """
+    table, moves = f"{root}/table", f"{root}/moves/batch={batch_id}"
     candidates = (new_rows.where((F.col("event_type") == STARTED) & F.col("date").isNotNull())
-                  .groupBy("user_id").agg(F.min("date").alias("_new")))
-    moved = (candidates.join(previous, "user_id", "left")
-             .where(F.col("first_date").isNotNull() & (F.col("_new") < F.col("first_date"))))
-    old_dates = [r[0] for r in moved.select("first_date").distinct().collect()]
-    merged = (previous.join(candidates, "user_id", "full_outer")
-              .select("user_id", F.least(F.col("first_date"), F.col("_new")).alias("first_date")))
-    path = f"{root}/v={batch_id}"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(FIRST_VIEW_SCHEMA).parquet(path), old_dates
+                  .groupBy("user_id").agg(F.min("date").alias("_new")).withColumn("bucket", _bucket())
+                  .checkpoint())
+    buckets = [r[0] for r in candidates.select("bucket").distinct().collect()]
+    previous = (spark.read.parquet(table).where(F.col("bucket").isin(buckets))
+                if buckets and path_exists(spark, table) else spark.createDataFrame([], FIRST_VIEW_SCHEMA + ", bucket int"))
+    if not path_exists(spark, moves):
+        moved = (candidates.join(previous.select("user_id", "first_date"), "user_id")
+                 .where(F.col("_new") < F.col("first_date")).select("first_date").distinct())
+        moved.coalesce(1).write.mode("overwrite").parquet(moves)
+    old_dates = [r[0] for r in spark.read.parquet(moves).collect()]
+    if buckets:
+        merged = (previous.join(candidates, ["user_id", "bucket"], "full_outer")
+                  .select("user_id", F.least(F.col("first_date"), F.col("_new")).alias("first_date"), "bucket")
+                  .checkpoint())
+        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
+    return read_first_views(spark, root), old_dates
 
 
 def affected_range(dates: list, old_first_dates: list, start: dt.date, end: dt.date,
@@ -69,6 +87,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: str, start: dt.date, e
     spark = batch.sparkSession
     fact, rejects = f"{store}/events", f"{store}/rejects"
     table, cohorts = f"{store}/daily_metrics", f"{store}/retention_cohorts"
+    checkpoint_root(spark)
     dates = ingest_batch(batch, batch_id, fact, rejects)
     new_rows = batch_rows(spark, fact, batch_id, dates)
     first_views, old_dates = update_first_views(spark, f"{store}/first_views", new_rows, batch_id)
