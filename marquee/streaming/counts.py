@@ -1,9 +1,10 @@
 """Running per-day, per-type event counts kept current from the topic stream.
 
 Each micro-batch ingests its records (see ``ingest``) and adds the counts of the rows it newly
-stored to the previous version of the count table, writing version ``v=<batch id>``.  A
-replayed batch recomputes the same version from the same inputs, so restarts neither lose nor
-double count; late events simply add to their own (possibly old) date.
+stored to the count table, which is partitioned by date.  Only the touched dates are rewritten
+(dynamic partition overwrite), and every rewritten date records the batch id that last changed
+it: a replayed batch finds its own id on a date and leaves that date alone, so restarts neither
+lose nor double count.  Late events simply add to their own (possibly old) date.
 """
 
 from __future__ import annotations
@@ -12,33 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.sources.storage import child_names
+from marquee.session import checkpoint_root
+from marquee.sources.storage import path_exists
 from marquee.streaming.ingest import batch_rows, ingest_batch
 
 COUNT_SCHEMA = "date date, event_type string, events bigint"
+BATCH = "last_batch"
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n[2:]) for n in child_names(spark, root) if n.startswith("v="))
-
-
-def read_counts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The newest count table (or the newest one written before batch ``before``)."""
-    versions = [v for v in _versions(spark, root) if before is None or v < before]
-    if not versions:
+def read_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed count table: one row per (date, event type)."""
+    if not path_exists(spark, root):
         return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/v={versions[-1]}")
+    return spark.read.parquet(root).select("date", "event_type", "events")
 
 
 def update_counts(spark: SparkSession, fact_path: str, counts_root: str, batch_id: int, dates: list) -> None:
     if not dates:
         return
+    checkpoint_root(spark)
     delta = (batch_rows(spark, fact_path, batch_id, dates)
              .groupBy("date", "event_type").agg(F.count(F.lit(1)).alias("delta")))
-    merged = (read_counts(spark, counts_root, before=batch_id).join(delta, ["date", "event_type"], "full_outer")
+    current = (spark.read.parquet(counts_root).where(F.col("date").isin([d for d in dates if d is not None]))
+               if path_exists(spark, counts_root) else spark.createDataFrame([], COUNT_SCHEMA + ", last_batch long"))
+    done = current.where(F.col(BATCH) >= batch_id).select("date").distinct()
+    todo = delta.join(done, "date", "left_anti")
+    merged = (current.join(done, "date", "left_anti").join(todo, ["date", "event_type"], "full_outer")
               .select("date", "event_type",
-                      (F.coalesce("events", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("long").alias("events")))
-    merged.coalesce(1).write.mode("overwrite").parquet(f"{counts_root}/v={batch_id}")
+                      (F.coalesce("events", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("long").alias("events"),
+                      F.lit(batch_id).cast("long").alias(BATCH))
+              .checkpoint())
+    (merged.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(counts_root))
 
 
 def event_counts_stream(records: DataFrame, fact_path: str, rejects_path: str, counts_root: str,
