@@ -28,14 +28,23 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 100_000
 TAKE, ADD, OBSERVE = "take", "add", "observe"
 
-_TABLE_SCHEMA = "flight_id long, chunk long, lo long, table array<long>"
+_TABLE_SCHEMA = "flight_id long, chunk long, lo long, hi long, adds long, takes long, table array<long>"
 _START_SCHEMA = "flight_id long, chunk long, chunk_start long"
 _OUT_SCHEMA = "flight_id long, seq long, request_id string, op string, seats long, accepted boolean, available_after long"
 
 
 def _transfer(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Transfer table of one chunk over the start values where its outcome is not linear.
+
+    Below ``-adds`` no reservation of the chunk can succeed (f(x) = x + adds) and above
+    ``takes`` all of them do (f(x) = x - takes + adds), so only the window between, narrowed
+    to the flight's possible range, is tabulated; its size is bounded by the chunk itself.
+    """
     pdf = pdf.sort_values(["seq", "request_id"], kind="stable")
-    lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
+    ops, seats = pdf["op"].to_numpy(), pdf["seats"].to_numpy()
+    adds, takes = int(seats[ops == ADD].sum()), int(seats[ops == TAKE].sum())
+    lo = max(int(pdf["lo"].iloc[0]), -adds)
+    hi = max(lo, min(int(pdf["hi"].iloc[0]), takes))
     xs = np.arange(lo, hi + 1, dtype=np.int64)
     for op, seats in zip(pdf["op"].to_numpy(), pdf["seats"].to_numpy()):
         if op == TAKE:
@@ -43,16 +52,22 @@ def _transfer(pdf: pd.DataFrame) -> pd.DataFrame:
         elif op == ADD:
             xs = xs + seats
     return pd.DataFrame({"flight_id": [pdf["flight_id"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]],
-                         "lo": [lo], "table": [xs]})
+                         "lo": [lo], "hi": [hi], "adds": [adds], "takes": [takes], "table": [xs]})
 
 
 def _chunk_starts(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("chunk")
     x = int(pdf["start"].iloc[0])
     starts = []
-    for lo, table in zip(pdf["lo"].to_numpy(), pdf["table"].to_numpy()):
+    for lo, hi, adds, takes, table in zip(pdf["lo"].to_numpy(), pdf["hi"].to_numpy(), pdf["adds"].to_numpy(),
+                                          pdf["takes"].to_numpy(), pdf["table"].to_numpy()):
         starts.append(x)
-        x = int(table[x - int(lo)])
+        if x < lo:
+            x += int(adds)
+        elif x > hi:
+            x += int(adds) - int(takes)
+        else:
+            x = int(table[x - int(lo)])
     return pd.DataFrame({"flight_id": pdf["flight_id"].to_numpy(), "chunk": pdf["chunk"].to_numpy(),
                          "chunk_start": starts})
 

@@ -44,3 +44,14 @@ def test_seat_fold_matches_serial_fold_across_chunks(spark, chunk):
         elif op == "add":
             avail[flight] += seats
         assert got[rid] == (ok, avail[flight]), rid
+
+
+def test_seat_fold_stays_bounded_for_huge_counters(spark):
+    events = [(9, i, f"h{i:03d}", "take" if i % 3 else "add", 7) for i in range(60)]
+    start = spark.createDataFrame([(9, 10**12)], "flight_id long, available long")
+    got = sorted(seat_fold(spark.createDataFrame(events, "flight_id long, seq long, request_id string, op string, seats long"),
+                           start, chunk_size=5).collect(), key=lambda r: r.seq)
+    x = 10**12
+    for r, (_, _, _, op, seats) in zip(got, events):
+        x = x - seats if op == "take" else x + seats
+        assert r.available_after == x
