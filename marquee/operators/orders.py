@@ -65,7 +65,7 @@ def merge_order_lines(requests: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("it.quantity").cast("long")).alias("quantity")))
 
 
-HOUR_MICROS = 3_600_000_000
+MINUTE_MICROS = 60_000_000
 
 
 def last_operation_before(requests: DataFrame, operations: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def last_operation_before(requests: DataFrame, operations: DataFrame) -> DataFra
 
     This is an as-of join written as a running maximum: requests and operations are unioned per
     (user, operation kind), ordered by time with operations first on ties, and the latest
-    operation time is carried forward.  The running maximum is computed per hour chunk and then
+    operation time is carried forward.  The running maximum is computed per minute chunk and then
     across chunks (``prefix_totals``), so no request is paired with every operation of a busy
     user and a busy user's history is never one window partition.
     """
@@ -87,7 +87,7 @@ def last_operation_before(requests: DataFrame, operations: DataFrame) -> DataFra
                    F.unix_micros("created_at").alias("_op_at"), F.lit(0).alias("_is_request")))
     stream = reqs.unionByName(ops).withColumn("_order", F.col("_at") * 2 + F.col("_is_request"))
     carried = prefix_totals(stream, ["user_id", "op"], "_order", [("_op_at", "_last", "max")],
-                            chunk_size=2 * HOUR_MICROS, tie="request_id")
+                            chunk_size=2 * MINUTE_MICROS, tie="request_id")
     return carried.where(F.col("_is_request") == 1).select(
         "request_id", F.timestamp_micros(F.col("_last")).alias("last_operation_at"))
 
