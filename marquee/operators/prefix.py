@@ -17,10 +17,10 @@ DEFAULT_CHUNK = 100_000
 
 def prefix_totals(df: DataFrame, keys: list[str], order: str, specs: list[tuple[str, str, str]],
                   chunk_size: int = DEFAULT_CHUNK, tie: str | None = None) -> DataFrame:
-    """Add, for each ``(value, out, how)`` in ``specs``, ``out`` = sum or max of ``value`` over
+    """Add, for each ``(value, out, how)`` in ``specs``, ``out`` = sum, max or min of ``value`` over
     rows with the same ``keys`` and a smaller ``order`` (ties broken by ``tie``); NULL when
     there is no such row."""
-    aggs = {"sum": F.sum, "max": F.max}
+    aggs = {"sum": F.sum, "max": F.max, "min": F.min}
     ordering = [order] + ([tie] if tie else [])
     chunked = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_size)).cast("long"))
     totals = chunked.groupBy(*keys, "_chunk").agg(
@@ -37,8 +37,10 @@ def prefix_totals(df: DataFrame, keys: list[str], order: str, specs: list[tuple[
         if how == "sum":
             outs[out] = F.when(w.isNull() & b.isNull(), F.lit(None)).otherwise(
                 F.coalesce(w, F.lit(0)) + F.coalesce(b, F.lit(0)))
-        else:
+        elif how == "max":
             outs[out] = F.greatest(w, b)
+        else:
+            outs[out] = F.least(w, b)
     drop = ["_chunk"] + [f"_w_{o}" for _, o, _ in specs] + [f"_b_{o}" for _, o, _ in specs]
     return combined.withColumns(outs).drop(*drop)
 

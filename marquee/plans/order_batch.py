@@ -164,9 +164,13 @@ def judge_batch(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
                   - _flag(F.col("_acc") & is_cancel & F.col("_held_promo").isNotNull())
                   - _flag(F.col("_acc") & is_amend & F.col("_dropped"))).alias("_pd")).where(F.col("_pk").isNotNull())
     p = prefix_totals(p, ["_pk"], "seq", [("_pd", "_uses_moved", "sum")], tie="request_id")
+    # A counter floored at 0 is a reflected walk: uses = S - min(0, lowest earlier S), where S is
+    # the unfloored running total; the lowest earlier total comes from a running minimum.
+    p = p.withColumn("_after", F.coalesce("_uses_moved", F.lit(0)) + F.col("_pd"))
+    p = prefix_totals(p, ["_pk"], "seq", [("_after", "_lowest_after", "min")], tie="request_id")
     r = (r.join(u.select("request_id", "_open_before", "_last_create", "_last_amend"), "request_id", "left")
          .join(inp.open_users, "user_id", "left").join(short, "request_id", "left")
-         .join(p.select("request_id", "_uses_moved"), "request_id", "left")
+         .join(p.select("request_id", "_uses_moved", "_lowest_after"), "request_id", "left")
          .join(inp.promo_terms, "_held_promo", "left"))
 
     now = F.unix_micros("requested_at")
@@ -175,8 +179,14 @@ def judge_batch(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
     last_create = F.greatest(F.unix_micros("_static_last"), F.when(F.col("_last_create") <= now, F.col("_last_create")))
     last_amend = F.greatest(F.unix_micros("_static_last"), F.when(F.col("_last_amend") <= now, F.col("_last_amend")))
     open_now = F.coalesce("_open0", F.lit(0)) + F.coalesce("_open_before", F.lit(0))
-    create_uses = F.greatest(F.coalesce("current_uses", F.lit(0)) + F.coalesce("_uses_moved", F.lit(0)), F.lit(0))
-    held_uses = F.greatest(F.coalesce("_huses", F.lit(0)) + F.coalesce("_uses_moved", F.lit(0)), F.lit(0))
+    def floored_uses(start):
+        start = F.coalesce(start, F.lit(0))
+        running = start + F.coalesce("_uses_moved", F.lit(0))
+        lowest = F.least(F.lit(0), start, start + F.coalesce("_lowest_after", F.lit(0)))
+        return running - lowest
+
+    create_uses = floored_uses(F.col("current_uses"))
+    held_uses = floored_uses(F.col("_huses"))
     create_error = first_failure(
         (F.col("_invalid"), od.VALIDATION_ERROR),
         (now - last_create < od.RATE_LIMIT_SECONDS * MICROS, od.ORDER_LIMIT_EXCEEDED),

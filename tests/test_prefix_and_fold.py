@@ -55,3 +55,13 @@ def test_seat_fold_stays_bounded_for_huge_counters(spark):
     for r, (_, _, _, op, seats) in zip(got, events):
         x = x - seats if op == "take" else x + seats
         assert r.available_after == x
+
+
+def test_running_minimum_matches_brute_force(spark):
+    rng = random.Random(5)
+    rows = [("k", rng.randrange(0, 30), f"r{i:02d}", rng.randrange(-3, 4)) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, o long, id string, v long")
+    got = {r.id: r.lo for r in prefix_totals(df, ["k"], "o", [("v", "lo", "min")], chunk_size=4, tie="id").collect()}
+    for _, o, i, _ in rows:
+        earlier = [v for _, o2, i2, v in rows if (o2, i2) < (o, i)]
+        assert got[i] == (min(earlier) if earlier else None)
