@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marquee.functions.checks import is_blank
 from marquee.operators.flights import booking_request_problems, distinct_requests
 from marquee.operators.seats import ADD, OBSERVE, TAKE, seat_fold
+from marquee.functions.checks import same_key_sets
 from marquee.session import checkpoint_root, new_work_dir
 from marquee.sources.tables import read_table
 
@@ -145,24 +146,18 @@ def apply_booking_requests(flights: DataFrame, reservations: DataFrame, bookings
         "flight_id", "seq", "request_id", F.lit(TAKE).alias("op"), F.col("seat_count").alias("seats"))
 
     accepted = spark.createDataFrame([], "booking_id string")
-    previous = -1
     while True:
         dynamic = (in_batch.where(F.col("_is_first")).join(accepted, "booking_id", "left_semi")
                    .select(F.col("_create_flight").alias("flight_id"), "seq", "request_id", F.lit(ADD).alias("op"),
                            F.col("_create_seats").alias("seats")))
         folded = seat_fold(takes.unionByName(static_releases).unionByName(dynamic), _start(flights))
-        accepted = folded.where(F.col("accepted")).select(F.col("request_id").alias("booking_id")).checkpoint()
-        count = accepted.count()
-        if count == previous and _same_set(accepted, last):
+        now_accepted = folded.where(F.col("accepted")).select(F.col("request_id").alias("booking_id")).checkpoint()
+        if same_key_sets(now_accepted, accepted, "booking_id"):
             break
-        previous, last = count, accepted
+        accepted = now_accepted
     return _booking_verdicts(creates, snapshot_cancels, in_batch, accepted)
 
 
-def _same_set(a: DataFrame, b: DataFrame) -> bool:
-    return a.join(b, "booking_id", "left_anti").isEmpty() and b.join(a, "booking_id", "left_anti").isEmpty()
-
-
 def _booking_verdicts(creates, snapshot_cancels, in_batch, accepted) -> DataFrame:
     acc = accepted.withColumn("_acc", F.lit(True))
     create_v = (creates.join(acc.withColumnRenamed("booking_id", "request_id"), "request_id", "left")

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from marquee.functions.checks import first_failure
 from marquee.operators import orders as od
 from marquee.operators.prefix import prefix_totals
-from marquee.plans.order_ledger import MICROS, _same_set
+from marquee.functions.checks import same_key_sets
+from marquee.plans.order_ledger import MICROS
 from marquee.session import checkpoint_root
 from marquee.sources.tables import read_table
 
@@ -227,8 +228,8 @@ def apply_order_requests(requests: DataFrame, products: DataFrame, promos: DataF
     accepted = spark.createDataFrame([], "request_id string, _dropped boolean")
     while True:
         verdicts = judge_batch(inputs, accepted).checkpoint()
-        now_accepted = verdicts.where(F.col("error_code").isNull()).select("request_id", "_dropped").checkpoint()
-        if _same_set(now_accepted, accepted, ["request_id", "_dropped"]):
+        now_accepted = verdicts.where(F.col("error_code").isNull()).select("request_id", "_dropped")
+        if same_key_sets(now_accepted, accepted, ["request_id", "_dropped"]):
             break
         accepted = now_accepted
     return verdicts.select("request_id", "seq", "kind", "error_code",

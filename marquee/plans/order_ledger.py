@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import logging
 
-from marquee.functions.checks import first_failure, half_up_cents
+from marquee.functions.checks import first_failure, half_up_cents, same_key_sets
 from marquee.operators import orders as od
 from marquee.operators.prefix import prefix_before, prefix_totals
 from marquee.session import checkpoint_root, new_work_dir
@@ -27,10 +27,6 @@ MICROS = 1_000_000
 log = logging.getLogger(__name__)
 
 
-def _same_set(a: DataFrame, b: DataFrame, key) -> bool:
-    return a.join(b, key, "left_anti").isEmpty() and b.join(a, key, "left_anti").isEmpty()
-
-
 class PlacementInputs:
     """Everything about a batch of creates that does not depend on other requests' verdicts."""
 
@@ -111,8 +107,8 @@ def place_orders(requests: DataFrame, products: DataFrame, promos: DataFrame, or
     while True:
         rounds += 1
         verdicts = judge(inputs, accepted).checkpoint()
-        now_accepted = verdicts.where(F.col("error_code").isNull()).select("request_id").checkpoint()
-        if _same_set(now_accepted, accepted, "request_id"):
+        now_accepted = verdicts.where(F.col("error_code").isNull()).select("request_id")
+        if same_key_sets(now_accepted, accepted, "request_id"):
             break
         accepted = now_accepted
     log.info("order placement settled after %d rounds", rounds)
@@ -348,8 +344,8 @@ def amend_orders(requests: DataFrame, products: DataFrame, promos: DataFrame, or
     accepted = spark.createDataFrame([], "request_id string, _dropped boolean")
     while True:
         verdicts = judge_amendments(inputs, accepted).checkpoint()
-        now_accepted = verdicts.where(F.col("error_code").isNull()).select("request_id", "_dropped").checkpoint()
-        if _same_set(now_accepted, accepted, ["request_id", "_dropped"]):
+        now_accepted = verdicts.where(F.col("error_code").isNull()).select("request_id", "_dropped")
+        if same_key_sets(now_accepted, accepted, ["request_id", "_dropped"]):
             break
         accepted = now_accepted
     d = F.when(F.col("_keeps_promo"), od.discount_amount(F.col("subtotal"), F.col("discount_type"),
