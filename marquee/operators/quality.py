@@ -77,3 +77,31 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         orphans = df.where(F.col(column).isNotNull()).join(ids, column, "left_anti")
         parts.append(_rows(orphans, table, f"fk:{column}", F.col(df.columns[0])))
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def _audit_sql() -> str:
+    """DuckDB SQL for the audit, one SELECT per rule over the tables registered by name."""
+    first = {"products": "id", "promo_codes": "id", "market_orders": "id", "order_items": "id",
+             "user_operations": "id", "flights": "id", "seat_reservations": "id", "bookings": "id"}
+    parts = []
+    for table, columns in REQUIRED.items():
+        for column in columns:
+            parts.append(f"SELECT '{table}' AS \"table\", 'not_null:{column}' AS rule, "
+                         f"CAST({first[table]} AS VARCHAR) AS key FROM {table} WHERE {column} IS NULL")
+    for table, rule, cond in CHECKS:
+        parts.append(f"SELECT '{table}', 'check:{rule}', CAST({first[table]} AS VARCHAR) FROM {table} "
+                     f"WHERE NOT ({cond})")
+    for table, columns in [(t, [first[t]]) for t in REQUIRED] + UNIQUE:
+        key = " || '|' || ".join(
+            f"strftime({c}, '%Y-%m-%d %H:%M:%S')" if c.endswith("_time") else f"CAST({c} AS VARCHAR)" for c in columns)
+        not_null = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+        parts.append(f"SELECT '{table}', 'unique:{'|'.join(columns)}', {key} FROM {table} WHERE {not_null} "
+                     f"GROUP BY {', '.join(columns)} HAVING count(*) > 1")
+    for table, column, target in FOREIGN:
+        parts.append(f"SELECT '{table}', 'fk:{column}', CAST({first[table]} AS VARCHAR) FROM {table} "
+                     f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT id FROM {target} WHERE id IS NOT NULL)")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(parts) + "\n)"
+
+
+# Reference SQL (DuckDB) over the tables registered under their own names.
+CHECK_CONSTRAINTS_SQL = _audit_sql()

@@ -1,6 +1,6 @@
 import pytest
 
-from marquee.operators import catalog, flights, orders
+from marquee.operators import catalog, flights, orders, quality
 from marquee.plans import flights as flight_jobs
 from marquee.plans import marketplace
 from tests import oracle
@@ -30,6 +30,7 @@ CASES = [
     ("booking_reservation_reconciliation", flight_jobs.booking_reservation_reconciliation_job,
      flights.BOOKING_RESERVATION_RECONCILIATION_SQL),
     ("seat_count_drift", flight_jobs.seat_count_drift_job, flights.SEAT_COUNT_DRIFT_SQL),
+    ("check_constraints", flight_jobs.check_constraints_job, quality.CHECK_CONSTRAINTS_SQL),
 ]
 
 
