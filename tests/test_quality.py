@@ -3,12 +3,13 @@ from decimal import Decimal
 
 from marquee.operators import quality
 from marquee.plans import flights as flight_jobs
+from tests import oracle
 from tests.conftest import data_dir
 
 T = dt.datetime(2026, 5, 1)
 
 
-def test_audit_finds_each_kind_of_violation(spark):
+def test_audit_finds_each_kind_of_violation(spark, work_dir):
     # Small invented snapshots with one broken rule of each kind.
     t = {
         "products": spark.createDataFrame(
@@ -47,6 +48,9 @@ def test_audit_finds_each_kind_of_violation(spark):
             "seat_count int, total_price decimal(12,2), status string, created_at timestamp, updated_at timestamp"),
     }
     got = sorted(tuple(r) for r in quality.check_constraints(t).collect())
+    for name, df in t.items():
+        df.write.parquet(f"{work_dir}/{name}.parquet")
+    assert sorted(oracle.duck(work_dir).execute(quality.CHECK_CONSTRAINTS_SQL).fetchall()) == got
     assert got == sorted([
         ("products", "check:price_positive", "p1"), ("products", "check:stock_nonneg", "p1"),
         ("products", "not_null:name", "p2"), ("products", "not_null:stock", "p2"), ("products", "unique:id", "p1"),
