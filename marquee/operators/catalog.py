@@ -157,3 +157,31 @@ t AS (SELECT count(*) AS total FROM f),
 p AS (SELECT * FROM f ORDER BY id LIMIT 20 OFFSET 40)
 SELECT p.id, p.name, p.price, p.stock, p.category, p.status, t.total FROM t LEFT JOIN p ON true
 """
+
+APPLY_PRODUCT_REQUESTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM product_requests),
+bad AS (SELECT DISTINCT request_id FROM ({VALIDATE_PRODUCT_REQUESTS_SQL})),
+creates AS (SELECT * FROM r WHERE kind = 'create' AND request_id NOT IN (SELECT request_id FROM bad)),
+known AS (SELECT id, CAST(NULL AS BIGINT) AS cseq FROM products UNION ALL SELECT request_id, seq FROM creates),
+ch AS (SELECT r.* FROM r WHERE kind IN ('patch', 'archive') AND request_id NOT IN (SELECT request_id FROM bad)
+       AND product_id IS NOT NULL
+       AND EXISTS (SELECT 1 FROM known k WHERE k.id = r.product_id AND (k.cseq IS NULL OR k.cseq < r.seq))),
+l AS (SELECT product_id,
+        arg_max(name, seq) FILTER (WHERE name IS NOT NULL) AS name,
+        arg_max(description, seq) FILTER (WHERE description IS NOT NULL) AS description,
+        arg_max(price, seq) FILTER (WHERE price IS NOT NULL) AS price,
+        arg_max(stock, seq) FILTER (WHERE stock IS NOT NULL) AS stock,
+        arg_max(category, seq) FILTER (WHERE category IS NOT NULL) AS category,
+        arg_max(CASE WHEN kind = 'archive' THEN 'ARCHIVED' ELSE status END, seq)
+          FILTER (WHERE kind = 'archive' OR status IS NOT NULL) AS status,
+        arg_max(requested_at, seq) AS updated_at
+      FROM ch GROUP BY product_id),
+b AS (SELECT id, name, description, price, stock, category, status, seller_id, created_at, updated_at FROM products
+      UNION ALL SELECT request_id, name, description, price, stock, category, status, CAST(NULL AS VARCHAR),
+                       requested_at, requested_at FROM creates)
+SELECT b.id, coalesce(l.name, b.name) AS name, coalesce(l.description, b.description) AS description,
+       coalesce(l.price, b.price) AS price, coalesce(l.stock, b.stock) AS stock,
+       coalesce(l.category, b.category) AS category, coalesce(l.status, b.status) AS status, b.seller_id,
+       b.created_at, coalesce(l.updated_at, b.updated_at) AS updated_at
+FROM b LEFT JOIN l ON l.product_id = b.id
+"""

@@ -9,6 +9,7 @@ from tests.conftest import data_dir
 CASES = [
     ("validate_product_requests", marketplace.validate_product_requests_job, catalog.VALIDATE_PRODUCT_REQUESTS_SQL),
     ("lookup_products", marketplace.lookup_products_job, catalog.LOOKUP_PRODUCTS_SQL),
+    ("apply_product_requests", marketplace.apply_product_requests_job, catalog.APPLY_PRODUCT_REQUESTS_SQL),
     ("list_products", marketplace.list_products_job, catalog.LIST_KITCHEN_PRODUCTS_SQL),
     ("validate_order_requests", marketplace.validate_order_requests_job, orders.VALIDATE_ORDER_REQUESTS_SQL),
     ("order_rate_limit_check", marketplace.order_rate_limit_check_job, orders.ORDER_RATE_LIMIT_CHECK_SQL),
