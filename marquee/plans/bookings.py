@@ -271,3 +271,31 @@ def booking_state(flights: DataFrame, reservations: DataFrame, bookings: DataFra
             F.when(hit, F.lit("CANCELLED")).otherwise(F.col("status")).alias("status"), "created_at",
             F.when(hit, F.col("_cancel_at")).otherwise(F.col("updated_at")).alias("updated_at"))
     return state
+
+
+# Reference SQL (DuckDB) over the tables registered under their own names.
+RELEASE_SEATS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM booking_requests WHERE kind = 'cancel'),
+v AS (SELECT request_id, booking_id, row_number() OVER (PARTITION BY booking_id ORDER BY seq, request_id) AS rn
+      FROM r WHERE NOT coalesce(regexp_full_match(booking_id, '\\s*'), true))
+SELECT r.request_id, r.seq, r.booking_id,
+       CASE WHEN v.request_id IS NULL THEN 'INVALID_ARGUMENT'
+            WHEN v.rn = 1 AND r.booking_id IN (SELECT booking_id FROM seat_reservations WHERE status = 'ACTIVE')
+            THEN 'OK' ELSE 'NOT_FOUND' END AS verdict
+FROM r LEFT JOIN v USING (request_id)
+"""
+
+CANCEL_BOOKINGS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM booking_requests WHERE kind = 'cancel'),
+k AS (SELECT r.request_id, r.booking_id, b.status,
+             row_number() OVER (PARTITION BY r.booking_id ORDER BY r.seq, r.request_id) AS rn
+      FROM r JOIN bookings b ON b.id = r.booking_id),
+a AS (SELECT request_id, booking_id, CASE WHEN status = 'CONFIRMED' AND rn = 1 THEN NULL ELSE 'CONFLICT' END AS err
+      FROM k)
+SELECT r.request_id, r.seq, r.booking_id,
+       CASE WHEN a.request_id IS NULL THEN 'NOT_FOUND' ELSE a.err END AS error_code,
+       CASE WHEN a.request_id IS NOT NULL AND a.err IS NULL THEN
+            CASE WHEN r.booking_id IN (SELECT booking_id FROM seat_reservations WHERE status = 'ACTIVE')
+                 THEN 'OK' ELSE 'NOT_FOUND' END END AS release_verdict
+FROM r LEFT JOIN a USING (request_id)
+"""

@@ -365,3 +365,20 @@ def amend_orders_job(spark, root):
     result, _ = amend_orders(t["order_requests"], t["products"], t["promo_codes"], t["market_orders"],
                              t["order_items"], t["user_operations"])
     return result
+
+
+# Reference SQL (DuckDB) over the tables registered under their own names.
+CANCEL_ORDERS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM order_requests WHERE kind = 'cancel'),
+j AS (SELECT r.request_id, r.seq, r.order_id, o.status,
+             CASE WHEN r.order_id IS NULL OR r.user_id IS NULL THEN 'VALIDATION_ERROR'
+                  WHEN o.id IS NULL THEN 'ORDER_NOT_FOUND'
+                  WHEN o.user_id <> r.user_id THEN 'ORDER_OWNERSHIP_VIOLATION' END AS static_error
+      FROM r LEFT JOIN market_orders o ON o.id = r.order_id),
+f AS (SELECT request_id, row_number() OVER (PARTITION BY order_id ORDER BY seq, request_id) AS rn
+      FROM j WHERE static_error IS NULL)
+SELECT j.request_id, j.seq, j.order_id,
+       coalesce(j.static_error, CASE WHEN j.status IN ('CREATED', 'PAYMENT_PENDING') AND f.rn = 1 THEN NULL
+                                     ELSE 'INVALID_STATE_TRANSITION' END) AS error_code
+FROM j LEFT JOIN f USING (request_id)
+"""

@@ -2,7 +2,7 @@ import pytest
 
 from marquee.operators import catalog, flights, orders, quality
 from marquee.plans import flights as flight_jobs
-from marquee.plans import marketplace
+from marquee.plans import bookings, marketplace, order_ledger
 from tests import oracle
 from tests.conftest import data_dir
 
@@ -32,6 +32,9 @@ CASES = [
      flights.BOOKING_RESERVATION_RECONCILIATION_SQL),
     ("seat_count_drift", flight_jobs.seat_count_drift_job, flights.SEAT_COUNT_DRIFT_SQL),
     ("check_constraints", flight_jobs.check_constraints_job, quality.CHECK_CONSTRAINTS_SQL),
+    ("cancel_orders", order_ledger.cancel_orders_job, order_ledger.CANCEL_ORDERS_SQL),
+    ("release_seats", bookings.release_seats_job, bookings.RELEASE_SEATS_SQL),
+    ("cancel_bookings", bookings.cancel_bookings_job, bookings.CANCEL_BOOKINGS_SQL),
 ]
 
 
