@@ -3,11 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.llm import byte_pairs
+from marquee.llm.decontamination import benchmark_matches
 from marquee.llm.near_duplicates import near_duplicates
+from marquee.llm.quality import quality_scores
 from marquee.sources.tables import read_table
 
 
+def byte_pairs_job(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
+    """Encode and decode every document; digests of its ids and of the decoded bytes."""
+    ranks = byte_pairs.read_ranks(ranks_path or byte_pairs.default_ranks_path())
+    return byte_pairs.encode_and_decode(read_table(spark, root, "documents"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), byte_pairs.id_digest().alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicates(read_table(spark, root, "documents"))
+
+
+def quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, learned from the labelled ones."""
+    return quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def benchmark_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much benchmark text every document holds, and of which items."""
+    found = benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        "longest_match", "longest_at")

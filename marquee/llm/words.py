@@ -94,11 +94,21 @@ def split_words(texts: pa.Array, classes: np.ndarray) -> Words:
     closing[:-1] = ~inside[1:]
     closing[offsets[1:][offsets[1:] > 0] - 1] = True
     ends = np.flatnonzero(inside & closing) + 1
-    up, down = _POWERS.reach(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes.astype(np.uint64) * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return Words(_span_hashes(codes, starts, ends), np.searchsorted(starts, offsets))
+
+
+def _span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of spans of codes, from prefix sums modulo 2**64."""
+    up, down = _POWERS.reach(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes.astype(np.uint64) * up[:len(codes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def whole_hashes(texts: pa.Array) -> np.ndarray:
+    """Hash of each whole text, case and white space included."""
+    data, offsets = text_bytes(texts)
+    return _span_hashes(data.astype(np.uint16) + 1, offsets[:-1], offsets[1:])
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
