@@ -2,10 +2,10 @@
 
 1. Texts are cut into words: a piece starts at each single space that a visible character follows.
    No match of the split pattern crosses such a place, so encoding word by word changes nothing.
-2. A task numbers the distinct words of a few megabytes of text (a chunk) and notes the positions of
-   each.  Words and positions are shuffled by the word's hash, packed by chunk and bucket.
-3. Each bucket encodes its distinct words once and sends the ids back to the chunks they came from.
-4. Every chunk puts the ids at their words' positions, which gives the ids of each document in order.
+2. A task numbers the distinct words of a few megabytes of text (a chunk).  The words are shuffled by
+   hash, packed by chunk and bucket; each bucket encodes its distinct words once.
+3. The ids go back to the chunks they came from, where they meet the numbers of the words at every
+   position of the text.  Putting each word's ids at its positions gives the ids of each document.
 
 Decoding looks up each id in the table of token bytes and joins the bytes.
 """
@@ -13,28 +13,29 @@ Decoding looks up each id in the table of token bytes and joins the bytes.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.llm.tables import key_runs
-from marquee.llm.words import slices, whole_hashes
+from marquee.llm.words import slices, text_bytes, whole_hashes
 
 # How GPT-2's tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -84,50 +85,51 @@ def _ragged(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 _PACKED = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("payload", pa.binary()),
-                     ("sizes", pa.binary()), ("positions", pa.binary())])
-_PACKED_SQL = "bucket long, chunk long, payload binary, sizes binary, positions binary"
+                     ("sizes", pa.binary()), ("sequence", pa.binary())])
+_PACKED_SQL = "bucket long, chunk long, payload binary, sizes binary, sequence binary"
 
 
-def _number_words(buckets: int) -> Callable:
-    """Chunks as rows: for each bucket the words, how often each occurs and where; and one with the documents.
+def _packed_rows(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), _PACKED)], schema=_PACKED)
 
-    The row of the documents has a negative bucket and passes the encoding step unchanged.
+
+def _number_words(buckets: int, documents: bool) -> Callable:
+    """Number the distinct words of each chunk, bucket by bucket.
+
+    Gives the words of each bucket as a row or, with ``documents``, one row with the chunk's documents:
+    their ids, their numbers of words, and the sequence of word numbers.  A chunk's key is a digest of
+    its documents, so rows of two readings only meet if both saw the same chunk.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition = TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches, "text", CHUNK_BYTES)):
-            chunk = (partition << 32) + number
+        for batch in slices(batches, "text", CHUNK_BYTES):
+            ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False).astype("<i8").tobytes()
+            key = hashlib.blake2b(ids, digest_size=8)
+            for part in text_bytes(batch.column("text")):
+                key.update(part)
+            chunk = int.from_bytes(key.digest(), signed=True)
             words, sequence, lengths = _Numbers(), [], []
             for text in batch.column("text"):
                 found = split_text(text.as_py() or "")
                 lengths.append(len(found))
                 sequence.append(np.fromiter(map(words.__getitem__, found), np.int32, len(found)))
-            sequence = np.concatenate(sequence)
             names = pa.array(words, pa.large_string())
             bucket = (whole_hashes(names) % np.uint64(buckets)).astype(np.int64)
-            by_bucket = np.argsort(bucket, kind="stable")
-            place = np.empty(len(words), np.int32)
-            place[by_bucket] = np.arange(len(words), dtype=np.int32)
-            positions = np.argsort(place[sequence], kind="stable")
-            counts = np.bincount(place[sequence], minlength=len(words))
-            ends = np.cumsum(counts)
-            starts_new_word = np.zeros(len(positions), bool)
-            starts_new_word[ends - counts] = True
-            steps = np.where(starts_new_word, positions, positions - np.concatenate([[0], positions[:-1]]))
-            edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-            ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
-            rows = [(-1 - (partition + number) % buckets, chunk, ids.astype("<i8").tobytes(), _pack(np.array(lengths)), b"")]
-            ordered = names.take(pa.array(by_bucket))
+            order = np.argsort(bucket, kind="stable")
+            if documents:
+                place = np.empty(len(words), np.int32)
+                place[order] = np.arange(len(words), dtype=np.int32)
+                yield _packed_rows([(-1, chunk, ids, _pack(np.array(lengths)), _pack(place[np.concatenate(sequence)]))])
+                continue
+            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            ordered, rows = names.take(pa.array(order)), []
             for here, (low, high) in enumerate(zip(edges, edges[1:])):
                 if low < high:
                     own = ordered.slice(low, high - low)
                     text = "".join(own.to_pylist()).encode()
-                    sizes = pa.compute.binary_length(own).to_numpy()
-                    begin = ends[low] - counts[low]
                     rows.append((here, chunk, zstandard.ZstdCompressor(level=1).compress(text),
-                                 _pack(np.concatenate([sizes, counts[low:high]])), _pack(steps[begin:ends[high - 1]])))
-            yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), _PACKED)], schema=_PACKED)
+                                 _pack(pc.binary_length(own).to_numpy()), None))
+            yield _packed_rows(rows)
 
     return run
 
@@ -140,25 +142,20 @@ def _encode_words(ranks: dict[bytes, int]) -> Callable:
         known: dict[bytes, list[int]] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                if row["bucket"] >= 0:
-                    text = zstandard.ZstdDecompressor().decompress(row["payload"])
-                    sizes, counts = _unpack(row["sizes"]).reshape(2, -1)
-                    ids: list[int] = []
-                    lengths = []
-                    end = 0
-                    for size in sizes.tolist():
-                        word = text[end:end + size]
-                        end += size
-                        found = known.get(word)
-                        if found is None:
-                            if len(known) >= _REMEMBERED_WORDS:
-                                known.clear()
-                            found = known[word] = encoding.encode_ordinary(_original(word.decode()))
-                        ids += found
-                        lengths.append(len(found))
-                    row["payload"] = _pack(np.array(ids, np.int64))
-                    row["sizes"] = _pack(np.concatenate([np.array(lengths, np.int64), counts]))
-                yield pa.record_batch([pa.array([row[field.name]], field.type) for field in _PACKED], schema=_PACKED)
+                text = zstandard.ZstdDecompressor().decompress(row["payload"])
+                ids: list[int] = []
+                lengths, end = [], 0
+                for size in _unpack(row["sizes"]).tolist():
+                    word = text[end:end + size]
+                    end += size
+                    found = known.get(word)
+                    if found is None:
+                        if len(known) >= _REMEMBERED_WORDS:
+                            known.clear()
+                        found = known[word] = encoding.encode_ordinary(_original(word.decode()))
+                    ids += found
+                    lengths.append(len(found))
+                yield _packed_rows([(row["bucket"], row["chunk"], _pack(np.array(ids, np.int64)), _pack(np.array(lengths)), None)])
 
     return run
 
@@ -167,30 +164,21 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ids of each document of a chunk, in order."""
     for chunk in key_runs(batches, "chunk"):
         rows = chunk.to_pylist()
-        documents = next(row for row in rows if row["bucket"] < 0)
-        words_in = _unpack(documents["sizes"])
-        parts = []
-        width = np.zeros(int(words_in.sum()), np.int64)
-        for row in rows:
-            if row["bucket"] < 0:
-                continue
-            lengths, counts = _unpack(row["sizes"]).reshape(2, -1)
-            steps = _unpack(row["positions"])
-            totals = np.cumsum(steps)
-            first = np.cumsum(counts) - counts
-            positions = totals - np.repeat(totals[first] - steps[first], counts)
-            width[positions] = np.repeat(lengths, counts)
-            parts.append((_unpack(row["payload"]), lengths, counts, positions))
-        ends = np.cumsum(width)
-        ids = np.empty(int(ends[-1]), np.int32)
-        for own, lengths, counts, positions in parts:
-            sizes = np.repeat(lengths, counts)
-            source = _ragged(np.repeat(np.cumsum(lengths) - lengths, counts), sizes)
-            ids[_ragged(ends[positions] - width[positions], sizes)] = own[source]
-        edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(words_in)])]
-        doc_ids = np.frombuffer(documents["payload"], "<i8")
-        yield pa.record_batch({"doc_id": pa.array(doc_ids), "ids": pa.ListArray.from_arrays(
-            pa.array(edges, pa.int32()), pa.array(ids))})
+        # Equal chunks share a key; their words are the same, so one copy is enough.
+        words = {row["bucket"]: row for row in rows if row["bucket"] >= 0}
+        copies = [row for row in rows if row["bucket"] < 0]
+        if not words or not copies:
+            raise ValueError("the documents changed between two readings; store them first")
+        ids = np.concatenate([_unpack(words[bucket]["payload"]) for bucket in sorted(words)]).astype(np.int32)
+        lengths = np.concatenate([_unpack(words[bucket]["sizes"]) for bucket in sorted(words)])
+        first = np.cumsum(lengths) - lengths
+        for documents in copies:
+            sequence = _unpack(documents["sequence"])
+            ends = np.concatenate([[0], np.cumsum(lengths[sequence])])
+            edges = ends[np.concatenate([[0], np.cumsum(_unpack(documents["sizes"]))])]
+            yield pa.record_batch({
+                "doc_id": pa.array(np.frombuffer(documents["payload"], "<i8")),
+                "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids[_ragged(first[sequence], lengths[sequence])]))})
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -199,12 +187,16 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     ``docs`` needs ``doc_id`` (a whole number) and ``text``; other columns are ignored.  Returns
     ``doc_id`` and ``ids``, equal to what the tiktoken library gives without special tokens.  Null
     and empty texts have no ids; repeated rows each keep their own; an empty table gives an empty one.
+    The documents are read twice and must come in the same order both times, as files do; a difference
+    is an error.
     ``ranks`` is a vocabulary, which has a fixed size, so it travels with the tasks.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.select("doc_id", "text").mapInArrow(_number_words(buckets), _PACKED_SQL)
-    encoded = packed.repartition(buckets, "bucket").mapInArrow(_encode_words(ranks), _PACKED_SQL)
-    return (encoded.repartition(buckets, "chunk").sortWithinPartitions("chunk")
+    texts = docs.select("doc_id", "text")
+    words = texts.mapInArrow(_number_words(buckets, documents=False), _PACKED_SQL)
+    encoded = words.repartition(buckets, "bucket").mapInArrow(_encode_words(ranks), _PACKED_SQL)
+    sequences = texts.mapInArrow(_number_words(buckets, documents=True), _PACKED_SQL)
+    return (encoded.unionByName(sequences).repartition(buckets, "chunk").sortWithinPartitions("chunk")
             .mapInArrow(_reassemble, "doc_id long, ids array<int>"))
 
 

@@ -9,8 +9,18 @@ from marquee.llm import byte_pairs
 from marquee.llm.decontamination import benchmark_matches
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.quality import quality_scores
+from marquee.llm.token_counts import token_counts
+from marquee.llm.url_filter import Rule, filter_urls
 from marquee.sources.tables import read_table
 
+TOKEN_LIMIT = 2048
+URL_RULES = [
+    Rule("net", "/", "block"),
+    Rule("example.net", "/en/", "allow"),
+    Rule("example.com", "/de/", "block"),
+    Rule("org", "/fr/", "allow"),
+]
+
 
 def byte_pairs_job(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded bytes."""
@@ -37,3 +47,14 @@ def benchmark_matches_job(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
         "longest_match", "longest_at")
+
+
+def token_counts_job(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context length."""
+    counts = token_counts(read_table(spark, root, "documents"), vocabulary_path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def url_filter_job(spark: SparkSession, root: str) -> DataFrame:
+    """The verdict on the address of every page."""
+    return filter_urls(read_table(spark, root, "pages"), URL_RULES)

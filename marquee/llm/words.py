@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes that separate words: space and tab to carriage return.
 WHITE_SPACE = (0x20, *range(0x09, 0x0E))
@@ -123,7 +124,7 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that a slice's texts total ``most_bytes`` at most, or are one text."""
     for batch in batches:
-        lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         totals = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
         start = 0
         while start < batch.num_rows:
