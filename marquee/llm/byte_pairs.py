@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -231,6 +231,6 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return decode(encode(docs, ranks), ranks)
 
 
-def id_digest(ids: str = "ids") -> F.Column:
+def id_digest(ids: str = "ids") -> Column:
     """SHA-256 of the decimal ids joined by single spaces."""
     return F.sha2(F.array_join(F.col(ids).cast("array<string>"), " "), 256)

@@ -225,6 +225,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Remove the documents that hold benchmark text; all columns of the others stay."""
-    leaked = benchmark_matches(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Remove the documents that hold benchmark text; all columns of the others stay, without a shuffle."""
+    def clean(block: Benchmark) -> Callable:
+        classes = byte_classes(PUNCTUATION)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text", _SLICE_BYTES):
+                hits, *_ = _search_shard(split_words(batch.column("text"), classes), block, [[]] * batch.num_rows)
+                yield batch.filter(pa.array([hit == 0 for hit in hits], pa.bool_()))
+
+        return run
+
+    for block in _blocks(benchmark):
+        docs = docs.mapInArrow(clean(block), docs.schema)
+    return docs

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from marquee.llm import byte_pairs
 from marquee.llm.decontamination import benchmark_matches
+from marquee.llm.exact_duplicates import exact_duplicates
+from marquee.llm.main_text import main_text
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.quality import quality_scores
 from marquee.llm.token_counts import token_counts
 from marquee.llm.url_filter import Rule, filter_urls
+from marquee.llm.web_archives import archive_round_trip
 from marquee.sources.tables import read_table
 
 TOKEN_LIMIT = 2048
@@ -58,3 +61,19 @@ def token_counts_job(spark: SparkSession, root: str, vocabulary_path: str | None
 def url_filter_job(spark: SparkSession, root: str) -> DataFrame:
     """The verdict on the address of every page."""
     return filter_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """For every document the first one with the same text."""
+    return exact_duplicates(read_table(spark, root, "documents"))
+
+
+def web_archives_job(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page and list the records as read back from the archives."""
+    return archive_round_trip(read_table(spark, root, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def main_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -221,3 +221,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component = F.coalesce("reached", "doc_id")
     return (sketches.join(reached, "set_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Keep one document of each near-duplicate component, with all its columns."""
+    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import WHITE_SPACE, byte_classes, slices, split_words, text_bytes
@@ -146,7 +146,7 @@ def _training_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             "values": pa.ListArray.from_arrays(first, pa.array(found.values))})
 
 
-def held_out(doc_id: str = "doc_id") -> F.Column:
+def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document belongs to the fifth of all documents that is never learned from."""
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
@@ -194,6 +194,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the documents that the classifier accepts, with all their columns."""
-    rejected = quality_scores(docs, labels).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Keep the documents that the classifier accepts, with all their columns, without a shuffle."""
+    model = train(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            yield batch.filter(pa.array(model.score(_vectors(batch)) >= THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
