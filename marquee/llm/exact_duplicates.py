@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import stored
 from marquee.session import new_work_dir
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition has its own store; without this every one reserves megabytes before it holds a row.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def normal_text(text: Column) -> Column:
@@ -40,8 +44,9 @@ class DuplicateState:
         (docs.select("doc_id", F.input_file_name().alias("located_in"), normal.alias("normal"))
          .select("doc_id", "located_in", F.sha2("normal", 256).alias("digest"), F.xxhash64("normal").alias("second"))
          .write.mode("append").parquet(f"{self.folder}/arrivals"))
-        before = self.spark.conf.get(_PROVIDER, None)
-        self.spark.conf.set(_PROVIDER, _ROCKSDB)
+        before = {key: self.spark.conf.get(key, None) for key in _STATE_STORE}
+        for key, value in _STATE_STORE.items():
+            self.spark.conf.set(key, value)
         try:
             stream = self.spark.readStream.schema(self.arrivals().schema).parquet(f"{self.folder}/arrivals")
             first = F.min(F.struct("doc_id", "located_in")).alias("first")
@@ -49,10 +54,11 @@ class DuplicateState:
              .writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/state")
              .trigger(availableNow=True).foreachBatch(self._save).start().awaitTermination())
         finally:
-            if before is None:
-                self.spark.conf.unset(_PROVIDER)
-            else:
-                self.spark.conf.set(_PROVIDER, before)
+            for key, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, value)
 
     def _save(self, changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{self.folder}/changes/batch={batch}")
@@ -68,15 +74,14 @@ class DuplicateState:
                 .select("digest", "first.doc_id", "first.located_in", "copies"))
 
 
-def exact_duplicates(docs: DataFrame, folder: str | None = None) -> DataFrame:
+def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Find the documents whose texts are equal up to the kind and length of white space.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.  Returns for each document
     ``keep_id`` (the smallest ``doc_id`` with that text), ``group_size``, ``kept`` and ``text_sha256``.  Null
     texts equal empty ones; case and other characters must agree; an empty table gives an empty one.
-    ``folder`` holds the state; by default a new one is used.
     """
-    state = DuplicateState(docs.sparkSession, folder)
+    state = DuplicateState(docs.sparkSession)
     state.add(docs)
     arrivals = state.arrivals()
     suspects = arrivals.join(state.hits().select("digest"), "digest", "left_semi").select("doc_id", "digest", "second")
