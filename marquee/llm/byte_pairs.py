@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK_BYTES = 4 << 20
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -181,6 +181,16 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids[_ragged(first[sequence], lengths[sequence])]))})
 
 
+def _by_chunk(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """The ids of each chunk's words together with the sequences of words in its documents."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select("doc_id", "text")
+    words = texts.mapInArrow(_number_words(buckets, documents=False), _PACKED_SQL)
+    encoded = words.repartition(buckets, "bucket").mapInArrow(_encode_words(ranks), _PACKED_SQL)
+    sequences = texts.mapInArrow(_number_words(buckets, documents=True), _PACKED_SQL)
+    return encoded.unionByName(sequences).repartition(buckets, "chunk").sortWithinPartitions("chunk")
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token ids of every whole text.
 
@@ -191,20 +201,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     is an error.
     ``ranks`` is a vocabulary, which has a fixed size, so it travels with the tasks.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select("doc_id", "text")
-    words = texts.mapInArrow(_number_words(buckets, documents=False), _PACKED_SQL)
-    encoded = words.repartition(buckets, "bucket").mapInArrow(_encode_words(ranks), _PACKED_SQL)
-    sequences = texts.mapInArrow(_number_words(buckets, documents=True), _PACKED_SQL)
-    return (encoded.unionByName(sequences).repartition(buckets, "chunk").sortWithinPartitions("chunk")
-            .mapInArrow(_reassemble, "doc_id long, ids array<int>"))
+    return _by_chunk(docs, ranks).mapInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes of all ``ids``, joined from the table of token bytes.
-
-    Rows without ids (null or empty) decode to no bytes.  An id outside the vocabulary is an error.
-    """
+def _decode_ids(ranks: dict[bytes, int]) -> Callable:
+    """Look up each id in the table of token bytes and join the bytes of each row."""
     tokens = sorted(ranks, key=ranks.__getitem__)
     numbers = np.array([ranks[token] for token in tokens])
 
@@ -222,13 +223,23 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 decoded.append(table[_ragged(first[own], sizes[own])].tobytes())
             yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
+    return run
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Add ``decoded``, the bytes of all ``ids``, joined from the table of token bytes.
+
+    Rows without ids (null or empty) decode to no bytes.  An id outside the vocabulary is an error.
+    """
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())])
-    return encoded.mapInArrow(run, schema)
+    return encoded.mapInArrow(_decode_ids(ranks), schema)
 
 
 def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Encode all texts and decode the ids again; see ``encode`` and ``decode``."""
-    return decode(encode(docs, ranks), ranks)
+    """Encode all texts and decode the ids again, chunk by chunk; see ``encode`` and ``decode``."""
+    decoder = _decode_ids(ranks)
+    return _by_chunk(docs, ranks).mapInArrow(lambda batches: decoder(_reassemble(batches)),
+                                             "doc_id long, ids array<int>, decoded binary")
 
 
 def id_digest(ids: str = "ids") -> Column:
