@@ -14,8 +14,7 @@ from marquee.llm.decontamination import without_benchmark_text
 from marquee.llm.exact_duplicates import without_copies
 from marquee.llm.near_duplicates import without_near_duplicates
 from marquee.llm.quality import good_documents
-from marquee.llm.tables import stored
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import stored
+from marquee.sources.tables import stored
+
 
 
 def _relink(neighbours: DataFrame) -> DataFrame:

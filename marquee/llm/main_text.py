@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.url_filter import url_host
 from marquee.llm.words import slices, whole_hashes
+from marquee.sources.tables import stored
 
 LEAST_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.9
@@ -66,14 +67,12 @@ class Block:
 
     text: str
     paths: tuple[str, ...]
+    furniture: bool
     main: bool
 
 
 class PageParser(HTMLParser):
-    """Collects a page's text blocks and, for each element, the sequence of its children.
-
-    Blocks inside elements that name themselves furniture are marked by an empty tuple of paths.
-    """
+    """Collects a page's text blocks and, for each element, the sequence of its children."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -88,8 +87,7 @@ class PageParser(HTMLParser):
         self.text = []
         if text:
             top = self.open[-1]
-            paths = () if top.furniture else tuple(element.path for element in self.open[1:])
-            self.blocks.append(Block(text, paths, top.main))
+            self.blocks.append(Block(text, tuple(element.path for element in self.open[1:]), top.furniture, top.main))
 
     def _pop(self) -> None:
         if self.open[-1].tag in _BLOCKS:
@@ -172,7 +170,7 @@ def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = [0]
         for html in batch.column("html"):
             page = parse_page(html.as_py() or "")
-            found = dict.fromkeys((path, block.text, True) for block in page.blocks for path in block.paths)
+            found = dict.fromkeys((path, block.text, True) for block in page.blocks if not block.furniture for path in block.paths)
             found |= dict.fromkeys((path, layout, False) for path, layout in page.layouts)
             for path, feature, text in found:
                 nodes.append(path)
@@ -216,7 +214,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html", _SLICE_BYTES):
         texts = []
         for html, furniture in zip(batch.column("html"), batch.column("furniture")):
-            blocks = [block for block in parse_page(html.as_py() or "").blocks if block.paths]
+            blocks = [block for block in parse_page(html.as_py() or "").blocks if not block.furniture]
             cut = set(furniture.as_py() or ())
             if cut:
                 paths = list(dict.fromkeys(path for block in blocks for path in block.paths))
@@ -238,5 +236,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     tree, a site with few pages is judged by its markup alone, and repeated rows give equal texts.
     """
     named = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    return (named.join(site_furniture(named), "host", "left").select("page_id", "url", "html", "furniture")
+    # As a written table its size is known, so a small one is broadcast and no page has to move.
+    furniture = stored(site_furniture(named), "site-furniture")
+    return (named.join(furniture, "host", "left").select("page_id", "url", "html", "furniture")
             .mapInArrow(_extract, "page_id long, url string, text string"))

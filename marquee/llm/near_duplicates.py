@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.tables import key_runs, stored
+from marquee.llm.tables import key_runs
 from marquee.llm.words import WHITE_SPACE, byte_classes, shingle_hashes, slices, split_words
+from marquee.sources.tables import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75

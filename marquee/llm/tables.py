@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared checkpoint folder, and runs of rows with one key."""
+"""Runs of rows with one key in a sorted partition."""
 
 from __future__ import annotations
 
@@ -6,19 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from marquee.session import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new folder on shared storage and read it back.
-
-    Later stages then neither repeat the work before it nor depend on the executors that did it.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def key_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -26,8 +26,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import stored
 from marquee.session import new_work_dir
+from marquee.sources.tables import stored
 
 RECORDS, INDEX = "archive/pages.warc.gz", "indexes/pages.jsonl"
 ARCHIVE_BYTES = 64 << 20
@@ -141,24 +141,20 @@ class Member:
     size: int
 
 
-def _ranges(file: pa.NativeFile, start: int, size: int) -> bytes:
-    return file.read_at(size, start)
-
-
 def stored_members(file: pa.NativeFile) -> dict[str, Member]:
     """Read a ZIP file's central directory, in its 32-bit or 64-bit form, and locate the members."""
     total = file.size()
     tail_start = max(0, total - 65_557 - 20)
-    tail = _ranges(file, tail_start, total - tail_start)
+    tail = file.read_at(total - tail_start, tail_start)
     end = tail.rfind(b"PK\x05\x06")
     if end < 0:
         raise ValueError("not a ZIP file")
     count, size, start = struct.unpack_from("<HII", tail, end + 10)
     locator = end - 20
     if locator >= 0 and tail[locator:locator + 4] == b"PK\x06\x07":
-        wide_end = _ranges(file, struct.unpack_from("<Q", tail, locator + 8)[0], 56)
+        wide_end = file.read_at(56, struct.unpack_from("<Q", tail, locator + 8)[0])
         count, size, start = struct.unpack_from("<QQQ", wide_end, 32)
-    directory, place, members = _ranges(file, start, size), 0, {}
+    directory, place, members = file.read_at(size, start), 0, {}
     for _ in range(count):
         method, = struct.unpack_from("<H", directory, place + 10)
         packed, plain, name_size, extra_size, comment_size = struct.unpack_from("<IIHHH", directory, place + 20)
@@ -175,7 +171,7 @@ def stored_members(file: pa.NativeFile) -> dict[str, Member]:
                 header = next(wide) if header == _BIG else header
             at += 4 + length
         if method == 0:
-            own_name, own_extra = struct.unpack("<HH", _ranges(file, header + 26, 4))
+            own_name, own_extra = struct.unpack("<HH", file.read_at(4, header + 26))
             members[name] = Member(header + 30 + own_name + own_extra, packed)
         place = name_end + extra_size + comment_size
     return members
@@ -185,13 +181,13 @@ def archive_records(file: pa.NativeFile) -> Iterator[dict]:
     """All records of an archive, fetched in ranges of a few megabytes."""
     members = stored_members(file)
     records, index = members[RECORDS], members[INDEX]
-    entries = [json.loads(line) for line in _ranges(file, index.start, index.size).splitlines()]
+    entries = [json.loads(line) for line in file.read_at(index.size, index.start).splitlines()]
     first = 0
     while first < len(entries):
         start, last = entries[first]["offset"], first
         while last + 1 < len(entries) and entries[last + 1]["offset"] + entries[last + 1]["length"] - start <= READ_BYTES:
             last += 1
-        data = _ranges(file, records.start + start, entries[last]["offset"] + entries[last]["length"] - start)
+        data = file.read_at(entries[last]["offset"] + entries[last]["length"] - start, records.start + start)
         for entry in entries[first:last + 1]:
             begin = entry["offset"] - start
             yield parse_record(gzip.decompress(data[begin:begin + entry["length"]]))
@@ -246,7 +242,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Read all records of the archives that ``write_archives`` listed; each archive is one unit of work."""
-    return archives.select("archive").repartition("archive").mapInArrow(_read(folder), _RECORD_SQL)
+    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(_read(folder), _RECORD_SQL)
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
