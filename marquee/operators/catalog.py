@@ -82,8 +82,10 @@ def apply_product_requests(products: DataFrame, requests: DataFrame) -> tuple[Da
                .select(F.col("request_id").alias("id"), *_FIELDS, F.lit(None).cast("string").alias("seller_id"),
                        F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at")))
     base = products.select(*PRODUCT_COLUMNS).unionByName(created.select(*PRODUCT_COLUMNS))
-    changes = (accepted.where(F.col("kind").isin("patch", "archive"))
-               .withColumn("status", F.when(F.col("kind") == "archive", F.lit("ARCHIVED")).otherwise(F.col("status"))))
+    archives = F.col("kind") == "archive"
+    changes = accepted.where(F.col("kind").isin("patch", "archive")).withColumns(
+        {field: F.when(~archives, F.col(field)) for field in _FIELDS}
+        | {"status": F.when(archives, F.lit("ARCHIVED")).otherwise(F.col("status"))})
     last = [F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("seq"))).alias(f"_new_{f}") for f in _FIELDS]
     latest = changes.groupBy(F.col("product_id").alias("id")).agg(
         *last, F.max_by("requested_at", "seq").alias("_new_updated_at"))
@@ -167,11 +169,11 @@ ch AS (SELECT r.* FROM r WHERE kind IN ('patch', 'archive') AND request_id NOT I
        AND product_id IS NOT NULL
        AND EXISTS (SELECT 1 FROM known k WHERE k.id = r.product_id AND (k.cseq IS NULL OR k.cseq < r.seq))),
 l AS (SELECT product_id,
-        arg_max(name, seq) FILTER (WHERE name IS NOT NULL) AS name,
-        arg_max(description, seq) FILTER (WHERE description IS NOT NULL) AS description,
-        arg_max(price, seq) FILTER (WHERE price IS NOT NULL) AS price,
-        arg_max(stock, seq) FILTER (WHERE stock IS NOT NULL) AS stock,
-        arg_max(category, seq) FILTER (WHERE category IS NOT NULL) AS category,
+        arg_max(name, seq) FILTER (WHERE name IS NOT NULL AND kind = 'patch') AS name,
+        arg_max(description, seq) FILTER (WHERE description IS NOT NULL AND kind = 'patch') AS description,
+        arg_max(price, seq) FILTER (WHERE price IS NOT NULL AND kind = 'patch') AS price,
+        arg_max(stock, seq) FILTER (WHERE stock IS NOT NULL AND kind = 'patch') AS stock,
+        arg_max(category, seq) FILTER (WHERE category IS NOT NULL AND kind = 'patch') AS category,
         arg_max(CASE WHEN kind = 'archive' THEN 'ARCHIVED' ELSE status END, seq)
           FILTER (WHERE kind = 'archive' OR status IS NOT NULL) AS status,
         arg_max(requested_at, seq) AS updated_at

@@ -15,28 +15,33 @@ _FIELD_NAMES = [f.name for f in EVENT_FIELDS.fields]
 _MIN_SECONDS, _MAX_SECONDS = -62135596800, 253402300799
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per topic record; a consumer restart can deliver a record twice.
-
-    Copies are identical rows, so a plain ``distinct`` over the record's columns removes them.
-    It runs as a hash aggregate with map-side pre-aggregation (keeping "any" copy of a binary
-    value would force a sort-based aggregate instead).
-    """
-    return records.select("topic", "partition", "offset", "timestamp", "key", "value").distinct()
+def _decode(records: DataFrame) -> DataFrame:
+    """Every record as delivered, copies included, with ``ok`` and its decoded fields."""
+    return records.withColumn("_event", decode_movie_event(F.col("value"))).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("record_time"), "key", "value",
+        F.col("_event.ok").alias("ok"), *[F.col(f"_event.{n}").alias(n) for n in _FIELD_NAMES])
 
 
 def decode_all(records: DataFrame) -> DataFrame:
-    """Every distinct record with ``ok`` and its decoded fields (NULL fields when ``ok`` is false)."""
-    decoded = distinct_records(records).withColumn("_event", decode_movie_event(F.col("value")))
-    return decoded.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("record_time"), "key", "value",
-        F.col("_event.ok").alias("ok"), *[F.col(f"_event.{n}").alias(n) for n in _FIELD_NAMES])
+    """Every distinct record with ``ok`` and its decoded fields (NULL fields when ``ok`` is false).
 
+    A consumer restart can deliver a record twice.  Copies are identical rows, so a ``distinct`` over the
+    decoded columns removes them.  Key and value are kept for undecodable records only; the raw bytes of
+    all others never reach the shuffle.
+    """
+    raw = {name: F.when(~F.col("ok"), F.col(name)) for name in ("key", "value")}
+    return _decode(records).withColumns(raw).distinct()
+
+
+def decode_event_records(records: DataFrame, copies: bool = False) -> DataFrame:
+    """Records whose value parses as a MovieEvent, with the eight typed fields.
 
-def decode_event_records(records: DataFrame) -> DataFrame:
-    """Records whose value parses as a MovieEvent, with the eight typed fields."""
-    return (decode_all(records).where("ok")
-            .select("partition", "offset", "record_time", *_FIELD_NAMES))
+    With ``copies`` a record that was delivered twice may appear twice.  That needs no shuffle and is
+    enough wherever repeated events change nothing.
+    """
+    decoded = _decode(records).where("ok").drop("ok", "key", "value")
+    decoded = decoded if copies else decoded.distinct()
+    return decoded.select("partition", "offset", "record_time", *_FIELD_NAMES)
 
 
 def event_record_rejects(records: DataFrame) -> DataFrame:
@@ -67,9 +72,12 @@ def normalize_events(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")).alias("date"), *keep)
 
 
-def stored_events(records: DataFrame) -> DataFrame:
-    """The fact-table rows that ingesting ``records`` produces (see the streaming ingest job)."""
-    return normalize_events(decode_event_records(records))
+def stored_events(records: DataFrame, copies: bool = False) -> DataFrame:
+    """The fact-table rows that ingesting ``records`` produces (see the streaming ingest job).
+
+    ``copies``: see ``decode_event_records``.
+    """
+    return normalize_events(decode_event_records(records, copies))
 
 
 def filter_events(events: DataFrame, start, end, types: list[str] | None = None) -> DataFrame:
@@ -134,9 +142,14 @@ def event_id_duplicates(decoded: DataFrame) -> DataFrame:
 
 def late_event_arrivals(decoded: DataFrame) -> DataFrame:
     """Per event date: records, how many reached the topic over an hour or a day late, how many
-    carry an event time after their broker time, and the largest lag in milliseconds."""
-    lag = F.unix_millis(F.col("record_time")) - F.col("timestamp_ms")
-    date = F.date_from_unix_date(F.floor(F.col("timestamp_ms") / 86400000).cast("int"))
+    carry an event time after their broker time, and the largest lag in milliseconds.
+
+    Event times outside the years 1 to 9999 count under a NULL date.
+    """
+    lag = F.try_subtract(F.unix_millis(F.col("record_time")), F.col("timestamp_ms"))
+    days = F.expr("timestamp_ms div 86400000") - F.when(F.expr("timestamp_ms % 86400000 < 0"), 1).otherwise(0)
+    held = F.expr("timestamp_ms div 1000").between(_MIN_SECONDS, _MAX_SECONDS)
+    date = F.when(held, F.date_from_unix_date(days.cast("int")))
     return (decoded.select(date.alias("date"), lag.alias("lag_ms"))
             .groupBy("date")
             .agg(F.count(F.lit(1)).alias("records"),
@@ -168,9 +181,40 @@ def stamp_event_requests(requests: DataFrame, key_columns: list[str], received_a
 
 
 def lookup_events(events: DataFrame, ids: DataFrame) -> DataFrame:
-    """For each requested event id: how many stored rows carry it and the earliest of them."""
+    """For each requested event id: how many stored rows carry it, and the first of them.
+
+    The first row is the smallest by time, user, movie, type and device; a NULL time comes last.
+    """
     wanted = ids.select("event_id").distinct()
-    first = F.min_by(F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"]), F.col("timestamp"))
-    stored = events.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"), first.alias("first"))
-    return (wanted.join(stored, "event_id", "left")
-            .select("event_id", F.coalesce("copies", F.lit(0)).alias("copies"), "first.*"))
+    first = F.min(F.struct(F.col("timestamp").isNull().alias("undated"), "timestamp", "user_id", "movie_id", "event_type",
+                           "device_type")).alias("first")
+    found = events.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"), first)
+    return (wanted.join(found, "event_id", "left")
+            .select("event_id", F.coalesce("copies", F.lit(0)).alias("copies"),
+                    *[F.col(f"first.{name}") for name in ("user_id", "movie_id", "event_type", "timestamp", "device_type")]))
+
+
+def session_watch_time(events: DataFrame) -> DataFrame:
+    """Per user session with a start, the span from its first start to its last event.
+
+    Sessions that cross midnight stay whole, and repeated events change nothing.  Events with a blank
+    user or session belong to no session.
+    """
+    started = F.min(F.when(F.col("event_type") == "VIEW_STARTED", F.col("timestamp")))
+    return (events.where(~_blank(F.col("user_id")) & ~_blank(F.col("session_id"))).groupBy("user_id", "session_id")
+            .agg(started.alias("started_at"), F.max("timestamp").alias("ended_at")).where("started_at is not null")
+            .withColumn("watch_seconds", F.unix_seconds("ended_at") - F.unix_seconds("started_at")))
+
+
+def continue_watching(decoded: DataFrame) -> DataFrame:
+    """Each user's unfinished movies and the position to resume from.
+
+    The latest viewing event of a user and movie decides; at equal times a finish wins, then the
+    furthest progress.
+    """
+    viewing = F.col("event_type").isin("VIEW_STARTED", "VIEW_PAUSED", "VIEW_RESUMED", "VIEW_FINISHED")
+    last = F.max(F.struct("timestamp_ms", (F.col("event_type") == "VIEW_FINISHED").alias("finished"), "progress_seconds"))
+    return (decoded.where(viewing & ~_blank(F.col("user_id")) & ~_blank(F.col("movie_id")))
+            .groupBy("user_id", "movie_id").agg(last.alias("last")).where("not last.finished")
+            .select("user_id", "movie_id", F.col("last.timestamp_ms").alias("last_event_ms"),
+                    F.col("last.progress_seconds").alias("resume_seconds")))

@@ -9,7 +9,7 @@ from marquee.functions.checks import is_blank
 from marquee.schemas import FLIGHT_STATUSES
 
 NOT_FOUND = "NOT_FOUND"
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+$"
+EMAIL_PATTERN = r"\A[^@\s]+@[^@\s]+\z"
 MAX_EMAIL_LENGTH = 255
 
 

@@ -22,7 +22,7 @@ ORDER_OWNERSHIP_VIOLATION = "ORDER_OWNERSHIP_VIOLATION"
 INVALID_STATE_TRANSITION = "INVALID_STATE_TRANSITION"
 
 RATE_LIMIT_SECONDS = 60
-PROMO_CODE_PATTERN = r"^[A-Z0-9_]{4,20}$"
+PROMO_CODE_PATTERN = r"\A[A-Z0-9_]{4,20}\z"
 MAX_LINES, MAX_QUANTITY = 50, 999
 PERCENT_CAP = "0.70"
 OPERATION_OF_KIND = {"create": "CREATE_ORDER", "amend": "UPDATE_ORDER"}
@@ -199,6 +199,21 @@ def order_discounts(priced: DataFrame, requests: DataFrame, promos: DataFrame,
                              half_up_cents(F.col("subtotal") - d).alias("total_amount"))
 
 
+def monthly_category_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and revenue per month and product category, at the prices charged.
+
+    Lines of canceled or unknown orders don't count.  Categories are compared in lower case; an unknown
+    product has none.  Lines are summed per order first, so a popular category is no hot key.
+    """
+    month = F.trunc(F.col("created_at").cast("date"), "month")
+    sold = (items.join(orders.where("status <> 'CANCELED'").select(F.col("id").alias("order_id"), month.alias("month")), "order_id")
+            .join(products.select(F.col("id").alias("product_id"), F.lower("category").alias("category")), "product_id", "left"))
+    revenue = F.sum(F.col("price_at_order").cast("decimal(20,2)") * F.col("quantity"))
+    return (sold.groupBy("month", "category", "order_id").agg(F.sum("quantity").alias("units"), revenue.alias("revenue"))
+            .groupBy("month", "category").agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"),
+                                              F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
+
+
 def list_orders(orders: DataFrame, summary: bool = True) -> DataFrame:
     """All orders in any status, or their (id, status, total_amount) summary."""
     return orders.select("id", "status", "total_amount") if summary else orders

@@ -28,6 +28,10 @@ def product_request_verdicts_job(spark, root):
     return verdicts
 
 
+def monthly_category_sales_job(spark, root):
+    return od.monthly_category_sales(_t(spark, root, "market_orders"), _t(spark, root, "order_items"), _t(spark, root, "products"))
+
+
 def lookup_products_job(spark, root):
     return cat.lookup_products(_t(spark, root, "products"), _t(spark, root, "product_requests"))
 

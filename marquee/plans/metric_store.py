@@ -134,8 +134,10 @@ def run_daily(spark: SparkSession, metrics: DataFrame, store_root: str, run_seq:
     return read_metric_table(spark, table)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n[2:]) for n in child_names(spark, root) if n.startswith("v="))
+def _versions(spark: SparkSession, root: str, finished: bool = True) -> list[int]:
+    """Numbers of the stored versions; a write that died left a folder without its success marker."""
+    found = sorted(int(n[2:]) for n in child_names(spark, root) if n.startswith("v="))
+    return [v for v in found if not finished or path_exists(spark, f"{root}/v={v}/_SUCCESS")]
 
 
 def read_cohort_store(spark: SparkSession, root: str) -> DataFrame:
@@ -161,8 +163,7 @@ def store_cohorts(spark: SparkSession, root: str, cohorts: DataFrame, start, end
         return False
     in_range = F.col("cohort_date").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
     kept = read_cohort_store(spark, root).where(~in_range)
-    versions = _versions(spark, root)
-    version = (versions[-1] + 1) if versions else 1
+    version = max(_versions(spark, root, finished=False), default=0) + 1
     kept.unionByName(fresh).repartition("cohort_date").write.parquet(f"{root}/v={version}")
     return True
 

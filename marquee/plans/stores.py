@@ -14,15 +14,15 @@ from marquee.operators import retention as rt
 from marquee.plans import metric_store as ms
 from marquee.plans import params as P
 from marquee.plans.viewing import records
-from marquee.session import checkpoint_root, new_work_dir
+from marquee.session import new_work_dir
+from marquee.sources.tables import stored
 
 
 def _events(spark, root, before=None):
-    checkpoint_root(spark)
     recs = records(spark, root)
     if before is not None:
         recs = recs.where(F.col("timestamp") < F.lit(before).cast("timestamp"))
-    return ev.stored_events(recs).checkpoint()
+    return stored(ev.stored_events(recs), "events")
 
 
 def daily_metrics_refresh_job(spark, root, start=P.REPORT_START, end=P.REPORT_END, computed_at=P.COMPUTED_AT):

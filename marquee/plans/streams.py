@@ -10,14 +10,23 @@ from __future__ import annotations
 from marquee.plans import metric_store as ms
 from marquee.plans import params as P
 from marquee.session import new_work_dir
-from marquee.sources.topic import read_record_files_stream
+from marquee.sources.tables import table_path
+from marquee.sources.topic import read_event_stream
 from marquee.streaming.counts import event_counts_stream, read_counts
 from marquee.streaming.ingest import ingest_event_stream, read_fact_table
 from marquee.streaming.refresh import metrics_refresh_stream
 
 
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def _topic(spark, root):
-    return read_record_files_stream(spark, root, "event_records.parquet")
+    """The topic's files as a stream, in batches of bounded size.
+
+    As a pattern the path may name one file or a folder of part files; both are read alike.
+    """
+    pattern = table_path(root, "event_records")[:-1] + "[t]"
+    return read_event_stream(spark, pattern, options={"maxFilesPerTrigger": str(MAX_FILES_PER_TRIGGER)})
 
 
 def ingest_event_stream_job(spark, root):

@@ -9,8 +9,7 @@ from marquee.operators import events as ev
 from marquee.operators import metrics as mt
 from marquee.operators import retention as rt
 from marquee.plans import params as P
-from marquee.session import checkpoint_root
-from marquee.sources.tables import table_path
+from marquee.sources.tables import stored, table_path
 from marquee.sources.topic import read_event_records
 
 
@@ -18,17 +17,15 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return read_event_records(spark, table_path(root, "event_records"))
 
 
-def events(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
+def events(spark: SparkSession, root: str, reuse: bool = False, copies: bool = False) -> DataFrame:
     """Fact-table rows derived from the topic table, as the ingest job stores them.
 
-    With ``reuse`` the rows are checkpointed to the shared checkpoint folder once, so a job that
-    reads them in several branches decodes the topic once (as reading a stored fact table would).
+    With ``reuse`` the rows are written to shared storage once, so a job that reads them in several
+    branches decodes the topic once.  With ``copies`` records delivered twice may appear twice: jobs
+    that only count distinct users or take first dates need no shuffle to remove them.
     """
-    rows = ev.stored_events(records(spark, root))
-    if reuse:
-        checkpoint_root(spark)
-        return rows.checkpoint()
-    return rows
+    rows = ev.stored_events(records(spark, root), copies)
+    return stored(rows, "events") if reuse else rows
 
 
 def decode_event_records_job(spark, root):
@@ -67,11 +64,11 @@ def scan_events_job(spark, root, start=P.SCAN_START, end=P.SCAN_END, types=P.SCA
 
 
 def daily_active_users_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    return mt.daily_active_users(events(spark, root), start, end)
+    return mt.daily_active_users(events(spark, root, copies=True), start, end)
 
 
 def approx_daily_active_users_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    return mt.approx_daily_active_users(events(spark, root), start, end)
+    return mt.approx_daily_active_users(events(spark, root, copies=True), start, end)
 
 
 def avg_view_time_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
@@ -83,11 +80,11 @@ def view_conversion_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
 
 
 def top_movies_daily_job(spark, root):
-    return mt.top_movies_daily(events(spark, root))
+    return mt.top_movies_daily(events(spark, root, copies=True))
 
 
 def top_movies_payload_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    top = mt.top_movies_daily(events(spark, root), start=start, end=end)
+    top = mt.top_movies_daily(events(spark, root, copies=True), start=start, end=end)
     return mt.top_movies_payload(top, spark, start, end)
 
 
@@ -96,7 +93,7 @@ def daily_metrics_job(spark, root, start=P.REPORT_START, end=P.REPORT_END, compu
 
 
 def trending_movies_job(spark, root, today=P.TRENDING_TODAY):
-    return mt.trending_movies(events(spark, root), today)
+    return mt.trending_movies(events(spark, root, copies=True), today)
 
 
 def movie_engagement_job(spark, root):
@@ -104,25 +101,40 @@ def movie_engagement_job(spark, root):
 
 
 def approx_movie_reach_job(spark, root):
-    return mt.approx_movie_reach(events(spark, root))
+    return mt.approx_movie_reach(events(spark, root, copies=True))
 
 
 def first_view_dates_job(spark, root):
-    return rt.first_view_dates(events(spark, root))
+    return rt.first_view_dates(events(spark, root, copies=True))
 
 
 def cohort_sizes_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    return rt.cohort_sizes(rt.first_view_dates(events(spark, root)), start, end)
+    return rt.cohort_sizes(rt.first_view_dates(events(spark, root, copies=True)), start, end)
 
 
 def cohort_activity_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    ev_df = events(spark, root, reuse=True)
+    ev_df = events(spark, root, reuse=True, copies=True)
     return rt.cohort_activity(ev_df, rt.first_view_dates(ev_df), start, end)
 
 
 def retention_cohorts_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    return rt.retention_cohorts(events(spark, root, reuse=True), start, end)
+    return rt.retention_cohorts(events(spark, root, reuse=True, copies=True), start, end)
 
 
 def retention_d1_d7_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    return rt.retention_d1_d7(events(spark, root, reuse=True), start, end)
+    return rt.retention_d1_d7(events(spark, root, reuse=True, copies=True), start, end)
+
+
+def session_watch_time_job(spark, root):
+    return ev.session_watch_time(events(spark, root, copies=True))
+
+
+def continue_watching_job(spark, root):
+    return ev.continue_watching(ev.decode_event_records(records(spark, root), copies=True))
+
+
+def lookup_events_job(spark, root):
+    """Look up the id of every stored like, and of a twin of each that never arrived."""
+    rows = events(spark, root, reuse=True)
+    likes = rows.where(F.col("event_type") == "LIKED").select("event_id")
+    return ev.lookup_events(rows, likes.unionByName(likes.select(F.concat("event_id", F.lit("-x")).alias("event_id"))))

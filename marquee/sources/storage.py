@@ -25,12 +25,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
-def rename(spark: SparkSession, source: str, target: str) -> bool:
-    """Move a file this job wrote to its final object key, creating parent folders."""
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file this job wrote to its final object key, replacing what an earlier run left there."""
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    jvm = spark.sparkContext._jvm
+    kinds = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(kinds, 1)
+    options[0] = kinds.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    context.rename(fs.makeQualified(src), fs.makeQualified(dst), options)
 
 
 def delete_own(spark: SparkSession, path: str) -> None:

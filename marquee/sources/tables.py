@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.session import new_work_dir
+
 
 def table_path(root: str, name: str) -> str:
     """Location of a table stored as ``<root>/<name>.parquet``."""
@@ -15,6 +17,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder on shared storage and read it back.
+
+    Later stages then neither repeat the work before it nor depend on the executors that did it, and
+    each reads only the columns it needs.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
               partition_column: str | None = None, lower: int | None = None,
               upper: int | None = None, num_partitions: int | None = None) -> DataFrame:
@@ -46,10 +59,3 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table_path(root, name))
-
-
-def write_events(events: DataFrame, path: str) -> None:
-    """Append events to the fact table: one folder per date, rows sorted by (user, time) inside,
-    so date filters prune folders and user/time filters skip row groups."""
-    (events.repartition("date").sortWithinPartitions("date", "user_id", "timestamp")
-     .write.mode("append").partitionBy("date").parquet(path))

@@ -9,7 +9,7 @@ lose nor double count.  Late events simply add to their own (possibly old) date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,11 @@ COUNT_SCHEMA = "date date, event_type string, events bigint"
 BATCH = "last_batch"
 
 
+def _day() -> Column:
+    """The date as a number that joins also where there is no date."""
+    return F.coalesce(F.unix_date("date"), F.lit(-2147483648))
+
+
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
     """The keyed count table: one row per (date, event type)."""
     if not path_exists(spark, root):
@@ -33,13 +38,17 @@ def update_counts(spark: SparkSession, fact_path: str, counts_root: str, batch_i
         return
     checkpoint_root(spark)
     delta = (batch_rows(spark, fact_path, batch_id, dates)
-             .groupBy("date", "event_type").agg(F.count(F.lit(1)).alias("delta")))
-    current = (spark.read.parquet(counts_root).where(F.col("date").isin([d for d in dates if d is not None]))
+             .groupBy("date", "event_type").agg(F.count(F.lit(1)).alias("delta")).withColumn("day", _day()))
+    touched = F.col("date").isin([d for d in dates if d is not None])
+    if None in dates:
+        touched = touched | F.col("date").isNull()
+    current = (spark.read.parquet(counts_root).where(touched)
                if path_exists(spark, counts_root) else spark.createDataFrame([], COUNT_SCHEMA + ", last_batch long"))
-    done = current.where(F.col(BATCH) >= batch_id).select("date").distinct()
-    todo = delta.join(done, "date", "left_anti")
-    merged = (current.join(done, "date", "left_anti").join(todo, ["date", "event_type"], "full_outer")
-              .select("date", "event_type",
+    current = current.withColumn("day", _day())
+    done = current.where(F.col(BATCH) >= batch_id).select("day").distinct()
+    todo = delta.join(done, "day", "left_anti").withColumnRenamed("date", "new_date")
+    merged = (current.join(done, "day", "left_anti").join(todo, ["day", "event_type"], "full_outer")
+              .select(F.coalesce("date", "new_date").alias("date"), "event_type",
                       (F.coalesce("events", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("long").alias("events"),
                       F.lit(batch_id).cast("long").alias(BATCH))
               .checkpoint())

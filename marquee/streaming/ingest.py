@@ -98,7 +98,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, rejects_path:
          .write.mode("append").partitionBy("topic", "partition", "offset_block").parquet(keys_path))
 
         if not (replay and _written_by(spark, fact_path, "date", dates, batch_id)):
-            (events.select(*FACT_COLUMNS).repartition("date").sortWithinPartitions("date", "user_id", "timestamp")
+            (events.select(*FACT_COLUMNS).hint("rebalance", "date").sortWithinPartitions("date", "user_id", "timestamp")
              .write.mode("append").partitionBy("date").parquet(fact_path))
         bad = (mine.where(~F.col("ok"))
                .select(*RECORD_KEY, "record_time", "key", "value", F.lit(batch_id).cast("long").alias(BATCH),

@@ -56,11 +56,11 @@ def update_first_views(spark: SparkSession, root: str, new_rows: DataFrame, batc
     buckets = [r[0] for r in candidates.select("bucket").distinct().collect()]
     previous = (spark.read.parquet(table).where(F.col("bucket").isin(buckets))
                 if buckets and path_exists(spark, table) else spark.createDataFrame([], FIRST_VIEW_SCHEMA + ", bucket int"))
-    if not path_exists(spark, moves):
+    if not path_exists(spark, f"{moves}/_SUCCESS"):
         moved = (candidates.join(previous.select("user_id", "first_date"), "user_id")
                  .where(F.col("_new") < F.col("first_date")).select("first_date").distinct())
         moved.coalesce(1).write.mode("overwrite").parquet(moves)
-    old_dates = [r[0] for r in spark.read.parquet(moves).collect()]
+    old_dates = [r[0] for r in spark.read.schema("first_date date").parquet(moves).collect()]
     if buckets:
         merged = (previous.join(candidates, ["user_id", "bucket"], "full_outer")
                   .select("user_id", F.least(F.col("first_date"), F.col("_new")).alias("first_date"), "bucket")
@@ -87,11 +87,12 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: str, start: dt.date, e
     spark = batch.sparkSession
     fact, rejects = f"{store}/events", f"{store}/rejects"
     table, cohorts = f"{store}/daily_metrics", f"{store}/retention_cohorts"
+    window = f"{store}/window_stored"
     checkpoint_root(spark)
     dates = ingest_batch(batch, batch_id, fact, rejects)
     new_rows = batch_rows(spark, fact, batch_id, dates)
     first_views, old_dates = update_first_views(spark, f"{store}/first_views", new_rows, batch_id)
-    span = affected_range(dates, old_dates, start, end, full=not path_exists(spark, table))
+    span = affected_range(dates, old_dates, start, end, full=not path_exists(spark, f"{window}/_SUCCESS"))
     if span is None:
         return
     lo, hi = span
@@ -101,6 +102,9 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: str, start: dt.date, e
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0).isoformat(sep=" ")
     ms.store_cohorts(spark, cohorts, retention_cohorts(events, lo, hi, first_views), lo, hi, stamp,
                      skip_empty=False)
+    # From here on the whole window is stored, and later batches refresh only what they change.
+    if not path_exists(spark, f"{window}/_SUCCESS"):
+        spark.createDataFrame([(str(start), str(end))], "first string, last string").write.mode("overwrite").parquet(window)
 
 
 def metrics_refresh_stream(records: DataFrame, store: str, checkpoint: str, start, end,
