@@ -31,8 +31,11 @@ def explode_failures(df, id_columns: list[str], checks: list[tuple[str, Column]]
 
 
 def half_up_cents(col: Column) -> Column:
-    """Round a decimal amount once to cents, halves away from zero, as decimal(12,2)."""
-    return F.round(col, 2).cast("decimal(12,2)")
+    """Round a decimal amount once to cents, halves away from zero, as decimal(12,2).
+
+    An amount of ten billion or more does not fit that type and becomes NULL.
+    """
+    return F.round(col, 2).try_cast("decimal(12,2)")
 
 
 def touch_updated_at(df, changed: Column, as_of: Column):

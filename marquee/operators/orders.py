@@ -25,6 +25,8 @@ RATE_LIMIT_SECONDS = 60
 PROMO_CODE_PATTERN = r"\A[A-Z0-9_]{4,20}\z"
 MAX_LINES, MAX_QUANTITY = 50, 999
 PERCENT_CAP = "0.70"
+# Wide enough for 50 lines of 999 units at the highest price; stored amounts are decimal(12,2).
+SUBTOTAL = "decimal(18,2)"
 OPERATION_OF_KIND = {"create": "CREATE_ORDER", "amend": "UPDATE_ORDER"}
 
 
@@ -144,7 +146,7 @@ def price_order_requests(lines: DataFrame, products: DataFrame, checked: DataFra
     price = products.select(F.col("id").alias("product_id"), "price")
     return (_good_lines(lines, checked).join(price, "product_id")
             .groupBy("request_id")
-            .agg(F.sum(F.col("price") * F.col("quantity")).cast("decimal(12,2)").alias("subtotal")))
+            .agg(F.sum(F.col("price") * F.col("quantity")).cast(SUBTOTAL).alias("subtotal")))
 
 
 def promo_verdict(subtotal, requested_at, uses, promo_found=None) -> F.Column:
@@ -195,7 +197,7 @@ def order_discounts(priced: DataFrame, requests: DataFrame, promos: DataFrame,
     with_terms = joined.join(terms, "promo_code_id", "left")
     d = F.when(F.col("promo_code").isNull(), F.lit(0).cast("decimal(24,6)")).otherwise(
         discount_amount(F.col("subtotal"), F.col("discount_type"), F.col("discount_value")))
-    return with_terms.select("request_id", "subtotal", half_up_cents(d).alias("discount_amount"),
+    return with_terms.select("request_id", half_up_cents(F.col("subtotal")).alias("subtotal"), half_up_cents(d).alias("discount_amount"),
                              half_up_cents(F.col("subtotal") - d).alias("total_amount"))
 
 

@@ -12,10 +12,8 @@ bounded by the flight's seat range, not by the number of requests.
    row per chunk);
 3. per (flight, chunk): replay the chunk from its known start and emit each event's outcome.
 
-When no flight spans more than one chunk, steps 1 and 2 are skipped.
-
-Events are ``take`` (reserve if enough seats remain), ``add`` (seats returned, always applied)
-and ``observe`` (report the current count only).
+Events are ``take`` (reserve if enough seats remain), ``check`` (would they be enough? none are
+taken), ``add`` (seats returned, always applied) and ``observe`` (report the current count only).
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 100_000
-TAKE, ADD, OBSERVE = "take", "add", "observe"
+TAKE, CHECK, ADD, OBSERVE = "take", "check", "add", "observe"
 
 _TABLE_SCHEMA = "flight_id long, chunk long, lo long, hi long, adds long, takes long, table array<long>"
 _START_SCHEMA = "flight_id long, chunk long, chunk_start long"
@@ -78,9 +76,9 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     accepted, after = [], []
     for op, seats in zip(pdf["op"].to_numpy(), pdf["seats"].to_numpy()):
         ok = None
-        if op == TAKE:
-            ok = x >= seats
-            if ok:
+        if op in (TAKE, CHECK):
+            ok = bool(x >= seats)
+            if ok and op == TAKE:
                 x -= int(seats)
         elif op == ADD:
             x += int(seats)
@@ -95,7 +93,7 @@ def seat_fold(events: DataFrame, start: DataFrame, chunk_size: int = DEFAULT_CHU
     """Apply seat events in ``seq`` order per flight.
 
     ``events``: flight_id, seq, request_id, op, seats.  ``start``: flight_id, available.
-    Returns every event with ``accepted`` (for takes) and ``available_after``.
+    Returns every event with ``accepted`` (for takes and checks) and ``available_after``.
     """
     ev = (events.select(F.col("flight_id").cast("long"), F.col("seq").cast("long"), "request_id", "op",
                         F.col("seats").cast("long"))
@@ -106,11 +104,6 @@ def seat_fold(events: DataFrame, start: DataFrame, chunk_size: int = DEFAULT_CHU
               .select("flight_id", "start", F.least(F.col("start"), F.lit(0)).alias("lo"),
                       (F.greatest(F.col("start"), F.lit(0)) + F.col("_adds")).alias("hi")))
     ev = ev.join(bounds, "flight_id")
-    spans = ev.groupBy("flight_id").agg(F.countDistinct("chunk").alias("_chunks")).agg(F.max("_chunks")).first()[0]
-    if not spans or spans <= 1:
-        # Every flight fits in one chunk: replay each from its starting seats directly.
-        return (ev.withColumn("chunk_start", F.col("start"))
-                .groupBy("flight_id", "chunk").applyInPandas(_replay, _OUT_SCHEMA))
     tables = ev.groupBy("flight_id", "chunk").applyInPandas(_transfer, _TABLE_SCHEMA)
     starts = (tables.join(bounds.select("flight_id", "start"), "flight_id")
               .groupBy("flight_id").applyInPandas(_chunk_starts, _START_SCHEMA))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from marquee.functions.checks import is_blank
 from marquee.operators.flights import booking_request_problems, distinct_requests
-from marquee.operators.seats import ADD, OBSERVE, TAKE, seat_fold
+from marquee.operators.seats import ADD, CHECK, OBSERVE, TAKE, seat_fold
 from marquee.functions.checks import same_key_sets
 from marquee.session import checkpoint_root, new_work_dir
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, stack_tables, write_tables
 
 INVALID_ARGUMENT, REPLAY, NOT_FOUND, RESOURCE_EXHAUSTED, OK = (
     "INVALID_ARGUMENT", "REPLAY", "NOT_FOUND", "RESOURCE_EXHAUSTED", "OK")
@@ -77,14 +77,20 @@ def release_seats(reservations: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("_flight").alias("release_flight_id"), F.col("_seats").alias("release_seats"))
 
 
-def create_bookings(flights: DataFrame, requests: DataFrame) -> DataFrame:
-    """Verdict and total price per create request; accepted ones take seats in ``seq`` order."""
+def create_bookings(flights: DataFrame, reservations: DataFrame, requests: DataFrame) -> DataFrame:
+    """Verdict and total price per create request; accepted ones take seats in ``seq`` order.
+
+    A request whose id already has a reservation needs free seats like any other but takes none;
+    ``seat_op`` tells them apart.
+    """
     reqs = distinct_requests(requests, ["create"])
     bad = booking_request_problems(requests).select("request_id").distinct().withColumn("_bad", F.lit(True))
     reqs = _known_flight(reqs.join(bad, "request_id", "left"), flights)
     static = F.when(F.col("_bad"), F.lit(VALIDATION_ERROR)).when(~F.col("_known"), F.lit(FLIGHT_NOT_FOUND))
-    reqs = reqs.withColumn("_static", static)
-    events = reqs.where(F.col("_static").isNull()).select("flight_id", "seq", "request_id", F.lit(TAKE).alias("op"),
+    reserved = reservations.select(F.col("booking_id").alias("request_id"), F.lit(CHECK).alias("seat_op")).distinct()
+    reqs = (reqs.withColumn("_static", static).join(reserved, "request_id", "left")
+            .withColumn("seat_op", F.coalesce("seat_op", F.lit(TAKE))))
+    events = reqs.where(F.col("_static").isNull()).select("flight_id", "seq", "request_id", F.col("seat_op").alias("op"),
                                                            F.col("seat_count").alias("seats"))
     folded = seat_fold(events, _start(flights)).select("request_id", "accepted")
     price = flights.select(F.col("id").alias("flight_id"), F.col("price").alias("_price"))
@@ -93,7 +99,7 @@ def create_bookings(flights: DataFrame, requests: DataFrame) -> DataFrame:
     return out.select("request_id", "seq", error.alias("error_code"),
                       F.when(error.isNull(), (F.col("_price") * F.col("seat_count")).cast("decimal(12,2)"))
                       .alias("total_price"),
-                      "flight_id", "seat_count", "user_id", "passenger_name", "passenger_email", "requested_at")
+                      "flight_id", "seat_count", "seat_op")
 
 
 def cancel_bookings(bookings: DataFrame, reservations: DataFrame, requests: DataFrame) -> DataFrame:
@@ -131,23 +137,29 @@ def apply_booking_requests(flights: DataFrame, reservations: DataFrame, bookings
     """
     spark = requests.sparkSession
     checkpoint_root(spark)
-    creates = create_bookings(flights, requests).checkpoint()
+    creates = create_bookings(flights, reservations, requests).checkpoint()
     snapshot_cancels = cancel_bookings(bookings, reservations, requests)
     cancels = distinct_requests(requests, ["cancel"]).select("request_id", "seq", "booking_id", "requested_at")
-    create_ids = creates.where(F.col("error_code").isNull() | (F.col("error_code") == NOT_ENOUGH_SEATS)).select(
+    # Cancelling a booking made in this batch releases its new reservation, or the one it already had.
+    held = reservations.where(F.col("status") == "ACTIVE").select(
+        F.col("booking_id").alias("request_id"), F.col("flight_id").alias("_held_flight"), F.col("seat_count").alias("_held_seats"))
+    took = F.col("seat_op") == TAKE
+    create_ids = (creates.where(F.col("error_code").isNull() | (F.col("error_code") == NOT_ENOUGH_SEATS))
+                  .join(held, "request_id", "left").select(
         F.col("request_id").alias("booking_id"), F.col("seq").alias("_create_seq"),
-        F.col("flight_id").alias("_create_flight"), F.col("seat_count").alias("_create_seats"))
+        F.when(took, F.col("flight_id")).otherwise(F.col("_held_flight")).alias("_create_flight"),
+        F.when(took, F.col("seat_count")).otherwise(F.col("_held_seats")).alias("_create_seats")))
     in_batch = cancels.join(create_ids, "booking_id").where(F.col("_create_seq") < F.col("seq"))
     in_batch = _first_per_key(in_batch, "booking_id").checkpoint()
     static_releases = snapshot_cancels.where(F.col("release_verdict") == OK).select(
         F.col("release_flight_id").alias("flight_id"), "seq", "request_id", F.lit(ADD).alias("op"),
         F.col("release_seats").alias("seats"))
     takes = creates.where(F.col("error_code").isNull() | (F.col("error_code") == NOT_ENOUGH_SEATS)).select(
-        "flight_id", "seq", "request_id", F.lit(TAKE).alias("op"), F.col("seat_count").alias("seats"))
+        "flight_id", "seq", "request_id", F.col("seat_op").alias("op"), F.col("seat_count").alias("seats"))
 
     accepted = spark.createDataFrame([], "booking_id string")
     while True:
-        dynamic = (in_batch.where(F.col("_is_first")).join(accepted, "booking_id", "left_semi")
+        dynamic = (in_batch.where(F.col("_is_first") & F.col("_create_flight").isNotNull()).join(accepted, "booking_id", "left_semi")
                    .select(F.col("_create_flight").alias("flight_id"), "seq", "request_id", F.lit(ADD).alias("op"),
                            F.col("_create_seats").alias("seats")))
         folded = seat_fold(takes.unionByName(static_releases).unionByName(dynamic), _start(flights))
@@ -179,52 +191,58 @@ def _tables(spark: SparkSession, root: str):
             read_table(spark, root, "bookings"), read_table(spark, root, "booking_requests"))
 
 
-def write_state(state: dict[str, DataFrame], folder: str) -> None:
-    """Write new snapshot tables side by side into one state folder."""
-    for name, df in state.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-
-
-def _run(spark, root, verdicts, columns, make_bookings=True):
-    """Write the new state tables into a fresh folder, then return the verdicts."""
+def _apply(spark, root, verdicts, code, output, make_bookings=True) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Settle the verdicts, write the new tables they lead to and return both."""
     flights, reservations, bookings, requests = _tables(spark, root)
     checkpoint_root(spark)
     verdicts = verdicts.checkpoint()
     state = booking_state(flights, reservations, bookings, requests,
-                          verdicts.select("request_id", F.col(columns[-1]).alias("error_code")), make_bookings)
-    write_state(state, new_work_dir(spark, "booking-state"))
-    return verdicts
+                          verdicts.select("request_id", F.col(code).alias("error_code")), make_bookings)
+    return verdicts, write_tables(state, output or new_work_dir(spark, "booking-state"))
 
 
-def reserve_seats_job(spark, root):
+def reserve_seats_job(spark, root, output=None):
     flights, reservations, _, requests = _tables(spark, root)
-    return _run(spark, root, reserve_seats(flights, reservations, requests), ["request_id", "verdict"],
-                make_bookings=False)
+    return _apply(spark, root, reserve_seats(flights, reservations, requests), "verdict", output, make_bookings=False)[0]
 
 
-def release_seats_job(spark, root):
+def release_seats_job(spark, root, output=None):
     _, reservations, _, requests = _tables(spark, root)
     verdicts = release_seats(reservations, requests).select("request_id", "seq", "booking_id", "verdict")
-    return _run(spark, root, verdicts, ["request_id", "verdict"], make_bookings=False)
+    return _apply(spark, root, verdicts, "verdict", output, make_bookings=False)[0]
 
 
-def create_bookings_job(spark, root):
-    flights, _, _, requests = _tables(spark, root)
-    verdicts = create_bookings(flights, requests).select("request_id", "seq", "error_code", "total_price")
-    return _run(spark, root, verdicts, ["request_id", "error_code"])
+def create_bookings_job(spark, root, output=None):
+    flights, reservations, _, requests = _tables(spark, root)
+    verdicts = create_bookings(flights, reservations, requests).select("request_id", "seq", "error_code", "total_price")
+    return _apply(spark, root, verdicts, "error_code", output)[0]
 
 
-def cancel_bookings_job(spark, root):
+def cancel_bookings_job(spark, root, output=None):
     _, reservations, bookings, requests = _tables(spark, root)
     verdicts = cancel_bookings(bookings, reservations, requests).select(
         "request_id", "seq", "booking_id", "error_code", "release_verdict")
-    return _run(spark, root, verdicts, ["request_id", "error_code"])
+    return _apply(spark, root, verdicts, "error_code", output)[0]
 
 
-def apply_booking_requests_job(spark, root):
-    flights, reservations, bookings, requests = _tables(spark, root)
-    return _run(spark, root, apply_booking_requests(flights, reservations, bookings, requests),
-                ["request_id", "error_code"])
+def apply_booking_requests_job(spark, root, output=None):
+    """Verdicts of the mixed batch; the new tables go to the new folder ``output``."""
+    return _apply(spark, root, apply_booking_requests(*_tables(spark, root)), "error_code", output)[0]
+
+
+def booking_state_after_requests_job(spark, root, output=None):
+    """The flight, reservation and booking tables after the mixed batch, stacked into one."""
+    _, state = _apply(spark, root, apply_booking_requests(*_tables(spark, root)), "error_code", output)
+    shared = {c: c for c in ("flight_id", "status", "created_at", "updated_at")} | {"seats": "seat_count"}
+    columns = {
+        "flights": {"id": "id", "flight_id": "id", "seats": "available_seats", "status": "status"},
+        "seat_reservations": shared | {"id": "booking_id"},
+        "bookings": shared | {c: c for c in ("id", "user_id", "passenger_name", "passenger_email", "total_price")},
+    }
+    return stack_tables(state, columns, {
+        "id": "string", "flight_id": "long", "seats": "int", "status": "string", "user_id": "string",
+        "passenger_name": "string", "passenger_email": "string", "total_price": "decimal(12,2)",
+        "created_at": "timestamp", "updated_at": "timestamp"})
 
 
 def booking_state(flights: DataFrame, reservations: DataFrame, bookings: DataFrame, requests: DataFrame,
@@ -232,7 +250,7 @@ def booking_state(flights: DataFrame, reservations: DataFrame, bookings: DataFra
     """New flights, reservations and bookings after the accepted requests of ``verdicts``.
 
     ``verdicts`` holds request_id and error_code (NULL or OK when accepted).  Accepted creates
-    add an ACTIVE reservation (and a CONFIRMED booking), accepted cancels release the named
+    add an ACTIVE reservation (and a CONFIRMED booking) unless their id has one, accepted cancels release the named
     booking's ACTIVE reservation (and cancel the booking); seat counters move by the net seats.
     """
     reqs = distinct_requests(requests, ["create", "cancel"])
@@ -241,7 +259,7 @@ def booking_state(flights: DataFrame, reservations: DataFrame, bookings: DataFra
     creates = acc.where(F.col("kind") == "create")
     cancels = acc.where(F.col("kind") == "cancel").select("booking_id", F.col("requested_at").alias("_cancel_at"))
     price = flights.select(F.col("id").alias("flight_id"), F.col("price").alias("_price"))
-    new_res = creates.select(F.xxhash64("request_id").alias("id"), F.col("flight_id").cast("long"),
+    new_res = creates.join(reservations, creates["request_id"] == reservations["booking_id"], "left_anti").select(F.xxhash64("request_id").alias("id"), F.col("flight_id").cast("long"),
                              F.col("request_id").alias("booking_id"), "seat_count", F.lit("ACTIVE").alias("status"),
                              F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at"))
     all_res = reservations.select(*new_res.columns).unionByName(new_res)
@@ -258,7 +276,7 @@ def booking_state(flights: DataFrame, reservations: DataFrame, bookings: DataFra
                    .drop("_delta"))
     state = {"flights": flights_out, "seat_reservations": res_out}
     if make_bookings:
-        new_book = creates.join(price, "flight_id", "left").select(
+        new_book = creates.join(bookings, creates["request_id"] == bookings["id"], "left_anti").join(price, "flight_id", "left").select(
             F.col("request_id").alias("id"), "user_id", F.col("flight_id").cast("long"), "passenger_name",
             "passenger_email", "seat_count", (F.col("_price") * F.col("seat_count")).cast("decimal(12,2)").alias("total_price"),
             F.lit("CONFIRMED").alias("status"), F.col("requested_at").alias("created_at"),

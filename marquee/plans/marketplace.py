@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.checks import half_up_cents
 from marquee.operators import catalog as cat
 from marquee.operators import orders as od
 from marquee.sources.tables import read_table
@@ -74,7 +75,8 @@ def stock_shortages_job(spark, root):
 
 def price_order_requests_job(spark, root):
     _, products, lines, checked = _checked(spark, root)
-    return od.price_order_requests(lines, products, checked)
+    priced = od.price_order_requests(lines, products, checked)
+    return priced.select("request_id", half_up_cents(F.col("subtotal")).alias("subtotal"))
 
 
 def promo_code_check_job(spark, root):

@@ -23,13 +23,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.checks import first_failure
+from marquee.functions.checks import first_failure, half_up_cents
 from marquee.operators import orders as od
 from marquee.operators.prefix import prefix_totals
 from marquee.functions.checks import same_key_sets
-from marquee.plans.order_ledger import MICROS
-from marquee.session import checkpoint_root
-from marquee.sources.tables import read_table
+from marquee.plans.order_ledger import MICROS, amend_orders, order_state_rows
+from marquee.session import checkpoint_root, new_work_dir
+from marquee.sources.tables import read_table, write_tables
 
 KINDS = ["create", "cancel", "amend"]
 
@@ -57,9 +57,11 @@ class BatchInputs:
         judged = listed.join(catalog, "product_id", "left").withColumn(
             "_reason", F.when(F.col("_pstatus").isNull(), F.lit(od.PRODUCT_NOT_FOUND))
             .when(F.col("_pstatus") != "ACTIVE", F.lit(od.PRODUCT_INACTIVE)))
+        # The first bad line of an amendment decides its error, the smallest bad product id that of a create.
+        place = F.when(F.col("kind") == "amend", F.col("line")).alias("place")
         per_request = judged.groupBy("request_id").agg(
-            F.min(F.when(F.col("_reason").isNotNull(), F.struct("product_id", "_reason"))).alias("_badp"),
-            F.sum(F.col("price") * F.col("quantity")).cast("decimal(12,2)").alias("subtotal"))
+            F.min(F.when(F.col("_reason").isNotNull(), F.struct(place, "product_id", "_reason"))).alias("_badp"),
+            F.sum(F.col("price") * F.col("quantity")).cast(od.SUBTOTAL).alias("subtotal"))
         # The order each request names: a snapshot order, or one a create of this batch makes.
         snapshot = orders.select(F.col("id").alias("order_id"), F.col("user_id").alias("_owner"),
                                  F.col("status").alias("_status0"), F.col("promo_code_id").alias("_promo0"),
@@ -81,7 +83,7 @@ class BatchInputs:
                                  "max_uses", "current_uses", "valid_from", "valid_until", "active",
                                  "min_order_amount")
                          .checkpoint())
-        self.new_lines = judged.select("request_id", "kind", "line", "product_id", "quantity", "_stock").checkpoint()
+        self.new_lines = judged.select("request_id", "kind", "line", "product_id", "quantity", "_stock", "price").checkpoint()
         self.held = items.groupBy(F.col("order_id").alias("_target"), "product_id").agg(
             F.sum("quantity").cast("long").alias("quantity")).checkpoint()
         self.open_users = (orders.where(F.col("status").isin(od.OPEN_ORDER_STATUSES)).groupBy("user_id")
@@ -214,14 +216,14 @@ def judge_batch(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
     error = (F.when(is_create, F.coalesce(create_error, F.when(has_code, promo_error)))
              .when(is_cancel, cancel_error).otherwise(amend_error))
     drop = is_amend & F.col("_held_promo").isNotNull() & F.coalesce(
-        ~F.coalesce("_hactive", F.lit(True)) | (held_uses >= F.col("_hmax")) | (F.col("requested_at") < F.col("_hfrom"))
+        ~F.coalesce("_hactive", F.lit(False)) | (held_uses >= F.col("_hmax")) | (F.col("requested_at") < F.col("_hfrom"))
         | (F.col("requested_at") > F.col("_huntil"))
         | (F.col("subtotal") < F.coalesce("_hmin", F.lit(0).cast("decimal(12,2)"))), F.lit(True))
     return r.select("request_id", "seq", "kind", error.alias("error_code"), drop.alias("_dropped"))
 
 
 def apply_order_requests(requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
-                         items: DataFrame, operations: DataFrame) -> DataFrame:
+                         items: DataFrame, operations: DataFrame) -> tuple[DataFrame, BatchInputs]:
     """One verdict per create, cancel and amendment of the batch, applied in ``seq`` order."""
     spark = requests.sparkSession
     inputs = BatchInputs(requests, products, promos, orders, items, operations)
@@ -234,11 +236,105 @@ def apply_order_requests(requests: DataFrame, products: DataFrame, promos: DataF
         accepted = now_accepted
     return verdicts.select("request_id", "seq", "kind", "error_code",
                            F.when(F.col("error_code").isNull() & (F.col("kind") == "amend"), F.col("_dropped"))
-                           .alias("promo_dropped"))
+                           .alias("promo_dropped")), inputs
 
 
-def apply_order_requests_job(spark: SparkSession, root: str) -> DataFrame:
-    t = {n: read_table(spark, root, n) for n in
-         ["order_requests", "products", "promo_codes", "market_orders", "order_items", "user_operations"]}
-    return apply_order_requests(t["order_requests"], t["products"], t["promo_codes"], t["market_orders"],
-                                t["order_items"], t["user_operations"])
+def order_batch_state(verdicts: DataFrame, inputs: BatchInputs, products: DataFrame, promos: DataFrame,
+                      orders: DataFrame, items: DataFrame, operations: DataFrame) -> dict[str, DataFrame]:
+    """The marketplace tables after the accepted requests of ``apply_order_requests``.
+
+    Each touched order is summed up in one row: who made it, the request that set its lines last,
+    whether it lost its promo and whether it was cancelled.
+    """
+    accepted = (verdicts.where(F.col("error_code").isNull()).select("request_id", "promo_dropped")
+                .join(inputs.requests, "request_id").checkpoint())
+    create, cancel, amend = (F.col("kind") == k for k in KINDS)
+    touched = accepted.groupBy(F.col("_target").alias("id")).agg(
+        F.max(F.when(create, F.struct("user_id", "requested_at", "_promo_id"))).alias("_made"),
+        F.max(F.when(~cancel, F.struct("seq", "request_id", "subtotal"))).alias("_set"),
+        F.max(F.struct("seq", "requested_at")).alias("_last"),
+        F.max(amend & F.col("promo_dropped")).alias("_lost"), F.max(cancel).alias("_cancelled")).checkpoint()
+    lost = F.coalesce("_lost", F.lit(False))
+
+    made = touched.where(F.col("_made").isNotNull()).select(
+        "id", "_made.user_id", F.lit("CREATED").alias("status"), F.col("_made._promo_id").alias("promo_code_id"),
+        F.lit(0).cast("decimal(12,2)").alias("total_amount"), F.lit(0).cast("decimal(12,2)").alias("discount_amount"),
+        F.col("_made.requested_at").alias("created_at"), F.col("_made.requested_at").alias("updated_at"))
+    terms = promos.select(F.col("id").alias("promo_code_id"), "discount_type", "discount_value")
+    changed = (orders.select(*made.columns).unionByName(made).join(touched, "id", "left")
+               .withColumn("promo_code_id", F.when(~lost, F.col("promo_code_id"))).join(terms, "promo_code_id", "left"))
+    is_set, has_promo, subtotal = F.col("_set").isNotNull(), F.col("promo_code_id").isNotNull(), F.col("_set.subtotal")
+    discount = F.when(has_promo, od.discount_amount(subtotal, F.col("discount_type"), F.col("discount_value"))).otherwise(
+        F.lit(0).cast("decimal(24,6)"))
+    new_orders = changed.select(
+        "id", "user_id", F.when(F.col("_cancelled"), F.lit("CANCELED")).otherwise(F.col("status")).alias("status"),
+        "promo_code_id", F.when(is_set, half_up_cents(subtotal - discount)).otherwise(F.col("total_amount")).alias("total_amount"),
+        F.when(is_set & (has_promo | lost), half_up_cents(discount)).otherwise(F.col("discount_amount")).alias("discount_amount"),
+        "created_at", F.coalesce("_last.requested_at", "updated_at").alias("updated_at"))
+
+    # Lines of creates are merged by product, those of amendments stay as listed.
+    setters = touched.where(is_set).select(F.col("id").alias("order_id"), F.col("_set.request_id").alias("request_id"))
+    set_lines = (inputs.new_lines.join(setters, "request_id")
+                 .groupBy("order_id", "product_id", F.col("price").alias("price_at_order"), F.when(amend, F.col("line")).alias("_line"))
+                 .agg(F.sum("quantity").cast("int").alias("quantity"))
+                 .withColumn("id", F.sha2(F.concat_ws("|", "order_id", "product_id", "_line"), 256)).drop("_line"))
+    new_items = items.join(setters, "order_id", "left_anti").select(*set_lines.columns).unionByName(set_lines)
+
+    # Stock and the lines of orders that aren't cancelled add up to the same before and after.
+    still_open = touched.where(~F.col("_cancelled")).select(F.col("id").alias("order_id"))
+    back = items.join(touched.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    out = new_items.join(still_open, "order_id", "left_semi")
+    moved = (back.select("product_id", F.col("quantity").cast("long").alias("_q"))
+             .unionByName(out.select("product_id", (-F.col("quantity").cast("long")).alias("_q")))
+             .groupBy(F.col("product_id").alias("id")).agg(F.sum("_q").alias("_moved")))
+    new_products = (products.join(moved, "id", "left")
+                    .withColumn("stock", (F.col("stock") + F.coalesce("_moved", F.lit(0))).cast("int")).drop("_moved"))
+
+    # A counter never falls below 0, so its lowest running total decides how far it is lifted.
+    uses = accepted.join(touched.select(F.col("id").alias("_target"), "_lost"), "_target").select(
+        "request_id", "seq", F.when(create, F.col("_promo_id")).when(amend & F.col("promo_dropped"), F.col("_promo0"))
+        .when(cancel & ~lost, F.col("_promo0")).alias("id"), F.when(create, 1).otherwise(-1).alias("_step"))
+    uses = prefix_totals(uses.where(F.col("id").isNotNull()), ["id"], "seq", [("_step", "_before", "sum")], tie="request_id")
+    uses = uses.groupBy("id").agg(F.sum("_step").alias("_sum"),
+                                  F.min(F.coalesce("_before", F.lit(0)) + F.col("_step")).alias("_lowest"))
+    start = F.coalesce("current_uses", F.lit(0))
+    counted = start + F.col("_sum") - F.least(F.lit(0), start + F.col("_lowest"))
+    new_promos = promos.join(uses, "id", "left").withColumn(
+        "current_uses", F.coalesce(counted, "current_uses").cast("int")).drop("_sum", "_lowest")
+
+    logged = accepted.where(~cancel).select(
+        F.sha2(F.concat_ws("|", "kind", "request_id"), 256).alias("id"), "user_id",
+        F.when(create, F.lit(od.OPERATION_OF_KIND["create"])).otherwise(F.lit(od.OPERATION_OF_KIND["amend"])).alias("operation_type"),
+        F.col("requested_at").alias("created_at"))
+    return {"market_orders": new_orders, "order_items": new_items, "products": new_products, "promo_codes": new_promos,
+            "user_operations": operations.select(*logged.columns).unionByName(logged)}
+
+
+TABLES = ["order_requests", "products", "promo_codes", "market_orders", "order_items", "user_operations"]
+
+
+def amend_orders_job(spark, root, output=None):
+    """Verdicts of the batch's amendments alone; the new tables go to the new folder ``output``."""
+    requests, *snapshots = (read_table(spark, root, n) for n in TABLES)
+    amendments = requests.where("kind = 'amend'")
+    verdicts = amend_orders(amendments, *snapshots)[0].checkpoint()
+    state = order_batch_state(verdicts, BatchInputs(amendments, *snapshots), *snapshots)
+    write_tables(state, output or new_work_dir(spark, "order-state"))
+    return verdicts
+
+
+def _apply(spark: SparkSession, root: str, output: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    requests, *snapshots = (read_table(spark, root, n) for n in TABLES)
+    verdicts, inputs = apply_order_requests(requests, *snapshots)
+    state = order_batch_state(verdicts, inputs, *snapshots)
+    return verdicts, write_tables(state, output or new_work_dir(spark, "order-state"))
+
+
+def apply_order_requests_job(spark, root, output=None):
+    """Verdicts of the mixed batch; the new tables go to the new folder ``output``."""
+    return _apply(spark, root, output)[0]
+
+
+def order_state_after_requests_job(spark, root, output=None):
+    """The marketplace tables after the mixed batch, stacked into one."""
+    return order_state_rows(_apply(spark, root, output)[1])

@@ -21,7 +21,7 @@ from marquee.functions.checks import first_failure, half_up_cents, same_key_sets
 from marquee.operators import orders as od
 from marquee.operators.prefix import prefix_before, prefix_totals
 from marquee.session import checkpoint_root, new_work_dir
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, stack_tables, write_tables
 
 MICROS = 1_000_000
 log = logging.getLogger(__name__)
@@ -117,7 +117,7 @@ def place_orders(requests: DataFrame, products: DataFrame, promos: DataFrame, or
     ok = F.col("error_code").isNull()
     result = verdicts.join(inputs.requests, ["request_id", "seq"]).select(
         "request_id", "seq", "error_code",
-        F.when(ok, F.col("subtotal")).alias("subtotal"),
+        F.when(ok, half_up_cents(F.col("subtotal"))).alias("subtotal"),
         F.when(ok, half_up_cents(d)).alias("discount_amount"),
         F.when(ok, half_up_cents(F.col("subtotal") - d)).alias("total_amount"))
     return result, inputs
@@ -194,27 +194,49 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}
 
 
-def _write(state: dict[str, DataFrame], folder: str) -> None:
-    for name, df in state.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-
-
-def place_orders_job(spark, root):
+def _place(spark: SparkSession, root: str, output: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:
     t = _tables(spark, root)
     result, inputs = place_orders(t["order_requests"], t["products"], t["promo_codes"], t["market_orders"],
                                   t["user_operations"])
     result = result.checkpoint()
-    _write(placement_state(result, inputs, t["products"], t["promo_codes"], t["market_orders"], t["order_items"],
-                           t["user_operations"]), new_work_dir(spark, "order-state"))
-    return result
+    state = placement_state(result, inputs, t["products"], t["promo_codes"], t["market_orders"], t["order_items"],
+                            t["user_operations"])
+    return result, write_tables(state, output or new_work_dir(spark, "order-state"))
+
+
+def place_orders_job(spark, root, output=None):
+    """Verdicts of the batch; the new tables go to the new folder ``output``."""
+    return _place(spark, root, output)[0]
+
+
+def order_state_after_placement_job(spark, root, output=None):
+    """The marketplace tables after the batch of creates, stacked into one."""
+    return order_state_rows(_place(spark, root, output)[1])
+
+
+def order_state_rows(state: dict[str, DataFrame]) -> DataFrame:
+    """The rows of the five marketplace tables in one, without the ids that a run makes up."""
+    columns = {
+        "market_orders": {"amount": "total_amount"} | {c: c for c in (
+            "id", "user_id", "status", "promo_code_id", "discount_amount", "created_at", "updated_at")},
+        "order_items": {"order_id": "order_id", "product_id": "product_id", "quantity": "quantity", "amount": "price_at_order"},
+        "products": {"id": "id", "quantity": "stock"},
+        "promo_codes": {"id": "id", "quantity": "current_uses"},
+        "user_operations": {"user_id": "user_id", "status": "operation_type", "created_at": "created_at"},
+    }
+    return stack_tables(state, columns, {
+        "id": "string", "user_id": "string", "order_id": "string", "product_id": "string", "status": "string",
+        "quantity": "int", "amount": "decimal(12,2)", "discount_amount": "decimal(12,2)", "promo_code_id": "string",
+        "created_at": "timestamp", "updated_at": "timestamp"})
 
 
-def cancel_orders_job(spark, root):
+def cancel_orders_job(spark, root, output=None):
+    """Verdicts of the cancellations; the changed tables go to the new folder ``output``."""
     t = _tables(spark, root)
     checkpoint_root(spark)
     verdicts = cancel_orders(t["order_requests"], t["market_orders"]).checkpoint()
-    _write(cancellation_state(verdicts, t["market_orders"], t["order_items"], t["products"], t["promo_codes"]),
-           new_work_dir(spark, "order-state"))
+    write_tables(cancellation_state(verdicts, t["market_orders"], t["order_items"], t["products"], t["promo_codes"]),
+                 output or new_work_dir(spark, "order-state"))
     return verdicts.drop("requested_at")
 
 
@@ -239,8 +261,8 @@ class AmendInputs:
             "_reason", F.when(F.col("_pstatus").isNull(), F.lit(od.PRODUCT_NOT_FOUND))
             .when(F.col("_pstatus") != "ACTIVE", F.lit(od.PRODUCT_INACTIVE)))
         product_error = judged.groupBy("request_id").agg(
-            F.min(F.when(F.col("_reason").isNotNull(), F.struct("product_id", "_reason"))).alias("_bad"),
-            F.sum(F.col("price_at_order") * F.col("quantity")).cast("decimal(12,2)").alias("subtotal"))
+            F.min(F.when(F.col("_reason").isNotNull(), F.struct("line", "_reason"))).alias("_bad"),
+            F.sum(F.col("price_at_order") * F.col("quantity")).cast(od.SUBTOTAL).alias("subtotal"))
         promo = promos.select(F.col("id").alias("_order_promo"), "discount_type", "discount_value",
                               "min_order_amount", "max_uses", "current_uses", "valid_from", "valid_until", "active")
         self.requests = (reqs.join(bad, "request_id", "left").join(last, "request_id", "left")
@@ -322,7 +344,7 @@ def judge_amendments(inputs: AmendInputs, accepted: DataFrame) -> DataFrame:
         (F.col("_short"), od.INSUFFICIENT_STOCK))
     has_promo = F.col("_order_promo").isNotNull() & (F.coalesce("_drops_before", F.lit(0)) == 0)
     uses = F.greatest(F.coalesce("current_uses", F.lit(0)) - F.coalesce("_returned_before", F.lit(0)), F.lit(0))
-    promo_bad = (~F.coalesce("active", F.lit(True)) | (uses >= F.col("max_uses"))
+    promo_bad = (~F.coalesce("active", F.lit(False)) | (uses >= F.col("max_uses"))
                  | (F.col("requested_at") < F.col("valid_from")) | (F.col("requested_at") > F.col("valid_until"))
                  | (F.col("subtotal") < F.coalesce("min_order_amount", F.lit(0).cast("decimal(12,2)"))))
     return j.select("request_id", "seq", "order_id", "user_id", "requested_at", error.alias("error_code"),
@@ -336,8 +358,9 @@ def amend_orders(requests: DataFrame, products: DataFrame, promos: DataFrame, or
     """Verdicts and new amounts of a batch of amendments applied one at a time in ``seq`` order.
 
     An accepted amendment returns the order's current lines to stock, takes its new lines
-    (unmerged, at current prices), keeps the order's promo only while it is still usable (its
-    own use counts toward the cap; a NULL minimum is 0) and otherwise drops it and returns the use.
+    (unmerged, at current prices), keeps the order's promo only while it is marked active and still
+    usable (its own use counts toward the cap; a NULL minimum is 0) and otherwise drops it and
+    returns the use.
     """
     spark = requests.sparkSession
     inputs = AmendInputs(requests, products, promos, orders, items, operations)
@@ -354,13 +377,14 @@ def amend_orders(requests: DataFrame, products: DataFrame, promos: DataFrame, or
     result = verdicts.select(
         "request_id", "seq", "order_id", "error_code",
         F.when(ok, F.col("_dropped")).alias("promo_dropped"),
-        F.when(ok, F.col("subtotal")).alias("subtotal"),
+        F.when(ok, half_up_cents(F.col("subtotal"))).alias("subtotal"),
         F.when(ok, half_up_cents(d)).alias("discount_amount"),
         F.when(ok, half_up_cents(F.col("subtotal") - d)).alias("total_amount"))
     return result, inputs
 
 
-def amend_orders_job(spark, root):
+def amend_orders_verdicts_job(spark, root):
+    """Verdicts and new amounts of the batch's amendments."""
     t = _tables(spark, root)
     result, _ = amend_orders(t["order_requests"], t["products"], t["promo_codes"], t["market_orders"],
                              t["order_items"], t["user_operations"])

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.session import new_work_dir
 
@@ -28,6 +31,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write tables that belong together into a new folder and read them back.
+
+    The folder ``complete`` beside them appears last: without it a write died half-way and the
+    tables must not be used.
+    """
+    for name, df in tables.items():
+        df.write.parquet(table_path(folder, name))
+    spark = next(iter(tables.values())).sparkSession
+    spark.createDataFrame([(name,) for name in tables], "name string").write.parquet(f"{folder.rstrip('/')}/complete")
+    return {name: spark.read.schema(df.schema).parquet(table_path(folder, name)) for name, df in tables.items()}
+
+
+def stack_tables(tables: dict[str, DataFrame], columns: dict[str, dict[str, str]], types: dict[str, str]) -> DataFrame:
+    """Rows of several tables in one, ``table`` naming the origin.
+
+    ``columns`` maps each table's output columns to its own; an output column it lacks is NULL.
+    """
+    parts = [tables[name].select(F.lit(name).alias("table"), *[
+        (F.col(own[out]) if out in own else F.lit(None)).cast(kind).alias(out) for out, kind in types.items()])
+        for name, own in columns.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
               partition_column: str | None = None, lower: int | None = None,
               upper: int | None = None, num_partitions: int | None = None) -> DataFrame:

@@ -222,7 +222,7 @@ def amend(requests, products, promos, orders, items, ops):
             out[r.request_id] = ("INVALID_STATE_TRANSITION",)
             continue
         new = [(it["product_id"], int(it["quantity"])) for it in r.items]
-        bad = sorted({p for p, _ in new if p not in status or status[p] != "ACTIVE"})
+        bad = [p for p, _ in new if p not in status or status[p] != "ACTIVE"]
         if bad:
             out[r.request_id] = ("PRODUCT_NOT_FOUND" if bad[0] not in status else "PRODUCT_INACTIVE",)
             continue
@@ -243,7 +243,7 @@ def amend(requests, products, promos, orders, items, ops):
         d, dropped = Decimal(0), False
         if pid is not None:
             p = promo[pid]
-            if (p.active is False or uses[pid] >= p.max_uses or r.requested_at < p.valid_from
+            if (p.active is not True or uses[pid] >= p.max_uses or r.requested_at < p.valid_from
                     or r.requested_at > p.valid_until
                     or subtotal < (p.min_order_amount if p.min_order_amount is not None else 0)):
                 dropped = True
@@ -302,9 +302,12 @@ def apply_products(products, requests):
     return catalog, verdicts
 
 
-def apply_orders(requests, products, promos, orders, items, ops):
-    """Creates, cancels and amendments over one shared state, one at a time in seq order."""
-    from decimal import Decimal
+def apply_orders(requests, products, promos, orders, items, ops, final=None):
+    """Creates, cancels and amendments over one shared state, one at a time in seq order.
+
+    ``final`` receives the state after the last request.
+    """
+    from decimal import ROUND_HALF_UP, Decimal
 
     stock = dict(zip(products["id"], products["stock"]))
     status = dict(zip(products["id"], products["status"]))
@@ -316,6 +319,7 @@ def apply_orders(requests, products, promos, orders, items, ops):
     promo_by_code = {p.code: p for p in promos.itertuples()}
     promo = {p.id: p for p in promos.itertuples()}
     uses = {p.id: (0 if pd.isna(p.current_uses) else int(p.current_uses)) for p in promos.itertuples()}
+    amounts = {o.id: (o.total_amount, _none(o.discount_amount)) for o in orders.itertuples()}
     times = {}
     for o in ops.itertuples():
         if not pd.isna(o.created_at):
@@ -325,8 +329,17 @@ def apply_orders(requests, products, promos, orders, items, ops):
         before = [t for t in times.get((user, kind), []) if t <= at]
         return bool(before) and (at - max(before)).total_seconds() < 60
 
+    def amount(subtotal, p):
+        if p is None:
+            d = Decimal(0)
+        elif p.discount_type == "PERCENTAGE":
+            d = min(subtotal * p.discount_value / 100, subtotal * Decimal("0.7"))
+        else:
+            d = min(p.discount_value, subtotal)
+        return tuple(x.quantize(Decimal("0.01"), ROUND_HALF_UP) for x in (subtotal - d, d))
+
     def bad_product(products_named):
-        bad = sorted({p for p in products_named if p not in status or status[p] != "ACTIVE"})
+        bad = [p for p in products_named if p not in status or status[p] != "ACTIVE"]
         return None if not bad else ("PRODUCT_NOT_FOUND" if bad[0] not in status else "PRODUCT_INACTIVE")
 
     def promo_ok(p, at, subtotal, n_uses):
@@ -369,7 +382,7 @@ def apply_orders(requests, products, promos, orders, items, ops):
             merged = {}
             for p, q in lines:
                 merged[p] = merged.get(p, 0) + q
-            v = bad_product(merged)
+            v = bad_product(sorted(merged))
             if v is None and any(q > stock[p] for p, q in merged.items()):
                 v = "INSUFFICIENT_STOCK"
             subtotal = sum(price[p] * q for p, q in merged.items()) if v is None else None
@@ -386,6 +399,7 @@ def apply_orders(requests, products, promos, orders, items, ops):
                     uses[pid] += 1
                 order[r.request_id] = [r.user_id, "CREATED", pid]
                 held[r.request_id] = list(merged.items())
+                amounts[r.request_id] = amount(subtotal, promo.get(pid))
                 times.setdefault((r.user_id, op), []).append(r.requested_at)
             out[r.request_id] = (r.kind, v, None)
             continue
@@ -418,10 +432,15 @@ def apply_orders(requests, products, promos, orders, items, ops):
         pid = order[r.order_id][2]
         if pid is not None:
             usable, enough = promo_ok(promo[pid], r.requested_at, subtotal, uses[pid])
-            if not (usable and enough):
+            if not (usable and enough and promo[pid].active is True):
                 dropped = True
                 order[r.order_id][2] = None
                 uses[pid] = max(0, uses[pid] - 1)
+        total, discount = amount(subtotal, promo.get(order[r.order_id][2]))
+        amounts[r.order_id] = (total, discount if pid is not None else amounts[r.order_id][1])
         times.setdefault((r.user_id, op), []).append(r.requested_at)
         out[r.request_id] = (r.kind, None, dropped)
+    if final is not None:
+        final.update(stock=stock, uses=uses, held=held, times=times,
+                     orders={k: (*v, *amounts[k]) for k, v in order.items()})
     return out
