@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.protobuf import decode_movie_event, encode_movie_event
@@ -97,8 +97,8 @@ def _blank(col: Column) -> Column:
     return col.isNull() | (F.trim(F.regexp_replace(col, r"\s", " ")) == "")
 
 
-def validate_event_fields(decoded: DataFrame) -> DataFrame:
-    """One row per (record, field) that the producer's request validation would refuse.
+def check_event_fields(decoded: DataFrame) -> DataFrame:
+    """Decoded records with ``failures``, the fields that the producer's request validation would refuse.
 
     Ids must be non-blank and both enums one of their declared names; progress is unchecked.
     """
@@ -111,23 +111,27 @@ def validate_event_fields(decoded: DataFrame) -> DataFrame:
         ("device_type", ~F.coalesce(F.col("device_type").isin(DEVICE_TYPES), F.lit(False)),
          "must be one of " + ", ".join(DEVICE_TYPES)),
     ]
-    failures = F.filter(
-        F.array(*[F.struct(F.lit(name).alias("field"), bad.alias("bad"), F.lit(msg).alias("message"))
-                  for name, bad, msg in checks]),
-        lambda x: x["bad"])
-    return (decoded.select("partition", "offset", F.explode(failures).alias("f"))
-            .select("partition", "offset", "f.field", "f.message"))
+    found = [F.when(bad, F.struct(F.lit(name).alias("field"), F.lit(message).alias("message"))) for name, bad, message in checks]
+    return decoded.withColumn("failures", F.array_compact(F.array(*found)))
 
 
-def split_valid_events(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split decoded records into (valid, rejected-with-reasons) by the request rules."""
-    problems = validate_event_fields(decoded)
-    bad_keys = problems.select("partition", "offset").distinct()
-    valid = decoded.join(bad_keys, ["partition", "offset"], "left_anti")
-    rejected = decoded.join(
-        problems.groupBy("partition", "offset").agg(
-            F.sort_array(F.collect_list("field")).alias("fields")), ["partition", "offset"])
-    return valid, rejected
+def event_field_failures(checked: DataFrame) -> DataFrame:
+    """One row per record and refused field of ``check_event_fields``."""
+    return checked.select("partition", "offset", F.explode("failures").alias("f")).select("partition", "offset", "f.*")
+
+
+def clean_events(checked: DataFrame) -> DataFrame:
+    """Valid events in fact-table form, each once, with the position of the record that stays.
+
+    Of records with the same event id the earliest by broker time stays, then by position.  A record
+    without an event id is no copy of another.  Each task keeps one record per id before the shuffle.
+    """
+    rows = normalize_events(checked.where("size(failures) = 0"), keep=("partition", "offset", "record_time"))
+    alone = F.when(F.coalesce("event_id", F.lit("")) == "", F.struct("partition", "offset"))
+    order = ["record_time", "partition", "offset"]
+    kept = F.min(F.struct(*order, *[c for c in EVENT_COLUMNS if c != "event_id"])).alias("kept")
+    return rows.groupBy("event_id", alone.alias("alone")).agg(kept).select(
+        "kept.partition", "kept.offset", "event_id", *[f"kept.{c}" for c in EVENT_COLUMNS if c != "event_id"])
 
 
 def event_id_duplicates(decoded: DataFrame) -> DataFrame:
@@ -206,6 +210,32 @@ def session_watch_time(events: DataFrame) -> DataFrame:
             .withColumn("watch_seconds", F.unix_seconds("ended_at") - F.unix_seconds("started_at")))
 
 
+def peak_concurrent_sessions(sessions: DataFrame, start, end) -> DataFrame:
+    """Per date, the most sessions open in one second and the first such second.
+
+    Sessions are reduced to their net change per second before any ordering.  A window then holds at
+    most the seconds of one date, and the sessions open at midnight come from one total per date.
+    """
+    changes = (sessions.select(F.unix_seconds("started_at").alias("second"), F.lit(1).alias("change"))
+               .unionByName(sessions.select((F.unix_seconds("ended_at") + 1).alias("second"), F.lit(-1).alias("change")))
+               .groupBy("second").agg(F.sum("change").alias("change"))
+               .withColumn("date", F.date_from_unix_date(F.floor(F.col("second") / 86400).cast("int"))))
+    dates = sessions.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))
+    midnights = dates.select((F.unix_date("date").cast("long") * 86400).alias("second"), F.lit(0).cast("long").alias("change"), "date")
+    changes = changes.unionByName(midnights)
+    before = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    carried = changes.groupBy("date").agg(F.sum("change").alias("net")).select(
+        "date", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("carried"))
+    # The midnight row may share its second with a change; both then count before that second is read.
+    by_second = Window.partitionBy("date").orderBy("second").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    open_now = (changes.join(dates, "date", "left_semi").withColumn("within", F.sum("change").over(by_second))
+                .join(carried, "date").withColumn("open", F.col("within") + F.col("carried")))
+    return (open_now.groupBy("date").agg(F.max(F.struct("open", (-F.col("second")).alias("earliest"))).alias("top"))
+            .select("date", F.col("top.open").alias("peak"),
+                    F.when(F.col("top.open") > 0, F.timestamp_seconds(-F.col("top.earliest"))).alias("peak_at")))
+
+
 def continue_watching(decoded: DataFrame) -> DataFrame:
     """Each user's unfinished movies and the position to resume from.
 

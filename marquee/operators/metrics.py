@@ -125,6 +125,34 @@ def trending_movies(events: DataFrame, today, days: int = 7, k: int = 10) -> Dat
                       .alias("rank"), "movie_id", "viewers")
 
 
+def movie_viewers(events: DataFrame) -> DataFrame:
+    """Who ever started which movie; blank users and movies are left out."""
+    named = [F.trim(F.regexp_replace(c, r"\s", " ")) != "" for c in ("user_id", "movie_id")]
+    return events.where((F.col("event_type") == STARTED) & named[0] & named[1]).select("user_id", "movie_id").distinct()
+
+
+def co_watched_movies(started: DataFrame, top: int = 10) -> DataFrame:
+    """Per movie, the others with the most similar audience, from the rows of ``movie_viewers``.
+
+    Similarity is the share of viewers of either movie who started both.  A user counts once per pair of
+    movies, so the work per user is bounded by the catalogue and not by the events.  Each pair is
+    counted in one direction and mirrored afterwards.
+    """
+    viewers = started.groupBy("movie_id").agg(F.count(F.lit(1)).alias("viewers"))
+    other = started.select("user_id", F.col("movie_id").alias("other_movie_id"))
+    pairs = (started.join(other, "user_id").where("movie_id < other_movie_id")
+             .groupBy("movie_id", "other_movie_id").agg(F.count(F.lit(1)).alias("common_viewers"))
+             .join(viewers, "movie_id")
+             .join(viewers.select(F.col("movie_id").alias("other_movie_id"), F.col("viewers").alias("other_viewers")), "other_movie_id"))
+    pairs = pairs.select("movie_id", "other_movie_id", "common_viewers", (
+        F.col("common_viewers") / (F.col("viewers") + F.col("other_viewers") - F.col("common_viewers"))).alias("similarity"))
+    both = pairs.unionByName(pairs.select(F.col("movie_id").alias("other_movie_id"), F.col("other_movie_id").alias("movie_id"),
+                                          "common_viewers", "similarity"))
+    best = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "other_movie_id")
+    return (both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("movie_id", "rank", "other_movie_id", "common_viewers", "similarity"))
+
+
 def movie_engagement(events: DataFrame) -> DataFrame:
     """Lifetime starts, finishes, likes, distinct starters and completion ratio per movie."""
     per_user = (events.where(F.col("event_type").isin(WATCH_TYPES))

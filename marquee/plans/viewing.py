@@ -9,8 +9,9 @@ from marquee.operators import events as ev
 from marquee.operators import metrics as mt
 from marquee.operators import retention as rt
 from marquee.plans import params as P
+from marquee.session import new_work_dir
 from marquee.sources.tables import stored, table_path
-from marquee.sources.topic import read_event_records
+from marquee.sources.topic import publish_records, read_event_records
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +38,18 @@ def event_record_rejects_job(spark, root):
 
 
 def validate_event_fields_job(spark, root):
-    return ev.validate_event_fields(ev.decode_event_records(records(spark, root)))
+    """Refused fields; valid and refused records are written apart, under ``valid=true`` and ``valid=false``."""
+    checked = ev.check_event_fields(ev.decode_event_records(records(spark, root)))
+    split = stored(checked.withColumn("valid", F.size("failures") == 0), "checked-events", ["valid"])
+    return ev.event_field_failures(split.where("not valid"))
+
+
+def clean_event_table_job(spark, root):
+    """The table for analysis, by date, with the records that validation refuses written to a quarantine."""
+    checked = ev.check_event_fields(ev.decode_event_records(records(spark, root), copies=True))
+    checked = stored(checked.withColumn("valid", F.size("failures") == 0), "checked-events", ["valid"])
+    stored(checked.where("not valid").drop("valid").distinct(), "quarantined-events")
+    return stored(ev.clean_events(checked.where("valid")).hint("rebalance", "date"), "clean-events", ["date"])
 
 
 def event_id_duplicates_job(spark, root):
@@ -49,7 +61,11 @@ def late_event_arrivals_job(spark, root):
 
 
 def encode_event_records_job(spark, root):
-    return ev.encode_event_records(ev.decode_event_records(records(spark, root)))
+    """Encode the events and publish them to a new record folder."""
+    folder = new_work_dir(spark, "published-events")
+    encoded = ev.encode_event_records(ev.decode_event_records(records(spark, root)))
+    publish_records(encoded, folder)
+    return spark.read.schema(encoded.schema).parquet(folder)
 
 
 def stamp_event_requests_job(spark, root):
@@ -129,6 +145,15 @@ def session_watch_time_job(spark, root):
     return ev.session_watch_time(events(spark, root, copies=True))
 
 
+def peak_concurrent_sessions_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
+    sessions = stored(ev.session_watch_time(events(spark, root, copies=True)), "sessions")
+    return ev.peak_concurrent_sessions(sessions, start, end)
+
+
+def co_watched_movies_job(spark, root):
+    return mt.co_watched_movies(stored(mt.movie_viewers(events(spark, root, copies=True)), "movie-viewers"))
+
+
 def continue_watching_job(spark, root):
     return ev.continue_watching(ev.decode_event_records(records(spark, root), copies=True))
 

@@ -20,15 +20,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a table to a new folder on shared storage and read it back.
 
     Later stages then neither repeat the work before it nor depend on the executors that did it, and
     each reads only the columns it needs.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    reader = df.sparkSession.read.schema(df.schema)
+    if not partition_by:
+        df.write.parquet(path)
+        return reader.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return reader.parquet(path).select(*df.columns)
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -64,7 +64,7 @@ def test_odd_records_keep_unknown_enums_and_copies_collapse(spark):
         (0, 1, "7", "5", -3), (1, 3, "VIEW_STARTED", "MOBILE", 0)]
     rejects = ev.event_record_rejects(records).orderBy("partition", "offset").collect()
     assert [(r.partition, r.offset) for r in rejects] == [(0, 2), (1, 2)]
-    problems = ev.validate_event_fields(ev.decode_event_records(records)).collect()
+    problems = ev.event_field_failures(ev.check_event_fields(ev.decode_event_records(records))).collect()
     assert sorted((r.partition, r.offset, r.field) for r in problems) == [
         (0, 1, "device_type"), (0, 1, "event_type"),
         (1, 3, "movie_id"), (1, 3, "session_id"), (1, 3, "user_id")]

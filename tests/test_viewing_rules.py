@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from marquee.operators import catalog, events, flights, orders
+from marquee.operators import catalog, events, flights, metrics, orders
 from marquee.plans import metric_store, viewing
 from marquee.schemas import RETENTION_COHORT
 from tests.conftest import data_dir
@@ -52,6 +52,67 @@ def test_sales_count_orders_once_and_leave_out_canceled(spark):
     assert found == {(dt.date(2026, 3, 1), "home"): (1, 3, 5.0), (None, None): (1, 1, 7.0)}
 
 
+def test_most_sessions_open_in_one_second(spark):
+    spans = [("01 10:00:00", "01 10:00:05"), ("01 10:00:05", "01 10:00:09"), ("01 23:59:59", "02 00:00:00"), ("01 23:00:00", "02 00:00:01"),
+             ("04 00:00:00", "04 00:00:00")]
+    sessions = spark.createDataFrame([(at(a), at(b)) for a, b in spans], "started_at timestamp, ended_at timestamp")
+    found = {row.date.day: (row.peak, row.peak_at) for row in
+             events.peak_concurrent_sessions(sessions, "2026-03-01", "2026-03-04").collect()}
+    assert found == {1: (2, at("01 10:00:05")), 2: (2, at("02 00:00:00")), 3: (0, None), 4: (1, at("04 00:00:00"))}
+
+
+def test_peaks_equal_a_count_of_every_second(spark):
+    folder = data_dir("sf0.001")
+    sessions = viewing.session_watch_time_job(spark, folder).collect()
+    found = {row.date: (row.peak, row.peak_at) for row in viewing.peak_concurrent_sessions_job(spark, folder).collect()}
+    assert len(found) == 93
+    starts = sorted({row.started_at for row in sessions})
+    for date, (peak, peak_at) in list(found.items())[::7]:
+        moments = [dt.datetime.combine(date, dt.time())] + [t for t in starts if t.date() == date]
+        counts = [(sum(row.started_at <= t <= row.ended_at for row in sessions), t) for t in moments]
+        most = max(n for n, _ in counts)
+        assert (peak, peak_at) == (most, min(t for n, t in counts if n == most) if most else None)
+
+
+def test_similar_audiences_equal_a_comparison_of_sets(spark):
+    folder = data_dir("sf0.001")
+    viewers = {}
+    for row in viewing.events(spark, folder).where("event_type = 'VIEW_STARTED'").collect():
+        if row.user_id.strip() and row.movie_id.strip():
+            viewers.setdefault(row.movie_id, set()).add(row.user_id)
+    expected = {}
+    for movie, seen in viewers.items():
+        ranked = sorted((-len(seen & users) / len(seen | users), other, len(seen & users))
+                        for other, users in viewers.items() if other != movie and seen & users)
+        expected |= {(movie, n): (other, common, -score) for n, (score, other, common) in enumerate(ranked[:10], 1)}
+    rows = viewing.co_watched_movies_job(spark, folder).collect()
+    assert {(r.movie_id, r.rank): (r.other_movie_id, r.common_viewers, r.similarity) for r in rows} == expected
+
+
+def test_clean_events_keep_the_earliest_valid_copy(spark):
+    named = "partition int, offset long, record_time timestamp, timestamp_ms long, progress_seconds int, " + EVENT.replace("timestamp timestamp, ", "")
+    rows = [(0, 5, at("02 00:00:00"), 1000, 0, "1", "u", "m", "LIKED", "TV", "s"),
+            (1, 9, at("01 00:00:00"), 1000, 0, "1", "u", "m", "LIKED", "TV", "s"),
+            (0, 1, at("01 00:00:00"), 1000, 0, "1", " ", "m", "LIKED", "TV", "s"),
+            (0, 2, at("01 00:00:00"), 1000, 0, "", "u", "m", "LIKED", "TV", "s"),
+            (0, 3, at("01 00:00:00"), 1000, 0, "", "u", "m", "LIKED", "TV", "s"),
+            (0, 4, at("01 00:00:00"), 1000, 0, "2", "u", "m", "6", "FRIDGE", "s")]
+    checked = events.check_event_fields(spark.createDataFrame(rows, named))
+    assert sorted((r.partition, r.offset) for r in events.clean_events(checked).collect()) == [(0, 2), (0, 3), (1, 9)]
+    assert sorted((r.offset, r.field) for r in events.event_field_failures(checked).collect()) == [
+        (1, "user_id"), (4, "device_type"), (4, "event_type")]
+
+
+def test_every_record_is_kept_refused_or_a_copy(spark):
+    folder = data_dir("sf0.001")
+    kept = viewing.clean_event_table_job(spark, folder)
+    refused = viewing.validate_event_fields_job(spark, folder).select("partition", "offset").distinct()
+    assert kept.select("partition", "offset").distinct().count() == kept.count()
+    assert kept.join(refused, ["partition", "offset"], "left_semi").isEmpty()
+    valid = viewing.decode_event_records_job(spark, folder).join(refused, ["partition", "offset"], "left_anti")
+    assert valid.where("event_id <> ''").select("event_id").distinct().count() + valid.where("event_id = ''").count() == kept.count()
+
+
 def test_patterns_reach_the_end_of_the_text(spark):
     table = spark.createDataFrame([("SAVE10", "a@b.c"), ("SAVE10\n", "a@b.c\n")], "code string, mail string")
     found = table.select(table.code.rlike(orders.PROMO_CODE_PATTERN), table.mail.rlike(flights.EMAIL_PATTERN)).collect()
