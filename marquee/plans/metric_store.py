@@ -149,9 +149,11 @@ def read_cohort_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_cohorts(spark: SparkSession, root: str, cohorts: DataFrame, start, end, computed_at,
-                  skip_empty: bool = True) -> bool:
+                  skip_empty: bool = True, only: list | None = None) -> bool:
     """Replace the cohort dates ``start`` to ``end`` whole with ``cohorts``; others stay.
 
+    With ``only`` just the listed dates of that range are replaced.
+
     Each run writes a complete new version folder, so a cell that no longer exists disappears
     and readers never see a half-written table.  An empty result writes nothing (returns False)
     unless ``skip_empty`` is false, as when a stream must clear cohorts that lost every user.
@@ -162,6 +164,8 @@ def store_cohorts(spark: SparkSession, root: str, cohorts: DataFrame, start, end
     if skip_empty and fresh.isEmpty():
         return False
     in_range = F.col("cohort_date").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
+    if only is not None:
+        in_range = in_range & F.col("cohort_date").isin(only)
     kept = read_cohort_store(spark, root).where(~in_range)
     version = max(_versions(spark, root, finished=False), default=0) + 1
     kept.unionByName(fresh).repartition("cohort_date").write.parquet(f"{root}/v={version}")

@@ -2,8 +2,8 @@
 
 Each micro-batch ingests its records, then works out which dates its new rows affect: their
 own event dates (activity, views, rankings), the seven cohort dates before each (returns), and
-the old cohort of every user whose first view moved earlier.  Only that date range is
-recomputed, from the fact table's pruned date partitions and a maintained first-view table
+the old cohort of every user whose first view moved earlier.  Only those dates are
+recomputed, however far apart they lie, from the fact table's pruned date partitions and a maintained first-view table
 (version ``v=<batch id>``, merged with ``min``), then upserted.  No watermark is used, so a late
 event of any age is applied, and every write is a function of the batch id, so a replayed
 batch writes the same result.
@@ -70,17 +70,15 @@ def update_first_views(spark: SparkSession, root: str, new_rows: DataFrame, batc
     return read_first_views(spark, root), old_dates
 
 
-def affected_range(dates: list, old_first_dates: list, start: dt.date, end: dt.date,
-                   full: bool) -> tuple[dt.date, dt.date] | None:
-    """The date range whose metrics and cohorts a batch can change, clipped to the window."""
+def affected_dates(dates: list, old_first_dates: list, start: dt.date, end: dt.date, full: bool) -> list[dt.date]:
+    """The dates within the window whose metrics and cohorts a batch can change, in order."""
     if full:
-        return start, end
-    touched = [d for d in dates if d is not None]
+        return [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
     days = set(old_first_dates)
-    for d in touched:
-        days.update(d - dt.timedelta(days=k) for k in range(HORIZON + 1))
-    days = [d for d in days if start <= d <= end]
-    return (min(days), max(days)) if days else None
+    for d in dates:
+        if d is not None and start <= d <= end + dt.timedelta(days=HORIZON):
+            days.update(d - dt.timedelta(days=k) for k in range(HORIZON + 1))
+    return sorted(d for d in days if start <= d <= end)
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, store: str, start: dt.date, end: dt.date) -> None:
@@ -92,16 +90,18 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: str, start: dt.date, e
     dates = ingest_batch(batch, batch_id, fact, rejects)
     new_rows = batch_rows(spark, fact, batch_id, dates)
     first_views, old_dates = update_first_views(spark, f"{store}/first_views", new_rows, batch_id)
-    span = affected_range(dates, old_dates, start, end, full=not path_exists(spark, f"{window}/_SUCCESS"))
-    if span is None:
+    days = affected_dates(dates, old_dates, start, end, full=not path_exists(spark, f"{window}/_SUCCESS"))
+    if not days:
         return
-    lo, hi = span
+    lo, hi = days[0], days[-1]
+    needed = sorted({d + dt.timedelta(days=k) for d in days for k in range(HORIZON + 1)})
     computed_at = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)).cast("timestamp")
-    events = read_fact_table(spark, fact).where(F.col("date").between(lo, hi + dt.timedelta(days=HORIZON)))
-    ms.upsert_metrics(spark, table, daily_metrics(events, lo, hi, computed_at, first_views))
+    events = read_fact_table(spark, fact).where(F.col("date").isin(needed))
+    metrics = daily_metrics(events, lo, hi, computed_at, first_views).where(F.col("date").isin(days))
+    ms.upsert_metrics(spark, table, metrics)
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0).isoformat(sep=" ")
-    ms.store_cohorts(spark, cohorts, retention_cohorts(events, lo, hi, first_views), lo, hi, stamp,
-                     skip_empty=False)
+    fresh = retention_cohorts(events, lo, hi, first_views).where(F.col("cohort_date").isin(days))
+    ms.store_cohorts(spark, cohorts, fresh, lo, hi, stamp, skip_empty=False, only=days)
     # From here on the whole window is stored, and later batches refresh only what they change.
     if not path_exists(spark, f"{window}/_SUCCESS"):
         spark.createDataFrame([(str(start), str(end))], "first string, last string").write.mode("overwrite").parquet(window)
