@@ -94,6 +94,26 @@ def last_operation_before(requests: DataFrame, operations: DataFrame) -> DataFra
         "request_id", F.timestamp_micros(F.col("_last")).alias("last_operation_at"))
 
 
+def crowded_requests(requests: DataFrame) -> DataFrame:
+    """Ids of requests under a minute after an accepted one of the same user and kind with a smaller ``seq``.
+
+    ``requests`` has request_id, user_id, kind, seq, requested_at and the flag ``_acc``.  Times need not follow
+    ``seq``; accepted requests that lie later in time don't count.  Each request looks into two minutes
+    of the clock: in its own the earliest accepted time decides, in the one before the latest does.
+    """
+    at = F.unix_micros("requested_at")
+    looks = requests.where(F.col("user_id").isNotNull() & F.col("requested_at").isNotNull()).select(
+        "request_id", "user_id", "kind", "seq", at.alias("_at"), "_acc", F.explode(F.array(F.lit(0), F.lit(1))).alias("_back"))
+    looks = looks.select("request_id", "user_id", "kind", "seq", "_at", "_back",
+                         (F.floor(F.col("_at") / MINUTE_MICROS) - F.col("_back")).alias("_minute"),
+                         F.when(F.col("_acc") & (F.col("_back") == 0), F.col("_at")).alias("_taken"))
+    looks = prefix_totals(looks, ["user_id", "kind", "_minute"], "seq",
+                          [("_taken", "_earliest", "min"), ("_taken", "_latest", "max")], tie="request_id")
+    crowded = F.when(F.col("_back") == 0, F.col("_earliest") <= F.col("_at")).otherwise(
+        F.col("_at") - F.col("_latest") < RATE_LIMIT_SECONDS * 1_000_000)
+    return looks.where(crowded).select("request_id").distinct()
+
+
 def order_rate_limit_check(requests: DataFrame, operations: DataFrame) -> DataFrame:
     """ORDER_LIMIT_EXCEEDED when the user's last accepted operation of the kind is under 60 s old."""
     reqs = distinct_requests(requests, ["create", "amend"]).where(F.col("user_id").isNotNull())

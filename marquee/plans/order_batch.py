@@ -8,8 +8,8 @@ reads the state just before it from prefix aggregates over earlier accepted requ
 
 * per order: whether it exists yet, whether it was cancelled, which lines it holds (the last
   accepted create or amendment, else the snapshot's), and whether its promo was dropped;
-* per user: open orders (snapshot + accepted creates - accepted cancels) and the times of the
-  last accepted create and amendment (rate limits);
+* per user: open orders (snapshot + accepted creates - accepted cancels) and accepted creates and
+  amendments of the minute before (rate limits);
 * per product: stock moved by accepted creates (-lines), cancels (+held lines) and amendments
   (+held - new lines);
 * per promo: uses added by creates and returned by cancels and dropped promos (floored at 0).
@@ -150,14 +150,12 @@ def judge_batch(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
              .where(F.col("quantity") > F.col("_avail")).select("request_id").distinct()
              .withColumn("_short", F.lit(True)))
 
-    # Users: open orders and last operations.
+    # Users: open orders and recent operations.
     u = r.where(F.col("user_id").isNotNull()).select(
         "request_id", "user_id", "seq",
-        (_flag(F.col("_acc") & is_create) - _flag(F.col("_acc") & is_cancel)).alias("_open_delta"),
-        F.when(F.col("_acc") & is_create, F.unix_micros("requested_at")).alias("_tc"),
-        F.when(F.col("_acc") & is_amend, F.unix_micros("requested_at")).alias("_ta"))
-    u = prefix_totals(u, ["user_id"], "seq", [("_open_delta", "_open_before", "sum"), ("_tc", "_last_create", "max"),
-                                              ("_ta", "_last_amend", "max")], tie="request_id")
+        (_flag(F.col("_acc") & is_create) - _flag(F.col("_acc") & is_cancel)).alias("_open_delta"))
+    u = prefix_totals(u, ["user_id"], "seq", [("_open_delta", "_open_before", "sum")], tie="request_id")
+    crowded = od.crowded_requests(r.where(~is_cancel)).withColumn("_crowded", F.lit(True))
 
     # Promo held by the named order, and uses of every promo before each request.
     held_promo = F.when(~is_create & (F.coalesce("_drops_before", F.lit(0)) == 0), F.col("_promo0"))
@@ -171,16 +169,15 @@ def judge_batch(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
     # the unfloored running total; the lowest earlier total comes from a running minimum.
     p = p.withColumn("_after", F.coalesce("_uses_moved", F.lit(0)) + F.col("_pd"))
     p = prefix_totals(p, ["_pk"], "seq", [("_after", "_lowest_after", "min")], tie="request_id")
-    r = (r.join(u.select("request_id", "_open_before", "_last_create", "_last_amend"), "request_id", "left")
+    r = (r.join(u.select("request_id", "_open_before"), "request_id", "left").join(crowded, "request_id", "left")
          .join(inp.open_users, "user_id", "left").join(short, "request_id", "left")
          .join(p.select("request_id", "_uses_moved", "_lowest_after"), "request_id", "left")
          .join(inp.promo_terms, "_held_promo", "left"))
 
-    now = F.unix_micros("requested_at")
+    since_last = F.unix_micros("requested_at") - F.unix_micros("_static_last")
+    too_soon = (since_last < od.RATE_LIMIT_SECONDS * MICROS) | F.col("_crowded")
     exists = F.col("_owner").isNotNull() & (F.col("_created_seq").isNull() | (F.coalesce("_made_before", F.lit(0)) > 0))
     status_now = F.when(F.coalesce("_cancels_before", F.lit(0)) > 0, F.lit("CANCELED")).otherwise(F.col("_status0"))
-    last_create = F.greatest(F.unix_micros("_static_last"), F.when(F.col("_last_create") <= now, F.col("_last_create")))
-    last_amend = F.greatest(F.unix_micros("_static_last"), F.when(F.col("_last_amend") <= now, F.col("_last_amend")))
     open_now = F.coalesce("_open0", F.lit(0)) + F.coalesce("_open_before", F.lit(0))
     def floored_uses(start):
         start = F.coalesce(start, F.lit(0))
@@ -192,7 +189,7 @@ def judge_batch(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
     held_uses = floored_uses(F.col("_huses"))
     create_error = first_failure(
         (F.col("_invalid"), od.VALIDATION_ERROR),
-        (now - last_create < od.RATE_LIMIT_SECONDS * MICROS, od.ORDER_LIMIT_EXCEEDED),
+        (too_soon, od.ORDER_LIMIT_EXCEEDED),
         (open_now > 0, od.ORDER_HAS_ACTIVE),
         (F.col("_product_error") == od.PRODUCT_NOT_FOUND, od.PRODUCT_NOT_FOUND),
         (F.col("_product_error") == od.PRODUCT_INACTIVE, od.PRODUCT_INACTIVE),
@@ -204,7 +201,7 @@ def judge_batch(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
         (~status_now.isin(od.OPEN_ORDER_STATUSES), od.INVALID_STATE_TRANSITION))
     amend_error = first_failure(
         (F.col("_invalid"), od.VALIDATION_ERROR),
-        (now - last_amend < od.RATE_LIMIT_SECONDS * MICROS, od.ORDER_LIMIT_EXCEEDED),
+        (too_soon, od.ORDER_LIMIT_EXCEEDED),
         (~exists, od.ORDER_NOT_FOUND),
         (F.col("_owner") != F.col("user_id"), od.ORDER_OWNERSHIP_VIOLATION),
         (status_now != "CREATED", od.INVALID_STATE_TRANSITION),

@@ -286,10 +286,7 @@ def judge_amendments(inputs: AmendInputs, accepted: DataFrame) -> DataFrame:
     reqs = (inputs.requests.join(acc, "request_id", "left")
             .withColumn("_acc", F.coalesce("_acc", F.lit(False)))
             .withColumn("_dropped", F.coalesce("_dropped", F.lit(False))).checkpoint())
-    # The user's last accepted amendment in the batch (rate limit).
-    users = reqs.where(F.col("user_id").isNotNull()).select(
-        "request_id", "user_id", "seq", F.when(F.col("_acc"), F.unix_micros("requested_at")).alias("_t"))
-    users = prefix_before(users, ["user_id"], "seq", "_t", "_batch_last", how="max", tie="request_id")
+    crowded = od.crowded_requests(reqs.withColumn("kind", F.lit("amend"))).withColumn("_crowded", F.lit(True))
     # The previous accepted amendment of the same order and whether any earlier one dropped its promo.
     chain = reqs.where(F.col("order_id").isNotNull()).select(
         "request_id", "order_id", "seq",
@@ -328,14 +325,13 @@ def judge_amendments(inputs: AmendInputs, accepted: DataFrame) -> DataFrame:
     promo_moves = prefix_before(promo_moves, ["_order_promo"], "seq", "_r", "_returned_before", tie="request_id")
 
     j = (reqs.drop("_acc", "_dropped")
-         .join(users.select("request_id", "_batch_last"), "request_id", "left")
+         .join(crowded, "request_id", "left")
          .join(chain, "request_id", "left").join(short, "request_id", "left")
          .join(promo_moves.select("request_id", "_returned_before"), "request_id", "left"))
-    now = F.unix_micros("requested_at")
-    last = F.greatest(F.unix_micros("_static_last"), F.when(F.col("_batch_last") <= now, F.col("_batch_last")))
+    since_last = F.unix_micros("requested_at") - F.unix_micros("_static_last")
     error = first_failure(
         (F.col("_invalid"), od.VALIDATION_ERROR),
-        (now - last < od.RATE_LIMIT_SECONDS * MICROS, od.ORDER_LIMIT_EXCEEDED),
+        ((since_last < od.RATE_LIMIT_SECONDS * MICROS) | F.col("_crowded"), od.ORDER_LIMIT_EXCEEDED),
         (F.col("_owner").isNull(), od.ORDER_NOT_FOUND),
         (F.col("_owner") != F.col("user_id"), od.ORDER_OWNERSHIP_VIOLATION),
         (F.col("_status") != "CREATED", od.INVALID_STATE_TRANSITION),
