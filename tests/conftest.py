@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from marquee.session import build_session
+from marquee.session import build_session, checkpoint_root
 
 
 def data_dir(scale: str) -> str:
@@ -17,8 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marquee-test-ckpt-"))
+    checkpoint_root(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
