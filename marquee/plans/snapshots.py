@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.plans.stores import refreshed_metric_tables
 from marquee.session import new_work_dir
 from marquee.sources.tables import read_table, table_path, write_table
 
@@ -19,18 +20,19 @@ ENTITY_TABLES = ["products", "promo_codes", "market_orders", "order_items", "use
                  "seat_reservations", "bookings"]
 
 
-def copy_tables(spark: SparkSession, source_root: str, target_root: str, names: list[str]) -> DataFrame:
-    """Copy each named table and return (table, rows_read, rows_written) read back from the target."""
+def copy_tables(tables: dict[str, DataFrame], target_root: str) -> DataFrame:
+    """Copy each table to ``target_root`` and return (table, rows_read, rows_written), counted in the copy."""
     summaries = []
-    for name in names:
-        source = read_table(spark, source_root, name)
+    for name, source in tables.items():
         write_table(source, target_root, name)
-        copied = spark.read.parquet(table_path(target_root, name))
+        copied = source.sparkSession.read.schema(source.schema).parquet(table_path(target_root, name))
         read = source.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table", F.lit(name))
         written = copied.agg(F.count(F.lit(1)).alias("rows_written")).withColumn("table", F.lit(name))
         summaries.append(read.join(written, "table").select("table", "rows_read", "rows_written"))
     return reduce(DataFrame.unionByName, summaries)
 
 
-def snapshot_entity_tables_job(spark, root):
-    return copy_tables(spark, root, new_work_dir(spark, "snapshot"), ENTITY_TABLES)
+def snapshot_entity_tables_job(spark, root, output=None):
+    """Copy the entity tables and the refreshed metric and cohort tables to the new folder ``output``."""
+    tables = {name: read_table(spark, root, name) for name in ENTITY_TABLES} | refreshed_metric_tables(spark, root)
+    return copy_tables(tables, output or new_work_dir(spark, "snapshot"))

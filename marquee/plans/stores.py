@@ -86,3 +86,13 @@ def retention_cohort_refresh_job(spark, root):
 
 def retention_heatmap_job(spark, root):
     return ms.retention_heatmap(_refresh_cohorts(spark, root))
+
+
+def refreshed_metric_tables(spark, root, start=P.REPORT_START, end=P.REPORT_END, computed_at=P.COMPUTED_AT):
+    """The stored metric and cohort tables after one refresh of both, which share the decoded events."""
+    store = new_work_dir(spark, "metric-store")
+    events = _events(spark, root)
+    ms.upsert_metrics(spark, f"{store}/metrics", mt.daily_metrics(events, start, end, computed_at))
+    ms.store_cohorts(spark, f"{store}/cohorts", rt.retention_cohorts(events, start, end), start, end, computed_at)
+    return {"daily_metrics": ms.read_metric_table(spark, f"{store}/metrics"),
+            "retention_cohorts": ms.read_cohort_store(spark, f"{store}/cohorts")}

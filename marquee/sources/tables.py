@@ -83,7 +83,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
     writer.save()
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite",
+def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Save one named table under ``root`` as Parquet, optionally partitioned."""
     writer = df.write.mode(mode)
