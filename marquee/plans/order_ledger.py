@@ -1,11 +1,13 @@
 """Order placement and cancellation applied from request batches as if one at a time.
 
 Placement couples users (rate limit, one open order), products (stock) and promo codes (use
-caps), so no single key partitions it.  It is solved as a fixed point: every round judges each
-request against the snapshots plus the requests that the previous round accepted *earlier in
+caps), so no single key partitions it.  It is solved as a fixed point: every round judges
+requests against the snapshots plus the requests that the previous round accepted *earlier in
 seq order*.  Because a verdict depends only on earlier requests, each round settles at least
 the next undecided request and the fixed point equals one-at-a-time execution; in practice a
-few rounds suffice.  The running totals of earlier accepted requests come from two-level prefix
+few rounds suffice.  An accepted create can only take something away from later ones, so a request
+with the same outcome in two successive rounds keeps it, and each round of a placement judges
+only the requests whose outcome just changed.  The running totals of earlier accepted requests come from two-level prefix
 aggregates, so a popular product or code never forms one huge window partition, and each
 round's accepted set is checkpointed to cut the lineage.
 """
@@ -37,7 +39,7 @@ class PlacementInputs:
         bad = od.order_request_problems(requests).select("request_id").distinct().withColumn("_invalid", F.lit(True))
         last = od.last_operation_before(reqs.where(F.col("user_id").isNotNull()), operations).withColumnRenamed(
             "last_operation_at", "_static_last")
-        open_users = od.users_with_open_orders(orders).withColumn("_open", F.lit(True))
+        open_users = od.users_with_open_orders(orders).withColumn("_holds_order", F.lit(True))
         lines = od.merge_order_lines(requests)
         checked = od.product_check(lines, products)
         priced = od.price_order_requests(lines, products, checked)
@@ -49,7 +51,7 @@ class PlacementInputs:
                          .join(priced, "request_id", "left")
                          .join(promo, "promo_code", "left")
                          .select("request_id", "seq", "requested_at", "user_id", "promo_code", "_invalid",
-                                 "_static_last", "_open", "_product_error", "subtotal", "_promo_id", "discount_type",
+                                 "_static_last", "_holds_order", "_product_error", "subtotal", "_promo_id", "discount_type",
                                  "discount_value", "min_order_amount", "max_uses", "current_uses", "valid_from",
                                  "valid_until", "active")
                          .checkpoint())
@@ -59,36 +61,37 @@ class PlacementInputs:
                       .join(stock, "product_id", "left").checkpoint())
 
 
-def judge(inputs: PlacementInputs, accepted: DataFrame) -> DataFrame:
-    """Verdict of every create request given the set accepted by the previous round."""
-    acc = accepted.select("request_id").withColumn("_acc", F.lit(True))
-    reqs = (inputs.requests.join(acc, "request_id", "left").withColumn("_acc", F.coalesce("_acc", F.lit(False)))
-            .checkpoint())
-    users = reqs.where(F.col("user_id").isNotNull()).select(
-        "request_id", "user_id", "seq", F.when(F.col("_acc"), 1).otherwise(0).alias("_n"),
-        F.when(F.col("_acc"), F.unix_micros("requested_at")).alias("_t"))
-    users = prefix_totals(users, ["user_id"], "seq", [("_n", "_earlier_accepted", "sum"), ("_t", "_batch_last", "max")],
-                          tie="request_id")
+def judge(inputs: PlacementInputs, state: DataFrame) -> DataFrame:
+    """Verdicts of the open requests of ``state``, given the accepted ones.
+
+    ``state`` has request_id and the flags ``_acc`` (accepted so far) and ``_open`` (to be judged).
+    """
+    involved = state.where(F.col("_acc") | F.col("_open"))
+    reqs = inputs.requests.join(involved, "request_id").checkpoint()
+    # Whoever has an order accepted gets no second one, so a user's first accepted request is enough.
+    users = (reqs.where(F.col("_acc") & F.col("user_id").isNotNull()).groupBy("user_id")
+             .agg(F.min(F.struct("seq", "request_id", "requested_at")).alias("_first")))
     promos = reqs.where(F.col("_promo_id").isNotNull()).select(
         "request_id", "_promo_id", "seq", F.when(F.col("_acc"), 1).otherwise(0).alias("_u"))
     promos = prefix_before(promos, ["_promo_id"], "seq", "_u", "_uses_before", tie="request_id")
-    lines = inputs.lines.join(acc, "request_id", "left").withColumn(
+    lines = inputs.lines.join(involved, "request_id").withColumn(
         "_q", F.when(F.col("_acc"), F.col("quantity")).otherwise(F.lit(0)))
     lines = prefix_before(lines, ["product_id"], "seq", "_q", "_used_before", tie="request_id")
     short = (lines.where(F.col("quantity") > F.col("_stock") - F.coalesce("_used_before", F.lit(0)))
              .select("request_id").distinct().withColumn("_short", F.lit(True)))
 
-    j = (reqs.join(users.select("request_id", "_earlier_accepted", "_batch_last"), "request_id", "left")
+    j = (reqs.where("_open").join(users, "user_id", "left")
          .join(promos.select("request_id", "_uses_before"), "request_id", "left")
          .join(short, "request_id", "left"))
     now = F.unix_micros("requested_at")
-    batch_last = F.when(F.col("_batch_last") <= now, F.col("_batch_last"))
+    has_earlier = F.struct("_first.seq", "_first.request_id") < F.struct("seq", "request_id")
+    batch_last = F.when(has_earlier & (F.col("_first.requested_at") <= F.col("requested_at")), F.unix_micros("_first.requested_at"))
     last = F.greatest(F.unix_micros("_static_last"), batch_last)
     uses = F.coalesce("current_uses", F.lit(0)) + F.coalesce("_uses_before", F.lit(0))
     error = first_failure(
         (F.col("_invalid"), od.VALIDATION_ERROR),
         (now - last < od.RATE_LIMIT_SECONDS * MICROS, od.ORDER_LIMIT_EXCEEDED),
-        (F.col("_open") | (F.coalesce("_earlier_accepted", F.lit(0)) > 0), od.ORDER_HAS_ACTIVE),
+        (F.col("_holds_order") | (F.col("_first").isNotNull() & has_earlier), od.ORDER_HAS_ACTIVE),
         (F.col("_product_error") == od.PRODUCT_NOT_FOUND, od.PRODUCT_NOT_FOUND),
         (F.col("_product_error") == od.PRODUCT_INACTIVE, od.PRODUCT_INACTIVE),
         (F.col("_short"), od.INSUFFICIENT_STOCK),
@@ -100,18 +103,18 @@ def judge(inputs: PlacementInputs, accepted: DataFrame) -> DataFrame:
 def place_orders(requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
                  operations: DataFrame) -> tuple[DataFrame, PlacementInputs]:
     """Verdicts and amounts of a batch of creates applied one at a time in ``seq`` order."""
-    spark = requests.sparkSession
     inputs = PlacementInputs(requests, products, promos, orders, operations)
-    accepted = spark.createDataFrame([], "request_id string")
+    state = inputs.requests.select("request_id", F.lit(False).alias("_acc"), F.lit(True).alias("_open"))
     rounds = 0
-    while True:
+    while not state.where("_open").isEmpty():
         rounds += 1
-        verdicts = judge(inputs, accepted).checkpoint()
-        now_accepted = verdicts.where(F.col("error_code").isNull()).select("request_id")
-        if same_key_sets(now_accepted, accepted, "request_id"):
-            break
-        accepted = now_accepted
+        judged = judge(inputs, state).select("request_id", F.col("error_code").isNull().alias("_now"))
+        state = state.join(judged, "request_id", "left").select(
+            "request_id", F.coalesce("_now", "_acc").alias("_acc"),
+            F.coalesce(F.col("_now") != F.col("_acc"), F.lit(False)).alias("_open")).checkpoint()
     log.info("order placement settled after %d rounds", rounds)
+    # Outcomes are final; which check refuses a request first shows only against the final state.
+    verdicts = judge(inputs, state.withColumn("_open", F.lit(True))).checkpoint()
     d = od.discount_amount(F.col("subtotal"), F.col("discount_type"), F.col("discount_value"))
     d = F.when(F.col("promo_code").isNull(), F.lit(0).cast("decimal(24,6)")).otherwise(d)
     ok = F.col("error_code").isNull()
