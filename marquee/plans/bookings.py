@@ -133,10 +133,10 @@ def apply_booking_requests(flights: DataFrame, reservations: DataFrame, bookings
     job guesses the accepted creates, folds seats with the releases that guess implies, and
     repeats until the accepted set stops changing.  Since a verdict depends only on earlier
     requests, each round fixes at least the next undecided request, and the fixed point is the
-    one-at-a-time result.  Each round's accepted set is checkpointed.
+    one-at-a-time result.  The first round settles every flight that no such cancel gives seats back
+    to; later rounds fold the others only.  Each round's accepted set is checkpointed.
     """
-    spark = requests.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(requests.sparkSession)
     creates = create_bookings(flights, reservations, requests).checkpoint()
     snapshot_cancels = cancel_bookings(bookings, reservations, requests)
     cancels = distinct_requests(requests, ["cancel"]).select("request_id", "seq", "booking_id", "requested_at")
@@ -157,17 +157,27 @@ def apply_booking_requests(flights: DataFrame, reservations: DataFrame, bookings
     takes = creates.where(F.col("error_code").isNull() | (F.col("error_code") == NOT_ENOUGH_SEATS)).select(
         "flight_id", "seq", "request_id", F.col("seat_op").alias("op"), F.col("seat_count").alias("seats"))
 
-    accepted = spark.createDataFrame([], "booking_id string")
+    returns = in_batch.where(F.col("_is_first") & F.col("_create_flight").isNotNull()).select(
+        "booking_id", F.col("_create_flight").alias("flight_id"), "seq", "request_id", F.lit(ADD).alias("op"),
+        F.col("_create_seats").alias("seats"))
+    known = takes.unionByName(static_releases).checkpoint()
+
+    def accept(events: DataFrame) -> DataFrame:
+        folded = seat_fold(events, _start(flights)).where(F.col("accepted"))
+        return folded.select("flight_id", F.col("request_id").alias("booking_id")).checkpoint()
+
+    first = accept(known)
+    unsettled = returns.select("flight_id").distinct()
+    settled = first.join(unsettled, "flight_id", "left_anti").select("booking_id")
+    open_accepted = first.join(unsettled, "flight_id", "left_semi").select("booking_id")
+    known = known.join(unsettled, "flight_id", "left_semi")
     while True:
-        dynamic = (in_batch.where(F.col("_is_first") & F.col("_create_flight").isNotNull()).join(accepted, "booking_id", "left_semi")
-                   .select(F.col("_create_flight").alias("flight_id"), "seq", "request_id", F.lit(ADD).alias("op"),
-                           F.col("_create_seats").alias("seats")))
-        folded = seat_fold(takes.unionByName(static_releases).unionByName(dynamic), _start(flights))
-        now_accepted = folded.where(F.col("accepted")).select(F.col("request_id").alias("booking_id")).checkpoint()
-        if same_key_sets(now_accepted, accepted, "booking_id"):
+        given_back = returns.join(settled.unionByName(open_accepted), "booking_id", "left_semi").drop("booking_id")
+        now_accepted = accept(known.unionByName(given_back)).select("booking_id")
+        if same_key_sets(now_accepted, open_accepted, "booking_id"):
             break
-        accepted = now_accepted
-    return _booking_verdicts(creates, snapshot_cancels, in_batch, accepted)
+        open_accepted = now_accepted
+    return _booking_verdicts(creates, snapshot_cancels, in_batch, settled.unionByName(open_accepted))
 
 
 def _booking_verdicts(creates, snapshot_cancels, in_batch, accepted) -> DataFrame:
