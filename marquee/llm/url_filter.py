@@ -1,10 +1,10 @@
 """URL filtering that follows aliases: pages that redirect to one another share a block decision.
 
-Each address is a node of a graph.  An address leads to its plain form (no scheme, ``www.``, query,
-fragment, final slash or ``.html``), where sites redirect every spelling of it, and to the targets of the
-page's canonical link and refresh redirect.  Connected components of this graph are pages under
-different names.  A page that no rule fits is blocked if one of its aliases is blocked and none is
-explicitly allowed.  Everything here is DataFrame operations.
+Each address is a node of a graph, whether its page is in the table or is only linked to.  An address leads
+to its plain form (no scheme, ``www.``, query, fragment, final slash or ``.html``), where sites redirect
+every spelling of it, and to the targets of the page's canonical link and refresh redirect.  Connected
+components of this graph are pages under different names.  A page that no rule fits is blocked if one of
+its aliases is blocked and none is explicitly allowed.  Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -18,8 +18,13 @@ from marquee.llm.components import connected_components
 from marquee.sources.tables import stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LINK = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
-_REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\bcontent\s*=\s*[\"']?[^\"'>]*?url\s*=\s*([^\"'\s>]+)"
+_VALUE = r"""\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*)"""
+_CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*(?:"[^">]*|'[^'>]*)?\bcanonical\b)[^>]*?(?<![\w-])href""" + _VALUE
+_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?\s*refresh\b)[^>]*?(?<![\w-])content""" + _VALUE
+_BASE = r"(?is)<base\b[^>]*?(?<![\w-])href" + _VALUE
+# Character references that stand for a part of an address; the ampersand is last, so that none is decoded twice.
+_REFERENCES = {"'": "apos|#0*39|#x0*27", '"': "quot|#0*34|#x0*22", "/": "sol|#0*47|#x0*2f", ":": "colon|#0*58|#x0*3a",
+               "?": "quest|#0*63|#x0*3f", "=": "equals|#0*61|#x0*3d", "&": "amp|#0*38|#x0*26"}
 
 
 @dataclass(frozen=True)
@@ -57,19 +62,65 @@ def _host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.struct(F.length(F.concat("domain", "prefix")).alias("size"), "domain", "prefix", "verdict")).alias("rules")))
 
 
-def _alias_edges(pages: DataFrame) -> DataFrame:
-    """Pairs of addresses that lead to the same page."""
-    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
+def _attribute(pattern: str) -> Column:
+    """Value of the first attribute in ``html`` that fits, without quotes and character references."""
+    value = F.regexp_replace(F.regexp_extract("html", pattern, 1), r"""(?s)^(["'])(.*)\1$""", "$2")
+    for character, names in _REFERENCES.items():
+        value = F.regexp_replace(value, f"(?i)&(?:{names});", character)
+    return value
 
-    def target(pattern: str) -> Column:
-        link = F.regexp_extract("html", pattern, 1)
-        absolute = F.when(link.startswith("/") & ~link.startswith("//"), F.concat(site, link)).otherwise(link)
-        return F.when(absolute.contains("://"), plain_address(absolute))
 
-    plain = plain_address(F.col("url"))
-    known = pages.where(F.col("url").contains("://"))
-    leads = F.array(plain, target(_LINK), target(_REFRESH))
-    return known.select(F.col("url").alias("a"), F.explode(leads).alias("b")).where("b is not null").distinct()
+def _refresh_target(content: Column) -> Column:
+    """The address in a refresh: what follows the delay, with or without ``url=`` and quotes."""
+    target = F.regexp_extract(content, r"(?is)^\s*[\d.]*\s*[;,\s]\s*(?:url\s*=\s*)?(.*)$", 1)
+    return F.regexp_replace(target, r"""(?s)^(["'])(.*?)(?:\1.*)?$""", "$2")
+
+
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    return F.when(path.contains("/."), F.array_join(taken, "/")).otherwise(path)
+
+
+def absolute_url(link: Column, base: Column) -> Column:
+    """The address that a link on the page ``base`` leads to, without fragment.
+
+    Null for links that stay on the page and for schemes without a host, such as ``mailto:``.
+    """
+    link = F.regexp_replace(F.regexp_replace(link, r"^[\x00-\x20]+|[\x00-\x20]+$|[\t\r\n]", ""), r"(?s)#.*$", "")
+    site, path = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1), url_path(base)
+    full = (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+            .when((link == "") | link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+            .when(link.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), link))
+            .when(link.startswith("/"), F.concat(site, link))
+            .when(link.startswith("?"), F.concat(site, path, link))
+            .otherwise(F.concat(site, F.regexp_replace(path, r"[^/]*$", ""), F.when(path == "", "/").otherwise(""), link)))
+    return F.concat(F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)", 1), _without_dots(url_path(full)),
+                    F.regexp_extract(full, r"(?s)^[^?]*(.*)$", 1))
+
+
+def _redirects(pages: DataFrame) -> DataFrame:
+    """Pairs of a page's address and the full address that it names as its own or leads to."""
+    links = F.array(_attribute(_CANONICAL), _refresh_target(_attribute(_REFRESH)))
+    base = F.coalesce(absolute_url(F.col("base"), F.col("url")), "url")
+    return (pages.where(F.col("url").contains("://"))
+            .select("url", _attribute(_BASE).alias("base"), F.explode(links).alias("link")).where("link <> ''")
+            .select("url", "link", base.alias("base"))
+            .select("url", absolute_url(F.col("link"), F.col("base")).alias("target")).where("target is not null").distinct())
+
+
+def _judged(named: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the host and path of each ``url``, and the best of the rules that fit them."""
+    named = named.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["prefix"]))
+    best = F.array_max(F.transform(fitting, lambda rule: F.struct(
+        rule["size"].alias("size"), (rule["verdict"] == "allow").alias("allows"),
+        F.concat(rule["domain"], rule["prefix"]).alias("rule"), rule["verdict"].alias("verdict"))))
+    return (named.join(_host_rules(named.select("host").distinct(), rules), "host", "left")
+            .select(*named.columns, best.alias("best")).select(*named.columns, "best.rule", "best.verdict"))
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -83,16 +134,14 @@ def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     spark = pages.sparkSession
     table = spark.createDataFrame([(rule.host, rule.path, rule.verdict) for rule in rules],
                                   "domain string, prefix string, verdict string")
-    named = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["prefix"]))
-    best = F.array_max(F.transform(fitting, lambda rule: F.struct(
-        rule["size"].alias("size"), (rule["verdict"] == "allow").alias("allows"),
-        F.concat(rule["domain"], rule["prefix"]).alias("rule"), rule["verdict"].alias("verdict"))))
-    judged = stored(named.join(_host_rules(named.select("host").distinct(), table), "host", "left")
-                    .select("page_id", "url", "host", "path", best.alias("best"))
-                    .select("page_id", "url", "host", "path", "best.rule", "best.verdict"), "judged-urls")
-    groups = stored(connected_components(_alias_edges(pages.select("url", "html"))), "aliases")
-    blocked = (judged.where("verdict is not null").select("url", "verdict").distinct()
+    judged = stored(_judged(pages.select("page_id", "url"), table), "judged-urls")
+    redirects = stored(_redirects(pages.select("url", "html")), "redirects")
+    targets = redirects.select(F.col("target").alias("url")).distinct()
+    addresses = pages.select("url").where(F.col("url").contains("://")).unionByName(targets)
+    spellings = addresses.select(F.col("url").alias("a"), plain_address(F.col("url")).alias("b"))
+    groups = stored(connected_components(spellings.union(redirects)), "aliases")
+    decided = judged.select("url", "verdict").unionByName(_judged(targets, table).select("url", "verdict"))
+    blocked = (decided.where("verdict is not null").distinct()
                .join(groups, F.col("url") == F.col("node")).groupBy("component")
                .agg(F.bool_or(F.col("verdict") == "block").alias("blocks"), F.bool_or(F.col("verdict") == "allow").alias("allows"))
                .where("blocks and not allows").select("component"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marquee.llm import decontamination
 from marquee.llm.quality import good_documents, quality_scores
-from marquee.llm.url_filter import Rule, filter_urls
+from marquee.llm.url_filter import Rule, absolute_url, filter_urls
 from tests.conftest import data_dir
 
 
@@ -115,6 +115,25 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
         1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "block", 7: "allow"}
 
 
+def test_blocked_targets_count_without_a_row_of_their_own(spark):
+    links = [
+        '<link rel="canonical" href="http://bad.net/x">', "<base href='http://bad.net/y/'><link rel=canonical href=../x?p=1>",
+        '<link rel="canonical" href=" //bad.net/x ">', """<meta http-equiv="refresh" content="0; url='http://bad.net/x'">""",
+        "<META content='3;HTTP://bad.net/x' http-equiv=Refresh>", '<meta http-equiv="refresh" content="0;url=&#39;http:&#x2F;/bad.net/&#39;">']
+    found = verdicts(spark, [(i, f"http://mirror{i}.org/", html) for i, html in enumerate([*links, None])])
+    assert [found[i][-1] for i in range(len(found))] == ["block"] * len(links) + ["allow"]
+
+
+def test_links_resolve_as_in_a_browser(spark):
+    base = "http://a.org/b/c.html?q=1#f"
+    expected = {
+        "//x.net/d": "http://x.net/d", "/d?p#f": "http://a.org/d?p", "d.html": "http://a.org/b/d.html", "?p=/../2": "http://a.org/b/c.html?p=/../2",
+        "../../e/./f/..": "http://a.org/e/", "https://y.net": "https://y.net", "mailto:a@b": None, "#top": None, " ./ ": "http://a.org/b/"}
+    table = spark.createDataFrame([(link, base) for link in expected] + [("d", "http://a.org")], "link string, base string")
+    found = table.select("link", absolute_url(F.col("link"), F.col("base"))).collect()
+    assert dict(map(tuple, found)) == expected | {"d": "http://a.org/d"}
+
+
 def test_pipeline_keeps_clean_documents_once(spark):
     root = data_dir("odd")
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
