@@ -74,29 +74,41 @@ class DuplicateState:
                 .select("digest", "first.doc_id", "first.located_in", "copies"))
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Find the documents whose texts are equal up to the kind and length of white space.
-
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.  Returns for each document
-    ``keep_id`` (the smallest ``doc_id`` with that text), ``group_size``, ``kept`` and ``text_sha256``.  Null
-    texts equal empty ones; case and other characters must agree; an empty table gives an empty one.
-    """
+def _judged(docs: DataFrame) -> DataFrame:
+    """The result of ``exact_duplicates`` with ``times``, how many equal rows each document has."""
     state = DuplicateState(docs.sparkSession)
     state.add(docs)
-    arrivals = state.arrivals()
-    suspects = arrivals.join(state.hits().select("digest"), "digest", "left_semi").select("doc_id", "digest", "second")
+    arrivals = state.arrivals().groupBy("doc_id", "digest", "second").agg(F.count("*").alias("times"))
+    suspects = state.arrivals().join(state.hits().select("digest"), "digest", "left_semi").select("doc_id")
     # Grouping by the text itself compares all bytes; equal copies merge before they are shuffled.
     groups = stored(
-        docs.select("doc_id", "text").join(suspects, "doc_id")
-        .groupBy("digest", "second", normal_text(F.col("text")).alias("normal"))
+        docs.select("doc_id", "text").join(suspects, "doc_id", "left_semi").select("doc_id", normal_text(F.col("text")).alias("normal"))
+        .groupBy(F.sha2("normal", 256).alias("digest"), F.xxhash64("normal").alias("second"), "normal")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).drop("normal"), "equal-texts")
     keep = F.coalesce("first_id", "doc_id")
     return (arrivals.join(groups, ["digest", "second"], "left")
-            .select("doc_id", keep.alias("keep_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
-                    (keep == F.col("doc_id")).alias("kept"), F.col("digest").alias("text_sha256")))
+            .select("doc_id", keep.alias("keep_id"), F.coalesce("copies", "times").alias("group_size"),
+                    (keep == F.col("doc_id")).alias("kept"), F.col("digest").alias("text_sha256"), "times"))
+
+
+def exact_duplicates(docs: DataFrame) -> DataFrame:
+    """Find the documents whose texts are equal up to the kind and length of white space.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns for each document ``keep_id``
+    (the smallest ``doc_id`` with that text), ``group_size`` (rows with that text), ``kept`` and ``text_sha256``.
+    Rows equal in ``doc_id`` and text are one document.  Null texts equal empty ones; case and other
+    characters must agree; an empty table gives an empty one.
+    """
+    return _judged(docs).drop("times")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """Keep one document of each text, with all its columns."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each text, with all its columns."""
+    judged = stored(_judged(docs), "judged-texts")
+    ids = judged.groupBy("doc_id").agg(F.sum("times").alias("times"), F.bool_or("kept").alias("kept"))
+    single = docs.join(ids.where("times > 1 or not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # An id alone doesn't tell which of its rows to keep, so these few are told apart by their texts.
+    repeated = judged.where("kept").join(ids.where("times > 1"), "doc_id", "left_semi").select("doc_id", F.col("text_sha256").alias("_digest"))
+    rows = docs.join(repeated, "doc_id", "left_semi").withColumn("_digest", F.sha2(normal_text(F.col("text")), 256))
+    first = rows.join(repeated, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
+    return single.unionByName(first.select(docs.columns))

@@ -94,6 +94,16 @@ def test_exact_duplicates_ignore_white_space_only(spark):
     assert {row.doc_id for row in without_copies(docs).collect()} == {i for i in texts if expected[i][2]}
 
 
+def test_repeated_rows_are_one_document(spark):
+    rows = [(4, "a b"), (4, "a  b"), (4, "a b"), (7, "a b"), (5, "c"), (5, "c"), (7, "d"), (8, "e")]
+    docs = spark.createDataFrame([(*row, "x", 1) for row in rows], SCHEMA)
+    found = sorted((row.doc_id, row.keep_id, row.group_size, row.kept) for row in exact_duplicates(docs).collect())
+    assert found == [(4, 4, 4, True), (5, 5, 2, True), (7, 4, 4, False), (7, 7, 1, True), (8, 8, 1, True)]
+    kept = without_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((row.doc_id, row.text.replace("  ", " ")) for row in kept.collect()) == [(4, "a b"), (5, "c"), (7, "d"), (8, "e")]
+
+
 def test_state_remembers_texts_of_earlier_runs(spark):
     state = DuplicateState(spark)
     state.add(spark.createDataFrame([(5, "same", "x", 1), (6, "other", "x", 1)], SCHEMA))
