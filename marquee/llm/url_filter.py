@@ -1,14 +1,15 @@
 """URL filtering that follows aliases: pages that redirect to one another share a block decision.
 
 Each address is a node of a graph, whether its page is in the table or is only linked to.  An address leads
-to its plain form (no scheme, ``www.``, query, fragment, final slash or ``.html``), where sites redirect
-every spelling of it, and to the targets of the page's canonical link and refresh redirect.  Connected
-components of this graph are pages under different names.  A page that no rule fits is blocked if one of
+to its plain form (no scheme, ``www.``, fragment, final slash or ``.html``), where sites redirect every
+spelling of it, and to the targets of the page's canonical link and refresh redirect.  Addresses with
+different queries are different pages unless such a link joins them.  Connected components of this graph are pages under different names.  A page that no rule fits is blocked if one of
 its aliases is blocked and none is explicitly allowed.  Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,7 +50,8 @@ def url_path(url: Column) -> Column:
 def plain_address(url: Column) -> Column:
     """The form to which sites redirect the other spellings of an address."""
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
-    return F.concat(host, F.regexp_replace(url_path(url), r"(\.html?|/)$", ""))
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]+)", 1)
+    return F.concat(host, F.regexp_replace(url_path(url), r"(\.html?|/)$", ""), query)
 
 
 def _host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -62,6 +64,11 @@ def _host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.struct(F.length(F.concat("domain", "prefix")).alias("size"), "domain", "prefix", "verdict")).alias("rules")))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, so that expressions which need it often stay small."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _attribute(pattern: str) -> Column:
     """Value of the first attribute in ``html`` that fits, without quotes and character references."""
     value = F.regexp_replace(F.regexp_extract("html", pattern, 1), r"""(?s)^(["'])(.*)\1$""", "$2")
@@ -90,16 +97,21 @@ def absolute_url(link: Column, base: Column) -> Column:
 
     Null for links that stay on the page and for schemes without a host, such as ``mailto:``.
     """
-    link = F.regexp_replace(F.regexp_replace(link, r"^[\x00-\x20]+|[\x00-\x20]+$|[\t\r\n]", ""), r"(?s)#.*$", "")
-    site, path = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1), url_path(base)
-    full = (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
-            .when((link == "") | link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
-            .when(link.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), link))
-            .when(link.startswith("/"), F.concat(site, link))
-            .when(link.startswith("?"), F.concat(site, path, link))
-            .otherwise(F.concat(site, F.regexp_replace(path, r"[^/]*$", ""), F.when(path == "", "/").otherwise(""), link)))
-    return F.concat(F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)", 1), _without_dots(url_path(full)),
-                    F.regexp_extract(full, r"(?s)^[^?]*(.*)$", 1))
+    def joined(link: Column, base: Column) -> Column:
+        site, path = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1), url_path(base)
+        return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+                .when((link == "") | link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+                .when(link.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), link))
+                .when(link.startswith("/"), F.concat(site, link))
+                .when(link.startswith("?"), F.concat(site, path, link))
+                .otherwise(F.concat(site, F.regexp_replace(path, r"[^/]*$", ""), F.when(path == "", "/").otherwise(""), link)))
+
+    def tidy(full: Column) -> Column:
+        return F.concat(F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)", 1), _bound(url_path(full), _without_dots),
+                        F.regexp_extract(full, r"(?s)^[^?]*(.*)$", 1))
+
+    bare = F.regexp_replace(F.regexp_replace(link, r"^[\x00-\x20]+|[\x00-\x20]+$|[\t\r\n]", ""), r"(?s)#.*$", "")
+    return _bound(_bound(F.struct(bare.alias("link"), base.alias("base")), lambda one: joined(one["link"], one["base"])), tidy)
 
 
 def _redirects(pages: DataFrame) -> DataFrame:

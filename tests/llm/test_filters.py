@@ -110,9 +110,10 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
         (1, "http://mirror.org/a?x=1", canonical.format("http://bad.net/a")), (2, "http://bad.net/a", None),
         (3, "https://www.mirror.org/a.html#top", None), (4, "http://other.org/a", None),
         (5, "http://twin.org/b", canonical.format("http://bad.net/b")), (6, "http://bad.net/b", None),
-        (7, "http://example.net/en/b", '<meta http-equiv="refresh" content="0; url=http://twin.org/b/">')])
+        (7, "http://example.net/en/b", '<meta http-equiv="refresh" content="0; url=http://twin.org/b/">'),
+        (8, "https://www.mirror.org/a.html?x=1#top", None), (9, "http://mirror.org/a?x=2", None)])
     assert {page: verdict for page, (*_, verdict) in found.items()} == {
-        1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "block", 7: "allow"}
+        1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "block", 7: "allow", 8: "block", 9: "allow"}
 
 
 def test_blocked_targets_count_without_a_row_of_their_own(spark):
