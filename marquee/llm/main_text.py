@@ -1,7 +1,7 @@
 """Main text of web pages, told from page furniture by a style tree of each site.
 
 The document trees of a site's pages are merged: elements with the same path of tags and classes are one node.
-For each node two entropies over the site's pages are measured.  Content that differs from page to page is
+For each node two entropies over the site's pages are measured, where pages with the same text count once.  Content that differs from page to page is
 important, content that comes again is furniture; and a node whose children are laid out in many ways is
 likelier to hold articles than one that always looks the same.  Branches of low importance are cut from each
 page.  What an element says about itself weighs in: navigation, forms or adverts have no importance, and an
@@ -162,11 +162,12 @@ def _hashes(texts: list[str]) -> np.ndarray:
 
 
 def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page the nodes it has, each with a digest of a text below it or of its layout."""
+    """For each page a digest of its text and its nodes, each with a digest of a text below it or of its layout."""
     for batch in slices(batches, "html", _SLICE_BYTES):
         nodes: list[str] = []
         features: list[str] = []
         is_text: list[bool] = []
+        copies: list[str] = []
         edges = [0]
         for html in batch.column("html"):
             page = parse_page(html.as_py() or "")
@@ -177,8 +178,9 @@ def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 features.append(feature)
                 is_text.append(text)
             edges.append(len(nodes))
+            copies.append("\n\n".join(block.text for block in page.blocks if not block.furniture))
         columns = {"node": pa.array(_hashes(nodes)), "feature": pa.array(_hashes(features)), "is_text": pa.array(is_text, pa.bool_())}
-        yield pa.record_batch({"host": batch.column("host"), "found": pa.ListArray.from_arrays(
+        yield pa.record_batch({"host": batch.column("host"), "copy": pa.array(_hashes(copies)), "found": pa.ListArray.from_arrays(
             pa.array(edges, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), list(columns)))})
 
 
@@ -188,10 +190,12 @@ def site_furniture(pages: DataFrame) -> DataFrame:
     The importance of content is one minus its mean entropy: a text on one page has none, a text on all
     pages has 1.  The importance of presentation is the entropy of a node's layouts.
     """
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    found = (pages.select("host", "html").mapInArrow(
-        _style_nodes, "host string, found array<struct<node: long, feature: long, is_text: boolean>>")
-        .select("host", F.explode("found").alias("one")).select("host", "one.*"))
+    parsed = pages.select("host", "html").mapInArrow(
+        _style_nodes, "host string, copy long, found array<struct<node: long, feature: long, is_text: boolean>>")
+    # Copies of a page say nothing about what its site repeats.
+    distinct = stored(parsed.groupBy("host", "copy").agg(F.min("found").alias("found")), "distinct-pages")
+    sizes = distinct.groupBy("host").agg(F.count("*").alias("pages"))
+    found = distinct.select("host", F.explode("found").alias("one")).select("host", "one.*")
     counted = found.groupBy("host", "node", "is_text", "feature").agg(F.count("*").alias("times"))
 
     def repeated(kind: Column) -> Column:

@@ -70,6 +70,13 @@ def test_equal_articles_stay_on_every_page(spark):
     assert set(found.values()) == {"same"}
 
 
+def test_copies_of_a_page_are_no_furniture(spark):
+    page = '<div class="x"><p>story {0}</p><p>more of {0}</p></div>'
+    numbers = [0] * 60 + list(range(1, 13))
+    found = texts(spark, [("http://a.org/", page.format(i)) for i in numbers] + [("http://b.org/", page.format(0))] * 40)
+    assert [found[i] for i in range(len(found))] == [f"story {i}\n\nmore of {i}" for i in numbers + [0] * 40]
+
+
 def test_unclosed_and_stray_tags():
     assert [block.text for block in parse_page("<p>a</b></div><td>b<p>c</span> d").blocks] == ["a", "b", "c d"]
 
