@@ -26,9 +26,8 @@ from marquee.sources.tables import stored
 
 LEAST_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.9
-# A node is judged if it stands on this share of a site's pages, and on at least so many.
-# So a site has at most 1 / LEAST_SHARE times as many judged nodes as a page has elements.
-LEAST_SHARE, LEAST_PAGES = 0.05, 10
+# Fewer distinct pages with a node don't show what is repeated there.
+LEAST_PAGES = 10
 _SLICE_BYTES = 2 << 20
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -162,17 +161,18 @@ def _hashes(texts: list[str]) -> np.ndarray:
 
 
 def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page a digest of its text and its nodes, each with a digest of a text below it or of its layout."""
+    """For each page a digest of its text and its nodes: each alone, with each text below it, and with its layouts."""
     for batch in slices(batches, "html", _SLICE_BYTES):
         nodes: list[str] = []
         features: list[str] = []
-        is_text: list[bool] = []
+        is_text: list[bool | None] = []
         copies: list[str] = []
         edges = [0]
         for html in batch.column("html"):
             page = parse_page(html.as_py() or "")
             found = dict.fromkeys((path, block.text, True) for block in page.blocks if not block.furniture for path in block.paths)
             found |= dict.fromkeys((path, layout, False) for path, layout in page.layouts)
+            found |= dict.fromkeys((path, "", None) for path, _ in page.layouts)
             for path, feature, text in found:
                 nodes.append(path)
                 features.append(feature)
@@ -180,21 +180,18 @@ def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges.append(len(nodes))
             copies.append("\n\n".join(block.text for block in page.blocks if not block.furniture))
         columns = {"node": pa.array(_hashes(nodes)), "feature": pa.array(_hashes(features)), "is_text": pa.array(is_text, pa.bool_())}
-        yield pa.record_batch({"host": batch.column("host"), "copy": pa.array(_hashes(copies)), "found": pa.ListArray.from_arrays(
+        yield pa.record_batch({"page": batch.column("page"), "host": batch.column("host"), "copy": pa.array(_hashes(copies)), "found": pa.ListArray.from_arrays(
             pa.array(edges, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), list(columns)))})
 
 
-def site_furniture(pages: DataFrame) -> DataFrame:
-    """``(host, furniture)``: the nodes of low importance in each site's style tree.
+def site_furniture(parsed: DataFrame) -> DataFrame:
+    """``(host, node)``: the nodes of low importance in each site's style tree.
 
     The importance of content is one minus its mean entropy: a text on one page has none, a text on all
-    pages has 1.  The importance of presentation is the entropy of a node's layouts.
+    pages that have the node has 1.  The importance of presentation is the entropy of a node's layouts.
     """
-    parsed = pages.select("host", "html").mapInArrow(
-        _style_nodes, "host string, copy long, found array<struct<node: long, feature: long, is_text: boolean>>")
     # Copies of a page say nothing about what its site repeats.
     distinct = stored(parsed.groupBy("host", "copy").agg(F.min("found").alias("found")), "distinct-pages")
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("pages"))
     found = distinct.select("host", F.explode("found").alias("one")).select("host", "one.*")
     counted = found.groupBy("host", "node", "is_text", "feature").agg(F.count("*").alias("times"))
 
@@ -203,15 +200,13 @@ def site_furniture(pages: DataFrame) -> DataFrame:
         times = F.when(kind, F.col("times"))
         return F.coalesce(F.sum(times * F.log("times")) / F.sum(times), F.lit(0.0))
 
-    layout = ~F.col("is_text")
     entropy = (counted.groupBy("host", "node").agg(
-        F.sum(F.when(layout, F.col("times"))).alias("uses"), repeated(F.col("is_text")).alias("repetition"),
-        repeated(layout).alias("sameness"))
-        .join(sizes, "host").where((F.col("uses") >= LEAST_PAGES) & (F.col("uses") >= LEAST_SHARE * F.col("pages"))))
+        F.sum(F.when(F.col("is_text").isNull(), F.col("times"))).alias("pages"), repeated(F.col("is_text")).alias("repetition"),
+        repeated(~F.col("is_text")).alias("sameness")).where(F.col("pages") >= LEAST_PAGES))
     content = 1 - F.col("repetition") / F.log("pages")
-    presentation = (F.log("uses") - F.col("sameness")) / F.log("uses")
+    presentation = 1 - F.col("sameness") / F.log("pages")
     importance = CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * presentation
-    return entropy.where(importance < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("node").alias("furniture"))
+    return entropy.where(importance < LEAST_IMPORTANCE).select("host", "node")
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,8 +234,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     is empty for null or empty pages and for pages without main text.  Pages without a host share one style
     tree, a site with few pages is judged by its markup alone, and repeated rows give equal texts.
     """
-    named = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
+    named = (pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
+             .withColumn("page", F.xxhash64("host", "html")))
+    parsed = stored(named.select("page", "host", "html").mapInArrow(
+        _style_nodes, "page long, host string, copy long, found array<struct<node: long, feature: long, is_text: boolean>>"), "page-nodes")
+    nodes = parsed.select("page", "host", F.explode(F.array_distinct("found.node")).alias("node"))
     # As a written table its size is known, so a small one is broadcast and no page has to move.
-    furniture = stored(site_furniture(named), "site-furniture")
-    return (named.join(furniture, "host", "left").select("page_id", "url", "html", "furniture")
+    furniture = stored(nodes.join(site_furniture(parsed), ["host", "node"], "left_semi")
+                       .groupBy("page").agg(F.collect_set("node").alias("furniture")), "page-furniture")
+    return (named.join(furniture, "page", "left").select("page_id", "url", "html", "furniture")
             .mapInArrow(_extract, "page_id long, url string, text string"))

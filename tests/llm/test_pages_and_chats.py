@@ -77,6 +77,12 @@ def test_copies_of_a_page_are_no_furniture(spark):
     assert [found[i] for i in range(len(found))] == [f"story {i}\n\nmore of {i}" for i in numbers + [0] * 40]
 
 
+def test_rare_templates_of_a_large_site_are_judged_too(spark):
+    page = '<div class="x"><p>Welcome</p></div><div class="y"><p>story {0}</p></div>'
+    found = texts(spark, [("http://a.org/", page.format(i)) for i in range(12)] + [("http://a.org/", f"<p>note {i}</p>") for i in range(500)])
+    assert all(found[i] == f"story {i}" for i in range(12)) and found[12] == "note 0"
+
+
 def test_unclosed_and_stray_tags():
     assert [block.text for block in parse_page("<p>a</b></div><td>b<p>c</span> d").blocks] == ["a", "b", "c d"]
 
