@@ -4,7 +4,7 @@ The document trees of a site's pages are merged: elements with the same path of
 For each node two entropies over the site's pages are measured, where pages with the same text count once.  Content that differs from page to page is
 important, content that comes again is furniture; and a node whose children are laid out in many ways is
 likelier to hold articles than one that always looks the same.  Branches of low importance are cut from each
-page.  What an element says about itself weighs in: navigation, forms or adverts have no importance, and an
+page, also inside articles, where only headings always stay with the text around them.  What an element says about itself weighs in: navigation, forms or adverts have no importance, and an
 ``article`` or ``main`` is never furniture, even on a site whose pages are copies of each other.
 """
 
@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _SILENT = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
 _FURNITURE = frozenset("nav footer aside form button select textarea menu dialog".split())
 _MAIN = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -62,10 +64,14 @@ class Element:
 
 @dataclass
 class Block:
-    """Text between two block boundaries, with the paths of all elements around it."""
+    """Text between two block boundaries, with the paths of all elements around it.
+
+    It goes with any of ``branches``: the elements around it, but in an article only those below the article.
+    """
 
     text: str
     paths: tuple[str, ...]
+    branches: tuple[str, ...]
     furniture: bool
     main: bool
 
@@ -86,7 +92,11 @@ class PageParser(HTMLParser):
         self.text = []
         if text:
             top = self.open[-1]
-            self.blocks.append(Block(text, tuple(element.path for element in self.open[1:]), top.furniture, top.main))
+            paths = branches = tuple(element.path for element in self.open[1:])
+            if top.main:
+                start = max(place for place, element in enumerate(self.open) if element.tag in _MAIN) + 1
+                branches = tuple(element.path for element in takewhile(lambda element: element.tag not in _HEADINGS, self.open[start:]))
+            self.blocks.append(Block(text, paths, branches, top.furniture, top.main))
 
     def _pop(self) -> None:
         if self.open[-1].tag in _BLOCKS:
@@ -214,13 +224,14 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for html, furniture in zip(batch.column("html"), batch.column("furniture")):
             blocks = [block for block in parse_page(html.as_py() or "").blocks if not block.furniture]
+            marked = any(block.main for block in blocks)
             cut = set(furniture.as_py() or ())
             if cut:
-                paths = list(dict.fromkeys(path for block in blocks for path in block.paths))
+                paths = list(dict.fromkeys(path for block in blocks for path in block.branches))
                 low = {path for path, node in zip(paths, _hashes(paths).tolist()) if node in cut}
-                blocks = [block for block in blocks if block.main or not low.intersection(block.paths)]
+                blocks = [block for block in blocks if not low.intersection(block.branches)]
             # Where a page marks its main part, the rest is around it.
-            if any(block.main for block in blocks):
+            if marked:
                 blocks = [block for block in blocks if block.main]
             texts.append("\n\n".join(block.text for block in blocks))
         yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})

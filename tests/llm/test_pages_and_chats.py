@@ -83,6 +83,12 @@ def test_rare_templates_of_a_large_site_are_judged_too(spark):
     assert all(found[i] == f"story {i}" for i in range(12)) and found[12] == "note 0"
 
 
+def test_notices_inside_articles_go_and_headings_stay(spark):
+    page = '<article><h2>Summary</h2><p>story {0}</p><div class="x"><p>Sign up now</p></div></article>'
+    found = texts(spark, [("http://a.org/", page.format(i)) for i in range(20)])
+    assert all(found[i] == f"Summary\n\nstory {i}" for i in range(20))
+
+
 def test_unclosed_and_stray_tags():
     assert [block.text for block in parse_page("<p>a</b></div><td>b<p>c</span> d").blocks] == ["a", "b", "c d"]
 
