@@ -11,8 +11,10 @@ from marquee.llm.exact_duplicates import exact_duplicates
 from marquee.llm.main_text import main_text
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.quality import quality_scores
+from marquee.llm.ranked_search import ranked_search
 from marquee.llm.token_counts import token_counts
 from marquee.llm.url_filter import Rule, filter_urls
+from marquee.llm.vector_duplicates import near_vectors
 from marquee.llm.web_archives import archive_round_trip
 from marquee.sources.tables import read_table
 
@@ -77,3 +79,13 @@ def web_archives_job(spark: SparkSession, root: str) -> DataFrame:
 def main_text_job(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return main_text(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate component of every embedding, among those with its label."""
+    return near_vectors(read_table(spark, root, "embeddings"))
+
+
+def ranked_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
