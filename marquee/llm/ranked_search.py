@@ -33,8 +33,8 @@ _SLICE_BYTES = 1 << 20
 # Stands for the document as a whole among its terms: it occurs once for each of them.
 _ANY_TERM = 0
 
-_BUNDLE = ("slice int, block int, item_id string, owners array<int>, terms array<long>, weights array<long>, "
-           "documents array<long>, doc_ids array<long>, scores array<long>")
+_BUNDLE = {"slice": "int", "block": "int", "item_id": None, "owners": "array<int>", "terms": "array<long>",
+           "weights": "array<long>", "documents": "array<long>", "doc_ids": "array<long>", "scores": "array<long>"}
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +62,8 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               [batch.schema.names[0], "n", "postings"])
 
 
-def _terms(texts: DataFrame, key: str, kind: str) -> DataFrame:
+def _terms(texts: DataFrame, key: str) -> DataFrame:
+    kind = texts.schema[key].dataType.simpleString()
     found = texts.select(key, "text").mapInArrow(
         _term_counts, f"{key} {kind}, n long, postings array<struct<term: long, tf: long>>")
     return found.withColumn("document", F.monotonically_increasing_id()).select(
@@ -91,7 +92,7 @@ def _bundles(items: DataFrame, terms: DataFrame, slice_count: int, blocks: int)
     return (items.join(terms, "term").groupBy("item_id").agg(lists.alias("lists"))
             .select(F.explode(F.sequence(F.lit(0), F.lit(slice_count - 1))).alias("slice"), block.alias("block"), "item_id",
                     "lists.owner", "lists.term", "lists.weight", none, none, none)
-            .toDF(*[column.split()[0] for column in _BUNDLE.split(", ")]))
+            .toDF(*_BUNDLE))
 
 
 class _Postings:
@@ -161,8 +162,8 @@ def ranked_search(docs: DataFrame, items: DataFrame) -> DataFrame:
     ranked one by one; items with the same ``item_id`` (also null) are one item with all their
     terms.  Empty tables give an empty result.  Terms are compared by 64-bit hashes.
     """
-    wanted = stored(_terms(items, "item_id", "string").select("item_id", "term").distinct(), "item-terms")
-    matched = stored(_terms(docs, "doc_id", "long").join(wanted.select("term").distinct(), "term"), "postings")
+    wanted = stored(_terms(items, "item_id").select("item_id", "term").distinct(), "item-terms")
+    matched = stored(_terms(docs, "doc_id").join(wanted.select("term").distinct(), "term"), "postings")
     terms, documents, length, postings = _weighted(matched)
     slice_count = max(1, -(-postings // SLICE_POSTINGS))
     blocks = max(1, -(-wanted.select("item_id").distinct().count() // ITEMS_TOGETHER))
@@ -172,10 +173,12 @@ def ranked_search(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.expr("weight * ((1000000000L * tf) div (1000 * tf + 8 * size))").alias("points"))
     bundles = _bundles(wanted, terms, slice_count, blocks)
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    kinds = {**_BUNDLE, "item_id": wanted.schema["item_id"].dataType.simpleString()}
+    schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
     for owner in range(OWNERS):
         own = points.where(F.col("owner") == owner).drop("owner").select("*", every_block)
         bundles = (bundles.groupBy("slice", "block").cogroup(own.groupBy("slice", "block"))
-                   .applyInArrow(_visit(owner), _BUNDLE))
+                   .applyInArrow(_visit(owner), schema))
     found = bundles.select("item_id", F.inline(F.arrays_zip("doc_ids", "scores")))
     order = Window.partitionBy("item_id").orderBy(F.desc("scores"), "doc_ids")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP)
