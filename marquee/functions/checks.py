@@ -38,11 +38,6 @@ def half_up_cents(col: Column) -> Column:
     return F.round(col, 2).try_cast("decimal(12,2)")
 
 
-def touch_updated_at(df, changed: Column, as_of: Column):
-    """Stamp ``updated_at`` with ``as_of`` on the rows a change touched, as an update trigger would."""
-    return df.withColumn("updated_at", F.when(changed, as_of).otherwise(F.col("updated_at")))
-
-
 def same_key_sets(a, b, key) -> bool:
     """Whether two small keyed sets are equal, in one job (a full outer join finds any difference)."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -35,11 +35,10 @@ def distinct_requests(requests: DataFrame, kinds: list[str]) -> DataFrame:
     return requests.where(F.col("kind").isin(kinds)).dropDuplicates(["request_id"])
 
 
-def order_request_problems(requests: DataFrame) -> DataFrame:
-    """One row per (request, broken rule) for create and amend requests."""
-    reqs = distinct_requests(requests, ["create", "amend"])
+def request_rules() -> list[tuple[str, F.Column]]:
+    """The rules for a create or amend request, each with the condition that breaks it."""
     items = F.col("items")
-    checks = [
+    return [
         ("user_id", F.col("user_id").isNull()),
         ("order_id", (F.col("kind") == "amend") & F.col("order_id").isNull()),
         ("items", items.isNull() | ~F.size(items).between(1, MAX_LINES)),
@@ -48,7 +47,12 @@ def order_request_problems(requests: DataFrame) -> DataFrame:
                                          | ~x["quantity"].between(1, MAX_QUANTITY)), F.lit(False))),
         ("promo_code", F.col("promo_code").isNotNull() & ~F.col("promo_code").rlike(PROMO_CODE_PATTERN)),
     ]
-    kept = F.filter(F.array(*[F.struct(F.lit(n).alias("rule"), c.alias("bad")) for n, c in checks]),
+
+
+def order_request_problems(requests: DataFrame) -> DataFrame:
+    """One row per (request, broken rule) for create and amend requests."""
+    reqs = distinct_requests(requests, ["create", "amend"])
+    kept = F.filter(F.array(*[F.struct(F.lit(n).alias("rule"), c.alias("bad")) for n, c in request_rules()]),
                     lambda x: x["bad"])
     return reqs.select("request_id", "seq", F.explode(kept).alias("_r")).select("request_id", "seq", "_r.rule")
 

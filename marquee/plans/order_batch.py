@@ -1,10 +1,13 @@
 """Creates, cancellations and amendments of orders applied together, as if one at a time.
 
-The three kinds share state: cancellations free stock, promo uses and the user's open-order
-slot for later creates; creates make orders that later cancels and amendments can target;
-amendments move stock and may drop an order's promo.  As in the single-kind ledgers, the batch
-is solved as a fixed point.  Given the requests accepted in the previous round, every request
-reads the state just before it from prefix aggregates over earlier accepted requests:
+Requests affect each other only through something they share: a user, an order, or a product or promo
+code that can run out within the batch.  A product whose stock covers all demand couples nobody.
+So the batch is split into conflict groups, and each task settles whole groups one request after the
+other (``order_fold``).
+
+A group too large for a task, such as all orders of one scarce product, is solved as a fixed point.
+Given the requests accepted in the previous round, every request reads the state just before it from
+prefix aggregates over earlier accepted requests:
 
 * per order: whether it exists yet, whether it was cancelled, which lines it holds (the last
   accepted create or amendment, else the snapshot's), and whether its promo was dropped;
@@ -20,94 +23,132 @@ one and the fixed point is the one-at-a-time result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.checks import first_failure, half_up_cents
+from marquee.functions.checks import first_failure, half_up_cents, same_key_sets
 from marquee.operators import orders as od
+from marquee.operators.components import connected_components
+from marquee.operators.order_fold import FOLD_SCHEMA, fold_orders
 from marquee.operators.prefix import prefix_totals
-from marquee.functions.checks import same_key_sets
-from marquee.plans.order_ledger import MICROS, amend_orders, order_state_rows
 from marquee.session import checkpoint_root, new_work_dir
-from marquee.sources.tables import read_table, write_tables
+from marquee.sources.tables import read_table, stack_tables, stored, write_tables
 
 KINDS = ["create", "cancel", "amend"]
+# Requests and their lines that one task settles in a few seconds.
+GROUP_ROWS = 200_000
 
 
 class BatchInputs:
-    """Facts about every request that do not depend on other requests' verdicts."""
+    """Everything about the requests that does not depend on other requests' verdicts.
 
-    def __init__(self, requests, products, promos, orders, items, operations):
+    ``requests`` has one row per request: its own lines, the order it names as that stands before the
+    batch, the terms of that order's promo (a create's order is its own), and the user's open orders.
+    """
+
+    def __init__(self, requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
+                 items: DataFrame, operations: DataFrame):
         checkpoint_root(requests.sparkSession)
-        reqs = od.distinct_requests(requests, KINDS).checkpoint()
-        problems = od.order_request_problems(requests).select("request_id").distinct().withColumn("_bad", F.lit(True))
-        reqs = reqs.join(problems, "request_id", "left").withColumn(
-            "_invalid", F.when(F.col("kind") == "cancel", F.col("order_id").isNull() | F.col("user_id").isNull())
-            .otherwise(F.coalesce("_bad", F.lit(False)))).drop("_bad")
-        last = od.last_operation_before(reqs.where(F.col("kind") != "cancel").where(F.col("user_id").isNotNull()),
-                                        operations).withColumnRenamed("last_operation_at", "_static_last")
-        promo = od.promo_columns(promos)
-        # New lines: merged for creates, as listed for amendments.
-        listed = (reqs.where(F.col("kind") != "cancel").where(~F.col("_invalid"))
-                  .select("request_id", "kind", F.posexplode("items").alias("line", "it"))
-                  .select("request_id", "kind", F.col("line").cast("int").alias("line"),
-                          F.col("it.product_id").alias("product_id"), F.col("it.quantity").cast("long").alias("quantity")))
+        create, cancel, amend = (F.col("kind") == kind for kind in KINDS)
+        broken = reduce(lambda left, right: left | right, [F.coalesce(rule, F.lit(False)) for _, rule in od.request_rules()])
+        codes = promos.select(F.col("code").alias("promo_code"), F.col("id").alias("_code_promo"))
+        reqs = stored(od.distinct_requests(requests, KINDS).withColumn(
+            "_invalid", F.when(cancel, F.col("order_id").isNull() | F.col("user_id").isNull()).otherwise(broken))
+            .join(codes, "promo_code", "left"), "order-requests")
+        users = reqs.where("user_id is not null").select("user_id").distinct()
+        last = od.last_operation_before(reqs.where(~cancel & F.col("user_id").isNotNull()),
+                                        operations.join(users, "user_id", "left_semi"))
+        open_orders = (orders.where(F.col("status").isin(od.OPEN_ORDER_STATUSES)).join(users, "user_id", "left_semi")
+                       .groupBy("user_id").agg(F.count("*").alias("_open0")))
+
         catalog = products.select(F.col("id").alias("product_id"), F.col("status").alias("_pstatus"),
-                                  F.col("stock").alias("_stock"), "price")
-        judged = listed.join(catalog, "product_id", "left").withColumn(
-            "_reason", F.when(F.col("_pstatus").isNull(), F.lit(od.PRODUCT_NOT_FOUND))
-            .when(F.col("_pstatus") != "ACTIVE", F.lit(od.PRODUCT_INACTIVE)))
+                                  F.col("stock").cast("long").alias("stock"), "price")
+        lines = (reqs.where(~cancel & ~F.col("_invalid")).select("request_id", "kind", F.posexplode("items").alias("line", "it"))
+                 .select("request_id", "kind", "line", "it.product_id", F.col("it.quantity").cast("long").alias("quantity"))
+                 .join(catalog, "product_id", "left")
+                 .withColumn("_reason", F.when(F.col("_pstatus").isNull(), F.lit(od.PRODUCT_NOT_FOUND))
+                             .when(F.col("_pstatus") != "ACTIVE", F.lit(od.PRODUCT_INACTIVE))))
         # The first bad line of an amendment decides its error, the smallest bad product id that of a create.
-        place = F.when(F.col("kind") == "amend", F.col("line")).alias("place")
-        per_request = judged.groupBy("request_id").agg(
-            F.min(F.when(F.col("_reason").isNotNull(), F.struct(place, "product_id", "_reason"))).alias("_badp"),
-            F.sum(F.col("price") * F.col("quantity")).cast(od.SUBTOTAL).alias("subtotal"))
-        # The order each request names: a snapshot order, or one a create of this batch makes.
-        snapshot = orders.select(F.col("id").alias("order_id"), F.col("user_id").alias("_owner"),
-                                 F.col("status").alias("_status0"), F.col("promo_code_id").alias("_promo0"),
-                                 F.lit(None).cast("long").alias("_created_seq"))
-        made = (reqs.where((F.col("kind") == "create") & ~F.col("_invalid"))
-                .join(promo.select("promo_code", "_promo_id"), "promo_code", "left")
-                .select(F.col("request_id").alias("order_id"), F.col("user_id").alias("_owner"),
-                        F.lit("CREATED").alias("_status0"), F.col("_promo_id").alias("_promo0"),
-                        F.col("seq").alias("_created_seq")))
-        targets = snapshot.unionByName(made)
-        target_of = F.when(F.col("kind") == "create", F.col("request_id")).otherwise(F.col("order_id"))
-        self.requests = (reqs.withColumn("_target", target_of)
-                         .join(last, "request_id", "left").join(per_request, "request_id", "left")
-                         .join(targets.withColumnRenamed("order_id", "_target"), "_target", "left")
-                         .join(promo, "promo_code", "left")
-                         .select("request_id", "seq", "kind", "requested_at", "user_id", "order_id", "_target", "promo_code",
-                                 "_invalid", "_static_last", F.col("_badp._reason").alias("_product_error"),
-                                 "subtotal", "_owner", "_status0", "_promo0", "_created_seq", "_promo_id",
-                                 "max_uses", "current_uses", "valid_from", "valid_until", "active",
-                                 "min_order_amount")
-                         .checkpoint())
-        self.new_lines = judged.select("request_id", "kind", "line", "product_id", "quantity", "_stock", "price").checkpoint()
-        self.held = items.groupBy(F.col("order_id").alias("_target"), "product_id").agg(
-            F.sum("quantity").cast("long").alias("quantity")).checkpoint()
-        self.open_users = (orders.where(F.col("status").isin(od.OPEN_ORDER_STATUSES)).groupBy("user_id")
-                           .agg(F.count(F.lit(1)).alias("_open0")).checkpoint())
-        self.promo_terms = promos.select(F.col("id").alias("_held_promo"), F.col("max_uses").alias("_hmax"),
-                                         F.col("current_uses").alias("_huses"), F.col("active").alias("_hactive"),
-                                         F.col("valid_from").alias("_hfrom"), F.col("valid_until").alias("_huntil"),
-                                         F.col("min_order_amount").alias("_hmin")).checkpoint()
+        place = F.when(amend, F.col("line")).alias("place")
+        ordered = lines.groupBy("request_id").agg(
+            F.min(F.when(F.col("_reason").isNotNull(), F.struct(place, "product_id", "_reason"))).alias("_bad"),
+            F.sum(F.col("price") * F.col("quantity")).cast(od.SUBTOTAL).alias("subtotal"),
+            F.sort_array(F.collect_list(F.struct("line", "product_id", "quantity", "stock", "price"))).alias("lines"))
+
+        # The order that a cancel or amendment names: one of the snapshot, or one that a create of this batch makes.
+        named = reqs.where(~create & F.col("order_id").isNotNull()).select("order_id").distinct()
+        snapshot = orders.select(F.col("id").alias("order_id"), F.col("user_id").alias("_held_by"), F.col("status").alias("_status"),
+                                 F.col("promo_code_id").alias("_held_promo"))
+        held = (items.join(named, "order_id", "left_semi").groupBy("order_id", "product_id")
+                .agg(F.sum("quantity").cast("long").alias("quantity"))
+                .groupBy("order_id").agg(F.collect_list(F.struct("product_id", "quantity")).alias("held")))
+        made = reqs.where(create & ~F.col("_invalid")).select(
+            F.col("request_id").alias("order_id"), F.col("user_id").alias("_made_by"), F.col("_code_promo").alias("_made_promo"))
+        targets = (named.join(snapshot, "order_id", "left").join(made, "order_id", "left").join(held, "order_id", "left"))
+        is_made = F.col("_held_by").isNull() & F.col("_made_by").isNotNull()
+        terms = promos.select(F.col("id").alias("_promo0"), "discount_type", "discount_value", "min_order_amount", "max_uses",
+                              "current_uses", "valid_from", "valid_until", "active")
+        since_last = F.unix_micros("requested_at") - F.unix_micros("last_operation_at")
+        self.requests = stored(
+            reqs.join(last, "request_id", "left").join(ordered, "request_id", "left").join(open_orders, "user_id", "left")
+            .join(targets.withColumn("_is_target", F.lit(True)), "order_id", "left")
+            .withColumn("_promo0", F.when(create, F.col("_code_promo")).otherwise(F.coalesce("_held_promo", "_made_promo")))
+            .join(terms, "_promo0", "left")
+            .select("request_id", "seq", "kind", "requested_at", "user_id", "order_id", "_invalid", "_promo0",
+                    F.when(create, F.col("request_id")).otherwise(F.col("order_id")).alias("_target"),
+                    F.when(create, F.col("user_id")).otherwise(F.coalesce("_held_by", "_made_by")).alias("_owner"),
+                    (create | is_made).alias("_made_here"), F.coalesce("_status", F.lit("CREATED")).alias("_status0"),
+                    F.coalesce(since_last < od.RATE_LIMIT_SECONDS * 1_000_000, F.lit(False)).alias("_recent"),
+                    F.coalesce("_open0", F.lit(0)).alias("_open0"), F.col("_bad._reason").alias("_product_error"),
+                    "subtotal", "lines", "held", "discount_type", "discount_value", "max_uses",
+                    F.coalesce("current_uses", F.lit(0)).alias("_uses0"), self._promo_error().alias("_promo_error")),
+            "order-facts")
+
+    @staticmethod
+    def _promo_error() -> F.Column:
+        """What is wrong with the promo of a create or amendment, however often it was used."""
+        found, subtotal, at = F.col("_promo0").isNotNull(), F.col("subtotal"), F.col("requested_at")
+        # An order keeps its promo only while every condition is known to hold.
+        lost = (~F.coalesce("active", F.lit(False)) | F.col("max_uses").isNull() | (at < F.col("valid_from"))
+                | (at > F.col("valid_until")) | (subtotal < F.coalesce("min_order_amount", F.lit(0).cast("decimal(12,2)"))))
+        return (F.when(F.col("kind") == "amend", F.when(found & F.coalesce(lost, F.lit(True)), F.lit(od.PROMO_CODE_INVALID)))
+                .when(F.col("promo_code").isNotNull(), od.promo_verdict(subtotal, at, F.lit(0), found)))
+
+    def only(self, request_ids: DataFrame) -> BatchInputs:
+        """The same facts about some of the requests."""
+        part = object.__new__(BatchInputs)
+        part.requests = self.requests.join(request_ids, "request_id", "left_semi")
+        return part
+
+    @property
+    def new_lines(self) -> DataFrame:
+        """Lines of creates and amendments as listed, with the stock and price of their products."""
+        return self.requests.select("request_id", "kind", F.inline("lines"))
+
+    @property
+    def held(self) -> DataFrame:
+        """Lines of the named orders before the batch."""
+        return (self.requests.where("held is not null").select("_target", "held").dropDuplicates(["_target"])
+                .select("_target", F.inline("held")))
 
 
 def _flag(cond) -> F.Column:
     return F.when(cond, 1).otherwise(0)
 
 
-def judge_batch(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
-    acc = accepted.select("request_id", "_dropped").withColumn("_acc", F.lit(True))
+def _judge_round(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
+    """Verdict of every request, given those that the previous round accepted."""
+    acc = accepted.select("request_id", "dropped").withColumn("_acc", F.lit(True))
     r = (inp.requests.join(acc, "request_id", "left")
          .withColumn("_acc", F.coalesce("_acc", F.lit(False)))
-         .withColumn("_dropped", F.coalesce("_dropped", F.lit(False))).checkpoint())
+         .withColumn("_dropped", F.coalesce("dropped", F.lit(False))).drop("dropped"))
     is_create, is_cancel, is_amend = (F.col("kind") == k for k in KINDS)
 
     # Order timelines.
     o = r.where(F.col("_target").isNotNull()).select(
-        "request_id", "_target", "seq", "kind",
+        "request_id", "_target", "seq",
         _flag(F.col("_acc") & is_cancel).alias("_c"), _flag(F.col("_acc") & is_amend & F.col("_dropped")).alias("_d"),
         F.when(F.col("_acc") & (is_create | is_amend), F.struct("seq", "request_id")).alias("_set"),
         _flag(F.col("_acc") & is_create).alias("_made"))
@@ -119,8 +160,9 @@ def judge_batch(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
     r = r.join(o, "request_id", "left").checkpoint()
 
     # Lines each cancel or amendment finds on its order, and stock moves of accepted requests.
+    new_lines = inp.new_lines
     finds = r.where(~is_create).select("request_id", "seq", "_acc", "_target", "_set_by")
-    new_merged = inp.new_lines.groupBy("request_id", "product_id").agg(F.sum("quantity").alias("quantity"))
+    new_merged = new_lines.groupBy("request_id", "product_id").agg(F.sum("quantity").alias("quantity"))
     from_batch = (finds.where(F.col("_set_by").isNotNull())
                   .join(new_merged.withColumnRenamed("request_id", "_set_by"), "_set_by"))
     from_snapshot = finds.where(F.col("_set_by").isNull()).join(inp.held, "_target")
@@ -133,21 +175,16 @@ def judge_batch(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
              .withColumn("_v", F.when(F.col("_acc"), F.col("_q")).otherwise(0)))
     moves = prefix_totals(moves, ["product_id"], "seq", [("_v", "_moved_before", "sum")], tie="request_id")
     own = found.groupBy("request_id", "product_id").agg(F.sum("quantity").alias("_own"))
-    walk = (inp.new_lines.join(moves.select("request_id", "product_id", "_moved_before"),
-                               ["request_id", "product_id"], "left")
+    walk = (new_lines.join(moves.select("request_id", "product_id", "_moved_before"), ["request_id", "product_id"], "left")
             .join(own, ["request_id", "product_id"], "left"))
+    base = F.col("stock") + F.coalesce("_moved_before", F.lit(0))
     earlier = F.sum("quantity").over(Window.partitionBy("request_id", "product_id").orderBy("line")
                                      .rowsBetween(Window.unboundedPreceding, -1))
-    base = F.col("_stock") + F.coalesce("_moved_before", F.lit(0))
-    available = F.when(F.col("kind") == "amend", base + F.coalesce("_own", F.lit(0)) - F.coalesce(earlier, F.lit(0))) \
-        .otherwise(base)
-    merged_walk = walk.where(F.col("kind") == "create").groupBy("request_id", "product_id").agg(
-        F.sum("quantity").alias("quantity"), F.first("_stock").alias("_stock"), F.first("_moved_before").alias("_moved_before"),
-        F.first("kind").alias("kind"), F.lit(None).cast("long").alias("_own"))
-    short = (walk.where(F.col("kind") == "amend").withColumn("_avail", available)
-             .select("request_id", "quantity", "_avail")
-             .unionByName(merged_walk.withColumn("_avail", base).select("request_id", "quantity", "_avail"))
-             .where(F.col("quantity") > F.col("_avail")).select("request_id").distinct()
+    amended = walk.where(is_amend).select(
+        "request_id", "quantity", (base + F.coalesce("_own", F.lit(0)) - F.coalesce(earlier, F.lit(0))).alias("_left"))
+    created = walk.where(is_create).groupBy("request_id", "product_id").agg(
+        F.sum("quantity").alias("quantity"), F.first(base).alias("_left")).drop("product_id")
+    short = (amended.unionByName(created).where(F.col("quantity") > F.col("_left")).select("request_id").distinct()
              .withColumn("_short", F.lit(True)))
 
     # Users: open orders and recent operations.
@@ -157,83 +194,140 @@ def judge_batch(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
     u = prefix_totals(u, ["user_id"], "seq", [("_open_delta", "_open_before", "sum")], tie="request_id")
     crowded = od.crowded_requests(r.where(~is_cancel)).withColumn("_crowded", F.lit(True))
 
-    # Promo held by the named order, and uses of every promo before each request.
-    held_promo = F.when(~is_create & (F.coalesce("_drops_before", F.lit(0)) == 0), F.col("_promo0"))
-    r = r.withColumn("_held_promo", held_promo)
-    p = r.select("request_id", "seq", F.when(is_create, F.col("_promo_id")).otherwise(F.col("_held_promo")).alias("_pk"),
-                 (_flag(F.col("_acc") & is_create & F.col("_promo_id").isNotNull())
-                  - _flag(F.col("_acc") & is_cancel & F.col("_held_promo").isNotNull())
-                  - _flag(F.col("_acc") & is_amend & F.col("_dropped"))).alias("_pd")).where(F.col("_pk").isNotNull())
-    p = prefix_totals(p, ["_pk"], "seq", [("_pd", "_uses_moved", "sum")], tie="request_id")
+    # Uses of every promo before each request that has or may lose it.
+    has_promo = F.col("_promo0").isNotNull() & (F.coalesce("_drops_before", F.lit(0)) == 0)
+    p = r.where(has_promo).select("request_id", "seq", "_promo0", F.when(
+        F.col("_acc"), F.when(is_create, 1).when(is_cancel | F.col("_dropped"), -1)).alias("_pd"))
+    p = p.fillna(0, ["_pd"])
+    p = prefix_totals(p, ["_promo0"], "seq", [("_pd", "_uses_moved", "sum")], tie="request_id")
     # A counter floored at 0 is a reflected walk: uses = S - min(0, lowest earlier S), where S is
     # the unfloored running total; the lowest earlier total comes from a running minimum.
     p = p.withColumn("_after", F.coalesce("_uses_moved", F.lit(0)) + F.col("_pd"))
-    p = prefix_totals(p, ["_pk"], "seq", [("_after", "_lowest_after", "min")], tie="request_id")
+    p = prefix_totals(p, ["_promo0"], "seq", [("_after", "_lowest_after", "min")], tie="request_id")
     r = (r.join(u.select("request_id", "_open_before"), "request_id", "left").join(crowded, "request_id", "left")
-         .join(inp.open_users, "user_id", "left").join(short, "request_id", "left")
-         .join(p.select("request_id", "_uses_moved", "_lowest_after"), "request_id", "left")
-         .join(inp.promo_terms, "_held_promo", "left"))
+         .join(short, "request_id", "left").join(p.select("request_id", "_uses_moved", "_lowest_after"), "request_id", "left"))
 
-    since_last = F.unix_micros("requested_at") - F.unix_micros("_static_last")
-    too_soon = (since_last < od.RATE_LIMIT_SECONDS * MICROS) | F.col("_crowded")
-    exists = F.col("_owner").isNotNull() & (F.col("_created_seq").isNull() | (F.coalesce("_made_before", F.lit(0)) > 0))
+    exists = F.col("_owner").isNotNull() & (~F.col("_made_here") | (F.coalesce("_made_before", F.lit(0)) > 0))
     status_now = F.when(F.coalesce("_cancels_before", F.lit(0)) > 0, F.lit("CANCELED")).otherwise(F.col("_status0"))
-    open_now = F.coalesce("_open0", F.lit(0)) + F.coalesce("_open_before", F.lit(0))
-    def floored_uses(start):
-        start = F.coalesce(start, F.lit(0))
-        running = start + F.coalesce("_uses_moved", F.lit(0))
-        lowest = F.least(F.lit(0), start, start + F.coalesce("_lowest_after", F.lit(0)))
-        return running - lowest
-
-    create_uses = floored_uses(F.col("current_uses"))
-    held_uses = floored_uses(F.col("_huses"))
+    running = F.col("_uses0") + F.coalesce("_uses_moved", F.lit(0))
+    uses = running - F.least(F.lit(0), F.col("_uses0") + F.coalesce("_lowest_after", F.lit(0)))
+    used_up = has_promo & (uses >= F.col("max_uses"))
+    invalid = (F.col("_invalid"), od.VALIDATION_ERROR)
+    too_soon = (F.col("_recent") | F.col("_crowded"), od.ORDER_LIMIT_EXCEEDED)
+    named = [(~exists, od.ORDER_NOT_FOUND), (F.col("_owner") != F.col("user_id"), od.ORDER_OWNERSHIP_VIOLATION)]
+    goods = [(F.col("_product_error") == code, code) for code in (od.PRODUCT_NOT_FOUND, od.PRODUCT_INACTIVE)]
+    goods.append((F.col("_short"), od.INSUFFICIENT_STOCK))
     create_error = first_failure(
-        (F.col("_invalid"), od.VALIDATION_ERROR),
-        (too_soon, od.ORDER_LIMIT_EXCEEDED),
-        (open_now > 0, od.ORDER_HAS_ACTIVE),
-        (F.col("_product_error") == od.PRODUCT_NOT_FOUND, od.PRODUCT_NOT_FOUND),
-        (F.col("_product_error") == od.PRODUCT_INACTIVE, od.PRODUCT_INACTIVE),
-        (F.col("_short"), od.INSUFFICIENT_STOCK))
-    cancel_error = first_failure(
-        (F.col("_invalid"), od.VALIDATION_ERROR),
-        (~exists, od.ORDER_NOT_FOUND),
-        (F.col("_owner") != F.col("user_id"), od.ORDER_OWNERSHIP_VIOLATION),
-        (~status_now.isin(od.OPEN_ORDER_STATUSES), od.INVALID_STATE_TRANSITION))
-    amend_error = first_failure(
-        (F.col("_invalid"), od.VALIDATION_ERROR),
-        (too_soon, od.ORDER_LIMIT_EXCEEDED),
-        (~exists, od.ORDER_NOT_FOUND),
-        (F.col("_owner") != F.col("user_id"), od.ORDER_OWNERSHIP_VIOLATION),
-        (status_now != "CREATED", od.INVALID_STATE_TRANSITION),
-        (F.col("_product_error") == od.PRODUCT_NOT_FOUND, od.PRODUCT_NOT_FOUND),
-        (F.col("_product_error") == od.PRODUCT_INACTIVE, od.PRODUCT_INACTIVE),
-        (F.col("_short"), od.INSUFFICIENT_STOCK))
-    promo_error = od.promo_verdict(F.col("subtotal"), F.col("requested_at"), create_uses)
-    has_code = F.col("promo_code").isNotNull()
-    error = (F.when(is_create, F.coalesce(create_error, F.when(has_code, promo_error)))
-             .when(is_cancel, cancel_error).otherwise(amend_error))
-    drop = is_amend & F.col("_held_promo").isNotNull() & F.coalesce(
-        ~F.coalesce("_hactive", F.lit(False)) | (held_uses >= F.col("_hmax")) | (F.col("requested_at") < F.col("_hfrom"))
-        | (F.col("requested_at") > F.col("_huntil"))
-        | (F.col("subtotal") < F.coalesce("_hmin", F.lit(0).cast("decimal(12,2)"))), F.lit(True))
-    return r.select("request_id", "seq", "kind", error.alias("error_code"), drop.alias("_dropped"))
+        invalid, too_soon, (F.col("_open0") + F.coalesce("_open_before", F.lit(0)) > 0, od.ORDER_HAS_ACTIVE), *goods,
+        (used_up | (F.col("_promo_error") == od.PROMO_CODE_INVALID), od.PROMO_CODE_INVALID))
+    error = (F.when(is_create, F.coalesce(create_error, F.col("_promo_error")))
+             .when(is_cancel, first_failure(invalid, *named, (~status_now.isin(od.OPEN_ORDER_STATUSES), od.INVALID_STATE_TRANSITION)))
+             .otherwise(first_failure(invalid, too_soon, *named, (status_now != "CREATED", od.INVALID_STATE_TRANSITION), *goods)))
+    drop = is_amend & has_promo & F.coalesce(F.col("_promo_error").isNotNull() | used_up, F.lit(True))
+    return r.select("request_id", "seq", "kind", error.alias("error_code"), drop.alias("dropped"),
+                    (has_promo & ~drop).alias("keeps_promo"))
+
+
+def _settle_by_rounds(inputs: BatchInputs) -> DataFrame:
+    """Verdicts as the fixed point of rounds over all requests."""
+    accepted = inputs.requests.sparkSession.createDataFrame([], "request_id string, dropped boolean")
+    while True:
+        verdicts = _judge_round(inputs, accepted).checkpoint()
+        now_accepted = verdicts.where("error_code is null").select("request_id", "dropped")
+        if same_key_sets(now_accepted, accepted, ["request_id", "dropped"]):
+            return verdicts
+        accepted = now_accepted
+
+
+def _settle_in_tasks(grouped: DataFrame) -> DataFrame:
+    """Verdicts of groups (column ``group``) that each fit a task."""
+    rows = grouped.select(
+        "group", "request_id", "seq", "kind", "user_id", F.unix_micros("requested_at").alias("at"), F.col("_invalid").alias("invalid"),
+        F.col("_recent").alias("recent"), F.col("_open0").alias("open_orders"), F.col("_product_error").alias("product_error"),
+        F.col("_target").alias("target"), F.col("_owner").alias("owner"), F.col("_made_here").alias("made_here"),
+        F.col("_status0").alias("status"), F.col("_promo0").alias("promo"), F.col("_promo_error").alias("promo_error"),
+        "max_uses", F.col("_uses0").alias("uses"), "lines", "held")
+    rows = rows.withColumn("lines", F.transform("lines", lambda x: x.dropFields("price", "line")))
+    return rows.repartition("group").sortWithinPartitions("group", "seq", "request_id").mapInArrow(fold_orders, FOLD_SCHEMA)
+
+
+def _conflicts(requests: DataFrame) -> DataFrame:
+    """``(request_id, thing)`` for everything through which requests can change each other's verdicts.
+
+    A request that is refused whatever the others do, and for the same reason, needs no link.  A product or
+    promo binds requests if it can run out, but isn't certain to be gone all along.
+    """
+    create, cancel, _ = (F.col("kind") == kind for kind in KINDS)
+    undecided = requests.where(~F.col("_invalid") & ~F.col("_recent"))
+    able = undecided.where(F.col("_product_error").isNull() & (F.col("_owner") == F.col("user_id")))
+    takes = able.select("request_id", F.inline(F.transform(
+        "lines", lambda x: F.struct(x["product_id"].alias("product_id"), x["quantity"].alias("takes"), x["stock"].alias("stock")))))
+    gives = able.select("request_id", F.inline("held")).withColumnRenamed("quantity", "gives")
+    most = takes.select("product_id", "stock").distinct().join(
+        gives.groupBy("product_id").agg(F.sum("gives").alias("back")), "product_id", "left").select(
+        "product_id", (F.col("stock") + F.coalesce("back", F.lit(0))).alias("most"))
+    hopeless = takes.join(most, "product_id").where("takes > most").select("request_id").distinct()
+    able = able.join(hopeless, "request_id", "left_anti")
+    takes = takes.join(hopeless, "request_id", "left_anti")
+    scarce = takes.groupBy("product_id").agg(F.sum("takes").alias("takes"), F.max("stock").alias("stock")).where("takes > stock")
+    moves = takes.select("request_id", "product_id").unionByName(gives.select("request_id", "product_id"))
+    promos = able.where(F.col("_promo0").isNotNull() & (~create | F.coalesce(F.col("_promo_error") != od.PROMO_CODE_INVALID, F.lit(True))))
+    uses = promos.groupBy("_promo0").agg(
+        F.sum(create.cast("long")).alias("more"), F.sum((~create).cast("long")).alias("less"),
+        F.max("_uses0").alias("uses"), F.max("max_uses").alias("most"))
+    limited = uses.where("uses + more >= most and uses - less < most")
+    things = [
+        undecided.select("request_id", F.lit("user").alias("kind"), F.col("user_id").alias("name")),
+        undecided.select("request_id", F.lit("order").alias("kind"), F.col("_target").alias("name")),
+        moves.join(scarce, "product_id", "left_semi").select("request_id", F.lit("product").alias("kind"), F.col("product_id").alias("name")),
+        promos.join(limited, "_promo0", "left_semi").select("request_id", F.lit("promo").alias("kind"), F.col("_promo0").alias("name"))]
+    return reduce(DataFrame.unionByName, things).where("name is not null").select("request_id", F.struct("kind", "name").alias("thing"))
+
+
+def with_conflict_groups(requests: DataFrame) -> DataFrame:
+    """Add ``group``, the same for requests that affect each other, directly or through others."""
+    things = stored(_conflicts(requests), "order-conflicts")
+    shared = things.groupBy("thing").agg(F.min("request_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    links = things.join(shared, "thing").select(F.col("request_id").alias("a"), "b")
+    groups = connected_components(links).withColumnsRenamed({"node": "request_id", "component": "group"})
+    return requests.join(groups, "request_id", "left").withColumn("group", F.coalesce("group", "request_id"))
+
+
+def settle(inputs: BatchInputs) -> DataFrame:
+    """Verdict of every request, with the flags ``dropped`` and ``keeps_promo`` for its order's promo.
+
+    A batch that fits a task is settled there as one group.
+    """
+    rows = F.sum(F.lit(1) + F.greatest(F.size("lines"), F.lit(0)) + F.greatest(F.size("held"), F.lit(0)))
+    if (inputs.requests.agg(rows).first()[0] or 0) <= GROUP_ROWS:
+        return stored(_settle_in_tasks(inputs.requests.withColumn("group", F.lit(""))), "order-verdicts")
+    grouped = stored(with_conflict_groups(inputs.requests), "order-groups")
+    large = stored(grouped.groupBy("group").agg(rows.alias("rows")).where(F.col("rows") > GROUP_ROWS), "large-groups")
+    settled = _settle_in_tasks(grouped.join(large, "group", "left_anti"))
+    if not large.isEmpty():
+        rest = inputs.only(grouped.join(large, "group", "left_semi").select("request_id"))
+        settled = settled.unionByName(_settle_by_rounds(rest))
+    return stored(settled, "order-verdicts")
 
 
 def apply_order_requests(requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
                          items: DataFrame, operations: DataFrame) -> tuple[DataFrame, BatchInputs]:
     """One verdict per create, cancel and amendment of the batch, applied in ``seq`` order."""
-    spark = requests.sparkSession
     inputs = BatchInputs(requests, products, promos, orders, items, operations)
-    accepted = spark.createDataFrame([], "request_id string, _dropped boolean")
-    while True:
-        verdicts = judge_batch(inputs, accepted).checkpoint()
-        now_accepted = verdicts.where(F.col("error_code").isNull()).select("request_id", "_dropped")
-        if same_key_sets(now_accepted, accepted, ["request_id", "_dropped"]):
-            break
-        accepted = now_accepted
-    return verdicts.select("request_id", "seq", "kind", "error_code",
-                           F.when(F.col("error_code").isNull() & (F.col("kind") == "amend"), F.col("_dropped"))
-                           .alias("promo_dropped")), inputs
+    dropped = F.when(F.col("error_code").isNull() & (F.col("kind") == "amend"), F.col("dropped"))
+    return settle(inputs).select("request_id", "seq", "kind", "error_code", dropped.alias("promo_dropped")), inputs
+
+
+def priced_verdicts(inputs: BatchInputs) -> DataFrame:
+    """Verdicts with the order's new amounts; those of rejected requests are NULL."""
+    d = F.when(F.col("keeps_promo"), od.discount_amount(F.col("subtotal"), F.col("discount_type"), F.col("discount_value"))).otherwise(
+        F.lit(0).cast("decimal(24,6)"))
+    ok = F.col("error_code").isNull()
+    facts = inputs.requests.select("request_id", "order_id", "subtotal", "discount_type", "discount_value")
+    return settle(inputs).join(facts, "request_id").select(
+        "request_id", "seq", "order_id", "error_code", F.when(ok, F.col("dropped")).alias("promo_dropped"),
+        F.when(ok, half_up_cents(F.col("subtotal"))).alias("subtotal"), F.when(ok, half_up_cents(d)).alias("discount_amount"),
+        F.when(ok, half_up_cents(F.col("subtotal") - d)).alias("total_amount"))
 
 
 def order_batch_state(verdicts: DataFrame, inputs: BatchInputs, products: DataFrame, promos: DataFrame,
@@ -247,14 +341,14 @@ def order_batch_state(verdicts: DataFrame, inputs: BatchInputs, products: DataFr
                 .join(inputs.requests, "request_id").checkpoint())
     create, cancel, amend = (F.col("kind") == k for k in KINDS)
     touched = accepted.groupBy(F.col("_target").alias("id")).agg(
-        F.max(F.when(create, F.struct("user_id", "requested_at", "_promo_id"))).alias("_made"),
+        F.max(F.when(create, F.struct("user_id", "requested_at", "_promo0"))).alias("_made"),
         F.max(F.when(~cancel, F.struct("seq", "request_id", "subtotal"))).alias("_set"),
         F.max(F.struct("seq", "requested_at")).alias("_last"),
         F.max(amend & F.col("promo_dropped")).alias("_lost"), F.max(cancel).alias("_cancelled")).checkpoint()
     lost = F.coalesce("_lost", F.lit(False))
 
     made = touched.where(F.col("_made").isNotNull()).select(
-        "id", "_made.user_id", F.lit("CREATED").alias("status"), F.col("_made._promo_id").alias("promo_code_id"),
+        "id", "_made.user_id", F.lit("CREATED").alias("status"), F.col("_made._promo0").alias("promo_code_id"),
         F.lit(0).cast("decimal(12,2)").alias("total_amount"), F.lit(0).cast("decimal(12,2)").alias("discount_amount"),
         F.col("_made.requested_at").alias("created_at"), F.col("_made.requested_at").alias("updated_at"))
     terms = promos.select(F.col("id").alias("promo_code_id"), "discount_type", "discount_value")
@@ -289,7 +383,7 @@ def order_batch_state(verdicts: DataFrame, inputs: BatchInputs, products: DataFr
 
     # A counter never falls below 0, so its lowest running total decides how far it is lifted.
     uses = accepted.join(touched.select(F.col("id").alias("_target"), "_lost"), "_target").select(
-        "request_id", "seq", F.when(create, F.col("_promo_id")).when(amend & F.col("promo_dropped"), F.col("_promo0"))
+        "request_id", "seq", F.when(create, F.col("_promo0")).when(amend & F.col("promo_dropped"), F.col("_promo0"))
         .when(cancel & ~lost, F.col("_promo0")).alias("id"), F.when(create, 1).otherwise(-1).alias("_step"))
     uses = prefix_totals(uses.where(F.col("id").isNotNull()), ["id"], "seq", [("_step", "_before", "sum")], tie="request_id")
     uses = uses.groupBy("id").agg(F.sum("_step").alias("_sum"),
@@ -310,14 +404,20 @@ def order_batch_state(verdicts: DataFrame, inputs: BatchInputs, products: DataFr
 TABLES = ["order_requests", "products", "promo_codes", "market_orders", "order_items", "user_operations"]
 
 
-def amend_orders_job(spark, root, output=None):
-    """Verdicts of the batch's amendments alone; the new tables go to the new folder ``output``."""
-    requests, *snapshots = (read_table(spark, root, n) for n in TABLES)
-    amendments = requests.where("kind = 'amend'")
-    verdicts = amend_orders(amendments, *snapshots)[0].checkpoint()
-    state = order_batch_state(verdicts, BatchInputs(amendments, *snapshots), *snapshots)
-    write_tables(state, output or new_work_dir(spark, "order-state"))
-    return verdicts
+def order_state_rows(state: dict[str, DataFrame]) -> DataFrame:
+    """The rows of the five marketplace tables in one, without the ids that a run makes up."""
+    columns = {
+        "market_orders": {"amount": "total_amount"} | {c: c for c in (
+            "id", "user_id", "status", "promo_code_id", "discount_amount", "created_at", "updated_at")},
+        "order_items": {"order_id": "order_id", "product_id": "product_id", "quantity": "quantity", "amount": "price_at_order"},
+        "products": {"id": "id", "quantity": "stock"},
+        "promo_codes": {"id": "id", "quantity": "current_uses"},
+        "user_operations": {"user_id": "user_id", "status": "operation_type", "created_at": "created_at"},
+    }
+    return stack_tables(state, columns, {
+        "id": "string", "user_id": "string", "order_id": "string", "product_id": "string", "status": "string",
+        "quantity": "int", "amount": "decimal(12,2)", "discount_amount": "decimal(12,2)", "promo_code_id": "string",
+        "created_at": "timestamp", "updated_at": "timestamp"})
 
 
 def _apply(spark: SparkSession, root: str, output: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:

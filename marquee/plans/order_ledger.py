@@ -1,155 +1,29 @@
-"""Order placement and cancellation applied from request batches as if one at a time.
-
-Placement couples users (rate limit, one open order), products (stock) and promo codes (use
-caps), so no single key partitions it.  It is solved as a fixed point: every round judges
-requests against the snapshots plus the requests that the previous round accepted *earlier in
-seq order*.  Because a verdict depends only on earlier requests, each round settles at least
-the next undecided request and the fixed point equals one-at-a-time execution; in practice a
-few rounds suffice.  An accepted create can only take something away from later ones, so a request
-with the same outcome in two successive rounds keeps it, and each round of a placement judges
-only the requests whose outcome just changed.  The running totals of earlier accepted requests come from two-level prefix
-aggregates, so a popular product or code never forms one huge window partition, and each
-round's accepted set is checkpointed to cut the lineage.
-"""
+"""Batches of one kind of order request: creates, cancellations or amendments, as if one at a time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import logging
-
-from marquee.functions.checks import first_failure, half_up_cents, same_key_sets
+from marquee.functions.checks import first_failure
 from marquee.operators import orders as od
-from marquee.operators.prefix import prefix_before, prefix_totals
+from marquee.plans.order_batch import TABLES, BatchInputs, order_batch_state, order_state_rows, priced_verdicts
 from marquee.session import checkpoint_root, new_work_dir
-from marquee.sources.tables import read_table, stack_tables, write_tables
-
-MICROS = 1_000_000
-log = logging.getLogger(__name__)
-
-
-class PlacementInputs:
-    """Everything about a batch of creates that does not depend on other requests' verdicts."""
-
-    def __init__(self, requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
-                 operations: DataFrame):
-        checkpoint_root(requests.sparkSession)
-        reqs = od.distinct_requests(requests, ["create"])
-        bad = od.order_request_problems(requests).select("request_id").distinct().withColumn("_invalid", F.lit(True))
-        last = od.last_operation_before(reqs.where(F.col("user_id").isNotNull()), operations).withColumnRenamed(
-            "last_operation_at", "_static_last")
-        open_users = od.users_with_open_orders(orders).withColumn("_holds_order", F.lit(True))
-        lines = od.merge_order_lines(requests)
-        checked = od.product_check(lines, products)
-        priced = od.price_order_requests(lines, products, checked)
-        promo = od.promo_columns(promos)
-        self.requests = (reqs.join(bad, "request_id", "left").join(last, "request_id", "left")
-                         .join(open_users, "user_id", "left")
-                         .join(checked.select("request_id", F.col("error_code").alias("_product_error")),
-                               "request_id", "left")
-                         .join(priced, "request_id", "left")
-                         .join(promo, "promo_code", "left")
-                         .select("request_id", "seq", "requested_at", "user_id", "promo_code", "_invalid",
-                                 "_static_last", "_holds_order", "_product_error", "subtotal", "_promo_id", "discount_type",
-                                 "discount_value", "min_order_amount", "max_uses", "current_uses", "valid_from",
-                                 "valid_until", "active")
-                         .checkpoint())
-        stock = products.select(F.col("id").alias("product_id"), F.col("stock").alias("_stock"),
-                                F.col("price").alias("price_at_order"))
-        self.lines = (lines.join(reqs.select("request_id", "seq"), "request_id")
-                      .join(stock, "product_id", "left").checkpoint())
-
-
-def judge(inputs: PlacementInputs, state: DataFrame) -> DataFrame:
-    """Verdicts of the open requests of ``state``, given the accepted ones.
-
-    ``state`` has request_id and the flags ``_acc`` (accepted so far) and ``_open`` (to be judged).
-    """
-    involved = state.where(F.col("_acc") | F.col("_open"))
-    reqs = inputs.requests.join(involved, "request_id").checkpoint()
-    # Whoever has an order accepted gets no second one, so a user's first accepted request is enough.
-    users = (reqs.where(F.col("_acc") & F.col("user_id").isNotNull()).groupBy("user_id")
-             .agg(F.min(F.struct("seq", "request_id", "requested_at")).alias("_first")))
-    promos = reqs.where(F.col("_promo_id").isNotNull()).select(
-        "request_id", "_promo_id", "seq", F.when(F.col("_acc"), 1).otherwise(0).alias("_u"))
-    promos = prefix_before(promos, ["_promo_id"], "seq", "_u", "_uses_before", tie="request_id")
-    lines = inputs.lines.join(involved, "request_id").withColumn(
-        "_q", F.when(F.col("_acc"), F.col("quantity")).otherwise(F.lit(0)))
-    lines = prefix_before(lines, ["product_id"], "seq", "_q", "_used_before", tie="request_id")
-    short = (lines.where(F.col("quantity") > F.col("_stock") - F.coalesce("_used_before", F.lit(0)))
-             .select("request_id").distinct().withColumn("_short", F.lit(True)))
-
-    j = (reqs.where("_open").join(users, "user_id", "left")
-         .join(promos.select("request_id", "_uses_before"), "request_id", "left")
-         .join(short, "request_id", "left"))
-    now = F.unix_micros("requested_at")
-    has_earlier = F.struct("_first.seq", "_first.request_id") < F.struct("seq", "request_id")
-    batch_last = F.when(has_earlier & (F.col("_first.requested_at") <= F.col("requested_at")), F.unix_micros("_first.requested_at"))
-    last = F.greatest(F.unix_micros("_static_last"), batch_last)
-    uses = F.coalesce("current_uses", F.lit(0)) + F.coalesce("_uses_before", F.lit(0))
-    error = first_failure(
-        (F.col("_invalid"), od.VALIDATION_ERROR),
-        (now - last < od.RATE_LIMIT_SECONDS * MICROS, od.ORDER_LIMIT_EXCEEDED),
-        (F.col("_holds_order") | (F.col("_first").isNotNull() & has_earlier), od.ORDER_HAS_ACTIVE),
-        (F.col("_product_error") == od.PRODUCT_NOT_FOUND, od.PRODUCT_NOT_FOUND),
-        (F.col("_product_error") == od.PRODUCT_INACTIVE, od.PRODUCT_INACTIVE),
-        (F.col("_short"), od.INSUFFICIENT_STOCK),
-    )
-    promo_error = F.when(F.col("promo_code").isNotNull(), od.promo_verdict(F.col("subtotal"), F.col("requested_at"), uses))
-    return j.select("request_id", "seq", F.coalesce(error, promo_error).alias("error_code"))
+from marquee.sources.tables import read_table, write_tables
 
 
 def place_orders(requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
-                 operations: DataFrame) -> tuple[DataFrame, PlacementInputs]:
+                 operations: DataFrame) -> tuple[DataFrame, BatchInputs]:
     """Verdicts and amounts of a batch of creates applied one at a time in ``seq`` order."""
-    inputs = PlacementInputs(requests, products, promos, orders, operations)
-    state = inputs.requests.select("request_id", F.lit(False).alias("_acc"), F.lit(True).alias("_open"))
-    rounds = 0
-    while not state.where("_open").isEmpty():
-        rounds += 1
-        judged = judge(inputs, state).select("request_id", F.col("error_code").isNull().alias("_now"))
-        state = state.join(judged, "request_id", "left").select(
-            "request_id", F.coalesce("_now", "_acc").alias("_acc"),
-            F.coalesce(F.col("_now") != F.col("_acc"), F.lit(False)).alias("_open")).checkpoint()
-    log.info("order placement settled after %d rounds", rounds)
-    # Outcomes are final; which check refuses a request first shows only against the final state.
-    verdicts = judge(inputs, state.withColumn("_open", F.lit(True))).checkpoint()
-    d = od.discount_amount(F.col("subtotal"), F.col("discount_type"), F.col("discount_value"))
-    d = F.when(F.col("promo_code").isNull(), F.lit(0).cast("decimal(24,6)")).otherwise(d)
-    ok = F.col("error_code").isNull()
-    result = verdicts.join(inputs.requests, ["request_id", "seq"]).select(
-        "request_id", "seq", "error_code",
-        F.when(ok, half_up_cents(F.col("subtotal"))).alias("subtotal"),
-        F.when(ok, half_up_cents(d)).alias("discount_amount"),
-        F.when(ok, half_up_cents(F.col("subtotal") - d)).alias("total_amount"))
-    return result, inputs
+    no_items = requests.sparkSession.createDataFrame([], "order_id string, product_id string, quantity int")
+    inputs = BatchInputs(requests.where("kind = 'create'"), products, promos, orders, no_items, operations)
+    return priced_verdicts(inputs).drop("order_id", "promo_dropped"), inputs
 
 
-def placement_state(result: DataFrame, inputs: PlacementInputs, products: DataFrame, promos: DataFrame,
+def placement_state(result: DataFrame, inputs: BatchInputs, products: DataFrame, promos: DataFrame,
                     orders: DataFrame, items: DataFrame, operations: DataFrame) -> dict[str, DataFrame]:
     """New orders, lines, stock, promo uses and operations after the accepted creates."""
-    ok = result.where(F.col("error_code").isNull())
-    acc = ok.join(inputs.requests.select("request_id", "user_id", "requested_at", "_promo_id"), "request_id")
-    new_orders = acc.select(F.col("request_id").alias("id"), "user_id", F.lit("CREATED").alias("status"),
-                            F.col("_promo_id").alias("promo_code_id"), "total_amount", "discount_amount",
-                            F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at"))
-    lines = inputs.lines.join(ok.select("request_id"), "request_id", "left_semi")
-    new_items = lines.select(F.sha2(F.concat_ws("|", "request_id", "product_id"), 256).alias("id"),
-                             F.col("request_id").alias("order_id"), "product_id",
-                             F.col("quantity").cast("int").alias("quantity"), "price_at_order")
-    taken = lines.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
-    new_products = (products.join(taken.withColumnRenamed("product_id", "id"), "id", "left")
-                    .withColumn("stock", (F.col("stock") - F.coalesce("_taken", F.lit(0))).cast("int")).drop("_taken"))
-    used = acc.where(F.col("_promo_id").isNotNull()).groupBy(F.col("_promo_id").alias("id")).agg(F.count(F.lit(1)).alias("_n"))
-    new_promos = (promos.join(used, "id", "left")
-                  .withColumn("current_uses", F.when(F.col("_n").isNotNull(), F.coalesce("current_uses", F.lit(0)) + F.col("_n"))
-                              .otherwise(F.col("current_uses")).cast("int")).drop("_n"))
-    new_ops = acc.select(F.sha2(F.concat_ws("|", F.lit("CREATE_ORDER"), "request_id"), 256).alias("id"), "user_id",
-                         F.lit("CREATE_ORDER").alias("operation_type"), F.col("requested_at").alias("created_at"))
-    return {"market_orders": orders.unionByName(new_orders), "order_items": items.unionByName(new_items),
-            "products": new_products, "promo_codes": new_promos,
-            "user_operations": operations.unionByName(new_ops)}
+    return order_batch_state(result.withColumn("promo_dropped", F.lit(False)), inputs, products, promos, orders, items, operations)
 
 
 def cancel_orders(requests: DataFrame, orders: DataFrame) -> DataFrame:
@@ -192,18 +66,23 @@ def cancellation_state(verdicts: DataFrame, orders: DataFrame, items: DataFrame,
     return {"market_orders": new_orders, "products": new_products, "promo_codes": new_promos}
 
 
-def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    names = ["order_requests", "products", "promo_codes", "market_orders", "order_items", "user_operations"]
-    return {n: read_table(spark, root, n) for n in names}
+def amend_orders(requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
+                 items: DataFrame, operations: DataFrame) -> tuple[DataFrame, BatchInputs]:
+    """Verdicts and new amounts of a batch of amendments applied one at a time in ``seq`` order.
+
+    An accepted amendment returns the order's current lines to stock, takes its new lines
+    (unmerged, at current prices), keeps the order's promo only while it is marked active and still
+    usable (its own use counts toward the cap; a NULL minimum is 0) and otherwise drops it and
+    returns the use.
+    """
+    inputs = BatchInputs(requests.where("kind = 'amend'"), products, promos, orders, items, operations)
+    return priced_verdicts(inputs), inputs
 
 
 def _place(spark: SparkSession, root: str, output: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    t = _tables(spark, root)
-    result, inputs = place_orders(t["order_requests"], t["products"], t["promo_codes"], t["market_orders"],
-                                  t["user_operations"])
-    result = result.checkpoint()
-    state = placement_state(result, inputs, t["products"], t["promo_codes"], t["market_orders"], t["order_items"],
-                            t["user_operations"])
+    requests, products, promos, orders, items, operations = (read_table(spark, root, n) for n in TABLES)
+    result, inputs = place_orders(requests, products, promos, orders, operations)
+    state = placement_state(result, inputs, products, promos, orders, items, operations)
     return result, write_tables(state, output or new_work_dir(spark, "order-state"))
 
 
@@ -217,177 +96,26 @@ def order_state_after_placement_job(spark, root, output=None):
     return order_state_rows(_place(spark, root, output)[1])
 
 
-def order_state_rows(state: dict[str, DataFrame]) -> DataFrame:
-    """The rows of the five marketplace tables in one, without the ids that a run makes up."""
-    columns = {
-        "market_orders": {"amount": "total_amount"} | {c: c for c in (
-            "id", "user_id", "status", "promo_code_id", "discount_amount", "created_at", "updated_at")},
-        "order_items": {"order_id": "order_id", "product_id": "product_id", "quantity": "quantity", "amount": "price_at_order"},
-        "products": {"id": "id", "quantity": "stock"},
-        "promo_codes": {"id": "id", "quantity": "current_uses"},
-        "user_operations": {"user_id": "user_id", "status": "operation_type", "created_at": "created_at"},
-    }
-    return stack_tables(state, columns, {
-        "id": "string", "user_id": "string", "order_id": "string", "product_id": "string", "status": "string",
-        "quantity": "int", "amount": "decimal(12,2)", "discount_amount": "decimal(12,2)", "promo_code_id": "string",
-        "created_at": "timestamp", "updated_at": "timestamp"})
-
-
 def cancel_orders_job(spark, root, output=None):
     """Verdicts of the cancellations; the changed tables go to the new folder ``output``."""
-    t = _tables(spark, root)
+    requests, products, promos, orders, items, _ = (read_table(spark, root, n) for n in TABLES)
     checkpoint_root(spark)
-    verdicts = cancel_orders(t["order_requests"], t["market_orders"]).checkpoint()
-    write_tables(cancellation_state(verdicts, t["market_orders"], t["order_items"], t["products"], t["promo_codes"]),
-                 output or new_work_dir(spark, "order-state"))
+    verdicts = cancel_orders(requests, orders).checkpoint()
+    write_tables(cancellation_state(verdicts, orders, items, products, promos), output or new_work_dir(spark, "order-state"))
     return verdicts.drop("requested_at")
 
 
-class AmendInputs:
-    """Static facts of a batch of amendments: validation, ownership, lines and catalog data."""
-
-    def __init__(self, requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
-                 items: DataFrame, operations: DataFrame):
-        checkpoint_root(requests.sparkSession)
-        reqs = od.distinct_requests(requests, ["amend"])
-        bad = od.order_request_problems(requests).select("request_id").distinct().withColumn("_invalid", F.lit(True))
-        last = od.last_operation_before(reqs.where(F.col("user_id").isNotNull()), operations).withColumnRenamed(
-            "last_operation_at", "_static_last")
-        target = orders.select(F.col("id").alias("order_id"), F.col("user_id").alias("_owner"),
-                               F.col("status").alias("_status"), F.col("promo_code_id").alias("_order_promo"))
-        lines = (reqs.select("request_id", "seq", "order_id", F.posexplode("items").alias("line", "it"))
-                 .select("request_id", "seq", "order_id", F.col("line").cast("int").alias("line"),
-                         F.col("it.product_id").alias("product_id"), F.col("it.quantity").cast("long").alias("quantity")))
-        catalog = products.select(F.col("id").alias("product_id"), F.col("status").alias("_pstatus"),
-                                  F.col("stock").alias("_stock"), F.col("price").alias("price_at_order"))
-        judged = lines.join(catalog, "product_id", "left").withColumn(
-            "_reason", F.when(F.col("_pstatus").isNull(), F.lit(od.PRODUCT_NOT_FOUND))
-            .when(F.col("_pstatus") != "ACTIVE", F.lit(od.PRODUCT_INACTIVE)))
-        product_error = judged.groupBy("request_id").agg(
-            F.min(F.when(F.col("_reason").isNotNull(), F.struct("line", "_reason"))).alias("_bad"),
-            F.sum(F.col("price_at_order") * F.col("quantity")).cast(od.SUBTOTAL).alias("subtotal"))
-        promo = promos.select(F.col("id").alias("_order_promo"), "discount_type", "discount_value",
-                              "min_order_amount", "max_uses", "current_uses", "valid_from", "valid_until", "active")
-        self.requests = (reqs.join(bad, "request_id", "left").join(last, "request_id", "left")
-                         .join(target, "order_id", "left").join(product_error, "request_id", "left")
-                         .join(promo, "_order_promo", "left")
-                         .select("request_id", "seq", "requested_at", "user_id", "order_id", "_invalid",
-                                 "_static_last", "_owner", "_status", "_order_promo",
-                                 F.col("_bad._reason").alias("_product_error"), "subtotal", "discount_type",
-                                 "discount_value", "min_order_amount", "max_uses", "current_uses", "valid_from",
-                                 "valid_until", "active")
-                         .checkpoint())
-        self.lines = judged.select("request_id", "seq", "order_id", "line", "product_id", "quantity", "_stock",
-                                   "price_at_order").checkpoint()
-        self.held = (items.groupBy("order_id", "product_id").agg(F.sum("quantity").cast("long").alias("quantity"))
-                     .checkpoint())
-
-
-def judge_amendments(inputs: AmendInputs, accepted: DataFrame) -> DataFrame:
-    """Verdict and promo drop of every amendment given the previous round's accepted set."""
-    acc = accepted.select("request_id", "_dropped").withColumn("_acc", F.lit(True))
-    reqs = (inputs.requests.join(acc, "request_id", "left")
-            .withColumn("_acc", F.coalesce("_acc", F.lit(False)))
-            .withColumn("_dropped", F.coalesce("_dropped", F.lit(False))).checkpoint())
-    crowded = od.crowded_requests(reqs.withColumn("kind", F.lit("amend"))).withColumn("_crowded", F.lit(True))
-    # The previous accepted amendment of the same order and whether any earlier one dropped its promo.
-    chain = reqs.where(F.col("order_id").isNotNull()).select(
-        "request_id", "order_id", "seq",
-        F.when(F.col("_acc"), F.struct("seq", "request_id")).alias("_me"),
-        F.when(F.col("_acc") & F.col("_dropped"), 1).otherwise(0).alias("_d"))
-    chain = prefix_totals(chain, ["order_id"], "seq", [("_me", "_prev", "max"), ("_d", "_drops_before", "sum")],
-                          tie="request_id")
-    chain = chain.select("request_id", F.col("_prev.request_id").alias("_prev_request"), "_drops_before")
-    # Lines held by the order before each amendment: the previous accepted amendment's, else the snapshot's.
-    new_lines = inputs.lines.groupBy("request_id", "product_id").agg(F.sum("quantity").alias("quantity"))
-    with_prev = reqs.select("request_id", "seq", "order_id", "_acc").join(chain, "request_id", "left")
-    from_prev = (with_prev.where(F.col("_prev_request").isNotNull())
-                 .join(new_lines.withColumnRenamed("request_id", "_prev_request"), "_prev_request"))
-    from_snapshot = with_prev.where(F.col("_prev_request").isNull()).join(inputs.held, "order_id")
-    old_lines = (from_prev.select("request_id", "seq", "_acc", "product_id", "quantity")
-                 .unionByName(from_snapshot.select("request_id", "seq", "_acc", "product_id", "quantity")))
-    # Net stock moved by accepted amendments: old lines come back, new lines go out.
-    moves = (old_lines.select("request_id", "seq", "_acc", "product_id", F.col("quantity").alias("_delta"))
-             .unionByName(new_lines.join(reqs.select("request_id", "seq", "_acc"), "request_id")
-                          .select("request_id", "seq", "_acc", "product_id", (-F.col("quantity")).alias("_delta")))
-             .groupBy("product_id", "seq", "request_id").agg(F.max("_acc").alias("_acc"), F.sum("_delta").alias("_delta")))
-    moves = prefix_before(moves.withColumn("_v", F.when(F.col("_acc"), F.col("_delta")).otherwise(0)),
-                          ["product_id"], "seq", "_v", "_moved_before", tie="request_id")
-    own = old_lines.groupBy("request_id", "product_id").agg(F.sum("quantity").alias("_own"))
-    walk = (inputs.lines.join(moves.select("request_id", "product_id", "_moved_before"), ["request_id", "product_id"], "left")
-            .join(own, ["request_id", "product_id"], "left"))
-    earlier_lines = F.sum("quantity").over(
-        Window.partitionBy("request_id", "product_id").orderBy("line").rowsBetween(Window.unboundedPreceding, -1))
-    available = (F.col("_stock") + F.coalesce("_moved_before", F.lit(0)) + F.coalesce("_own", F.lit(0))
-                 - F.coalesce(earlier_lines, F.lit(0)))
-    short = (walk.withColumn("available", available).where(F.col("quantity") > F.col("available"))
-             .select("request_id").distinct().withColumn("_short", F.lit(True)))
-    # Promo uses returned by accepted amendments that dropped the promo.
-    promo_moves = reqs.where(F.col("_order_promo").isNotNull()).select(
-        "request_id", "_order_promo", "seq", F.when(F.col("_acc") & F.col("_dropped"), 1).otherwise(0).alias("_r"))
-    promo_moves = prefix_before(promo_moves, ["_order_promo"], "seq", "_r", "_returned_before", tie="request_id")
-
-    j = (reqs.drop("_acc", "_dropped")
-         .join(crowded, "request_id", "left")
-         .join(chain, "request_id", "left").join(short, "request_id", "left")
-         .join(promo_moves.select("request_id", "_returned_before"), "request_id", "left"))
-    since_last = F.unix_micros("requested_at") - F.unix_micros("_static_last")
-    error = first_failure(
-        (F.col("_invalid"), od.VALIDATION_ERROR),
-        ((since_last < od.RATE_LIMIT_SECONDS * MICROS) | F.col("_crowded"), od.ORDER_LIMIT_EXCEEDED),
-        (F.col("_owner").isNull(), od.ORDER_NOT_FOUND),
-        (F.col("_owner") != F.col("user_id"), od.ORDER_OWNERSHIP_VIOLATION),
-        (F.col("_status") != "CREATED", od.INVALID_STATE_TRANSITION),
-        (F.col("_product_error") == od.PRODUCT_NOT_FOUND, od.PRODUCT_NOT_FOUND),
-        (F.col("_product_error") == od.PRODUCT_INACTIVE, od.PRODUCT_INACTIVE),
-        (F.col("_short"), od.INSUFFICIENT_STOCK))
-    has_promo = F.col("_order_promo").isNotNull() & (F.coalesce("_drops_before", F.lit(0)) == 0)
-    uses = F.greatest(F.coalesce("current_uses", F.lit(0)) - F.coalesce("_returned_before", F.lit(0)), F.lit(0))
-    promo_bad = (~F.coalesce("active", F.lit(False)) | (uses >= F.col("max_uses"))
-                 | (F.col("requested_at") < F.col("valid_from")) | (F.col("requested_at") > F.col("valid_until"))
-                 | (F.col("subtotal") < F.coalesce("min_order_amount", F.lit(0).cast("decimal(12,2)"))))
-    return j.select("request_id", "seq", "order_id", "user_id", "requested_at", error.alias("error_code"),
-                    (has_promo & F.coalesce(promo_bad, F.lit(True))).alias("_dropped"),
-                    (has_promo & ~F.coalesce(promo_bad, F.lit(True))).alias("_keeps_promo"),
-                    "subtotal", "discount_type", "discount_value", "_order_promo")
-
-
-def amend_orders(requests: DataFrame, products: DataFrame, promos: DataFrame, orders: DataFrame,
-                 items: DataFrame, operations: DataFrame) -> tuple[DataFrame, AmendInputs]:
-    """Verdicts and new amounts of a batch of amendments applied one at a time in ``seq`` order.
-
-    An accepted amendment returns the order's current lines to stock, takes its new lines
-    (unmerged, at current prices), keeps the order's promo only while it is marked active and still
-    usable (its own use counts toward the cap; a NULL minimum is 0) and otherwise drops it and
-    returns the use.
-    """
-    spark = requests.sparkSession
-    inputs = AmendInputs(requests, products, promos, orders, items, operations)
-    accepted = spark.createDataFrame([], "request_id string, _dropped boolean")
-    while True:
-        verdicts = judge_amendments(inputs, accepted).checkpoint()
-        now_accepted = verdicts.where(F.col("error_code").isNull()).select("request_id", "_dropped")
-        if same_key_sets(now_accepted, accepted, ["request_id", "_dropped"]):
-            break
-        accepted = now_accepted
-    d = F.when(F.col("_keeps_promo"), od.discount_amount(F.col("subtotal"), F.col("discount_type"),
-                                                         F.col("discount_value"))).otherwise(F.lit(0).cast("decimal(24,6)"))
-    ok = F.col("error_code").isNull()
-    result = verdicts.select(
-        "request_id", "seq", "order_id", "error_code",
-        F.when(ok, F.col("_dropped")).alias("promo_dropped"),
-        F.when(ok, half_up_cents(F.col("subtotal"))).alias("subtotal"),
-        F.when(ok, half_up_cents(d)).alias("discount_amount"),
-        F.when(ok, half_up_cents(F.col("subtotal") - d)).alias("total_amount"))
-    return result, inputs
+def amend_orders_job(spark, root, output=None):
+    """Verdicts and new amounts of the amendments; the new tables go to the new folder ``output``."""
+    requests, *snapshots = (read_table(spark, root, n) for n in TABLES)
+    verdicts, inputs = amend_orders(requests, *snapshots)
+    write_tables(order_batch_state(verdicts, inputs, *snapshots), output or new_work_dir(spark, "order-state"))
+    return verdicts
 
 
 def amend_orders_verdicts_job(spark, root):
     """Verdicts and new amounts of the batch's amendments."""
-    t = _tables(spark, root)
-    result, _ = amend_orders(t["order_requests"], t["products"], t["promo_codes"], t["market_orders"],
-                             t["order_items"], t["user_operations"])
-    return result
+    return amend_orders(*(read_table(spark, root, n) for n in TABLES))[0]
 
 
 # Reference SQL (DuckDB) over the tables registered under their own names.
