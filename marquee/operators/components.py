@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marquee.sources.tables import stored
 
 
-
 def _relink(neighbours: DataFrame) -> DataFrame:
     """Link every neighbour ``b`` of ``a``, and ``a`` itself, to the smallest node around ``a``."""
     lowest = neighbours.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))

@@ -25,6 +25,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` with its parents, unless it exists."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file this job wrote to its final object key, replacing what an earlier run left there."""
     fs, src = _fs(spark, source)

@@ -70,7 +70,8 @@ def _written_by(spark: SparkSession, path: str, part_col: str, values: list, bat
     cond = F.col(part_col).isin([v for v in values if v is not None])
     if any(v is None for v in values):
         cond = cond | F.col(part_col).isNull()
-    return not spark.read.parquet(path).where(cond & (F.col(BATCH) == batch_id)).isEmpty()
+    stored = spark.read.schema(f"{part_col} date, {BATCH} long").parquet(path)
+    return not stored.where(cond & (F.col(BATCH) == batch_id)).isEmpty()
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, rejects_path: str) -> list:

@@ -1,73 +1,103 @@
 """Keep the daily metric table and the cohort store current as events stream in.
 
-Each micro-batch ingests its records, then works out which dates its new rows affect: their
-own event dates (activity, views, rankings), the seven cohort dates before each (returns), and
-the old cohort of every user whose first view moved earlier.  Only those dates are
-recomputed, however far apart they lie, from the fact table's pruned date partitions and a maintained first-view table
-(version ``v=<batch id>``, merged with ``min``), then upserted.  No watermark is used, so a late
-event of any age is applied, and every write is a function of the batch id, so a replayed
-batch writes the same result.
+One query stores the topic's records in the fact table.  A second one follows the stored events and works
+out which dates they affect: their own dates (activity, views, rankings), the seven cohort dates before each
+(returns), and the old cohort of every user whose first view moved earlier.  Only those dates are recomputed,
+however far apart they lie, from the fact table's pruned date partitions, then upserted.
+
+The date of each user's first view is keyed state of the second query, in RocksDB, which costs only the users
+of a batch.  Dates that are new or moved are appended to a log, whose smallest date per user holds.  No
+watermark is used, so a late event of any age is applied, and a replayed batch writes the same result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from marquee.operators.metrics import STARTED, daily_metrics
 from marquee.operators.retention import HORIZON, retention_cohorts
 from marquee.plans import metric_store as ms
 from marquee.session import checkpoint_root
-from marquee.sources.storage import path_exists
-from marquee.streaming.ingest import batch_rows, ingest_batch, read_fact_table
+from marquee.sources.storage import make_folder, path_exists
+from marquee.streaming.ingest import ingest_event_stream, read_fact_table
 
 FIRST_VIEW_SCHEMA = "user_id string, first_date date"
-
-
-USER_BUCKETS = 256
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
-
-
-def read_first_views(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/table"
+# Per user of a batch: the dates of new events, the first view if it is new or moved, and the one before.
+USER_CHANGE = "user_id string, dates array<date>, first_date date, old_date date"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, with incremental checkpoints."""
+    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _user_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct (user, date, started) of each Arrow batch, so that a busy account sends few rows to its task."""
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
+class FirstViews(StatefulProcessor):
+    """Keeps the date of each user's first view and reports what a batch changes."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first_view", "first_date date")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        dates, started = set(), None
+        for row in rows:
+            dates.add(row.date)
+            if row.started and (started is None or row.date < started):
+                started = row.date
+        old = None
+        if started is not None:
+            stored = self.first.get()
+            old = stored[0] if stored else None
+            if old is not None and old <= started:
+                started = old = None
+            else:
+                self.first.update((started,))
+        yield Row(user_id=key[0], dates=sorted(dates), first_date=started, old_date=old)
+
+    def close(self) -> None:
+        pass
+
+
+def user_changes(events: DataFrame) -> DataFrame:
+    """What each batch of a stream of stored events changes per user (``USER_CHANGE``)."""
+    started = F.coalesce(F.col("event_type") == STARTED, F.lit(False)).alias("started")
+    days = events.where("date is not null").select("user_id", "date", started).mapInArrow(
+        _user_days, "user_id string, date date, started boolean")
+    return days.groupBy("user_id").transformWithState(FirstViews(), USER_CHANGE, "Update", "None")
+
+
+def read_first_views(spark: SparkSession, path: str) -> DataFrame:
+    """Each user's first viewing date, from the log of changes."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], FIRST_VIEW_SCHEMA)
-    return spark.read.parquet(path).select("user_id", "first_date")
-
-
-def update_first_views(spark: SparkSession, root: str, new_rows: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
-    """Merge a batch's first views into the table; returns (table, old dates of moved users).
-
-    The table is partitioned by a hash bucket of the user; only the buckets of this batch's
-    viewers are rewritten (min-merge, so a replay writes the same rows).  The old first dates of
-    users whose first view moved earlier are recorded once per batch id, so a replay after the
-    table was already updated still refreshes those cohorts.
-    """
-    table, moves = f"{root}/table", f"{root}/moves/batch={batch_id}"
-    candidates = (new_rows.where((F.col("event_type") == STARTED) & F.col("date").isNotNull())
-                  .groupBy("user_id").agg(F.min("date").alias("_new")).withColumn("bucket", _bucket())
-                  .checkpoint())
-    buckets = [r[0] for r in candidates.select("bucket").distinct().collect()]
-    previous = (spark.read.parquet(table).where(F.col("bucket").isin(buckets))
-                if buckets and path_exists(spark, table) else spark.createDataFrame([], FIRST_VIEW_SCHEMA + ", bucket int"))
-    if not path_exists(spark, f"{moves}/_SUCCESS"):
-        moved = (candidates.join(previous.select("user_id", "first_date"), "user_id")
-                 .where(F.col("_new") < F.col("first_date")).select("first_date").distinct())
-        moved.coalesce(1).write.mode("overwrite").parquet(moves)
-    old_dates = [r[0] for r in spark.read.schema("first_date date").parquet(moves).collect()]
-    if buckets:
-        merged = (previous.join(candidates, ["user_id", "bucket"], "full_outer")
-                  .select("user_id", F.least(F.col("first_date"), F.col("_new")).alias("first_date"), "bucket")
-                  .checkpoint())
-        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
-    return read_first_views(spark, root), old_dates
+    return spark.read.schema(FIRST_VIEW_SCHEMA).parquet(path).groupBy("user_id").agg(F.min("first_date").alias("first_date"))
 
 
 def affected_dates(dates: list, old_first_dates: list, start: dt.date, end: dt.date, full: bool) -> list[dt.date]:
@@ -81,22 +111,25 @@ def affected_dates(dates: list, old_first_dates: list, start: dt.date, end: dt.d
     return sorted(d for d in days if start <= d <= end)
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, store: str, start: dt.date, end: dt.date) -> None:
-    spark = batch.sparkSession
-    fact, rejects = f"{store}/events", f"{store}/rejects"
-    table, cohorts = f"{store}/daily_metrics", f"{store}/retention_cohorts"
+def refresh_batch(changes: DataFrame, store: str, start: dt.date, end: dt.date) -> None:
+    """Recompute and store the dates that a batch of ``user_changes`` affects."""
+    spark = changes.sparkSession
+    table, cohorts, views = f"{store}/daily_metrics", f"{store}/retention_cohorts", f"{store}/first_views"
     window = f"{store}/window_stored"
     checkpoint_root(spark)
-    dates = ingest_batch(batch, batch_id, fact, rejects)
-    new_rows = batch_rows(spark, fact, batch_id, dates)
-    first_views, old_dates = update_first_views(spark, f"{store}/first_views", new_rows, batch_id)
+    changes = changes.checkpoint()
+    dates, old_dates = ([row[0] for row in changes.select(column.alias("date")).distinct().collect() if row[0] is not None]
+                        for column in (F.explode("dates"), F.col("old_date")))
+    # A replay appends the same dates again, which changes no minimum.
+    changes.where("first_date is not null").select("user_id", "first_date").write.mode("append").parquet(views)
     days = affected_dates(dates, old_dates, start, end, full=not path_exists(spark, f"{window}/_SUCCESS"))
     if not days:
         return
     lo, hi = days[0], days[-1]
     needed = sorted({d + dt.timedelta(days=k) for d in days for k in range(HORIZON + 1)})
     computed_at = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)).cast("timestamp")
-    events = read_fact_table(spark, fact).where(F.col("date").isin(needed))
+    events = read_fact_table(spark, f"{store}/events").where(F.col("date").isin(needed))
+    first_views = read_first_views(spark, views)
     metrics = daily_metrics(events, lo, hi, computed_at, first_views).where(F.col("date").isin(days))
     ms.upsert_metrics(spark, table, metrics)
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0).isoformat(sep=" ")
@@ -107,13 +140,39 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: str, start: dt.date, e
         spark.createDataFrame([(str(start), str(end))], "first string, last string").write.mode("overwrite").parquet(window)
 
 
-def metrics_refresh_stream(records: DataFrame, store: str, checkpoint: str, start, end,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Start the refresh query; metrics cover the window ``start`` to ``end``."""
-    start, end = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
+@dataclass
+class RefreshQueries:
+    """The two running queries: one stores the records, the other refreshes the metrics."""
+
+    ingest: StreamingQuery
+    refresh: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        self.ingest.awaitTermination()
+        self.refresh.awaitTermination()
+
+    def stop(self) -> None:
+        self.ingest.stop()
+        self.refresh.stop()
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(batch, batch_id, store, start, end)
 
-    writer = records.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def metrics_refresh_stream(records: DataFrame, store: str, checkpoint: str, start, end,
+                           trigger: dict | None = None) -> RefreshQueries:
+    """Start the refresh; metrics cover the window ``start`` to ``end``.
+
+    By default all available records are stored first, and then the metrics are refreshed.  Another
+    ``trigger``, such as ``{"processingTime": "1 minute"}``, keeps both queries running side by side.
+    """
+    spark = records.sparkSession
+    start, end = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
+    fact = f"{store}/events"
+    ingest = ingest_event_stream(records, fact, f"{store}/rejects", f"{checkpoint}/ingest", trigger)
+    if trigger is None:
+        ingest.awaitTermination()
+    make_folder(spark, fact)
+    with state_on_disk(spark):
+        changes = user_changes(spark.readStream.schema("user_id string, event_type string, date date").parquet(fact))
+        writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/refresh")
+        refresh = (writer.foreachBatch(lambda batch, _: refresh_batch(batch, store, start, end))
+                   .trigger(**(trigger or {"availableNow": True})).start())
+    return RefreshQueries(ingest, refresh)
