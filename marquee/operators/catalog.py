@@ -106,26 +106,6 @@ def lookup_products(products: DataFrame, ids: DataFrame) -> DataFrame:
         "name", "price", "stock", "status")
 
 
-def list_products(products: DataFrame, status: str | None, category: str | None,
-                  page: int = 0, size: int = 20) -> DataFrame:
-    """One zero-based page of the filtered catalog ordered by id, each row with the filtered total.
-
-    An empty page still returns the total, as one row with NULL product columns.
-    """
-    if not 1 <= size <= 100 or page < 0:
-        raise ValueError("page must be >= 0 and size between 1 and 100")
-    filtered = products
-    if status is not None:
-        filtered = filtered.where(F.col("status") == status)
-    if category is not None:
-        filtered = filtered.where(F.col("category") == category)
-    rows = filtered.select("id", "name", "price", "stock", "category", "status")
-    page_rows = rows.orderBy("id").offset(page * size).limit(size).withColumn("_k", F.lit(1))
-    total = filtered.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
-    return total.join(page_rows, "_k", "left").select("id", "name", "price", "stock", "category", "status",
-                                                      F.col("total").cast("long").alias("total"))
-
-
 # Reference SQL (DuckDB) over the tables registered under their own names.
 VALIDATE_PRODUCT_REQUESTS_SQL = """
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM product_requests WHERE kind IN ('create','patch')),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.protobuf import decode_movie_event, encode_movie_event
@@ -33,15 +36,15 @@ def decode_all(records: DataFrame) -> DataFrame:
     return _decode(records).withColumns(raw).distinct()
 
 
-def decode_event_records(records: DataFrame, copies: bool = False) -> DataFrame:
-    """Records whose value parses as a MovieEvent, with the eight typed fields.
+def decode_event_records(records: DataFrame, copies: bool = False, fields: Sequence[str] = _FIELD_NAMES) -> DataFrame:
+    """Records whose value parses as a MovieEvent, with its typed ``fields`` (by default all eight).
 
     With ``copies`` a record that was delivered twice may appear twice.  That needs no shuffle and is
-    enough wherever repeated events change nothing.
+    enough wherever repeated events change nothing.  Otherwise only the wanted fields are shuffled, with
+    the record's place in the topic: what was delivered twice from one place is the same record.
     """
-    decoded = _decode(records).where("ok").drop("ok", "key", "value")
-    decoded = decoded if copies else decoded.distinct()
-    return decoded.select("partition", "offset", "record_time", *_FIELD_NAMES)
+    decoded = _decode(records).where("ok").select("topic", "partition", "offset", "record_time", *fields)
+    return (decoded if copies else decoded.distinct()).drop("topic")
 
 
 def event_record_rejects(records: DataFrame) -> DataFrame:
@@ -59,25 +62,27 @@ def event_time_seconds(timestamp_ms: str) -> Column:
     return F.when(seconds.between(_MIN_SECONDS, _MAX_SECONDS), F.timestamp_seconds(seconds))
 
 
-def normalize_events(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def normalize_events(decoded: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Decoded events in fact-table form: whole-second UTC timestamp plus its calendar date.
 
     Nothing is trimmed, filtered or deduplicated: blanks, unknown enum texts and events of any age
-    are kept, and producer retries stay separate rows.  ``keep`` names extra columns to carry.
+    are kept, and producer retries stay separate rows.  ``keep`` names extra columns to carry, ``columns``
+    those of the fact table that are wanted.
     """
     ts = event_time_seconds("timestamp_ms")
-    return decoded.select(
-        "event_id", "user_id", "movie_id", "event_type", ts.alias("timestamp"), "device_type",
-        "session_id", "progress_seconds",
-        F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")).alias("date"), *keep)
+    made = {"timestamp": ts, "date": F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))}
+    return decoded.select(*[made[name].alias(name) if name in made else name for name in columns], *keep)
 
 
-def stored_events(records: DataFrame, copies: bool = False) -> DataFrame:
+def stored_events(records: DataFrame, copies: bool = False, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """The fact-table rows that ingesting ``records`` produces (see the streaming ingest job).
 
-    ``copies``: see ``decode_event_records``.
+    ``copies``: see ``decode_event_records``.  Name the ``columns`` that a job needs, so that it
+    doesn't shuffle the others to remove copies.
     """
-    return normalize_events(decode_event_records(records, copies))
+    fields = {"timestamp_ms" if name in ("timestamp", "date") else name for name in columns}
+    decoded = decode_event_records(records, copies, [name for name in _FIELD_NAMES if name in fields])
+    return normalize_events(decoded, columns=columns)
 
 
 def filter_events(events: DataFrame, start, end, types: list[str] | None = None) -> DataFrame:
@@ -188,16 +193,29 @@ def lookup_events(events: DataFrame, ids: DataFrame) -> DataFrame:
     """For each requested event id: how many stored rows carry it, and the first of them.
 
     The first row is the smallest by time, user, movie, type and device; a NULL time comes last.
+    Only events with a wanted id are grouped.
     """
     wanted = ids.select("event_id").distinct()
     first = F.min(F.struct(F.col("timestamp").isNull().alias("undated"), "timestamp", "user_id", "movie_id", "event_type",
                            "device_type")).alias("first")
-    found = events.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"), first)
+    found = (events.join(wanted, "event_id", "left_semi").groupBy("event_id")
+             .agg(F.count(F.lit(1)).alias("copies"), first))
     return (wanted.join(found, "event_id", "left")
             .select("event_id", F.coalesce("copies", F.lit(0)).alias("copies"),
                     *[F.col(f"first.{name}") for name in ("user_id", "movie_id", "event_type", "timestamp", "device_type")]))
 
 
+def find_events(spark: SparkSession, path: str, ids: list[str]) -> DataFrame:
+    """``lookup_events`` for a few ids in the fact table at ``path``.
+
+    The ids reach the scan as equality filters, so that the Bloom filters of the files rule out nearly all
+    row groups without such an event.
+    """
+    one_of = reduce(Column.__or__, [F.col("event_id") == event_id for event_id in ids], F.lit(False))
+    wanted = spark.createDataFrame([(event_id,) for event_id in ids], "event_id string")
+    return lookup_events(spark.read.parquet(path).where(one_of), wanted)
+
+
 def session_watch_time(events: DataFrame) -> DataFrame:
     """Per user session with a start, the span from its first start to its last event.
 

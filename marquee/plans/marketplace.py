@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marquee.functions.checks import half_up_cents
 from marquee.operators import catalog as cat
 from marquee.operators import orders as od
+from marquee.plans.catalog_pages import CatalogPages
+from marquee.session import new_work_dir
 from marquee.sources.tables import read_table
 
 
@@ -37,8 +39,11 @@ def lookup_products_job(spark, root):
     return cat.lookup_products(_t(spark, root, "products"), _t(spark, root, "product_requests"))
 
 
-def list_products_job(spark, root, status="ACTIVE", category="kitchen", page=2, size=20):
-    return cat.list_products(_t(spark, root, "products"), status, category, page, size)
+def list_products_job(spark, root, status="ACTIVE", category="kitchen", page=2, size=20, stored_pages=None):
+    """One page of the catalog, from the folder ``stored_pages`` of an earlier ``CatalogPages.write`` if given."""
+    pages = (CatalogPages(spark, stored_pages) if stored_pages else
+             CatalogPages.write(_t(spark, root, "products"), new_work_dir(spark, "catalog-pages")))
+    return pages.page(status, category, page, size)
 
 
 def validate_order_requests_job(spark, root):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from marquee.operators import events as ev
 from marquee.operators import metrics as mt
 from marquee.operators import retention as rt
 from marquee.plans import params as P
+from marquee.schemas import EVENT_COLUMNS
 from marquee.session import new_work_dir
 from marquee.sources.tables import stored, table_path
 from marquee.sources.topic import publish_records, read_event_records
@@ -18,17 +21,23 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return read_event_records(spark, table_path(root, "event_records"))
 
 
-def events(spark: SparkSession, root: str, reuse: bool = False, copies: bool = False) -> DataFrame:
+def events(spark: SparkSession, root: str, reuse: bool = False, copies: bool = False,
+           columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Fact-table rows derived from the topic table, as the ingest job stores them.
 
     With ``reuse`` the rows are written to shared storage once, so a job that reads them in several
     branches decodes the topic once.  With ``copies`` records delivered twice may appear twice: jobs
-    that only count distinct users or take first dates need no shuffle to remove them.
+    that only count distinct users or take first dates need no shuffle to remove them.  Others name the
+    ``columns`` that they need, which are all they shuffle for it.
     """
-    rows = ev.stored_events(records(spark, root), copies)
+    rows = ev.stored_events(records(spark, root), copies, columns)
     return stored(rows, "events") if reuse else rows
 
 
+USER_ACTIVITY = ["date", "user_id", "event_type", "progress_seconds"]
+VIEWERS = ["date", "user_id", "movie_id", "event_type"]
+
+
 def decode_event_records_job(spark, root):
     return ev.decode_event_records(records(spark, root))
 
@@ -53,11 +62,11 @@ def clean_event_table_job(spark, root):
 
 
 def event_id_duplicates_job(spark, root):
-    return ev.event_id_duplicates(ev.decode_event_records(records(spark, root)))
+    return ev.event_id_duplicates(ev.decode_event_records(records(spark, root), fields=["event_id"]))
 
 
 def late_event_arrivals_job(spark, root):
-    return ev.late_event_arrivals(ev.decode_event_records(records(spark, root)))
+    return ev.late_event_arrivals(ev.decode_event_records(records(spark, root), fields=["timestamp_ms"]))
 
 
 def encode_event_records_job(spark, root):
@@ -88,19 +97,19 @@ def approx_daily_active_users_job(spark, root, start=P.REPORT_START, end=P.REPOR
 
 
 def avg_view_time_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    return mt.avg_view_time(events(spark, root), start, end)
+    return mt.avg_view_time(events(spark, root, columns=USER_ACTIVITY), start, end)
 
 
 def view_conversion_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    return mt.view_conversion(events(spark, root), start, end)
+    return mt.view_conversion(events(spark, root, columns=USER_ACTIVITY), start, end)
 
 
 def top_movies_daily_job(spark, root):
-    return mt.top_movies_daily(events(spark, root))
+    return mt.top_movies_daily(events(spark, root, columns=VIEWERS))
 
 
 def top_movies_payload_job(spark, root, start=P.REPORT_START, end=P.REPORT_END):
-    top = mt.top_movies_daily(events(spark, root), start=start, end=end)
+    top = mt.top_movies_daily(events(spark, root, columns=VIEWERS), start=start, end=end)
     return mt.top_movies_payload(top, spark, start, end)
 
 
@@ -113,7 +122,7 @@ def trending_movies_job(spark, root, today=P.TRENDING_TODAY):
 
 
 def movie_engagement_job(spark, root):
-    return mt.movie_engagement(events(spark, root))
+    return mt.movie_engagement(events(spark, root, columns=["user_id", "movie_id", "event_type"]))
 
 
 def approx_movie_reach_job(spark, root):

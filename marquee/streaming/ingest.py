@@ -29,6 +29,8 @@ REJECT_COLUMNS = RECORD_KEY + ["record_time", "key", "value", BATCH, "record_dat
 
 
 OFFSET_BLOCK = 1_000_000
+# Event ids are looked up one by one and have no order, so only a Bloom filter can rule out a row group.
+_BLOOM_FILTERS = {"parquet.bloom.filter.enabled#event_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 def keys_path_of(fact_path: str) -> str:
@@ -100,7 +102,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, rejects_path:
 
         if not (replay and _written_by(spark, fact_path, "date", dates, batch_id)):
             (events.select(*FACT_COLUMNS).hint("rebalance", "date").sortWithinPartitions("date", "user_id", "timestamp")
-             .write.mode("append").partitionBy("date").parquet(fact_path))
+             .write.options(**_BLOOM_FILTERS).mode("append").partitionBy("date").parquet(fact_path))
         bad = (mine.where(~F.col("ok"))
                .select(*RECORD_KEY, "record_time", "key", "value", F.lit(batch_id).cast("long").alias(BATCH),
                        F.to_date("record_time").alias("record_date")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import catalog, events, flights, metrics, orders
 from marquee.plans import bookings, snapshots
+from marquee.plans.catalog_pages import CatalogPages
 
 NOON = dt.datetime(2026, 5, 30, 12)
 DAY = dt.timedelta(days=1)
@@ -46,9 +47,11 @@ def test_products_are_found_in_any_status(spark, products):
         ("B", "PRODUCT_NOT_FOUND", None, None, None, None), ("b", None, "Desk", Decimal("9.99"), 0, "ARCHIVED")]
 
 
-def test_catalog_pages_carry_the_total(products):
+def test_catalog_pages_carry_the_total(products, work_dir):
+    pages = CatalogPages.write(products, f"{work_dir}/pages")
+
     def page(number):
-        return [(r.id, r.total) for r in catalog.list_products(products, "ACTIVE", "kitchen", number, 1).collect()]
+        return [(r.id, r.total) for r in pages.page("ACTIVE", "kitchen", number, 1).collect()]
 
     assert [page(0), page(1), page(2)] == [[("a", 2)], [("d", 2)], [(None, 2)]]
 
