@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from marquee.schemas import FLIGHT_STATUSES
 NOT_FOUND = "NOT_FOUND"
 EMAIL_PATTERN = r"\A[^@\s]+@[^@\s]+\z"
 MAX_EMAIL_LENGTH = 255
+LEAST_TRANSFER, MOST_TRANSFER = 45 * 60, 12 * 3600
 
 
 def distinct_requests(requests: DataFrame, kinds: list[str]) -> DataFrame:
@@ -46,6 +49,45 @@ def searches_from_requests(flights: DataFrame, requests: DataFrame) -> DataFrame
             .unionByName(routes.select("origin", "destination", F.lit(None).cast("date").alias("search_date"))))
 
 
+def _first_legs(flights: DataFrame) -> DataFrame:
+    """Scheduled flights between two named airports that arrive after they depart."""
+    return flights.where((F.col("status") == "SCHEDULED") & ~is_blank(F.col("origin")) & ~is_blank(F.col("destination"))
+                         & (F.col("origin") != F.col("destination")) & (F.col("arrival_time") > F.col("departure_time")))
+
+
+def earliest_arrivals(flights: DataFrame, changes: int = 2) -> DataFrame:
+    """From each airport and departure date: how to reach every other airport soonest.
+
+    Trips take scheduled flights with at most ``changes`` changes, each with ``LEAST_TRANSFER`` to
+    ``MOST_TRANSFER`` seconds between arrival and departure, and never return to where they began.  Of equally
+    early arrivals the one with fewest changes counts, then the smallest flight ids.
+
+    Flights meet only those that leave the same airport in the same or the next block of time.  Of all trips
+    that end with the same flight just the best goes on, so the number of trips doesn't multiply with each change.
+    """
+    legs = _first_legs(flights)
+    block = lambda seconds: F.floor(seconds / MOST_TRANSFER)
+    onward = legs.select(F.col("origin").alias("at"), block(F.unix_seconds("departure_time")).alias("block"),
+                         F.unix_seconds("departure_time").alias("leaves"), F.unix_seconds("arrival_time").alias("lands"),
+                         F.col("id").alias("flight_id"), F.col("destination").alias("next"))
+    trips = legs.select("origin", F.to_date("departure_time").alias("date"), F.col("destination").alias("at"),
+                        F.unix_seconds("arrival_time").alias("lands"), F.array("id").alias("flight_ids"))
+    found = [trips]
+    for _ in range(changes):
+        ready = F.col("lands") + LEAST_TRANSFER
+        waiting = trips.select("origin", "date", "at", F.col("lands").alias("landed"), "flight_ids", F.explode(
+            F.array_distinct(F.array(block(ready), block(F.col("lands") + MOST_TRANSFER)))).alias("block"))
+        waits = F.col("leaves") - F.col("landed")
+        trips = (waiting.join(onward, ["at", "block"]).where(waits.between(LEAST_TRANSFER, MOST_TRANSFER) & (F.col("next") != F.col("origin")))
+                 .groupBy("origin", "date", "flight_id", F.col("next").alias("at"), "lands").agg(F.min("flight_ids").alias("flight_ids"))
+                 .select("origin", "date", "at", "lands", F.concat("flight_ids", F.array("flight_id")).alias("flight_ids")))
+        found.append(trips)
+    best = F.min(F.struct("lands", F.size("flight_ids").alias("flights"), "flight_ids")).alias("best")
+    return reduce(DataFrame.unionByName, found).groupBy("origin", "date", F.col("at").alias("destination")).agg(best).select(
+        "origin", "date", "destination", F.timestamp_seconds("best.lands").alias("arrives_at"),
+        (F.col("best.flights") - 1).alias("changes"), "best.flight_ids")
+
+
 def display_status(status) -> F.Column:
     return F.concat(F.lit("FLIGHT_STATUS_"),
                     F.when(status.isin(FLIGHT_STATUSES), status).otherwise(F.lit("UNSPECIFIED")))
@@ -204,3 +246,19 @@ SELECT flight_id, total_seats, available_seats, active_reserved,
        CAST(available_seats - (total_seats - active_reserved) AS BIGINT) AS drift
 FROM j WHERE available_seats <> total_seats - active_reserved
 """
+
+EARLIEST_ARRIVALS_SQL = f"""
+WITH f AS (SELECT id, origin, destination, departure_time, arrival_time FROM flights
+           WHERE status = 'SCHEDULED' AND trim(origin) <> '' AND trim(destination) <> '' AND origin <> destination
+             AND arrival_time > departure_time),
+a AS (SELECT origin, departure_time::DATE AS date, destination AS stop, arrival_time AS lands, [id] AS flight_ids FROM f),
+b AS (SELECT a.origin, a.date, f.destination AS stop, f.arrival_time AS lands, list_append(a.flight_ids, f.id) AS flight_ids
+      FROM a JOIN f ON f.origin = a.stop AND f.destination <> a.origin
+       AND epoch(f.departure_time - a.lands) BETWEEN {LEAST_TRANSFER} AND {MOST_TRANSFER}),
+c AS (SELECT b.origin, b.date, f.destination AS stop, f.arrival_time AS lands, list_append(b.flight_ids, f.id) AS flight_ids
+      FROM b JOIN f ON f.origin = b.stop AND f.destination <> b.origin
+       AND epoch(f.departure_time - b.lands) BETWEEN {LEAST_TRANSFER} AND {MOST_TRANSFER})
+SELECT origin, date, stop AS destination, lands AS arrives_at, len(flight_ids) - 1 AS changes, flight_ids
+FROM (FROM a UNION ALL FROM b UNION ALL FROM c)
+QUALIFY row_number() OVER (PARTITION BY origin, date, stop ORDER BY lands, len(flight_ids), flight_ids) = 1
+"""

@@ -15,6 +15,11 @@ def search_flights_job(spark, root):
     return fl.search_flights(flights, fl.searches_from_requests(flights, read_table(spark, root, "booking_requests")))
 
 
+def earliest_arrivals_job(spark, root):
+    """The soonest way to every airport from each airport and date of the timetable, with up to two changes."""
+    return fl.earliest_arrivals(read_table(spark, root, "flights"))
+
+
 def lookup_flights_job(spark, root):
     return fl.lookup_flights(read_table(spark, root, "flights"), read_table(spark, root, "booking_requests"))
 

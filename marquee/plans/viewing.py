@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.operators import events as ev
 from marquee.operators import metrics as mt
 from marquee.operators import retention as rt
+from marquee.operators.funnels import viewing_funnel
 from marquee.plans import params as P
 from marquee.schemas import EVENT_COLUMNS
 from marquee.session import new_work_dir
@@ -172,3 +173,8 @@ def lookup_events_job(spark, root):
     rows = events(spark, root, reuse=True)
     likes = rows.where(F.col("event_type") == "LIKED").select("event_id")
     return ev.lookup_events(rows, likes.unionByName(likes.select(F.concat("event_id", F.lit("-x")).alias("event_id"))))
+
+
+def viewing_funnel_job(spark, root):
+    """How many sessions of each day get from start over pause and resume to the finish."""
+    return viewing_funnel(events(spark, root, copies=True, columns=["user_id", "session_id", "event_type", "timestamp"]))

@@ -24,6 +24,7 @@ CASES = [
     ("promo_usage_reconciliation", marketplace.promo_usage_reconciliation_job, orders.PROMO_USAGE_RECONCILIATION_SQL),
     ("amend_stock_shortages", marketplace.amend_stock_shortages_job, orders.AMEND_STOCK_SHORTAGES_SQL),
     ("search_flights", flight_jobs.search_flights_job, flights.SEARCH_FLIGHTS_SQL),
+    ("earliest_arrivals", flight_jobs.earliest_arrivals_job, flights.EARLIEST_ARRIVALS_SQL),
     ("lookup_flights", flight_jobs.lookup_flights_job, flights.LOOKUP_FLIGHTS_SQL),
     ("validate_booking_requests", flight_jobs.validate_booking_requests_job, flights.VALIDATE_BOOKING_REQUESTS_SQL),
     ("lookup_bookings", flight_jobs.lookup_bookings_job, flights.LOOKUP_BOOKINGS_SQL),
