@@ -29,7 +29,9 @@ from marquee.llm.words import slices
 
 CHUNK_CHARS = 1 << 16
 _MOST_STATES = 100_000
-_MOST_WORDS = 400_000
+# Remembered counts per kind of text; longer texts are counted anew, which bounds their memory.
+_MOST_KNOWN = 400_000
+_KNOWN_CHARS = 32
 _SLICE_BYTES = 4 << 20
 # str.split() also splits at these separators, which the tokenizer's white space does not include.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -55,6 +57,23 @@ def _byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
 
 
+class StateRow(dict):
+    """Transitions of one state: from a byte to the row of the next state and the tokens added.
+
+    Rows point at each other, so reading a byte is one look-up.  Missing ones are compiled.
+    """
+
+    __slots__ = ("state", "ends", "owner")
+
+    def __init__(self, owner: Transducer, state: State) -> None:
+        self.owner, self.state, self.ends = owner, state, {}
+
+    def __missing__(self, byte: int) -> tuple[StateRow, int]:
+        after, added = self.owner.compile_step(self.state, byte)
+        self[byte] = step = (self.owner.row(after), added)
+        return step
+
+
 class Transducer:
     """Counts the tokens of single words, one byte at a time."""
 
@@ -77,9 +96,16 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        self.steps: dict[State, dict[int, tuple[State, int]]] = {}
-        self.last: dict[State, dict[int, int]] = {}
+        self.rows: dict[State, StateRow] = {}
         self.apart: dict[tuple[int, int], bool] = {}
+        self.start = self.row(_START)
+
+    def row(self, state: State) -> StateRow:
+        """The one row of a state."""
+        found = self.rows.get(state)
+        if found is None:
+            found = self.rows[state] = StateRow(self, state)
+        return found
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether two tokens side by side are their own encoding.
@@ -105,7 +131,7 @@ class Transducer:
                 # Equal merges run from left to right, so the left pair would have gone first.
                 before, right = two[0] + 0.5, two[1]
 
-    def _compile_step(self, state: State, byte: int) -> tuple[State, int]:
+    def compile_step(self, state: State, byte: int) -> tuple[State, int]:
         letter = bytes([byte])
         open_, closed = [], None
         for before, read, count in state:
@@ -129,22 +155,31 @@ class Transducer:
 
     def count(self, word: bytes) -> int:
         """Number of tokens of one word."""
-        if len(self.steps) > _MOST_STATES:
+        if len(self.rows) > _MOST_STATES:
             self._forget()
-        state, total = _START, 0
+        row, total = self.start, 0
         for byte in word[:-1]:
-            row = self.steps.get(state)
-            if row is None:
-                row = self.steps[state] = {}
-            step = row.get(byte)
-            if step is None:
-                step = row[byte] = self._compile_step(state, byte)
-            state, added = step
+            row, added = row[byte]
             total += added
-        ends = self.last.setdefault(state, {})
-        if word[-1] not in ends:
-            ends[word[-1]] = self._compile_end(state, word[-1])
-        return total + ends[word[-1]]
+        last = word[-1]
+        if last not in row.ends:
+            row.ends[last] = self._compile_end(row.state, last)
+        return total + row.ends[last]
+
+
+class Known(dict):
+    """Counts of short texts that came before; others are counted when asked for."""
+
+    def __init__(self, count: Callable[[str], int]) -> None:
+        self.count = count
+
+    def __missing__(self, text: str) -> int:
+        found = self.count(text)
+        if len(text) <= _KNOWN_CHARS:
+            if len(self) >= _MOST_KNOWN:
+                self.clear()
+            self[text] = found
+        return found
 
 
 @dataclass(frozen=True)
@@ -172,30 +207,20 @@ class TokenCounter:
         self.pieces = regex.compile(split)
         special = [re.escape(token["content"]) for token in definition["added_tokens"]]
         self.special = re.compile(f"({'|'.join(special)})") if special else None
-        self.known: dict[str, int] = {}
+        self.piece = Known(lambda piece: self.transducer.count(piece.encode()))
+        self.word = Known(self._word)
 
     def _word(self, word: str) -> int:
         """Tokens of a run of text without white space."""
-        total = 0
         parts = self.special.split(word) if self.special else [word]
-        for place, part in enumerate(parts):
-            if place % 2:
-                total += 1
-                continue
-            # Capital sigma has one lower-case form here, also at the end of a word.
-            lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            total += sum(self.transducer.count(piece.encode()) for piece in self.pieces.findall(lowered))
+        total = len(parts) // 2
+        for part in parts[::2]:
+            if not part.isascii():
+                # Capital sigma has one lower-case form here, also at the end of a word.
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            total += sum(map(self.piece.__getitem__, self.pieces.findall(part.lower())))
         return total
 
-    def word(self, word: str) -> int:
-        """Like ``_word``, remembering words that come again."""
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) >= _MOST_WORDS:
-                self.known.clear()
-            found = self.known[word] = self._word(word) if word else 0
-        return found
-
     def chunk(self, text: str) -> ChunkMap:
         """The state map of one chunk."""
         words = _SPACES.split(text) if _NOT_SPACE.search(text) else text.split()
@@ -205,12 +230,7 @@ class TokenCounter:
             words.append("")
         if len(words) == 1:
             return ChunkMap(words[0], 0, "" if _SPACES.search(text) else None)
-        known = self.known
-        try:
-            inner = sum([known[word] for word in words[1:-1]])
-        except KeyError:
-            inner = sum(map(self.word, words[1:-1]))
-        return ChunkMap(words[0], inner, words[-1])
+        return ChunkMap(words[0], sum(map(self.word.__getitem__, words[1:-1])), words[-1])
 
     def compose(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
         """The state map of two neighbouring chunks."""
@@ -218,7 +238,7 @@ class TokenCounter:
             return ChunkMap(left.begin + right.begin, right.tokens, right.end)
         if right.end is None:
             return ChunkMap(left.begin, left.tokens, left.end + right.begin)
-        return ChunkMap(left.begin, left.tokens + self.word(left.end + right.begin) + right.tokens, right.end)
+        return ChunkMap(left.begin, left.tokens + self.word[left.end + right.begin] + right.tokens, right.end)
 
     def count(self, text: str) -> int:
         """Number of tokens of a whole text."""
@@ -226,7 +246,7 @@ class TokenCounter:
         while len(maps) > 1:
             pairs = [self.compose(*maps[place:place + 2]) for place in range(0, len(maps) - 1, 2)]
             maps = pairs + maps[len(pairs) * 2:]
-        return sum(one.tokens + self.word(one.begin) + self.word(one.end or "") for one in maps)
+        return sum(one.tokens + self.word[one.begin] + self.word[one.end or ""] for one in maps)
 
 
 _COUNTERS: dict[int, TokenCounter] = {}

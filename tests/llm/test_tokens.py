@@ -68,7 +68,7 @@ def test_forgotten_states_are_compiled_again(monkeypatch, definition):
     texts = random_texts(300)
     before = [counter.count(text) for text in texts]
     monkeypatch.setattr(token_counts, "_MOST_STATES", 20)
-    monkeypatch.setattr(token_counts, "_MOST_WORDS", 20)
+    monkeypatch.setattr(token_counts, "_MOST_KNOWN", 20)
     assert [counter.count(text) for text in texts] == before
 
 
