@@ -28,7 +28,7 @@ LEAST_OCCURRENCES = 5
 FORM_RATIO = 5
 SHARED_LETTERS = LEAST_LETTERS // 2
 BLOCK_WORDS = 50_000
-_HELD_WORDS = 200_000
+_HELD_WORDS = 50_000
 _SCANNED_WORDS = 8192
 _FAR = 2
 
