@@ -221,18 +221,22 @@ def _read(folder: str) -> Callable:
 def _with_responses(pages: DataFrame) -> DataFrame:
     """Add ``refers_to``: for copies of a payload, the page whose record holds it."""
     payload = F.coalesce("html", F.lit(""))
-    digests = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
-    large = digests.where(F.col("size") >= LEAST_REVISIT_BYTES).drop("size")
-    holders = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = stored(large.join(holders, "digest").where("page_id <> refers_to").select("page_id", "refers_to"), "revisits")
-    return pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    digests = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.xxhash64(payload).alias("mark"),
+                           F.octet_length(payload).alias("size"))
+    large = digests.where(F.col("size") >= LEAST_REVISIT_BYTES).drop("size").distinct()
+    holders = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("holders")).where("holders > 1")
+    revisits = stored(large.join(holders, "digest").where("page_id <> refers_to").select("page_id", "mark", "refers_to"), "revisits")
+    # The mark tells rows with the same id but other payloads apart.
+    return (pages.select("page_id", "url", "html", F.xxhash64(payload).alias("mark"))
+            .join(revisits, ["page_id", "mark"], "left").drop("mark"))
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write each page as a WARC record into ZIP archives in ``folder``, a place that all executors share.
 
-    ``pages`` needs ``page_id`` (unique), ``url`` and ``html``; other columns are ignored.  Of equal payloads of
-    1,000 bytes or more, the page with the largest id holds the response and the others revisit it.  A null
+    ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  Of equal payloads of 1,000
+    bytes or more, the page with the largest id holds the response and the others revisit it.  Each row gives one
+    record, also where an id comes again; equal rows with the largest id all hold the response.  A null
     ``html`` is an empty payload, a null ``url`` leaves out its header, and no pages give no archive.  Returns
     ``archive`` (path) and ``records`` for each finished archive.
     """
