@@ -23,6 +23,8 @@ _VALUE = r"""\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*)"""
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*(?:"[^">]*|'[^'>]*)?\bcanonical\b)[^>]*?(?<![\w-])href""" + _VALUE
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?\s*refresh\b)[^>]*?(?<![\w-])content""" + _VALUE
 _BASE = r"(?is)<base\b[^>]*?(?<![\w-])href" + _VALUE
+# Comments and elements whose content is text, however much it looks like markup.
+_NO_MARKUP = r"(?is)<!--.*?(?:-->|$)|<(script|style|textarea|title|xmp)\b.*?(?:</\1\b|$)"
 # Character references that stand for a part of an address; the ampersand is last, so that none is decoded twice.
 _REFERENCES = {"'": "apos|#0*39|#x0*27", '"': "quot|#0*34|#x0*22", "/": "sol|#0*47|#x0*2f", ":": "colon|#0*58|#x0*3a",
                "?": "quest|#0*63|#x0*3f", "=": "equals|#0*61|#x0*3d", "&": "amp|#0*38|#x0*26"}
@@ -118,7 +120,8 @@ def _redirects(pages: DataFrame) -> DataFrame:
     """Pairs of a page's address and the full address that it names as its own or leads to."""
     links = F.array(_attribute(_CANONICAL), _refresh_target(_attribute(_REFRESH)))
     base = F.coalesce(absolute_url(F.col("base"), F.col("url")), "url")
-    return (pages.where(F.col("url").contains("://"))
+    return (pages.where(F.col("url").contains("://") & F.col("html").rlike("(?i)canonical|refresh"))
+            .withColumn("html", F.regexp_replace("html", _NO_MARKUP, " "))
             .select("url", _attribute(_BASE).alias("base"), F.explode(links).alias("link")).where("link <> ''")
             .select("url", "link", base.alias("base"))
             .select("url", absolute_url(F.col("link"), F.col("base")).alias("target")).where("target is not null").distinct())

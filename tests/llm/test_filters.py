@@ -125,6 +125,53 @@ def test_blocked_targets_count_without_a_row_of_their_own(spark):
     assert [found[i][-1] for i in range(len(found))] == ["block"] * len(links) + ["allow"]
 
 
+def test_links_in_comments_and_scripts_are_none(spark):
+    link = '<link rel="canonical" href="http://bad.net/x">'
+    shells = ["<!-- {} -->", "<!-- {}", "<script>var t='{}'</script>", "<SCRIPT type=x>'{}'</SCRIPT >", "<style>/*{}*/</style>", "<title>{}</title>",
+              "<!-- a --> {} <!-- b -->", "<script></script>{}<script></script>"]
+    found = verdicts(spark, [(i, f"http://mirror{i}.org/", shell.format(link)) for i, shell in enumerate(shells)])
+    assert [found[i][-1] for i in range(len(shells))] == ["allow"] * 6 + ["block"] * 2
+
+
+def test_verdicts_equal_a_search_over_links(spark):
+    """Made-up sites whose pages name each other as their own address, judged by walking over the links."""
+    draw = random.Random(12)
+    hosts = [f"h{i}.org" for i in range(25)] + ["bad.net", "worse.net", "example.net"]
+    site = lambda: f"http://{draw.choice(['', 'www.'])}{draw.choice(hosts)}/{draw.choice(['en', 'fr'])}/{draw.randrange(3)}{draw.choice(['', '/', '.html'])}"
+    pages = [(i, site(), site() if draw.random() < 0.35 else None) for i in range(160)]
+    plain = lambda url: re.sub(r"(/|\.html)$", "", url.removeprefix("http://").removeprefix("www."))
+
+    def rule(url):
+        host, path = url.removeprefix("http://").split("/", 1)
+        if not host.endswith(".net"):
+            return None
+        return "allow" if host.removeprefix("www.") == "example.net" and path.startswith("en/") else "block"
+
+    near = {}
+    for _, url, target in pages:
+        near.setdefault(plain(url), set())
+        if target:
+            near[plain(url)].add(plain(target))
+            near.setdefault(plain(target), set()).add(plain(url))
+    own = {}
+    for url in {url for _, *urls in pages for url in urls if url}:
+        own.setdefault(plain(url), set()).add(rule(url))
+
+    def verdict(url):
+        reached, waiting = set(), [plain(url)]
+        while waiting:
+            one = waiting.pop()
+            if one not in reached:
+                reached.add(one)
+                waiting += near[one]
+        found = set().union(*(own[one] for one in reached))
+        return rule(url) or ("block" if "block" in found and "allow" not in found else "allow")
+
+    found = verdicts(spark, [(i, url, target and f'<link rel="canonical" href="{target}">') for i, url, target in pages])
+    assert {i: row[-1] for i, row in found.items()} == {i: verdict(url) for i, url, _ in pages}
+    assert len({(rule(url), verdict(url)) for _, url, _ in pages}) == 4
+
+
 def test_links_resolve_as_in_a_browser(spark):
     base = "http://a.org/b/c.html?q=1#f"
     expected = {
