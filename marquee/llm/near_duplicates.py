@@ -6,25 +6,28 @@
    least ``OVERLAP`` retained hashes (missing this has a chance below one in a million), so each
    representative enters only the lists of its rarest hashes: two texts that share a common passage
    and little else never meet.
-3. Lists that share members form a family.  Inside a family, the sketch of the union of two texts
-   estimates their similarity, and the full sets confirm it.  Only links that connect something new
-   are kept, so a family of thousands of copies never becomes millions of pairs.
-4. Families too large for one task are compared block by block.
+3. Lists that share members form a family.  In natural language, ordinary phrases chain many unlike texts
+   together, so in large families the overlaps of sketches are counted within each list, and only texts
+   with enough overlap stay together.
+4. Inside a family, the sketch of the union of two texts estimates their similarity, and the full sets
+   confirm it.  Only links that connect something new are kept, so a family of thousands of copies never
+   becomes millions of pairs.
+5. Families too large for one task are compared block by block.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.components import connected_components
-from marquee.llm.tables import key_runs
+from marquee.llm.tables import in_block_pairs, key_runs
 from marquee.llm.words import WHITE_SPACE, byte_classes, shingle_hashes, slices, split_words
+from marquee.operators.components import connected_components
 from marquee.sources.tables import stored
 
 SHINGLE_WORDS = 5
@@ -32,6 +35,9 @@ SIMILARITY_PERCENT = 75
 SKETCH = 64
 OVERLAP = 28
 BLOCK_SHINGLES = 2_000_000
+# Families with more texts are split by the overlaps of their sketches.
+FAMILY_TEXTS = 500
+BLOCK_SKETCHES = 2048
 _SLICE_BYTES = 1 << 20
 
 
@@ -99,7 +105,47 @@ def _families(representatives: DataFrame) -> DataFrame:
     leaders = lists.groupBy("value").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     edges = (lists.join(leaders, "value").where("doc_id <> leader")
              .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct())
-    return connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    families = stored(connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "families")
+    large = stored(families.groupBy("family").agg(F.count("*").alias("texts")).where(F.col("texts") > FAMILY_TEXTS), "large-families")
+    if large.isEmpty():
+        return families
+    crowded = families.join(large, "family", "left_semi").select("doc_id")
+    return families.join(large, "family", "left_anti").unionByName(_split(representatives.join(crowded, "doc_id", "left_semi"), lists))
+
+
+def _split(representatives: DataFrame, lists: DataFrame) -> DataFrame:
+    """Families of texts with enough overlap between their sketches, among those that share a list."""
+    members = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members")
+    lists = lists.join(representatives.select("doc_id"), "doc_id", "left_semi")
+    # Lists with the same members would only repeat each other's work.
+    kept = (lists.groupBy("value").agg(F.count("*").alias("size"), members).where("size > 1")
+            .groupBy("size", "members").agg(F.min("value").alias("value")).select("value"))
+    # Two bytes of a hash are enough to count overlaps: chance only adds to them.
+    marks = representatives.select("doc_id", F.transform("sketch", lambda value: (value.bitwiseAND(0xFFFF) - 0x8000).cast("short")).alias("marks"))
+    work = in_block_pairs(lists.join(kept, "value", "left_semi"), "value", BLOCK_SKETCHES).select("task", "doc_id").join(marks, "doc_id")
+    links = work.repartition("task").sortWithinPartitions("task", "doc_id").mapInArrow(_overlap_links, "a long, b long")
+    return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+
+
+def _overlap_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = (pair for task in key_runs(batches, "task") for pair in _overlapping(task))
+    return _in_chunks(pairs, ["a", "b"], [pa.int64(), pa.int64()])
+
+
+def _overlapping(task: pa.Table) -> Iterator[tuple[int, int]]:
+    """Links that connect the texts of a task whose sketches overlap enough."""
+    lists = task.column("marks").combine_chunks()
+    marks = lists.flatten().to_numpy().view(np.uint16)
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    first = np.concatenate([[0], np.cumsum(sizes)])
+
+    def near(row: int, others: np.ndarray) -> np.ndarray:
+        own = np.zeros(1 << 16, np.int64)
+        own[marks[first[row]:first[row + 1]]] = 1
+        shared = np.add.reduceat(own[marks], first[:-1])[others]
+        return others[shared * SKETCH >= OVERLAP * np.minimum(sizes[others], sizes[row])]
+
+    return _spanning_links(task.column("doc_id").to_numpy(), near)
 
 
 class _Sets:
@@ -134,15 +180,13 @@ def _among(values: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
     return (sorted_set[places] == values).astype(np.int64)
 
 
-def _links(family: pa.Table) -> Iterator[tuple[int, int]]:
-    """Links that connect the linked texts of a family, or of two of its blocks, with each other.
+def _spanning_links(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that connect all texts of a task which ``near`` finds linked, directly or in steps.
 
-    Texts of the group that is largest so far need no row of their own: every pair with a text
-    outside the group is compared from the other side.
+    ``near(row, others)`` returns those of the other rows that are linked to a row.  Texts of the group that
+    is largest so far need no row of their own: every pair with a text outside the group is compared from
+    the other side.
     """
-    ids = family.column("doc_id").to_numpy()
-    sets = _Sets(family.column("shingles"))
-    retained, first = sets.sketches()
     group = np.arange(len(ids))
     done = np.zeros(len(ids), bool)
     while True:
@@ -154,22 +198,30 @@ def _links(family: pa.Table) -> Iterator[tuple[int, int]]:
             return
         row = int(waiting[0])
         done[row] = True
-        own = sets.one(row)
-        others = np.flatnonzero((group != group[row]) & (100 * np.minimum(sets.sizes, len(own))
-                                                         >= SIMILARITY_PERCENT * np.maximum(sets.sizes, len(own))))
-        if not len(others):
-            continue
-        others = others[_estimates(retained, first, others, own[:SKETCH])]
-        if not len(others):
-            continue
-        both = sets.shared(others, own)
-        linked = others[100 * both >= SIMILARITY_PERCENT * (sets.sizes[others] + len(own) - both)]
-        for other in linked:
+        for other in near(row, np.flatnonzero(group != group[row])):
             if group[other] != group[row]:
                 group[group == group[other]] = group[row]
                 yield int(ids[row]), int(ids[other])
 
 
+def _links(family: pa.Table) -> Iterator[tuple[int, int]]:
+    """Links that connect the linked texts of a family, or of two of its blocks, with each other."""
+    sets = _Sets(family.column("shingles"))
+    retained, first = sets.sketches()
+
+    def near(row: int, others: np.ndarray) -> np.ndarray:
+        own = sets.one(row)
+        others = others[100 * np.minimum(sets.sizes[others], len(own)) >= SIMILARITY_PERCENT * np.maximum(sets.sizes[others], len(own))]
+        if len(others):
+            others = others[_estimates(retained, first, others, own[:SKETCH])]
+        if not len(others):
+            return others
+        both = sets.shared(others, own)
+        return others[100 * both >= SIMILARITY_PERCENT * (sets.sizes[others] + len(own) - both)]
+
+    return _spanning_links(family.column("doc_id").to_numpy(), near)
+
+
 def _estimates(retained: np.ndarray, first: np.ndarray, rows: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Which rows may be linked, by the sketch of each union: its hashes that both texts retain."""
     sizes = first[rows + 1] - first[rows]

@@ -7,8 +7,8 @@ import re
 import pytest
 
 from marquee.llm import near_duplicates as near
-from marquee.operators.components import connected_components
 from marquee.llm.exact_duplicates import DuplicateState, exact_duplicates, without_copies
+from marquee.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, component_id string, digest int"
 
@@ -57,9 +57,11 @@ def varied_copies(seed):
     return dict(enumerate(texts))
 
 
-@pytest.mark.parametrize("block", [near.BLOCK_SHINGLES, 500])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, family, sketches", [(near.BLOCK_SHINGLES, near.FAMILY_TEXTS, 9), (500, 1, 9), (501, 5, 2000)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block, family, sketches):
     monkeypatch.setattr(near, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(near, "FAMILY_TEXTS", family)
+    monkeypatch.setattr(near, "BLOCK_SKETCHES", sketches)
     texts = varied_copies(block)
     docs = spark.createDataFrame([(i, text, "x", 1) for i, text in texts.items()], SCHEMA)
     sets, component = linked(texts)
@@ -67,6 +69,20 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert found == {i: (len(sets[i]), component[i], component[i] == i) for i in texts}
 
 
+def test_texts_that_share_common_phrases_are_no_family(spark):
+    """Made-up texts of phrases from a common stock, and ten near copies of one of them."""
+    rng = random.Random(6)
+    stock = [" ".join(f"w{rng.randrange(5000)}" for _ in range(rng.randrange(6, 12))) for _ in range(4000)]
+    texts = [" ".join(rng.choices(stock, k=15)) for _ in range(4000)]
+    texts += [texts[7] + f" new{i}" for i in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sketches = docs.mapInArrow(near._sketches, "doc_id long, n_shingles long, set_id binary, sketch array<long>")
+    sizes = [row["count"] for row in near._families(sketches).groupBy("family").count().collect()]
+    assert sum(size * size for size in sizes) < 4 * len(texts)
+    dropped = {row.doc_id for row in near.near_duplicates(docs).where("not kept").collect()}
+    assert dropped == set(range(4000, 4010))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
