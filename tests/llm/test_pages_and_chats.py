@@ -28,6 +28,15 @@ def test_archives_round_trip_and_revisits(spark):
     assert archive_round_trip(table.limit(0)).count() == 0
 
 
+def test_repeated_page_ids_give_a_record_each(spark):
+    large, other = "x" * 2000, "y" * 2000
+    rows = [(1, large), (1, large), (1, other), (2, large), (2, large), (3, other), (3, "short")]
+    table = spark.createDataFrame([(i, "http://a/", html, "x", 1) for i, html in rows], PAGES)
+    found = sorted((row.page_id, row.payload_digest == hashlib.sha1(large.encode()).hexdigest(), row.refers_to or 0)
+                   for row in archive_round_trip(table).collect())
+    assert found == [(1, False, 3), (1, True, 2), (1, True, 2), (2, True, 0), (2, True, 0), (3, False, 0), (3, False, 0)]
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_stored_members_are_found_in_place(monkeypatch, wide):
     if wide:  # lets the writer use 64-bit directories for small files
@@ -58,6 +67,31 @@ def test_markup_that_names_itself_furniture_goes(spark):
     assert found == {0: "Title & more\n\none two\n\nthree four five\n\nsix\n\nseven", 1: "", 2: "", 3: "plain text", 4: ""}
 
 
+STORY = "A long story about the sea. " * 20
+
+
+@pytest.mark.parametrize("html, expected", [
+    (f'<div class="layout has-sidebar"><article><p>{STORY}</article><div class="sidebar">links</div></div>', STORY.strip()),
+    (f'<form id="aspnetForm"><nav>menu</nav><div><p>{STORY}</div><input></form>', STORY.strip()),
+    (f'<div class="content"><p>{STORY}</div><article><p>Read this next</article>', STORY.strip()),
+    (f'<div class="sidebar-page"><div><p>{STORY}</div></div><div class="sidebar">links</div>', STORY.strip()),
+    (f'<article><p>{STORY}<p class="share-price">Shares rose.</article>', f"{STORY.strip()}\n\nShares rose."),
+    (f'<div class="post-comments-closed"><p>{STORY}</div><div class="share">tell others</div>', STORY.strip()),
+    (f'<article><p>Short.</article><ol class="comment-list"><li><article><p>{STORY}</article></ol>', "Short."),
+    (f'<main><p>Short.</main><div><p>{STORY}</div>', "Short."),
+    ("<p>super<wbr>cali <b>fragi</b>listic", "supercali fragilistic")])
+def test_names_are_weaker_than_the_share_of_text(spark, html, expected):
+    assert texts(spark, [("http://a.org/", html)]) == {0: expected}
+
+
+def test_unclosed_tags_cost_memory_in_proportion():
+    def held(count):
+        page = parse_page("<b><i class=x>word<p>" * count + "<div>x" * count)
+        return sum(len(block.nodes) for block in page.blocks) + len(page.layouts)
+
+    assert held(8000) < 2.2 * held(4000)
+
+
 def test_style_tree_cuts_what_a_site_repeats(spark):
     page = '<div class="x"><p>Welcome to our site</p></div><div class="y"><p>story {0}</p><p>more of {0}</p></div><div class="z">all rights</div>'
     found = texts(spark, [("http://a.org/", page.format(i)) for i in range(30)] + [("http://b.org/", page.format("b"))])
