@@ -15,16 +15,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import PUNCTUATION, Words, byte_classes, slices, split_words
+from marquee.session import new_work_dir
 
 WINDOW_WORDS = 10
 BLOCK_CHARS = 8_000_000
 _SLICE_BYTES = 1 << 20
 
 
+_ITEMS = pa.schema([("name", pa.string()), ("text", pa.string())])
+
+
 @dataclass
 class Benchmark:
     """Items as word codes laid end to end, with every window in them that counts as a leak.
@@ -53,6 +59,15 @@ class Benchmark:
         return Benchmark(names, words, np.append(codes.astype(np.int64) + 1, 0), split.first[items] + within,
                          sizes[items], items, split.first[1:][items], split.first[:-1][items])
 
+    @staticmethod
+    def load(folder: str) -> Benchmark:
+        """Build the items stored in a folder on shared storage; a missing folder has none."""
+        store, path = fs.FileSystem.from_uri(folder)
+        files = [file for file in store.get_file_info(fs.FileSelector(path, allow_not_found=True)) if file.extension == "parquet"]
+        tables = [pq.read_table(file.path, filesystem=store, partitioning=None) for file in sorted(files, key=lambda file: file.path)]
+        rows = pa.concat_tables([_ITEMS.empty_table(), *tables])
+        return Benchmark.build(rows["name"].to_pylist(), rows["text"].combine_chunks())
+
     def encode(self, hashes: np.ndarray) -> np.ndarray:
         """Codes of document words; 0 for words that no item holds."""
         places = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
@@ -165,11 +180,12 @@ def _search_shard(words: Words, benchmark: Benchmark, earlier: list[list[int]])
 _FOUND = "n_words long, n_hit long, spans array<long>, items array<string>, longest_match long, longest_at long"
 
 
-def _search(benchmark: Benchmark, last: bool) -> Callable:
+def _search(block: str, last: bool) -> Callable:
     """One pass over the documents; its findings join those of earlier passes."""
     classes = byte_classes(PUNCTUATION)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        benchmark = Benchmark.load(block)
         for batch in slices(batches, "text", _SLICE_BYTES):
             words = split_words(batch.column("text"), classes)
             before = {name: batch.column(name).to_pylist() for name in ("spans", "items", "longest_match", "longest_at")}
@@ -187,16 +203,15 @@ def _search(benchmark: Benchmark, last: bool) -> Callable:
     return run
 
 
-def _blocks(benchmark: DataFrame) -> list[Benchmark]:
-    """The benchmark in blocks of bounded size; each costs one pass over the documents."""
+def _blocks(benchmark: DataFrame) -> list[str]:
+    """Write the benchmark in blocks of bounded size and return their folders; each costs one pass over the documents."""
     rows = benchmark.select(F.col("item_id").cast("string").alias("name"), "text").where("text is not null")
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     count = max(1, math.ceil(chars / BLOCK_CHARS))
-    blocks = []
-    for number in range(count):
-        block = rows.where(F.pmod(F.xxhash64("text"), F.lit(count)) == number).toArrow()
-        blocks.append(Benchmark.build(block["name"].to_pylist(), block["text"].combine_chunks()))
-    return blocks
+    folder = new_work_dir(benchmark.sparkSession, "benchmark-blocks")
+    (rows.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(count)).cast("int")).repartition("block")
+     .write.partitionBy("block").parquet(folder))
+    return [f"{folder}/block={number}" for number in range(count)]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -226,12 +241,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Remove the documents that hold benchmark text; all columns of the others stay, without a shuffle."""
-    def clean(block: Benchmark) -> Callable:
+    def clean(block: str) -> Callable:
         classes = byte_classes(PUNCTUATION)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items = Benchmark.load(block)
             for batch in slices(batches, "text", _SLICE_BYTES):
-                hits, *_ = _search_shard(split_words(batch.column("text"), classes), block, [[]] * batch.num_rows)
+                hits, *_ = _search_shard(split_words(batch.column("text"), classes), items, [[]] * batch.num_rows)
                 yield batch.filter(pa.array([hit == 0 for hit in hits], pa.bool_()))
 
         return run
