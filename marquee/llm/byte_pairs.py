@@ -36,6 +36,8 @@ CHUNK_BYTES = 4 << 20
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
 _REMEMBERED_WORDS = 200_000
+# Longer words, such as passages without spaces, are rarely met again and would fill the memory.
+_REMEMBERED_BYTES = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -150,9 +152,11 @@ def _encode_words(ranks: dict[bytes, int]) -> Callable:
                     end += size
                     found = known.get(word)
                     if found is None:
+                        found = encoding.encode_ordinary(_original(word.decode()))
                         if len(known) >= _REMEMBERED_WORDS:
                             known.clear()
-                        found = known[word] = encoding.encode_ordinary(_original(word.decode()))
+                        if size <= _REMEMBERED_BYTES:
+                            known[word] = found
                     ids += found
                     lengths.append(len(found))
                 yield _packed_rows([(row["bucket"], row["chunk"], _pack(np.array(ids, np.int64)), _pack(np.array(lengths)), None)])
