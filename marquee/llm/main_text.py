@@ -18,7 +18,6 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -41,6 +40,7 @@ LAYOUT_SHARE = 0.5
 # Browsers, too, put what is nested deeper next to each other.
 MOST_DEPTH = 512
 _SLICE_BYTES = 2 << 20
+_MOST_NODES = 1 << 16
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
@@ -118,11 +118,19 @@ class Block:
     main: str
 
 
-@lru_cache(1 << 16)
-def _node(above: int, kind: str) -> int:
-    """Number of a node in the style tree: a 64-bit digest of its path."""
-    return int.from_bytes(hashlib.blake2b(kind.encode("utf-8", "replace"), digest_size=8, key=above.to_bytes(8, "big", signed=True)).digest(),
-                          "big", signed=True)
+class _Nodes(dict):
+    """Numbers of the nodes in a style tree, by the node above and the kind of element: 64-bit digests of paths."""
+
+    def __missing__(self, place: tuple[int, str]) -> int:
+        above, kind = place
+        if len(self) >= _MOST_NODES:
+            self.clear()
+        digest = hashlib.blake2b(kind.encode("utf-8", "replace"), digest_size=8, key=above.to_bytes(8, "big", signed=True))
+        number = self[place] = int.from_bytes(digest.digest(), "big", signed=True)
+        return number
+
+
+_NODES = _Nodes()
 
 
 class PageParser(HTMLParser):
@@ -187,7 +195,7 @@ class PageParser(HTMLParser):
         if (tag in _BLOCKS or tag in _SILENT) and len(above.nodes) < MOST_DEPTH:
             kind = ".".join([tag, *_NAME_PARTS.findall(named.get("class", "").lower())])
             above.children.append(kind)
-            node = _node(above.nodes[-1] if above.nodes else 0, kind)
+            node = _NODES[above.nodes[-1] if above.nodes else 0, kind]
             element.nodes = (*above.nodes, node)
             if not (element.main and element.heading):
                 element.branches = (*above.branches, node)
