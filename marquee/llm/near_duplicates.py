@@ -6,9 +6,8 @@
    least ``OVERLAP`` retained hashes (missing this has a chance below one in a million), so each
    representative enters only the lists of its rarest hashes: two texts that share a common passage
    and little else never meet.
-3. Lists that share members form a family.  In natural language, ordinary phrases chain many unlike texts
-   together, so in large families the overlaps of sketches are counted within each list, and only texts
-   with enough overlap stay together.
+3. Within each list the overlaps of the members' sketches are counted.  Texts with enough overlap form a
+   family; ordinary phrases that many unlike texts share join nobody.
 4. Inside a family, the sketch of the union of two texts estimates their similarity, and the full sets
    confirm it.  Only links that connect something new are kept, so a family of thousands of copies never
    becomes millions of pairs.
@@ -35,8 +34,6 @@ SIMILARITY_PERCENT = 75
 SKETCH = 64
 OVERLAP = 28
 BLOCK_SHINGLES = 2_000_000
-# Families with more texts are split by the overlaps of their sketches.
-FAMILY_TEXTS = 500
 BLOCK_SKETCHES = 2048
 _SLICE_BYTES = 1 << 20
 
@@ -100,49 +97,38 @@ def _rare_lists(representatives: DataFrame) -> DataFrame:
 
 
 def _families(representatives: DataFrame) -> DataFrame:
-    """``(doc_id, family)`` for representatives that share a list with another, directly or in steps."""
+    """``(doc_id, family)`` for representatives whose sketches overlap enough, directly or in steps."""
     lists = stored(_rare_lists(representatives), "inverted-lists")
-    leaders = lists.groupBy("value").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    edges = (lists.join(leaders, "value").where("doc_id <> leader")
-             .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct())
-    families = stored(connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "families")
-    large = stored(families.groupBy("family").agg(F.count("*").alias("texts")).where(F.col("texts") > FAMILY_TEXTS), "large-families")
-    if large.isEmpty():
-        return families
-    crowded = families.join(large, "family", "left_semi").select("doc_id")
-    return families.join(large, "family", "left_anti").unionByName(_split(representatives.join(crowded, "doc_id", "left_semi"), lists))
-
-
-def _split(representatives: DataFrame, lists: DataFrame) -> DataFrame:
-    """Families of texts with enough overlap between their sketches, among those that share a list."""
-    members = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members")
-    lists = lists.join(representatives.select("doc_id"), "doc_id", "left_semi")
     # Lists with the same members would only repeat each other's work.
+    members = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members")
     kept = (lists.groupBy("value").agg(F.count("*").alias("size"), members).where("size > 1")
             .groupBy("size", "members").agg(F.min("value").alias("value")).select("value"))
     # Two bytes of a hash are enough to count overlaps: chance only adds to them.
-    marks = representatives.select("doc_id", F.transform("sketch", lambda value: (value.bitwiseAND(0xFFFF) - 0x8000).cast("short")).alias("marks"))
-    work = in_block_pairs(lists.join(kept, "value", "left_semi"), "value", BLOCK_SKETCHES).select("task", "doc_id").join(marks, "doc_id")
+    marks = representatives.select("doc_id", F.transform(
+        "sketch", lambda value: (value.bitwiseAND(0xFFFF) - 0x8000).cast("short")).alias("marks"))
+    work = in_block_pairs(lists.join(kept, "value"), "value", BLOCK_SKETCHES).select("task", "doc_id").join(marks, "doc_id")
     links = work.repartition("task").sortWithinPartitions("task", "doc_id").mapInArrow(_overlap_links, "a long, b long")
     return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
 def _overlap_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = (pair for task in key_runs(batches, "task") for pair in _overlapping(task))
+    held = np.zeros(1 << 16, np.int64)
+    pairs = (pair for task in key_runs(batches, "task") for pair in _overlapping(task, held))
     return _in_chunks(pairs, ["a", "b"], [pa.int64(), pa.int64()])
 
 
-def _overlapping(task: pa.Table) -> Iterator[tuple[int, int]]:
-    """Links that connect the texts of a task whose sketches overlap enough."""
+def _overlapping(task: pa.Table, held: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect the texts of a task whose sketches overlap enough; ``held`` has a zero for each mark."""
     lists = task.column("marks").combine_chunks()
     marks = lists.flatten().to_numpy().view(np.uint16)
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
     first = np.concatenate([[0], np.cumsum(sizes)])
 
     def near(row: int, others: np.ndarray) -> np.ndarray:
-        own = np.zeros(1 << 16, np.int64)
-        own[marks[first[row]:first[row + 1]]] = 1
-        shared = np.add.reduceat(own[marks], first[:-1])[others]
+        own = marks[first[row]:first[row + 1]]
+        held[own] = 1
+        shared = np.add.reduceat(held[marks], first[:-1])[others]
+        held[own] = 0
         return others[shared * SKETCH >= OVERLAP * np.minimum(sizes[others], sizes[row])]
 
     return _spanning_links(task.column("doc_id").to_numpy(), near)

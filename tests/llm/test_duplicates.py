@@ -57,10 +57,9 @@ def varied_copies(seed):
     return dict(enumerate(texts))
 
 
-@pytest.mark.parametrize("block, family, sketches", [(near.BLOCK_SHINGLES, near.FAMILY_TEXTS, 9), (500, 1, 9), (501, 5, 2000)])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, block, family, sketches):
+@pytest.mark.parametrize("block, sketches", [(near.BLOCK_SHINGLES, near.BLOCK_SKETCHES), (500, 9)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block, sketches):
     monkeypatch.setattr(near, "BLOCK_SHINGLES", block)
-    monkeypatch.setattr(near, "FAMILY_TEXTS", family)
     monkeypatch.setattr(near, "BLOCK_SKETCHES", sketches)
     texts = varied_copies(block)
     docs = spark.createDataFrame([(i, text, "x", 1) for i, text in texts.items()], SCHEMA)
