@@ -1,4 +1,4 @@
-"""How far viewing sessions get through a sequence of steps, such as start, pause, resume, finish."""
+"""How far viewings get through a sequence of steps, such as start, pause, resume, finish."""
 
 from __future__ import annotations
 
@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from marquee.functions.checks import is_blank
 
 STEPS = ("VIEW_STARTED", "VIEW_PAUSED", "VIEW_RESUMED", "VIEW_FINISHED")
-LIMIT_SECONDS = 3 * 3600
-# A chunk holds each step at most once a second, so it fits a row however busy its session is.
-CHUNK_SECONDS = 3600
+VIEWING = ("user_id", "session_id", "movie_id")
+LIMIT_MS = 3_600_000
+# A chunk holds each step at most once a millisecond, so it fits a row however busy its viewing is.
+CHUNK_MS = 60_000
+EARLIEST_MS = -2**63
+
+
+def _within(start: Column, at: Column, limit: int) -> Column:
+    """Whether ``at`` is known and at most ``limit`` after ``start``, without overflow at the earliest times."""
+    return at.isNotNull() & (start >= F.greatest(at, F.lit(EARLIEST_MS + limit)) - limit)
 
 
 def _after_event(state: Column, event: Column, steps: int, limit: int) -> Column:
@@ -21,79 +28,74 @@ def _after_event(state: Column, event: Column, steps: int, limit: int) -> Column
     """
     at, fields = event["at"], []
     for j in range(steps):
-        advanced = at if j == 0 else F.when(state[f"own_{j - 1}"] >= at - limit, F.greatest(state[f"own_{j}"], state[f"own_{j - 1}"]))
-        fields.append(F.when(event["step"] == j, F.coalesce(advanced, state[f"own_{j}"])).otherwise(state[f"own_{j}"]).alias(f"own_{j}"))
+        here = event["steps_left"] == steps - 1 - j
+        advanced = at if j == 0 else F.when(_within(state[f"own_{j - 1}"], at, limit), F.greatest(state[f"own_{j}"], state[f"own_{j - 1}"]))
+        fields.append(F.when(here, F.coalesce(advanced, state[f"own_{j}"])).otherwise(state[f"own_{j}"]).alias(f"own_{j}"))
         for i in range(j):
             name = f"from_{i}_{j}"
             reached = at if i == j - 1 else F.when(state[f"from_{i}_{j - 1}"].isNotNull(), at)
-            fields.append(F.when(event["step"] == j, F.coalesce(state[name], reached)).otherwise(state[name]).alias(name))
+            fields.append(F.when(here, F.coalesce(state[name], reached)).otherwise(state[name]).alias(name))
     return F.struct(*fields)
 
 
 def _after_chunk(state: Column, chunk: Column, steps: int, limit: int) -> Column:
-    """Latest start of a match per step reached, after one more chunk of the session."""
+    """Latest start of a match per step reached, after one more chunk of the viewing."""
     fields = []
     for j in range(steps):
-        carried = [F.when(state[f"own_{i}"] >= chunk[f"from_{i}_{j}"] - limit, state[f"own_{i}"]) for i in range(j)]
-        fields.append(F.greatest(state[f"own_{j}"], chunk[f"own_{j}"], *carried).alias(f"own_{j}"))
+        carried = [F.when(_within(state[f"own_{i}"], chunk[f"from_{i}_{j}"], limit), state[f"own_{i}"]) for i in range(j)]
+        latest = [state[f"own_{j}"], chunk[f"own_{j}"], *carried]
+        fields.append(F.greatest(*latest).alias(f"own_{j}"))
     return F.struct(*fields)
 
 
-def session_depths(events: DataFrame, steps: tuple[str, ...] = STEPS, limit: int = LIMIT_SECONDS) -> DataFrame:
-    """Per session with a first step: when that first happened, and how many steps it got through.
+def viewing_depths(decoded: DataFrame, steps: tuple[str, ...] = STEPS, limit: int = LIMIT_MS) -> DataFrame:
+    """Per viewing with a first step, how many steps it got through.
 
-    The steps, all of different types, must follow each other in time, other events may lie between, and
-    the last must come within ``limit`` seconds of the first; any first step may begin the match.  Events of
-    one second count in the order of the steps.  Sessions are folded in chunks of an hour, each reduced to
-    a few numbers, and repeated events change nothing.  Events with a blank user or session belong to none.
+    A viewing is all events of one user, session and movie; events that lack one of the three belong to none.
+    The steps, all of different types, must follow each other at greater times, other events may lie between,
+    and the last must come within ``limit`` milliseconds of the first; any first step may begin the match.
+    Viewings are folded in chunks of a minute, each reduced to a few numbers, and repeated events change nothing.
     """
     none = F.lit(None).cast("long")
     owns = [f"own_{j}" for j in range(len(steps))]
     pairs = [f"from_{i}_{j}" for j in range(len(steps)) for i in range(j)]
-    step = F.array_position(F.array(*map(F.lit, steps)), F.col("event_type")) - 1
-    points = (events.where(F.col("event_type").isin(*steps) & ~is_blank(F.col("user_id")) & ~is_blank(F.col("session_id")))
-              .select("user_id", "session_id", F.unix_seconds("timestamp").alias("at"), step.alias("step")).where("at is not null")
-              .withColumn("chunk", F.floor(F.col("at") / CHUNK_SECONDS)).distinct())
+    # Events of one time are folded from the last step to the first, so that none follows another.
+    steps_left = len(steps) - F.array_position(F.array(*map(F.lit, steps)), F.col("event_type"))
+    wanted = F.col("event_type").isin(*steps)
+    for name in VIEWING:
+        wanted &= ~is_blank(F.col(name))
+    points = (decoded.where(wanted).select(*VIEWING, F.col("timestamp_ms").alias("at"), steps_left.alias("steps_left"))
+              .withColumn("chunk", F.expr(f"at div {CHUNK_MS}")).distinct())
     empty = F.struct(*[none.alias(name) for j in range(len(steps)) for name in [f"own_{j}"] + [f"from_{i}_{j}" for i in range(j)]])
-    chunks = points.groupBy("user_id", "session_id", "chunk").agg(
-        F.sort_array(F.collect_list(F.struct("at", "step"))).alias("events"), F.min(F.when(F.col("step") == 0, F.col("at"))).alias("first"))
+    chunks = points.groupBy(*VIEWING, "chunk").agg(F.sort_array(F.collect_list(F.struct("at", "steps_left"))).alias("events"))
     chunks = chunks.withColumn("chunk_state", F.aggregate("events", empty, lambda s, e: _after_event(s, e, len(steps), limit)))
-    sessions = chunks.groupBy("user_id", "session_id").agg(
-        F.min("first").alias("first"), F.sort_array(F.collect_list(F.struct("chunk", *[f"chunk_state.{name}" for name in owns + pairs]))).alias("chunks"))
+    viewings = chunks.groupBy(*VIEWING).agg(
+        F.sort_array(F.collect_list(F.struct("chunk", *[f"chunk_state.{name}" for name in owns + pairs]))).alias("chunks"))
     reached = F.aggregate("chunks", F.struct(*[none.alias(name) for name in owns]), lambda s, c: _after_chunk(s, c, len(steps), limit))
-    return (sessions.where("first is not null").withColumn("reached", reached)
-            .select("user_id", "session_id", F.timestamp_seconds("first").alias("started_at"),
-                    F.size(F.array_compact(F.array(*[f"reached.{name}" for name in owns]))).alias("depth")))
+    return (viewings.withColumn("reached", reached)
+            .select(*VIEWING, F.size(F.array_compact(F.array(*[f"reached.{name}" for name in owns]))).alias("depth")).where("depth > 0"))
 
 
-def viewing_funnel(events: DataFrame, steps: tuple[str, ...] = STEPS, limit: int = LIMIT_SECONDS) -> DataFrame:
-    """Per date of a session's first start and per step: the sessions that got that far, and their share."""
-    depths = session_depths(events, steps, limit).groupBy(F.to_date("started_at").alias("date"), "depth").agg(F.count("*").alias("n"))
-    reached = depths.select("date", "n", F.explode(F.sequence(F.lit(1), "depth")).alias("step")).groupBy("date").pivot(
-        "step", list(range(1, len(steps) + 1))).agg(F.sum("n"))
-    rows = F.array(*[F.struct(F.lit(k).alias("step"), F.lit(name).alias("event_type"), F.coalesce(F.col(f"`{k}`"), F.lit(0)).alias("sessions"))
-                     for k, name in enumerate(steps, 1)])
-    return reached.select("date", F.col("`1`").alias("started"), F.inline(rows)).select(
-        "date", "step", "event_type", "sessions", (F.col("sessions") / F.col("started")).alias("share"))
+def viewing_funnel(decoded: DataFrame, limit: int = LIMIT_MS) -> DataFrame:
+    """Per movie, the viewings that were started, and of these those paused, resumed and at last finished."""
+    reached = [F.count_if(F.col("depth") >= k).alias(name) for k, name in enumerate(("started", "paused", "resumed", "finished"), 1)]
+    return viewing_depths(decoded, STEPS, limit).groupBy("movie_id").agg(*reached)
 
 
-# Reference SQL (DuckDB) over a table ``events`` in fact-table form.
+# Reference SQL (DuckDB) over a table ``decoded`` of decoded event records.
 VIEWING_FUNNEL_SQL = f"""
-WITH e AS (SELECT DISTINCT user_id, session_id, event_type, epoch(timestamp)::BIGINT AS t1 FROM events
-           WHERE timestamp IS NOT NULL AND trim(user_id) <> '' AND trim(session_id) <> ''),
-a AS (SELECT user_id, session_id, t1 FROM e WHERE event_type = 'VIEW_STARTED'),
-b AS (SELECT a.*, e.t1 AS t2 FROM a JOIN e USING (user_id, session_id)
-      WHERE event_type = 'VIEW_PAUSED' AND e.t1 BETWEEN a.t1 AND a.t1 + {LIMIT_SECONDS}),
-c AS (SELECT b.*, e.t1 AS t3 FROM b JOIN e USING (user_id, session_id)
-      WHERE event_type = 'VIEW_RESUMED' AND e.t1 BETWEEN t2 AND b.t1 + {LIMIT_SECONDS}),
-d AS (SELECT c.* FROM c JOIN e USING (user_id, session_id)
-      WHERE event_type = 'VIEW_FINISHED' AND e.t1 BETWEEN t3 AND c.t1 + {LIMIT_SECONDS}),
-s AS (SELECT user_id, session_id, make_timestamp(min(t1) * 1000000)::DATE AS date FROM a GROUP BY ALL),
-r AS (SELECT 1 AS step, user_id, session_id FROM a UNION SELECT 2, user_id, session_id FROM b
-      UNION SELECT 3, user_id, session_id FROM c UNION SELECT 4, user_id, session_id FROM d),
-n AS (SELECT date, step, count(*) AS sessions FROM s JOIN r USING (user_id, session_id) GROUP BY ALL)
-SELECT date, step, event_type, coalesce(n.sessions, 0) AS sessions, coalesce(n.sessions, 0) / f.sessions AS share
-FROM (SELECT date, sessions FROM n WHERE step = 1) f
-CROSS JOIN (VALUES (1, 'VIEW_STARTED'), (2, 'VIEW_PAUSED'), (3, 'VIEW_RESUMED'), (4, 'VIEW_FINISHED')) k(step, event_type)
-LEFT JOIN n USING (date, step)
+WITH e AS (SELECT DISTINCT user_id, session_id, movie_id, event_type, timestamp_ms AS t FROM decoded
+           WHERE trim(user_id) <> '' AND trim(session_id) <> '' AND trim(movie_id) <> ''),
+a AS (SELECT user_id, session_id, movie_id, t AS t1, t AS t2 FROM e WHERE event_type = 'VIEW_STARTED'),
+b AS (SELECT a.* REPLACE (e.t AS t2) FROM a JOIN e USING (user_id, session_id, movie_id)
+      WHERE event_type = 'VIEW_PAUSED' AND t > t2 AND t - t1 <= {LIMIT_MS}),
+c AS (SELECT b.* REPLACE (e.t AS t2) FROM b JOIN e USING (user_id, session_id, movie_id)
+      WHERE event_type = 'VIEW_RESUMED' AND t > t2 AND t - t1 <= {LIMIT_MS}),
+d AS (SELECT c.* REPLACE (e.t AS t2) FROM c JOIN e USING (user_id, session_id, movie_id)
+      WHERE event_type = 'VIEW_FINISHED' AND t > t2 AND t - t1 <= {LIMIT_MS}),
+r AS (SELECT DISTINCT 1 AS step, user_id, session_id, movie_id FROM a UNION SELECT 2, user_id, session_id, movie_id FROM b
+      UNION SELECT 3, user_id, session_id, movie_id FROM c UNION SELECT 4, user_id, session_id, movie_id FROM d)
+SELECT movie_id, count_if(step = 1)::BIGINT AS started, count_if(step = 2)::BIGINT AS paused,
+       count_if(step = 3)::BIGINT AS resumed, count_if(step = 4)::BIGINT AS finished
+FROM r GROUP BY movie_id
 """

@@ -153,6 +153,21 @@ def co_watched_movies(started: DataFrame, top: int = 10) -> DataFrame:
             .select("movie_id", "rank", "other_movie_id", "common_viewers", "similarity"))
 
 
+def movie_feed(started: DataFrame, similar: DataFrame, top: int = 20, similar_top: int = 10) -> DataFrame:
+    """Per user, the movies not started yet that gather most points from the movies they did start.
+
+    ``started`` are the rows of ``movie_viewers`` and ``similar`` those of ``co_watched_movies``: a movie gives its
+    most similar one ``similar_top`` points, the next one less each.  The rows made per user are bounded by
+    ``similar_top`` times the user's movies.
+    """
+    points = similar.select("movie_id", F.col("other_movie_id").alias("next_id"), (F.lit(similar_top + 1) - F.col("rank")).alias("points"))
+    offers = (started.join(points, "movie_id").groupBy("user_id", F.col("next_id").alias("movie_id"))
+              .agg(F.sum("points").cast("long").alias("points")).join(started, ["user_id", "movie_id"], "left_anti"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("points"), "movie_id")
+    return (offers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("user_id", "rank", "movie_id", "points"))
+
+
 def movie_engagement(events: DataFrame) -> DataFrame:
     """Lifetime starts, finishes, likes, distinct starters and completion ratio per movie."""
     per_user = (events.where(F.col("event_type").isin(WATCH_TYPES))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.metrics import FINISHED, as_date
+from marquee.operators.metrics import FINISHED, as_date, date_spine
 from marquee.operators.retention import HORIZON, first_view_dates
 from marquee.plans import params as P
 from marquee.plans import viewing
@@ -56,6 +56,32 @@ class DailySketches:
                 .agg(F.theta_sketch_estimate(F.theta_union_agg("users", USERS_LOG_SIZE)).alias("users_estimate"))
                 .select(F.lit(period).alias("period"), "starts_on", "users_estimate"))
 
+    def _windows(self, start, end, lengths: tuple[int, ...]) -> DataFrame:
+        """The summary of each day that lies in the last ``days`` days before and on each ``date`` of the range."""
+        spans = date_spine(self.spark, start, end).select("date", F.explode(F.array(*map(F.lit, lengths))).alias("days"))
+        covered = spans.select("date", "days", F.explode(F.sequence(F.date_sub("date", F.col("days") - 1), "date")).alias("day"))
+        first = F.date_sub(as_date(start), max(lengths) - 1)
+        return covered.join(self._days(first, end).withColumnRenamed("date", "day"), "day", "left")
+
+    def rolling_users(self, start, end, lengths: tuple[int, ...] = (7, 28)) -> DataFrame:
+        """Per date, estimated users of the last ``days`` days, and how many of them also came in as many days before.
+
+        Users are about 1 % off; those who returned by about 1 % of the users of both spans together.
+        """
+        since = F.date_sub(as_date(start), max(lengths))
+        united = self._windows(since, end, lengths).groupBy("date", "days").agg(F.theta_union_agg("users", USERS_LOG_SIZE).alias("users"))
+        earlier = united.select(F.date_add("date", F.col("days")).alias("date"), "days", F.col("users").alias("before"))
+        return united.where(F.col("date") >= as_date(start)).join(earlier, ["date", "days"]).select(
+            "date", "days", F.theta_sketch_estimate("users").alias("users_estimate"),
+            F.theta_sketch_estimate(F.theta_intersection("users", "before")).alias("returning_estimate"))
+
+    def rolling_view_times(self, start, end, lengths: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+        """Per date, finished views of the last ``days`` days with the median and 95th percentile of their view time."""
+        merged = self._windows(start, end, lengths).groupBy("date", "days").agg(F.kll_merge_agg_bigint("view_times").alias("sketch"))
+        finished = F.coalesce(F.kll_sketch_get_n_bigint("sketch"), F.lit(0))
+        quantile = lambda share: F.when(finished > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)))
+        return merged.select("date", "days", finished.alias("finished"), quantile(0.5).alias("median_seconds"), quantile(0.95).alias("p95_seconds"))
+
     def retention(self, start, end, period: str = "month", horizon: int = HORIZON) -> DataFrame:
         """Estimated newcomers of each period and how many came back 1 to ``horizon`` days after their first view.
 
@@ -102,6 +128,11 @@ def approx_retention_by_month_job(spark, root, start=P.REPORT_START, end=P.REPOR
     return _sketches(spark, root, sketches).retention(start, end)
 
 
+def rolling_active_users_job(spark, root, start=P.REPORT_START, end=P.REPORT_END, sketches=None):
+    """Estimated weekly and four-weekly users of every date, and how many of them had been there in the span before."""
+    return _sketches(spark, root, sketches).rolling_users(start, end)
+
+
 def view_time_percentiles_job(spark, root, start=P.REPORT_START, end=P.REPORT_END, sketches=None):
-    """Median and 95th percentile of the view time per week."""
-    return _sketches(spark, root, sketches).view_times(start, end, "week")
+    """Median and 95th percentile of the view time of every date, of its last week and of its last four weeks."""
+    return _sketches(spark, root, sketches).rolling_view_times(start, end)

@@ -176,5 +176,12 @@ def lookup_events_job(spark, root):
 
 
 def viewing_funnel_job(spark, root):
-    """How many sessions of each day get from start over pause and resume to the finish."""
-    return viewing_funnel(events(spark, root, copies=True, columns=["user_id", "session_id", "event_type", "timestamp"]))
+    """How many viewings of each movie get from start over pause and resume to the finish."""
+    fields = ["user_id", "session_id", "movie_id", "event_type", "timestamp_ms"]
+    return viewing_funnel(ev.decode_event_records(records(spark, root), copies=True, fields=fields))
+
+
+def movie_feed_job(spark, root):
+    """The movies that each user may like next."""
+    viewers = stored(mt.movie_viewers(events(spark, root, copies=True)), "movie-viewers")
+    return mt.movie_feed(viewers, stored(mt.co_watched_movies(viewers), "co-watched-movies"))

@@ -2,12 +2,12 @@
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import flights, funnels, retention
+from marquee.operators import events, flights, funnels, metrics, retention
 from marquee.plans import viewing
 from marquee.plans.sketches import DailySketches
 from tests import oracle
@@ -17,15 +17,15 @@ START = dt.datetime(2026, 3, 1, 20)
 
 
 def depth_by_force(events, steps, limit):
-    """Steps that the best match of a session's (second, type) events gets through."""
+    """Steps that the best match of a viewing's (millisecond, type) events gets through."""
     events = sorted({(at, steps.index(kind)) for at, kind in events if kind in steps})
     best = 0
     for first, step in events:
         if step == 0:
-            reached = 0
+            reached, last = 1, first
             for at, kind in events:
-                if (at, kind) >= (first, 0) and at <= first + limit and kind == reached:
-                    reached += 1
+                if last < at <= first + limit and kind == reached:
+                    reached, last = reached + 1, at
             best = max(best, reached)
     return best
 
@@ -33,31 +33,48 @@ def depth_by_force(events, steps, limit):
 @pytest.mark.parametrize("steps", [funnels.STEPS, ("LIKED", "VIEW_STARTED"), ("VIEW_STARTED",)])
 def test_depths_equal_a_plain_matcher(spark, steps):
     draw = random.Random(len(steps))
-    kinds = [*funnels.STEPS, "LIKED", "SEARCHED", None]
+    kinds = [*funnels.STEPS, "LIKED", "SEARCHED", ""]
     rows = []
-    for session in range(250):
-        length, pause = draw.choice([3, 8, 40]), draw.choice([1, 600, 4000])
-        at = draw.randrange(90_000)
+    for session in range(300):
+        length, pause = draw.choice([3, 8, 40]), draw.choice([2, 30_000, 1_200_000])
+        at = draw.choice([-2**63, -500_000, 1_772_000_000_000, 2**63 - 1 - 40 * 1_200_000])
         for _ in range(length):
             at += draw.randrange(pause)
-            rows += [("u", f"s{session}", START + dt.timedelta(seconds=at), draw.choice(kinds))] * draw.choice([1, 1, 2])
-    rows += [("u", " ", START, steps[0]), (None, "s", START, steps[0]), ("u", "undated", None, steps[0])]
-    table = spark.createDataFrame(rows, "user_id string, session_id string, timestamp timestamp, event_type string")
-    found = {row.session_id: row.depth for row in funnels.session_depths(table, steps).collect()}
-    sessions = defaultdict(list)
-    for user, session, at, kind in rows:
-        if user and session.strip() and at:
-            sessions[session].append(((at - START).total_seconds(), kind))
-    expected = {name: depth_by_force(events, steps, funnels.LIMIT_SECONDS) for name, events in sessions.items()}
+            rows += [("u", f"s{session}", "m", at, draw.choice(kinds))] * draw.choice([1, 1, 2])
+    rows += [("u", " ", "m", 0, steps[0]), ("", "s", "m", 0, steps[0]), ("u", "s", "\t", 0, steps[0])]
+    table = spark.createDataFrame(rows, "user_id string, session_id string, movie_id string, timestamp_ms long, event_type string")
+    found = {row.session_id: row.depth for row in funnels.viewing_depths(table, steps).collect()}
+    viewings = defaultdict(list)
+    for user, session, movie, at, kind in rows:
+        if user and session.strip() and movie.strip():
+            viewings[session].append((at, kind))
+    expected = {name: depth_by_force(events, steps, funnels.LIMIT_MS) for name, events in viewings.items()}
     assert found == {name: depth for name, depth in expected.items() if depth}
+    assert set(found.values()) == set(range(1, len(steps) + 1))
 
 
 def test_funnel_equals_its_sql(spark):
-    events = viewing.events(spark, data_dir("sf0.001"), reuse=True)
     con = oracle.duck(data_dir("sf0.001"))
-    con.execute("DROP VIEW events")
-    con.register("events", events.toPandas())
-    assert oracle.compare(viewing.viewing_funnel_job(spark, data_dir("sf0.001")), con, funnels.VIEWING_FUNNEL_SQL) > 100
+    decoded = events.decode_event_records(viewing.records(spark, data_dir("sf0.001")))
+    con.register("decoded", decoded.drop("record_time").toPandas())
+    assert oracle.compare(viewing.viewing_funnel_job(spark, data_dir("sf0.001")), con, funnels.VIEWING_FUNNEL_SQL) > 20
+
+
+def test_feeds_equal_a_plain_count(spark):
+    draw = random.Random(4)
+    started = sorted({(f"u{draw.randrange(60)}", f"m{int(40 * draw.random() ** 2)}") for _ in range(500)} | {("all", f"m{i}") for i in range(35)})
+    viewers = spark.createDataFrame(started, "user_id string, movie_id string")
+    similar = metrics.co_watched_movies(viewers).cache()
+    points, movies = defaultdict(Counter), defaultdict(set)
+    for user, movie in started:
+        movies[user].add(movie)
+    for row in similar.collect():
+        for user, own in movies.items():
+            if row.movie_id in own and row.other_movie_id not in own:
+                points[user][row.other_movie_id] += 11 - row.rank
+    expected = {(user, rank, movie, n) for user, found in points.items()
+                for rank, (movie, n) in enumerate(sorted(found.items(), key=lambda item: (-item[1], item[0]))[:20], 1)}
+    assert {tuple(row) for row in metrics.movie_feed(viewers, similar).collect()} == expected
 
 
 @pytest.fixture(scope="module")
@@ -72,13 +89,13 @@ def users_of_a_month(spark):
 
 
 def test_sketches_answer_for_any_range_without_the_events(spark, work_dir, users_of_a_month):
-    events, folder = users_of_a_month, f"{work_dir}/sketches"
-    views = retention.first_view_dates(events)
+    rows, folder = users_of_a_month, f"{work_dir}/sketches"
+    views = retention.first_view_dates(rows)
     sketches = DailySketches(spark, folder)
-    sketches.update(events.where("date < '2026-04-20'"), views)
-    sketches.update(events.where("date >= '2026-04-15'"), views)
+    sketches.update(rows.where("date < '2026-04-20'"), views)
+    sketches.update(rows.where("date >= '2026-04-15'"), views)
     for first, last in (("2026-04-01", "2026-04-30"), ("2026-04-07", "2026-04-07"), ("2026-04-12", "2026-04-24")):
-        within = events.where(F.col("date").between(first, last))
+        within = rows.where(F.col("date").between(first, last))
         estimate = sketches.active_users(first, last, "month").first().users_estimate
         assert estimate == pytest.approx(within.select("user_id").distinct().count(), rel=0.05)
         times = sketches.view_times(first, last, "month").first()
@@ -87,17 +104,41 @@ def test_sketches_answer_for_any_range_without_the_events(spark, work_dir, users
         for share, found in ((0.5, times.p50), (0.95, times.p95)):
             rank = sum(value <= found for value in finished) / len(finished)
             assert abs(rank - share) < 0.02
-    exact = {row.day_number: row.retained for row in retention.retention_cohorts(events, "2026-04-01", "2026-04-20").groupBy(
+    exact = {row.day_number: row.retained for row in retention.retention_cohorts(rows, "2026-04-01", "2026-04-20").groupBy(
         "day_number").agg(F.sum("retained_users").alias("retained")).collect()}
     for row in sketches.retention("2026-04-01", "2026-04-20").collect():
         assert row.returned_estimate == pytest.approx(exact[row.day_number], rel=0.1)
 
 
+def test_rolling_windows_equal_exact_counts(spark, work_dir, users_of_a_month):
+    sketches = DailySketches(spark, f"{work_dir}/sketches")
+    sketches.update(users_of_a_month, retention.first_view_dates(users_of_a_month))
+    rows = users_of_a_month.select("user_id", "date", "event_type", "progress_seconds").toPandas()
+
+    def between(date, first, last):
+        return rows[(rows["date"] > date - dt.timedelta(first)) & (rows["date"] <= date - dt.timedelta(last))]
+
+    users = sketches.rolling_users("2026-03-31", "2026-05-08").collect()
+    assert len(users) == 2 * 39
+    for row in users[::5]:
+        now = set(between(row.date, row.days, 0)["user_id"])
+        before = set(between(row.date, 2 * row.days, row.days)["user_id"])
+        assert abs(row.users_estimate - len(now)) <= 0.05 * len(now)
+        assert abs(row.returning_estimate - len(now & before)) <= 0.05 * len(now | before)
+    times = sketches.rolling_view_times("2026-03-31", "2026-05-08").collect()
+    assert len(times) == 3 * 39
+    for row in times[::5]:
+        seconds = between(row.date, row.days, 0).query("event_type == 'VIEW_FINISHED'")["progress_seconds"]
+        assert row.finished == len(seconds)
+        for share, value in ((0.5, row.median_seconds), (0.95, row.p95_seconds)):
+            assert value is None if not len(seconds) else (seconds < value).mean() - 0.02 <= share <= (seconds <= value).mean() + 0.02
+
+
 def test_days_without_finished_views_have_no_quantiles(spark, work_dir):
-    events = spark.createDataFrame([("u", dt.date(2026, 4, 1), "LIKED", 5), ("", dt.date(2026, 4, 1), "LIKED", 5)],
-                                   "user_id string, date date, event_type string, progress_seconds int")
+    rows = spark.createDataFrame([("u", dt.date(2026, 4, 1), "LIKED", 5), ("", dt.date(2026, 4, 1), "LIKED", 5)],
+                                 "user_id string, date date, event_type string, progress_seconds int")
     sketches = DailySketches(spark, f"{work_dir}/sketches")
-    sketches.update(events, retention.first_view_dates(events))
+    sketches.update(rows, retention.first_view_dates(rows))
     assert tuple(sketches.view_times("2026-04-01", "2026-04-02", "week").first())[1:] == (0, None, None)
     assert sketches.active_users("2026-04-01", "2026-04-02", "week").first().users_estimate == 2
     assert sketches.retention("2026-04-01", "2026-04-02").count() == 0
