@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.checks import explode_failures
+from marquee.operators.prefix import prefix_totals
 from marquee.schemas import PRODUCT_COLUMNS, PRODUCT_STATUSES
 
 VALIDATION_ERROR = "VALIDATION_ERROR"
 PRODUCT_NOT_FOUND = "PRODUCT_NOT_FOUND"
 _FIELDS = ["name", "description", "price", "stock", "category", "status"]
+VERSIONED = ["name", "price", "category", "status"]
 _REQUIRED_ON_CREATE = ["name", "price", "stock", "category", "status"]
 
 
@@ -69,6 +73,19 @@ def product_request_verdicts(products: DataFrame, requests: DataFrame) -> DataFr
                          *_FIELDS)
 
 
+def _accepted_changes(verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The products that accepted creates make, and the non-NULL fields that accepted patches and archives set."""
+    accepted = verdicts.where(F.col("error_code").isNull())
+    created = (accepted.where(F.col("kind") == "create")
+               .select(F.col("request_id").alias("id"), *_FIELDS, F.lit(None).cast("string").alias("seller_id"),
+                       F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at")))
+    archives = F.col("kind") == "archive"
+    changes = accepted.where(F.col("kind").isin("patch", "archive")).withColumns(
+        {field: F.when(~archives, F.col(field)) for field in _FIELDS}
+        | {"status": F.when(archives, F.lit("ARCHIVED")).otherwise(F.col("status"))})
+    return created, changes.withColumnRenamed("product_id", "id")
+
+
 def apply_product_requests(products: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply catalog creates, patches and archives; returns (new catalog, verdicts).
 
@@ -77,17 +94,10 @@ def apply_product_requests(products: DataFrame, requests: DataFrame) -> tuple[Da
     aggregation; an archive is a change of status.  Accepted changes stamp ``updated_at``.
     """
     verdicts = product_request_verdicts(products, requests)
-    accepted = verdicts.where(F.col("error_code").isNull())
-    created = (accepted.where(F.col("kind") == "create")
-               .select(F.col("request_id").alias("id"), *_FIELDS, F.lit(None).cast("string").alias("seller_id"),
-                       F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at")))
+    created, changes = _accepted_changes(verdicts)
     base = products.select(*PRODUCT_COLUMNS).unionByName(created.select(*PRODUCT_COLUMNS))
-    archives = F.col("kind") == "archive"
-    changes = accepted.where(F.col("kind").isin("patch", "archive")).withColumns(
-        {field: F.when(~archives, F.col(field)) for field in _FIELDS}
-        | {"status": F.when(archives, F.lit("ARCHIVED")).otherwise(F.col("status"))})
     last = [F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("seq"))).alias(f"_new_{f}") for f in _FIELDS]
-    latest = changes.groupBy(F.col("product_id").alias("id")).agg(
+    latest = changes.groupBy("id").agg(
         *last, F.max_by("requested_at", "seq").alias("_new_updated_at"))
     merged = base.join(latest, "id", "left")
     catalog = merged.select(
@@ -96,6 +106,32 @@ def apply_product_requests(products: DataFrame, requests: DataFrame) -> tuple[Da
     return catalog.select(*PRODUCT_COLUMNS), verdicts.select("request_id", "seq", "kind", "error_code")
 
 
+def product_history(products: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every version of each product's name, price, category and status, with the time it held.
+
+    Requests apply in ``seq`` order by the rules of ``apply_product_requests``.  The first version is the
+    product's snapshot row or its create; a later change that alters one of the four fields starts the next.
+    A field's value before a change is the last one that an earlier change gave, found with running
+    maxima, so a product with very many changes isn't one window partition.
+    """
+    created, changes = _accepted_changes(product_request_verdicts(products, requests))
+    base = products.select("id", *VERSIONED, F.col("updated_at").alias("valid_from"))
+    base = base.unionByName(created.select("id", *VERSIONED, F.col("updated_at").alias("valid_from")))
+    given = changes.select("id", "seq", F.col("requested_at").alias("valid_from"), *[
+        F.when(F.col(field).isNotNull(), F.struct("seq", field)).alias(field) for field in VERSIONED])
+    steps = prefix_totals(given, ["id"], "seq", [(field, f"before_{field}", "max") for field in VERSIONED])
+    steps = steps.join(base.select("id", *[F.col(field).alias(f"base_{field}") for field in VERSIONED]), "id")
+    before = {field: F.coalesce(F.col(f"before_{field}")[field], F.col(f"base_{field}")) for field in VERSIONED}
+    after = {field: F.coalesce(F.col(field)[field], before[field]) for field in VERSIONED}
+    altered = reduce(Column.__or__, [~after[field].eqNullSafe(before[field]) for field in VERSIONED])
+    later = steps.where(altered).select("id", "seq", "valid_from", *[after[field].alias(field) for field in VERSIONED])
+    later = prefix_totals(later.withColumn("one", F.lit(1)), ["id"], "seq", [("one", "earlier", "sum")])
+    versions = base.select("id", *VERSIONED, "valid_from", F.lit(1).alias("version")).unionByName(later.select(
+        "id", *VERSIONED, "valid_from", (F.coalesce("earlier", F.lit(0)) + 2).cast("int").alias("version")))
+    ends = versions.select("id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(ends, ["id", "version"], "left").select(F.col("id").alias("product_id"), "version", *VERSIONED, "valid_from", "valid_to")
+
+
 def lookup_products(products: DataFrame, ids: DataFrame) -> DataFrame:
     """Products by id, archived ones included; unknown ids give PRODUCT_NOT_FOUND and NULLs."""
     wanted = ids.select("product_id").where(F.col("product_id").isNotNull()).distinct()
@@ -167,3 +203,27 @@ SELECT b.id, coalesce(l.name, b.name) AS name, coalesce(l.description, b.descrip
        b.created_at, coalesce(l.updated_at, b.updated_at) AS updated_at
 FROM b LEFT JOIN l ON l.product_id = b.id
 """
+
+PRODUCT_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM product_requests),
+bad AS (SELECT DISTINCT request_id FROM ({VALIDATE_PRODUCT_REQUESTS_SQL})),
+steps AS (
+  SELECT id, -1 AS seq, name, price, category, status, updated_at AS valid_from FROM products
+  UNION ALL SELECT request_id, seq, name, price, category, status, requested_at FROM r
+            WHERE kind = 'create' AND request_id NOT IN (SELECT request_id FROM bad)),
+changes AS (
+  SELECT * FROM steps
+  UNION ALL SELECT product_id, r.seq, CASE WHEN kind = 'patch' THEN r.name END, CASE WHEN kind = 'patch' THEN r.price END,
+                   CASE WHEN kind = 'patch' THEN r.category END, CASE WHEN kind = 'patch' THEN r.status ELSE 'ARCHIVED' END, requested_at
+            FROM r JOIN steps s ON s.id = r.product_id AND s.seq < r.seq
+            WHERE kind IN ('patch', 'archive') AND request_id NOT IN (SELECT request_id FROM bad)),
+states AS (
+  SELECT id, seq, valid_from, last_value(name IGNORE NULLS) OVER w AS name, last_value(price IGNORE NULLS) OVER w AS price,
+         last_value(category IGNORE NULLS) OVER w AS category, last_value(status IGNORE NULLS) OVER w AS status
+  FROM changes WINDOW w AS (PARTITION BY id ORDER BY seq)),
+versions AS (
+  SELECT * FROM states
+  QUALIFY row(name, price, category, status) IS DISTINCT FROM lag(row(name, price, category, status)) OVER (PARTITION BY id ORDER BY seq))
+SELECT id AS product_id, row_number() OVER w AS version, name, price, category, status, valid_from, lead(valid_from) OVER w AS valid_to
+FROM versions WINDOW w AS (PARTITION BY id ORDER BY seq)
+"""

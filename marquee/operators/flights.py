@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.checks import is_blank
+from marquee.operators.prefix import prefix_totals
 from marquee.schemas import FLIGHT_STATUSES
+from marquee.sources.tables import stored
 
 NOT_FOUND = "NOT_FOUND"
 EMAIL_PATTERN = r"\A[^@\s]+@[^@\s]+\z"
 MAX_EMAIL_LENGTH = 255
+# Four weeks of a timeline, in half microseconds.
+TIMELINE_CHUNK = 2 * 28 * 86400 * 10**6
 LEAST_TRANSFER, MOST_TRANSFER = 45 * 60, 12 * 3600
 
 
@@ -88,6 +92,61 @@ def earliest_arrivals(flights: DataFrame, changes: int = 2) -> DataFrame:
         (F.col("best.flights") - 1).alias("changes"), "best.flight_ids")
 
 
+def _next_flights(waiting: DataFrame, onward: DataFrame, keys: list[str]) -> DataFrame:
+    """Give each row of ``waiting`` the smallest ``way`` of ``onward`` with its ``keys`` that leaves once it is ``ready``.
+
+    Both stand in one timeline per key, read from its end, where a running minimum holds the best way
+    that still leaves later.  So a row needs no pairing with all later flights.  Rows without a way on are dropped.
+    """
+    rows = waiting.select(*keys, (1 - 2 * F.unix_micros("ready")).alias("place"), F.struct(*waiting.columns).alias("row"))
+    ways = onward.select(*keys, (-2 * F.unix_micros("leaves")).alias("place"), "way")
+    found = prefix_totals(rows.unionByName(ways, allowMissingColumns=True), keys, "place", [("way", "best", "min")], TIMELINE_CHUNK)
+    return found.where("row is not null and best is not null").select("row.*", "best")
+
+
+def quickest_connections(flights: DataFrame, transfer_minutes: int = 60) -> DataFrame:
+    """Per airport pair and departure date, the journey with one or two changes that takes least time.
+
+    Journeys take scheduled flights, wait at least ``transfer_minutes`` at each change, however long, and see
+    no airport twice.  Ties go to fewer flights, then to the smaller flight ids.
+
+    For each flight and place to go on to, only the way that arrives there first matters.  These ways are found
+    for one more flight, then from them for two.  Where the best way on leads back through the airport where
+    the journey began, the stops are tried one by one.
+    """
+    legs = flights.where((F.col("status") == "SCHEDULED") & ~is_blank(F.col("origin")) & ~is_blank(F.col("destination"))
+                         & (F.col("origin") != F.col("destination")))
+    price = F.col("price").cast("decimal(12,2)")
+    onward = legs.select(F.col("origin").alias("stop"), F.col("destination").alias("target"), F.col("departure_time").alias("leaves"),
+                         F.struct(F.col("arrival_time").alias("lands"), F.array("id").alias("flight_ids"), price.alias("price")).alias("way"))
+    first = legs.select("origin", F.col("destination").alias("stop"), "departure_time", F.col("id").alias("first_id"), price.alias("first_price"),
+                        (F.col("arrival_time") + F.make_dt_interval(mins=F.lit(transfer_minutes))).alias("ready"))
+
+    def reach(ways: DataFrame) -> DataFrame:
+        targets = ways.select("stop", "target").distinct()
+        return first.join(targets, "stop").where("target <> origin")
+
+    one_change = stored(_next_flights(reach(onward), onward, ["stop", "target"]), "connections")
+    # The same journeys, seen from the airport before them, are the ways on of a first flight.
+    onward_twice = one_change.select(
+        F.col("origin").alias("stop"), "target", F.col("stop").alias("via"), F.col("departure_time").alias("leaves"),
+        F.struct("best.lands", F.concat(F.array("first_id"), "best.flight_ids").alias("flight_ids"),
+                 (F.col("first_price") + F.col("best.price")).cast("decimal(12,2)").alias("price"), F.col("stop").alias("via")).alias("way"))
+    two_changes = _next_flights(reach(onward_twice), onward_twice, ["stop", "target"])
+    back = F.col("best.via") == F.col("origin")
+    vias = onward_twice.select("stop", "target", "via").distinct()
+    around = two_changes.where(back).drop("best").join(vias, ["stop", "target"]).where("via <> origin")
+    around = _next_flights(around, onward_twice, ["stop", "target", "via"]).drop("via")
+    plain = [df.withColumn("best", F.struct("best.lands", "best.flight_ids", "best.price"))
+             for df in (one_change, two_changes.where(~back), around)]
+    journeys = reduce(DataFrame.unionByName, plain)
+    best = F.min(F.struct((F.unix_micros("best.lands") - F.unix_micros("departure_time")).alias("takes"), F.size("best.flight_ids").alias("changes"),
+                          F.concat(F.array("first_id"), "best.flight_ids").alias("flight_ids"), "departure_time", F.col("best.lands").alias("arrival_time"),
+                          (F.col("first_price") + F.col("best.price")).cast("decimal(12,2)").alias("price"))).alias("journey")
+    return (journeys.groupBy("origin", F.col("target").alias("destination"), F.to_date("departure_time").alias("date")).agg(best)
+            .select("origin", "destination", "date", "journey.flight_ids", "journey.departure_time", "journey.arrival_time", "journey.price"))
+
+
 def display_status(status) -> F.Column:
     return F.concat(F.lit("FLIGHT_STATUS_"),
                     F.when(status.isin(FLIGHT_STATUSES), status).otherwise(F.lit("UNSPECIFIED")))
@@ -262,3 +321,15 @@ SELECT origin, date, stop AS destination, lands AS arrives_at, len(flight_ids) -
 FROM (FROM a UNION ALL FROM b UNION ALL FROM c)
 QUALIFY row_number() OVER (PARTITION BY origin, date, stop ORDER BY lands, len(flight_ids), flight_ids) = 1
 """
+
+QUICKEST_CONNECTIONS_SQL = """
+WITH f AS (SELECT * FROM flights WHERE status = 'SCHEDULED' AND trim(origin) <> '' AND trim(destination) <> '' AND origin <> destination),
+b AS (SELECT a.origin, a.destination AS via, b.destination, a.departure_time, b.arrival_time, [a.id, b.id] AS flight_ids, a.price + b.price AS price
+      FROM f a JOIN f b ON b.origin = a.destination AND b.departure_time >= a.arrival_time + INTERVAL 60 MINUTES AND b.destination <> a.origin),
+c AS (SELECT b.origin, f.destination, b.departure_time, f.arrival_time, list_append(flight_ids, f.id) AS flight_ids, b.price + f.price AS price
+      FROM b JOIN f ON f.origin = b.destination AND f.departure_time >= b.arrival_time + INTERVAL 60 MINUTES
+       AND f.destination <> b.origin AND f.destination <> b.via)
+SELECT origin, destination, timezone('UTC', departure_time)::DATE AS date, flight_ids, departure_time, arrival_time, price::DECIMAL(12,2) AS price
+FROM (SELECT * EXCLUDE via FROM b UNION ALL FROM c)
+QUALIFY row_number() OVER (PARTITION BY origin, destination, date ORDER BY arrival_time - departure_time, len(flight_ids), flight_ids) = 1
+"""

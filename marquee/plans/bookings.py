@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from marquee.functions.checks import is_blank
 from marquee.operators.flights import booking_request_problems, distinct_requests
+from marquee.operators.rebooking import rebook_cancelled_flights, rebooked_state
 from marquee.operators.seats import ADD, CHECK, OBSERVE, TAKE, seat_fold
 from marquee.functions.checks import same_key_sets
+from marquee.plans import params as P
 from marquee.session import checkpoint_root, new_work_dir
-from marquee.sources.tables import read_table, stack_tables, write_tables
+from marquee.sources.tables import read_table, stack_tables, stored, write_tables
 
 INVALID_ARGUMENT, REPLAY, NOT_FOUND, RESOURCE_EXHAUSTED, OK = (
     "INVALID_ARGUMENT", "REPLAY", "NOT_FOUND", "RESOURCE_EXHAUSTED", "OK")
@@ -255,6 +257,14 @@ def booking_state_after_requests_job(spark, root, output=None):
         "created_at": "timestamp", "updated_at": "timestamp"})
 
 
+def rebook_cancelled_flights_job(spark, root, output=None, moved_at=P.COMPUTED_AT):
+    """Where the passengers of cancelled flights go; the new tables go to the new folder ``output``."""
+    flights, reservations, bookings, _ = _tables(spark, root)
+    moves = stored(rebook_cancelled_flights(flights, bookings), "rebooked")
+    write_tables(rebooked_state(flights, reservations, bookings, moves, moved_at), output or new_work_dir(spark, "booking-state"))
+    return moves
+
+
 def booking_state(flights: DataFrame, reservations: DataFrame, bookings: DataFrame, requests: DataFrame,
                   verdicts: DataFrame, make_bookings: bool = True) -> dict[str, DataFrame]:
     """New flights, reservations and bookings after the accepted requests of ``verdicts``.

@@ -20,6 +20,11 @@ def earliest_arrivals_job(spark, root):
     return fl.earliest_arrivals(read_table(spark, root, "flights"))
 
 
+def quickest_connections_job(spark, root):
+    """The quickest journey with changes for each airport pair and date of the timetable."""
+    return fl.quickest_connections(read_table(spark, root, "flights"))
+
+
 def lookup_flights_job(spark, root):
     return fl.lookup_flights(read_table(spark, root, "flights"), read_table(spark, root, "booking_requests"))
 

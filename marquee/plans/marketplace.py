@@ -31,6 +31,11 @@ def product_request_verdicts_job(spark, root):
     return verdicts
 
 
+def product_history_job(spark, root):
+    """All versions of the products, from the snapshot through the batch of catalog requests."""
+    return cat.product_history(_t(spark, root, "products"), _t(spark, root, "product_requests"))
+
+
 def monthly_category_sales_job(spark, root):
     return od.monthly_category_sales(_t(spark, root, "market_orders"), _t(spark, root, "order_items"), _t(spark, root, "products"))
 

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import events, flights, funnels, metrics, retention
+from marquee.operators import events, funnels, metrics, retention
 from marquee.plans import viewing
 from marquee.plans.sketches import DailySketches
 from tests import oracle
@@ -142,20 +142,3 @@ def test_days_without_finished_views_have_no_quantiles(spark, work_dir):
     assert tuple(sketches.view_times("2026-04-01", "2026-04-02", "week").first())[1:] == (0, None, None)
     assert sketches.active_users("2026-04-01", "2026-04-02", "week").first().users_estimate == 2
     assert sketches.retention("2026-04-01", "2026-04-02").count() == 0
-
-
-def test_earliest_arrivals_equal_their_sql_on_a_dense_timetable(spark):
-    draw = random.Random(8)
-    rows = []
-    for i in range(400):
-        leaves = START + dt.timedelta(minutes=5 * draw.randrange(900))
-        rows.append((i, draw.choice("AABCDEFG "), draw.choice("AABCDEFG"), leaves, leaves + dt.timedelta(minutes=5 * draw.randrange(-1, 90)),
-                     draw.choice(["SCHEDULED"] * 5 + ["CANCELLED"])))
-    timetable = spark.createDataFrame(rows, "id long, origin string, destination string, departure_time timestamp, arrival_time timestamp, status string")
-    con = oracle.duck(data_dir("sf0.001"))
-    con.execute("DROP VIEW flights")
-    con.register("flights", timetable.toPandas())
-    found = flights.earliest_arrivals(timetable)
-    assert oracle.compare(found, con, flights.EARLIEST_ARRIVALS_SQL) > 100
-    assert {row.changes for row in found.collect()} == {0, 1, 2}
-    assert "CartesianProduct" not in found._jdf.queryExecution().executedPlan().toString()

@@ -10,6 +10,7 @@ CASES = [
     ("validate_product_requests", marketplace.validate_product_requests_job, catalog.VALIDATE_PRODUCT_REQUESTS_SQL),
     ("lookup_products", marketplace.lookup_products_job, catalog.LOOKUP_PRODUCTS_SQL),
     ("apply_product_requests", marketplace.apply_product_requests_job, catalog.APPLY_PRODUCT_REQUESTS_SQL),
+    ("product_history", marketplace.product_history_job, catalog.PRODUCT_HISTORY_SQL),
     ("list_products", marketplace.list_products_job, catalog.LIST_KITCHEN_PRODUCTS_SQL),
     ("validate_order_requests", marketplace.validate_order_requests_job, orders.VALIDATE_ORDER_REQUESTS_SQL),
     ("order_rate_limit_check", marketplace.order_rate_limit_check_job, orders.ORDER_RATE_LIMIT_CHECK_SQL),
@@ -25,6 +26,7 @@ CASES = [
     ("amend_stock_shortages", marketplace.amend_stock_shortages_job, orders.AMEND_STOCK_SHORTAGES_SQL),
     ("search_flights", flight_jobs.search_flights_job, flights.SEARCH_FLIGHTS_SQL),
     ("earliest_arrivals", flight_jobs.earliest_arrivals_job, flights.EARLIEST_ARRIVALS_SQL),
+    ("quickest_connections", flight_jobs.quickest_connections_job, flights.QUICKEST_CONNECTIONS_SQL),
     ("lookup_flights", flight_jobs.lookup_flights_job, flights.LOOKUP_FLIGHTS_SQL),
     ("validate_booking_requests", flight_jobs.validate_booking_requests_job, flights.VALIDATE_BOOKING_REQUESTS_SQL),
     ("lookup_bookings", flight_jobs.lookup_bookings_job, flights.LOOKUP_BOOKINGS_SQL),
