@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.functions.checks import explode_failures
 from marquee.operators.prefix import prefix_totals
 from marquee.schemas import PRODUCT_COLUMNS, PRODUCT_STATUSES
+from marquee.sources.tables import stored
 
 VALIDATION_ERROR = "VALIDATION_ERROR"
 PRODUCT_NOT_FOUND = "PRODUCT_NOT_FOUND"
@@ -114,7 +115,7 @@ def product_history(products: DataFrame, requests: DataFrame) -> DataFrame:
     A field's value before a change is the last one that an earlier change gave, found with running
     maxima, so a product with very many changes isn't one window partition.
     """
-    created, changes = _accepted_changes(product_request_verdicts(products, requests))
+    created, changes = _accepted_changes(stored(product_request_verdicts(products, requests), "catalog-verdicts"))
     base = products.select("id", *VERSIONED, F.col("updated_at").alias("valid_from"))
     base = base.unionByName(created.select("id", *VERSIONED, F.col("updated_at").alias("valid_from")))
     given = changes.select("id", "seq", F.col("requested_at").alias("valid_from"), *[
@@ -126,8 +127,8 @@ def product_history(products: DataFrame, requests: DataFrame) -> DataFrame:
     altered = reduce(Column.__or__, [~after[field].eqNullSafe(before[field]) for field in VERSIONED])
     later = steps.where(altered).select("id", "seq", "valid_from", *[after[field].alias(field) for field in VERSIONED])
     later = prefix_totals(later.withColumn("one", F.lit(1)), ["id"], "seq", [("one", "earlier", "sum")])
-    versions = base.select("id", *VERSIONED, "valid_from", F.lit(1).alias("version")).unionByName(later.select(
-        "id", *VERSIONED, "valid_from", (F.coalesce("earlier", F.lit(0)) + 2).cast("int").alias("version")))
+    versions = stored(base.select("id", *VERSIONED, "valid_from", F.lit(1).alias("version")).unionByName(later.select(
+        "id", *VERSIONED, "valid_from", (F.coalesce("earlier", F.lit(0)) + 2).cast("int").alias("version"))), "product-versions")
     ends = versions.select("id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
     return versions.join(ends, ["id", "version"], "left").select(F.col("id").alias("product_id"), "version", *VERSIONED, "valid_from", "valid_to")
 
