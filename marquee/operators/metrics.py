@@ -131,18 +131,22 @@ def movie_viewers(events: DataFrame) -> DataFrame:
     return events.where((F.col("event_type") == STARTED) & named[0] & named[1]).select("user_id", "movie_id").distinct()
 
 
-def co_watched_movies(started: DataFrame, top: int = 10) -> DataFrame:
+def co_watched_movies(started: DataFrame, top: int = 10, block_movies: int = 1000) -> DataFrame:
     """Per movie, the others with the most similar audience, from the rows of ``movie_viewers``.
 
     Similarity is the share of viewers of either movie who started both.  A user counts once per pair of
-    movies, so the work per user is bounded by the catalogue and not by the events.  Each pair is
-    counted in one direction and mirrored afterwards.
+    movies.  The movies of a user who started very many are split into blocks, and each two blocks meet
+    apart from the others, so that the pairs of one user spread over tasks.  Each task adds up its pairs before
+    the shuffle.  A pair is counted in one direction and mirrored afterwards.
     """
     viewers = started.groupBy("movie_id").agg(F.count(F.lit(1)).alias("viewers"))
-    other = started.select("user_id", F.col("movie_id").alias("other_movie_id"))
-    pairs = (started.join(other, "user_id").where("movie_id < other_movie_id")
-             .groupBy("movie_id", "other_movie_id").agg(F.count(F.lit(1)).alias("common_viewers"))
-             .join(viewers, "movie_id")
+    blocks = started.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block_movies).cast("int").alias("blocks"))
+    own = started.join(blocks, "user_id").withColumn("own", F.pmod(F.xxhash64("movie_id"), F.col("blocks")).cast("int"))
+    left = own.select("user_id", "movie_id", F.col("own").alias("low"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("high"))
+    right = own.select("user_id", F.col("movie_id").alias("other_movie_id"), F.explode(F.sequence(F.lit(0), "own")).alias("low"), F.col("own").alias("high"))
+    pairs = (left.join(right, ["user_id", "low", "high"]).where("low < high or movie_id < other_movie_id")
+             .groupBy(F.least("movie_id", "other_movie_id").alias("movie_id"), F.greatest("movie_id", "other_movie_id").alias("other_movie_id"))
+             .agg(F.count(F.lit(1)).alias("common_viewers")).join(viewers, "movie_id")
              .join(viewers.select(F.col("movie_id").alias("other_movie_id"), F.col("viewers").alias("other_viewers")), "other_movie_id"))
     pairs = pairs.select("movie_id", "other_movie_id", "common_viewers", (
         F.col("common_viewers") / (F.col("viewers") + F.col("other_viewers") - F.col("common_viewers"))).alias("similarity"))

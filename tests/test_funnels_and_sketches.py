@@ -77,6 +77,22 @@ def test_feeds_equal_a_plain_count(spark):
     assert {tuple(row) for row in metrics.movie_feed(viewers, similar).collect()} == expected
 
 
+def test_blocks_of_movies_change_no_similarity(spark):
+    draw = random.Random(5)
+    started = {(f"u{draw.randrange(40)}", f"m{draw.randrange(50)}") for _ in range(400)} | {("all", f"m{i}") for i in range(50)}
+    audience = defaultdict(set)
+    for user, movie in started:
+        audience[movie].add(user)
+    expected = {}
+    for movie, users in audience.items():
+        others = [(-len(users & more) / len(users | more), other, len(users & more)) for other, more in audience.items() if other != movie and users & more]
+        expected |= {(movie, rank): (other, common, -share) for rank, (share, other, common) in enumerate(sorted(others)[:10], 1)}
+    viewers = spark.createDataFrame(sorted(started), "user_id string, movie_id string")
+    for size in (7, 1000):
+        rows = metrics.co_watched_movies(viewers, block_movies=size).collect()
+        assert {(row.movie_id, row.rank): tuple(row)[2:] for row in rows} == expected
+
+
 @pytest.fixture(scope="module")
 def users_of_a_month(spark):
     """Made-up events of 60,000 users over 30 days, each of whom comes every few days."""
