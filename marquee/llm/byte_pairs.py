@@ -3,7 +3,8 @@
 1. Texts are cut into words: a piece starts at each single space that a visible character follows.
    No match of the split pattern crosses such a place, so encoding word by word changes nothing.
 2. A task numbers the distinct words of a few megabytes of text (a chunk).  The words are shuffled by
-   hash, packed by chunk and bucket; each bucket encodes its distinct words once.
+   hash, packed by chunk and bucket; each bucket encodes its distinct words once.  On more shuffle partitions
+   than buckets, several tasks share a bucket, each with its own part of the chunks.
 3. The ids go back to the chunks they came from, where they meet the numbers of the words at every
    position of the text.  Putting each word's ids at its positions gives the ids of each document.
 
@@ -33,6 +34,8 @@ from marquee.llm.words import slices, text_bytes, whole_hashes
 # How GPT-2's tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_BYTES = 4 << 20
+# With more buckets a chunk's rows would hold too few words to pack well.
+MOST_BUCKETS = 1024
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
 _REMEMBERED_WORDS = 200_000
@@ -187,12 +190,14 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _by_chunk(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The ids of each chunk's words together with the sequences of words in its documents."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(partitions, MOST_BUCKETS)
+    spread = F.pmod("chunk", F.lit(max(1, partitions // buckets)))
     texts = docs.select("doc_id", "text")
     words = texts.mapInArrow(_number_words(buckets, documents=False), _PACKED_SQL)
-    encoded = words.repartition(buckets, "bucket").mapInArrow(_encode_words(ranks), _PACKED_SQL)
+    encoded = words.repartition(partitions, "bucket", spread).mapInArrow(_encode_words(ranks), _PACKED_SQL)
     sequences = texts.mapInArrow(_number_words(buckets, documents=True), _PACKED_SQL)
-    return encoded.unionByName(sequences).repartition(buckets, "chunk").sortWithinPartitions("chunk")
+    return encoded.unionByName(sequences).repartition(partitions, "chunk").sortWithinPartitions("chunk")
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

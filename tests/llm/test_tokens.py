@@ -42,6 +42,17 @@ def test_repeated_rows_and_empty_tables(spark, ranks):
     assert byte_pairs.encode(spark.createDataFrame([], SCHEMA), ranks).count() == 0
 
 
+def test_more_partitions_than_buckets_change_nothing(spark, ranks, monkeypatch):
+    """Rows of words stay as many as there are buckets, while the work spreads over all partitions."""
+    monkeypatch.setattr(byte_pairs, "MOST_BUCKETS", 2)
+    monkeypatch.setattr(byte_pairs, "CHUNK_BYTES", 2000)
+    texts = dict(enumerate(TEXTS + random_texts(500)))
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, text in texts.items()], SCHEMA)
+    encoding = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = {row.doc_id: row.ids for row in byte_pairs.encode(docs, ranks).collect()}
+    assert found == {i: encoding.encode_ordinary(text or "") for i, text in texts.items()}
+
+
 def test_unknown_ids_are_an_error(spark, ranks):
     with pytest.raises(Exception):
         byte_pairs.decode(spark.createDataFrame([(1, [10_000_000])], "doc_id long, ids array<int>"), ranks).collect()
