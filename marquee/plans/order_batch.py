@@ -5,40 +5,33 @@ code that can run out within the batch.  A product whose stock covers all demand
 So the batch is split into conflict groups, and each task settles whole groups one request after the
 other (``order_fold``).
 
-A group too large for a task, such as all orders of one scarce product, is solved as a fixed point.
-Given the requests accepted in the previous round, every request reads the state just before it from
-prefix aggregates over earlier accepted requests:
-
-* per order: whether it exists yet, whether it was cancelled, which lines it holds (the last
-  accepted create or amendment, else the snapshot's), and whether its promo was dropped;
-* per user: open orders (snapshot + accepted creates - accepted cancels) and accepted creates and
-  amendments of the minute before (rate limits);
-* per product: stock moved by accepted creates (-lines), cancels (+held lines) and amendments
-  (+held - new lines);
-* per promo: uses added by creates and returned by cancels and dropped promos (floored at 0).
-
-A verdict depends only on earlier requests, so each round settles at least the next undecided
-one and the fixed point is the one-at-a-time result.
+A group too large for a task, such as all orders of one scarce product, is cut into slices of consecutive
+requests.  Rounds settle them in order; each takes over what earlier ones changed of the users, orders,
+products and promos that its own requests name.  So the number of rounds depends on the size of the
+group, not on how long a chain of requests hang on each other.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.checks import first_failure, half_up_cents, same_key_sets
+from marquee.functions.checks import half_up_cents
 from marquee.operators import orders as od
 from marquee.operators.components import connected_components
-from marquee.operators.order_fold import FOLD_SCHEMA, fold_orders
+from marquee.operators.order_fold import FOLD_SCHEMA, SLICE_SCHEMA, fold_orders, fold_slice
 from marquee.operators.prefix import prefix_totals
 from marquee.session import checkpoint_root, new_work_dir
+from marquee.sources.storage import make_folder
 from marquee.sources.tables import read_table, stack_tables, stored, write_tables
 
 KINDS = ["create", "cancel", "amend"]
 # Requests and their lines that one task settles in a few seconds.
 GROUP_ROWS = 200_000
+# The same of larger groups, which are settled slice by slice.
+SLICE_ROWS = 200_000
 
 
 class BatchInputs:
@@ -116,141 +109,59 @@ class BatchInputs:
         return (F.when(F.col("kind") == "amend", F.when(found & F.coalesce(lost, F.lit(True)), F.lit(od.PROMO_CODE_INVALID)))
                 .when(F.col("promo_code").isNotNull(), od.promo_verdict(subtotal, at, F.lit(0), found)))
 
-    def only(self, request_ids: DataFrame) -> BatchInputs:
-        """The same facts about some of the requests."""
-        part = object.__new__(BatchInputs)
-        part.requests = self.requests.join(request_ids, "request_id", "left_semi")
-        return part
-
     @property
     def new_lines(self) -> DataFrame:
         """Lines of creates and amendments as listed, with the stock and price of their products."""
         return self.requests.select("request_id", "kind", F.inline("lines"))
 
-    @property
-    def held(self) -> DataFrame:
-        """Lines of the named orders before the batch."""
-        return (self.requests.where("held is not null").select("_target", "held").dropDuplicates(["_target"])
-                .select("_target", F.inline("held")))
-
-
-def _flag(cond) -> F.Column:
-    return F.when(cond, 1).otherwise(0)
-
-
-def _judge_round(inp: BatchInputs, accepted: DataFrame) -> DataFrame:
-    """Verdict of every request, given those that the previous round accepted."""
-    acc = accepted.select("request_id", "dropped").withColumn("_acc", F.lit(True))
-    r = (inp.requests.join(acc, "request_id", "left")
-         .withColumn("_acc", F.coalesce("_acc", F.lit(False)))
-         .withColumn("_dropped", F.coalesce("dropped", F.lit(False))).drop("dropped"))
-    is_create, is_cancel, is_amend = (F.col("kind") == k for k in KINDS)
-
-    # Order timelines.
-    o = r.where(F.col("_target").isNotNull()).select(
-        "request_id", "_target", "seq",
-        _flag(F.col("_acc") & is_cancel).alias("_c"), _flag(F.col("_acc") & is_amend & F.col("_dropped")).alias("_d"),
-        F.when(F.col("_acc") & (is_create | is_amend), F.struct("seq", "request_id")).alias("_set"),
-        _flag(F.col("_acc") & is_create).alias("_made"))
-    o = prefix_totals(o, ["_target"], "seq", [("_c", "_cancels_before", "sum"), ("_d", "_drops_before", "sum"),
-                                              ("_set", "_last_set", "max"), ("_made", "_made_before", "sum")],
-                      tie="request_id")
-    o = o.select("request_id", "_cancels_before", "_drops_before", F.col("_last_set.request_id").alias("_set_by"),
-                 "_made_before")
-    r = r.join(o, "request_id", "left").checkpoint()
-
-    # Lines each cancel or amendment finds on its order, and stock moves of accepted requests.
-    new_lines = inp.new_lines
-    finds = r.where(~is_create).select("request_id", "seq", "_acc", "_target", "_set_by")
-    new_merged = new_lines.groupBy("request_id", "product_id").agg(F.sum("quantity").alias("quantity"))
-    from_batch = (finds.where(F.col("_set_by").isNotNull())
-                  .join(new_merged.withColumnRenamed("request_id", "_set_by"), "_set_by"))
-    from_snapshot = finds.where(F.col("_set_by").isNull()).join(inp.held, "_target")
-    found = (from_batch.select("request_id", "seq", "_acc", "product_id", "quantity")
-             .unionByName(from_snapshot.select("request_id", "seq", "_acc", "product_id", "quantity")))
-    outgoing = new_merged.join(r.select("request_id", "seq", "_acc"), "request_id").select(
-        "request_id", "seq", "_acc", "product_id", (-F.col("quantity")).alias("quantity"))
-    moves = (found.unionByName(outgoing).groupBy("product_id", "seq", "request_id")
-             .agg(F.max("_acc").alias("_acc"), F.sum("quantity").alias("_q"))
-             .withColumn("_v", F.when(F.col("_acc"), F.col("_q")).otherwise(0)))
-    moves = prefix_totals(moves, ["product_id"], "seq", [("_v", "_moved_before", "sum")], tie="request_id")
-    own = found.groupBy("request_id", "product_id").agg(F.sum("quantity").alias("_own"))
-    walk = (new_lines.join(moves.select("request_id", "product_id", "_moved_before"), ["request_id", "product_id"], "left")
-            .join(own, ["request_id", "product_id"], "left"))
-    base = F.col("stock") + F.coalesce("_moved_before", F.lit(0))
-    earlier = F.sum("quantity").over(Window.partitionBy("request_id", "product_id").orderBy("line")
-                                     .rowsBetween(Window.unboundedPreceding, -1))
-    amended = walk.where(is_amend).select(
-        "request_id", "quantity", (base + F.coalesce("_own", F.lit(0)) - F.coalesce(earlier, F.lit(0))).alias("_left"))
-    created = walk.where(is_create).groupBy("request_id", "product_id").agg(
-        F.sum("quantity").alias("quantity"), F.first(base).alias("_left")).drop("product_id")
-    short = (amended.unionByName(created).where(F.col("quantity") > F.col("_left")).select("request_id").distinct()
-             .withColumn("_short", F.lit(True)))
-
-    # Users: open orders and recent operations.
-    u = r.where(F.col("user_id").isNotNull()).select(
-        "request_id", "user_id", "seq",
-        (_flag(F.col("_acc") & is_create) - _flag(F.col("_acc") & is_cancel)).alias("_open_delta"))
-    u = prefix_totals(u, ["user_id"], "seq", [("_open_delta", "_open_before", "sum")], tie="request_id")
-    crowded = od.crowded_requests(r.where(~is_cancel)).withColumn("_crowded", F.lit(True))
-
-    # Uses of every promo before each request that has or may lose it.
-    has_promo = F.col("_promo0").isNotNull() & (F.coalesce("_drops_before", F.lit(0)) == 0)
-    p = r.where(has_promo).select("request_id", "seq", "_promo0", F.when(
-        F.col("_acc"), F.when(is_create, 1).when(is_cancel | F.col("_dropped"), -1)).alias("_pd"))
-    p = p.fillna(0, ["_pd"])
-    p = prefix_totals(p, ["_promo0"], "seq", [("_pd", "_uses_moved", "sum")], tie="request_id")
-    # A counter floored at 0 is a reflected walk: uses = S - min(0, lowest earlier S), where S is
-    # the unfloored running total; the lowest earlier total comes from a running minimum.
-    p = p.withColumn("_after", F.coalesce("_uses_moved", F.lit(0)) + F.col("_pd"))
-    p = prefix_totals(p, ["_promo0"], "seq", [("_after", "_lowest_after", "min")], tie="request_id")
-    r = (r.join(u.select("request_id", "_open_before"), "request_id", "left").join(crowded, "request_id", "left")
-         .join(short, "request_id", "left").join(p.select("request_id", "_uses_moved", "_lowest_after"), "request_id", "left"))
-
-    exists = F.col("_owner").isNotNull() & (~F.col("_made_here") | (F.coalesce("_made_before", F.lit(0)) > 0))
-    status_now = F.when(F.coalesce("_cancels_before", F.lit(0)) > 0, F.lit("CANCELED")).otherwise(F.col("_status0"))
-    running = F.col("_uses0") + F.coalesce("_uses_moved", F.lit(0))
-    uses = running - F.least(F.lit(0), F.col("_uses0") + F.coalesce("_lowest_after", F.lit(0)))
-    used_up = has_promo & (uses >= F.col("max_uses"))
-    invalid = (F.col("_invalid"), od.VALIDATION_ERROR)
-    too_soon = (F.col("_recent") | F.col("_crowded"), od.ORDER_LIMIT_EXCEEDED)
-    named = [(~exists, od.ORDER_NOT_FOUND), (F.col("_owner") != F.col("user_id"), od.ORDER_OWNERSHIP_VIOLATION)]
-    goods = [(F.col("_product_error") == code, code) for code in (od.PRODUCT_NOT_FOUND, od.PRODUCT_INACTIVE)]
-    goods.append((F.col("_short"), od.INSUFFICIENT_STOCK))
-    create_error = first_failure(
-        invalid, too_soon, (F.col("_open0") + F.coalesce("_open_before", F.lit(0)) > 0, od.ORDER_HAS_ACTIVE), *goods,
-        (used_up | (F.col("_promo_error") == od.PROMO_CODE_INVALID), od.PROMO_CODE_INVALID))
-    error = (F.when(is_create, F.coalesce(create_error, F.col("_promo_error")))
-             .when(is_cancel, first_failure(invalid, *named, (~status_now.isin(od.OPEN_ORDER_STATUSES), od.INVALID_STATE_TRANSITION)))
-             .otherwise(first_failure(invalid, too_soon, *named, (status_now != "CREATED", od.INVALID_STATE_TRANSITION), *goods)))
-    drop = is_amend & has_promo & F.coalesce(F.col("_promo_error").isNotNull() | used_up, F.lit(True))
-    return r.select("request_id", "seq", "kind", error.alias("error_code"), drop.alias("dropped"),
-                    (has_promo & ~drop).alias("keeps_promo"))
-
-
-def _settle_by_rounds(inputs: BatchInputs) -> DataFrame:
-    """Verdicts as the fixed point of rounds over all requests."""
-    accepted = inputs.requests.sparkSession.createDataFrame([], "request_id string, dropped boolean")
-    while True:
-        verdicts = _judge_round(inputs, accepted).checkpoint()
-        now_accepted = verdicts.where("error_code is null").select("request_id", "dropped")
-        if same_key_sets(now_accepted, accepted, ["request_id", "dropped"]):
-            return verdicts
-        accepted = now_accepted
 
+def _size() -> F.Column:
+    """A request and its lines, old and new."""
+    return F.lit(1) + F.greatest(F.size("lines"), F.lit(0)) + F.greatest(F.size("held"), F.lit(0))
 
-def _settle_in_tasks(grouped: DataFrame) -> DataFrame:
-    """Verdicts of groups (column ``group``) that each fit a task."""
+
+def _fold_rows(grouped: DataFrame) -> DataFrame:
+    """Requests with their ``group`` and facts as ``order_fold`` reads them."""
     rows = grouped.select(
         "group", "request_id", "seq", "kind", "user_id", F.unix_micros("requested_at").alias("at"), F.col("_invalid").alias("invalid"),
         F.col("_recent").alias("recent"), F.col("_open0").alias("open_orders"), F.col("_product_error").alias("product_error"),
         F.col("_target").alias("target"), F.col("_owner").alias("owner"), F.col("_made_here").alias("made_here"),
         F.col("_status0").alias("status"), F.col("_promo0").alias("promo"), F.col("_promo_error").alias("promo_error"),
         "max_uses", F.col("_uses0").alias("uses"), "lines", "held")
-    rows = rows.withColumn("lines", F.transform("lines", lambda x: x.dropFields("price", "line")))
+    return rows.withColumn("lines", F.transform("lines", lambda x: x.dropFields("price", "line")))
+
+
+def _settle_in_tasks(grouped: DataFrame) -> DataFrame:
+    """Verdicts of groups (column ``group``) that each fit a task."""
+    rows = _fold_rows(grouped)
     return rows.repartition("group").sortWithinPartitions("group", "seq", "request_id").mapInArrow(fold_orders, FOLD_SCHEMA)
 
 
+def _judge_round(requests: DataFrame, changes: DataFrame) -> DataFrame:
+    """Verdicts of one slice of each group and what it changes, given the ``changes`` of all earlier slices."""
+    named = F.array(*[F.struct(F.lit(thing).alias("thing"), F.col(column).alias("name"))
+                      for thing, column in (("user", "user_id"), ("order", "target"), ("promo", "promo"))])
+    products = F.transform("lines", lambda x: F.struct(F.lit("product").alias("thing"), x["product_id"].alias("name")))
+    asked = requests.select("group", F.inline(F.flatten(F.array_compact(F.array(named, products))))).distinct()
+    carried = changes.join(asked, ["group", "thing", "name"], "left_semi").select("group", "thing", "name", "value", "slice")
+    return requests.groupBy("group").cogroup(carried.groupBy("group")).applyInArrow(fold_slice, SLICE_SCHEMA)
+
+
+def _settle_by_rounds(grouped: DataFrame) -> DataFrame:
+    """Verdicts of groups too large for a task: each round settles the next slice of every group."""
+    spark = grouped.sparkSession
+    sliced = prefix_totals(grouped.withColumn("_rows", _size()), ["group"], "seq", [("_rows", "_before", "sum")], tie="request_id")
+    place = sliced.select("request_id", F.floor(F.coalesce("_before", F.lit(0)) / F.lit(SLICE_ROWS)).cast("int").alias("slice"))
+    slices = stored(_fold_rows(grouped).join(place, "request_id"), "order-slices", ["slice"])
+    folder = new_work_dir(spark, "order-rounds")
+    make_folder(spark, folder)
+    read = spark.read.schema(f"{SLICE_SCHEMA}, slice int")
+    for number in range(slices.agg(F.max("slice")).first()[0] + 1):
+        changes = read.parquet(folder).where("request_id is null")
+        _judge_round(slices.where(F.col("slice") == number).drop("slice"), changes).write.parquet(f"{folder}/slice={number}")
+    return read.parquet(folder).where("request_id is not null").select("request_id", "seq", "kind", "error_code", "dropped", "keeps_promo")
+
+
 def _conflicts(requests: DataFrame) -> DataFrame:
     """``(request_id, thing)`` for everything through which requests can change each other's verdicts.
 
@@ -298,15 +209,14 @@ def settle(inputs: BatchInputs) -> DataFrame:
 
     A batch that fits a task is settled there as one group.
     """
-    rows = F.sum(F.lit(1) + F.greatest(F.size("lines"), F.lit(0)) + F.greatest(F.size("held"), F.lit(0)))
+    rows = F.sum(_size())
     if (inputs.requests.agg(rows).first()[0] or 0) <= GROUP_ROWS:
         return stored(_settle_in_tasks(inputs.requests.withColumn("group", F.lit(""))), "order-verdicts")
     grouped = stored(with_conflict_groups(inputs.requests), "order-groups")
     large = stored(grouped.groupBy("group").agg(rows.alias("rows")).where(F.col("rows") > GROUP_ROWS), "large-groups")
     settled = _settle_in_tasks(grouped.join(large, "group", "left_anti"))
     if not large.isEmpty():
-        rest = inputs.only(grouped.join(large, "group", "left_semi").select("request_id"))
-        settled = settled.unionByName(_settle_by_rounds(rest))
+        settled = settled.unionByName(_settle_by_rounds(grouped.join(large, "group", "left_semi")))
     return stored(settled, "order-verdicts")
 
 
