@@ -1,7 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.operators import seats
 from marquee.operators.prefix import prefix_totals
 from marquee.operators.seats import seat_fold
 
@@ -65,3 +67,17 @@ def test_running_minimum_matches_brute_force(spark):
     for _, o, i, _ in rows:
         earlier = [v for _, o2, i2, v in rows if (o2, i2) < (o, i)]
         assert got[i] == (min(earlier) if earlier else None)
+
+
+def test_flights_with_few_events_need_no_transfer_tables(spark, monkeypatch):
+    """Only the flight with more events than a chunk holds is summarised chunk by chunk."""
+    def refuse(pdf):
+        assert set(pdf["flight_id"]) == {7}
+        return transfer(pdf)
+    transfer = seats._transfer
+    monkeypatch.setattr(seats, "_transfer", refuse)
+    events = [(flight, i, f"{flight}-{i}", "take", 1) for flight, n in ((7, 9), (8, 3), (9, 3)) for i in range(n)]
+    got = seat_fold(spark.createDataFrame(events, "flight_id long, seq long, request_id string, op string, seats long"),
+                    spark.createDataFrame([(7, 5), (8, 2), (9, 9)], "flight_id long, available long"), chunk_size=4)
+    assert {row.flight_id: row.n for row in got.where("accepted").groupBy("flight_id").agg(F.count("*").alias("n")).collect()} == {
+        7: 5, 8: 2, 9: 3}
