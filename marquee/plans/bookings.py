@@ -18,7 +18,7 @@ from marquee.operators.rebooking import rebook_cancelled_flights, rebooked_state
 from marquee.operators.seats import ADD, CHECK, OBSERVE, TAKE, seat_fold
 from marquee.functions.checks import same_key_sets
 from marquee.plans import params as P
-from marquee.session import checkpoint_root, new_work_dir
+from marquee.session import new_work_dir
 from marquee.sources.tables import read_table, stack_tables, stored, write_tables
 
 INVALID_ARGUMENT, REPLAY, NOT_FOUND, RESOURCE_EXHAUSTED, OK = (
@@ -136,10 +136,9 @@ def apply_booking_requests(flights: DataFrame, reservations: DataFrame, bookings
     repeats until the accepted set stops changing.  Since a verdict depends only on earlier
     requests, each round fixes at least the next undecided request, and the fixed point is the
     one-at-a-time result.  The first round settles every flight that no such cancel gives seats back
-    to; later rounds fold the others only.  Each round's accepted set is checkpointed.
+    to; later rounds fold the others only.  Each round's accepted set is stored.
     """
-    checkpoint_root(requests.sparkSession)
-    creates = create_bookings(flights, reservations, requests).checkpoint()
+    creates = stored(create_bookings(flights, reservations, requests), "created-bookings")
     snapshot_cancels = cancel_bookings(bookings, reservations, requests)
     cancels = distinct_requests(requests, ["cancel"]).select("request_id", "seq", "booking_id", "requested_at")
     # Cancelling a booking made in this batch releases its new reservation, or the one it already had.
@@ -152,7 +151,7 @@ def apply_booking_requests(flights: DataFrame, reservations: DataFrame, bookings
         F.when(took, F.col("flight_id")).otherwise(F.col("_held_flight")).alias("_create_flight"),
         F.when(took, F.col("seat_count")).otherwise(F.col("_held_seats")).alias("_create_seats")))
     in_batch = cancels.join(create_ids, "booking_id").where(F.col("_create_seq") < F.col("seq"))
-    in_batch = _first_per_key(in_batch, "booking_id").checkpoint()
+    in_batch = stored(_first_per_key(in_batch, "booking_id"), "cancelled-creates")
     static_releases = snapshot_cancels.where(F.col("release_verdict") == OK).select(
         F.col("release_flight_id").alias("flight_id"), "seq", "request_id", F.lit(ADD).alias("op"),
         F.col("release_seats").alias("seats"))
@@ -162,11 +161,11 @@ def apply_booking_requests(flights: DataFrame, reservations: DataFrame, bookings
     returns = in_batch.where(F.col("_is_first") & F.col("_create_flight").isNotNull()).select(
         "booking_id", F.col("_create_flight").alias("flight_id"), "seq", "request_id", F.lit(ADD).alias("op"),
         F.col("_create_seats").alias("seats"))
-    known = takes.unionByName(static_releases).checkpoint()
+    known = stored(takes.unionByName(static_releases), "seat-events")
 
     def accept(events: DataFrame) -> DataFrame:
         folded = seat_fold(events, _start(flights)).where(F.col("accepted"))
-        return folded.select("flight_id", F.col("request_id").alias("booking_id")).checkpoint()
+        return stored(folded.select("flight_id", F.col("request_id").alias("booking_id")), "accepted-bookings")
 
     first = accept(known)
     unsettled = returns.select("flight_id").distinct()
@@ -206,8 +205,7 @@ def _tables(spark: SparkSession, root: str):
 def _apply(spark, root, verdicts, code, output, make_bookings=True) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Settle the verdicts, write the new tables they lead to and return both."""
     flights, reservations, bookings, requests = _tables(spark, root)
-    checkpoint_root(spark)
-    verdicts = verdicts.checkpoint()
+    verdicts = stored(verdicts, "booking-verdicts")
     state = booking_state(flights, reservations, bookings, requests,
                           verdicts.select("request_id", F.col(code).alias("error_code")), make_bookings)
     return verdicts, write_tables(state, output or new_work_dir(spark, "booking-state"))
