@@ -119,3 +119,13 @@ def test_placed_orders_are_the_same_in_slices(spark, monkeypatch):
     del tables["items"]
     whole, sliced = in_slices(monkeypatch, lambda: {"verdicts": order_ledger.place_orders(*tables.values())[0]}, 50)
     assert whole == sliced
+
+
+def test_state_after_placement_is_the_same_in_slices(spark, monkeypatch):
+    requests, products, promos, orders, items, operations = frames(spark, made_up_batch(7))
+
+    def settle():
+        result, inputs = order_ledger.place_orders(requests, products, promos, orders, operations)
+        return order_ledger.placement_state(result, inputs, products, promos, orders, items, operations)
+    whole, sliced = in_slices(monkeypatch, settle, 50)
+    assert whole == sliced
