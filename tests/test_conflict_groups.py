@@ -129,3 +129,12 @@ def test_state_after_placement_is_the_same_in_slices(spark, monkeypatch):
         return order_ledger.placement_state(result, inputs, products, promos, orders, items, operations)
     whole, sliced = in_slices(monkeypatch, settle, 50)
     assert whole == sliced
+
+
+def test_state_after_mixed_requests_is_the_same_in_slices(spark, monkeypatch):
+    requests, *snapshots = frames(spark, made_up_batch(8))
+
+    def settle():
+        return order_batch.order_batch_state(*order_batch.apply_order_requests(requests, *snapshots), *snapshots)
+    whole, sliced = in_slices(monkeypatch, settle, 250)
+    assert whole == sliced
