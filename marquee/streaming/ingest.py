@@ -108,7 +108,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, fact_path: str, rejects_path:
                        F.to_date("record_time").alias("record_date")))
         record_dates = _partition_values(bad, "record_date")
         if not (replay and _written_by(spark, rejects_path, "record_date", record_dates, batch_id)):
-            bad.select(*REJECT_COLUMNS).write.mode("append").partitionBy("record_date").parquet(rejects_path)
+            bad.select(*REJECT_COLUMNS).hint("rebalance", "record_date").write.mode("append").partitionBy("record_date").parquet(rejects_path)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
         return dates
     finally:

@@ -59,6 +59,18 @@ def _user_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
 
 
+def _one_row_per_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each user's dates and earliest start, from a task that holds all rows of its users.
+
+    Rows reach the keyed state one by one through Python, which costs far more than this summary.
+    """
+    found = list(batches)
+    if found:
+        users = pa.Table.from_batches(found).group_by("user_id").aggregate([("date", "distinct"), ("started", "min")])
+        yield from users.select(["user_id", "date_distinct", "started_min"]).rename_columns(
+            ["user_id", "dates", "started"]).to_batches(max_chunksize=10_000)
+
+
 class FirstViews(StatefulProcessor):
     """Keeps the date of each user's first view and reports what a batch changes."""
 
@@ -66,12 +78,8 @@ class FirstViews(StatefulProcessor):
         self.first = handle.getValueState("first_view", "first_date date")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        dates, started = set(), None
-        for row in rows:
-            dates.add(row.date)
-            if row.started and (started is None or row.date < started):
-                started = row.date
-        old = None
+        (row,) = rows
+        started, old = row.started, None
         if started is not None:
             stored = self.first.get()
             old = stored[0] if stored else None
@@ -79,7 +87,7 @@ class FirstViews(StatefulProcessor):
                 started = old = None
             else:
                 self.first.update((started,))
-        yield Row(user_id=key[0], dates=sorted(dates), first_date=started, old_date=old)
+        yield Row(user_id=key[0], dates=sorted(row.dates), first_date=started, old_date=old)
 
     def close(self) -> None:
         pass
@@ -87,10 +95,11 @@ class FirstViews(StatefulProcessor):
 
 def user_changes(events: DataFrame) -> DataFrame:
     """What each batch of a stream of stored events changes per user (``USER_CHANGE``)."""
-    started = F.coalesce(F.col("event_type") == STARTED, F.lit(False)).alias("started")
+    started = F.when(F.col("event_type") == STARTED, F.col("date")).alias("started")
     days = events.where("date is not null").select("user_id", "date", started).mapInArrow(
-        _user_days, "user_id string, date date, started boolean")
-    return days.groupBy("user_id").transformWithState(FirstViews(), USER_CHANGE, "Update", "None")
+        _user_days, "user_id string, date date, started date")
+    users = days.repartition("user_id").mapInArrow(_one_row_per_user, "user_id string, dates array<date>, started date")
+    return users.groupBy("user_id").transformWithState(FirstViews(), USER_CHANGE, "Update", "None")
 
 
 def read_first_views(spark: SparkSession, path: str) -> DataFrame:
